@@ -83,3 +83,10 @@ def write_records(records: DataFrame, header: str, path: str, mode: str = "error
     records.select(headed).write.mode(mode).option("maxRecordsPerFile", 0).text(path, lineSep="\r\n")
     if records.sparkSession.read.text(path).isEmpty():
         Location(records.sparkSession, f"{path}/header.csv").write_text(f"{header}\r\n")
+
+
+def _shared_header(records: DataFrame, path: str) -> list[str]:
+    headers = records.where("opens_file").select("line").distinct().take(2)
+    if len(headers) != 1:
+        raise ValueError(f"The CSV files at {path} must share one header, but have {'several' if headers else 'none'}")
+    return parse_header(headers[0].line)
