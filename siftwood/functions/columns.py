@@ -6,6 +6,7 @@ Every operator therefore addresses columns through the helpers in this module.
 
 from __future__ import annotations
 
+import itertools
 import json
 import re
 from collections.abc import Iterable, Sequence
@@ -31,9 +32,10 @@ def separate_twins(names: Iterable[str]) -> list[str]:
     """Mark names that repeat an earlier one but for case, which Spark would take for the same."""
     taken: set[str] = set()
     separate = []
-    for position, name in enumerate(names):
-        separate.append(f"{name}<twin {position}>" if name.lower() in taken else name)
-        taken.add(name.lower())
+    for name in names:
+        candidates = (f"{name}<twin {twin}>" if twin else name for twin in itertools.count())
+        separate.append(next(candidate for candidate in candidates if candidate.lower() not in taken))
+        taken.add(separate[-1].lower())
     return separate
 
 
@@ -92,3 +94,12 @@ def category_text(rows: DataFrame, name: str) -> Column:
 def constants(values: Iterable, element_type: str) -> Column:
     """A literal array of any length, sent to the JVM in one piece."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def elements(array_column: str, place: str, value: str) -> Column:
+    """Explode a never-empty array that was costly to compute.
+
+    Ahead of a plain explode Catalyst adds a filter on the array's size, and by pushing that filter
+    down it computes the array a second time. The outer form gets no such filter.
+    """
+    return F.posexplode_outer(array_column).alias(place, value)

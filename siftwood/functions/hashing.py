@@ -28,7 +28,6 @@ def hash_at_share(share: float) -> int:
     return min(max(int(share * 2**64) - 2**63, -(2**63)), 2**63 - 1)
 
 
-def fingerprint(vector: Column) -> Column:
-    """A 128-bit key for an array of doubles with gaps, far cheaper to shuffle than the array."""
-    gaps_marked = F.transform(vector, lambda value: F.coalesce(value, F.lit(float("nan"))))
-    return F.struct(F.xxhash64(F.lit(1), gaps_marked).alias("high"), F.xxhash64(F.lit(2), gaps_marked).alias("low"))
+def fingerprint(value: Column) -> Column:
+    """A 128-bit key for a wide value without nulls, far cheaper to shuffle and compare than the value."""
+    return F.struct(F.xxhash64(F.lit(1), value).alias("high"), F.xxhash64(F.lit(2), value).alias("low"))

@@ -8,7 +8,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-_MASK_BYTES = 32 << 20
+from siftwood.kernels.arrays import positions_by_value
+
+# Trees are sifted in groups of about this many nodes, whose masks stay in the processor's cache.
+_GROUP_NODES = 2048
+_TEST_BYTES = 32 << 20
 
 
 class Trees(NamedTuple):
@@ -39,66 +43,93 @@ def link_trees(nodes: pa.Table, value: np.ndarray, weight: np.ndarray) -> Trees:
     return Trees(np.flatnonzero(number == 0), feature, nodes["threshold"].to_numpy(), children, value, weight)
 
 
-def split_levels(trees: Trees, roots: np.ndarray) -> Iterator[np.ndarray]:
-    """The splitting nodes below the given roots, one depth at a time."""
-    level = roots
-    while len(level := level[trees.feature[level] >= 0]):
-        yield level
-        level = trees.children[level].ravel()
-
-
-def mean_leaf_value(trees: Trees, rows: np.ndarray) -> np.ndarray:
-    """For each row, the mean over the trees of the value of the leaf it reaches."""
-    depth = np.zeros(len(trees.feature), np.int64)
-    for level in split_levels(trees, trees.roots):
-        depth[trees.children[level]] = depth[level, None] + 1
-
-    cells, row_start = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
-    feature, children = np.maximum(trees.feature, 0), trees.children.ravel()
-    total = np.zeros((len(rows), trees.value.shape[1]))
-    for root, height in zip(trees.roots, np.maximum.reduceat(depth, trees.roots)):
-        node = np.full(len(rows), root)
-        for _ in range(height):
-            goes_right = cells.take(row_start + feature.take(node)) > trees.threshold.take(node)
-            node = children.take(node + node + goes_right)
-        total += trees.value.take(node, axis=0)
-    return total / len(trees.roots)
-
-
-class Reach:
-    """Which rows can reach which leaves if they take both branches at the splits on some features.
-
-    Sets of rows are bit masks, so one pass over the nodes handles 64 rows per machine word.
-    """
+class Sieve:
+    """Sends a batch of rows down all the trees as bit masks, which moves 64 rows per machine word."""
 
     def __init__(self, trees: Trees):
-        self.trees = trees
-        self.leaves = np.flatnonzero(trees.feature < 0)
-        self._levels = list(split_levels(trees, trees.roots))
+        self._trees = trees
+        # A complex number serves as a sortable (feature, threshold) pair.
         tests, self._test_of = np.unique(np.maximum(trees.feature, 0) + 1j * trees.threshold, return_inverse=True)
-        self._tested, self._limits = tests.real.astype(np.int64), tests.imag[:, None]
-
-    def counts(self, rows: np.ndarray, free: np.ndarray) -> np.ndarray:
-        """How many of the rows reach each leaf. ``free`` flags the features that do not bind."""
-        total = np.zeros(len(self.leaves), np.int64)
-        step = 64 * max(_MASK_BYTES // (8 * len(self.trees.feature)), 1)
-        for start in range(0, len(rows), step):
-            total += np.bitwise_count(self._masks(rows[start : start + step], free)).sum(axis=1, dtype=np.int64)
+        self._tests = list(zip(tests.real.astype(int).tolist(), tests.imag.tolist()))
+        stops = np.append(trees.roots[1:], len(trees.feature))
+        grouped = positions_by_value(trees.roots // _GROUP_NODES)
+        self._groups = [_group_of(trees, trees.roots[members], stops[members]) for _, members in grouped]
+
+    def mean_value(self, rows: np.ndarray) -> np.ndarray:
+        """For each row, the mean over the trees of the value of the leaf it reaches."""
+        total = np.zeros((len(rows), self._trees.value.shape[1]))
+        for part, group, masks in self._sift(rows, None):
+            sums = total[part]
+            for leaves, reached in zip(group.leaves.T, _leaf_numbers(masks, len(sums))):
+                sums += self._trees.value[group.first + leaves].take(reached, axis=0)
+        return total / len(self._trees.roots)
+
+    def leaf_counts(self, rows: np.ndarray, free: np.ndarray) -> np.ndarray:
+        """Per node, the rows that end there if they take both branches at splits on ``free`` features."""
+        counts = np.zeros(len(self._trees.feature))
+        for _, group, masks in self._sift(rows, free):
+            real = group.leaves >= 0
+            counts[group.first + group.leaves[real]] += np.bitwise_count(masks).sum(axis=2)[real]
+        return counts
+
+    def leaf_sums(self, rows: np.ndarray, free: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        """For each of a few rows, the sum of the per-node ``amounts`` over all the leaves it ends in."""
+        total = np.zeros((len(rows), amounts.shape[1]))
+        for part, group, masks in self._sift(rows, free):
+            reached = np.unpackbits(masks.view(np.uint8), axis=2, count=len(total[part]))
+            total[part] += np.tensordot(reached, amounts[group.first + group.leaves], axes=([0, 1], [0, 1]))
         return total
 
-    def flags(self, rows: np.ndarray, free: np.ndarray) -> np.ndarray:
-        """A 0/1 matrix of leaves by rows, for a few rows."""
-        return np.unpackbits(self._masks(rows, free).view(np.uint8), axis=1, count=len(rows))
-
-    def _masks(self, rows: np.ndarray, free: np.ndarray) -> np.ndarray:
-        by_feature = np.pad(np.ascontiguousarray(rows.T), ((0, 0), (0, -len(rows) % 64)))
-        everyone = np.packbits(np.arange(by_feature.shape[1]) < len(rows)).view(np.uint64)
-        right = np.packbits(by_feature[self._tested] > self._limits, axis=1).view(np.uint64)
-        allowed = np.stack([~right, right], axis=1)
-        allowed[free[self._tested]] = everyone
-
-        masks = np.empty((len(self.trees.feature), len(everyone)), np.uint64)
-        masks[self.trees.roots] = everyone
-        for level in self._levels:
-            masks[self.trees.children[level]] = masks[level, None] & allowed[self._test_of[level]]
-        return masks[self.leaves]
+    def _sift(self, rows: np.ndarray, free: np.ndarray | None) -> Iterator[tuple[slice, _Group, np.ndarray]]:
+        """For each part of the rows and group of trees, the masks by (leaf, tree, word)."""
+        step = 64 * max(_TEST_BYTES // (8 * len(self._tests)), 1)
+        for part in (slice(start, start + step) for start in range(0, len(rows), step)):
+            count = len(rows[part])
+            columns = np.pad(np.ascontiguousarray(rows[part].T), ((0, 0), (0, -count % 64)))
+            everyone = np.packbits(np.arange(columns.shape[1]) < count).view(np.uint64)
+            above = np.array([np.packbits(columns[feature] > limit) for feature, limit in self._tests]).view(np.uint64)
+            for group in self._groups:
+                # The extra last mask stays empty, for the padding among the leaves.
+                masks = np.zeros((group.size + 1, len(everyone)), np.uint64)
+                masks[group.roots] = everyone
+                for splits in group.levels:
+                    arriving = masks.take(splits - group.first, axis=0)
+                    right = above.take(self._test_of[splits], axis=0) & arriving
+                    children = self._trees.children[splits] - group.first
+                    masks[children[:, 0]], masks[children[:, 1]] = arriving ^ right, right
+                    if free is not None:
+                        both_ways = free[self._trees.feature[splits]]
+                        masks[children[both_ways]] = arriving[both_ways, None]
+                yield part, group, masks[group.leaves]
+
+
+class _Group(NamedTuple):
+    """Consecutive trees. ``roots`` and ``leaves`` count from the ``first`` node; -1 pads each tree's leaves."""
+
+    first: int
+    size: int
+    roots: np.ndarray
+    levels: list[np.ndarray]
+    leaves: np.ndarray
+
+
+def _group_of(trees: Trees, roots: np.ndarray, stops: np.ndarray) -> _Group:
+    levels, level = [], roots
+    while len(level := level[trees.feature[level] >= 0]):
+        levels.append(level)
+        level = trees.children[level].ravel()
+    own_leaves = [root - roots[0] + np.flatnonzero(trees.feature[root:stop] < 0) for root, stop in zip(roots, stops)]
+    leaves = np.full((max(map(len, own_leaves)), len(roots)), -1)
+    for tree, own in enumerate(own_leaves):
+        leaves[: len(own), tree] = own
+    return _Group(roots[0], stops[-1] - roots[0], roots - roots[0], levels, leaves)
+
+
+def _leaf_numbers(masks: np.ndarray, n_rows: int) -> np.ndarray:
+    """Per tree and row, which leaf holds the row. Folding the leaves in half yields one binary digit at a time."""
+    numbers = np.zeros((masks.shape[1], n_rows), np.min_scalar_type(len(masks)))
+    while len(masks) > 1:
+        masks, upper = np.split(masks, [2 ** ((len(masks) - 1).bit_length() - 1)])
+        numbers += numbers + np.unpackbits(np.bitwise_or.reduce(upper).view(np.uint8), axis=1, count=n_rows)
+        masks[: len(upper)] |= upper
+    return numbers

@@ -12,6 +12,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from siftwood.functions.columns import category_text, column, constants
 from siftwood.operators.frames import local_frame
@@ -48,8 +49,10 @@ class CategoryFill(Fitted):
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         def filled(name: str, fill: str | None) -> Column:
-            typed = F.lit(fill).cast(rows.schema[name].dataType)
-            return typed if fill is None else F.coalesce(column(name), typed)
+            # In a new file, a column of codes or of nothing but gaps may have been read as numbers.
+            kind = "boolean" if isinstance(rows.schema[name].dataType, T.BooleanType) else "string"
+            typed = F.lit(fill).try_cast(kind)
+            return typed if fill is None else F.coalesce(column(name).cast(kind), typed)
 
         return rows.withColumns({name: filled(name, fill) for name, fill in self.fills.items()})
 

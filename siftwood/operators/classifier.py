@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwood.functions.columns import column, quoted
+from siftwood.operators.dates import DateParts
 from siftwood.operators.features import FEATURES, FeatureAssembler
 from siftwood.operators.forest import Forest
 from siftwood.operators.iterative_imputer import RegressionFill
@@ -22,6 +23,7 @@ class Preparation:
 
     stages: list[Fitted]
     assembler: FeatureAssembler
+    dates: DateParts = field(default_factory=lambda: DateParts({}))
 
     @property
     def coupled_columns(self) -> list[str]:
@@ -31,10 +33,11 @@ class Preparation:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """The rows, unchanged, with their ``FEATURES``."""
-        if absent := [name for name in self.assembler.inputs if name not in rows.columns]:
+        dated = self.dates.transform(rows)
+        if absent := [name for name in self.assembler.inputs if name not in dated.columns]:
             raise ValueError(f"The rows lack columns that the model reads: {absent}")
         raw = {name: f"__raw_{place}" for place, name in enumerate(self.assembler.inputs)}
-        with_copies = rows.withColumns({copy: column(name) for name, copy in raw.items()})
+        with_copies = dated.withColumns({copy: column(name) for name, copy in raw.items()})
         prepared = PipelineModel([*self.stages, self.assembler]).transform(with_copies)
         names = [*rows.columns, FEATURES]
         return prepared.select(*[F.expr(quoted(raw.get(name, name))) for name in names]).toDF(*names)
@@ -65,10 +68,15 @@ class Classifier:
         labels = self.forest.labels
         return F.col("probabilities")[labels.index(label)] if label in labels else F.lit(0.0)
 
+    def reading_dates(self, forms: dict[str, str]) -> Classifier:
+        """The same model, able to take these date columns in place of their year, month and day."""
+        return replace(self, preparation=replace(self.preparation, dates=DateParts(forms)))
+
     def save(self, path: str) -> None:
-        PipelineModel([*self.preparation.stages, self.preparation.assembler, self.forest]).save(path)
+        preparation = self.preparation
+        PipelineModel([preparation.dates, *preparation.stages, preparation.assembler, self.forest]).save(path)
 
     @classmethod
     def load(cls, path: str) -> Classifier:
-        *stages, assembler, forest = PipelineModel.load(path).stages
-        return cls(Preparation(stages, assembler), forest)
+        dates, *stages, assembler, forest = PipelineModel.load(path).stages
+        return cls(Preparation(stages, assembler, dates), forest)

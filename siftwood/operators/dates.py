@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from siftwood.functions.columns import column, columns_of_type, separate_twins
 from siftwood.functions.dates import TEXT_FORMS, TYPED, date_form, parse_date
+from siftwood.operators.stages import Fitted
 
 _TEMPORAL_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 _PARTS = {"year": F.year, "month": F.month, "day": F.dayofmonth}
@@ -65,9 +67,26 @@ def expand_dates(rows: DataFrame, forms: Mapping[str, str]) -> DataFrame:
 
     A value that is no date in its form gives three nulls. New columns replace any of the same name.
     """
-    parts = {}
-    for name, form in forms.items():
-        date = parse_date(column(name), form)
-        parts.update(zip(date_part_names(name), (extract(date) for extract in _PARTS.values())))
+    parts = _date_parts(forms)
     values = {name: column(name) for name in rows.columns if name not in forms and name not in parts} | parts
     return rows.select(*values.values()).toDF(*separate_twins(values))
+
+
+@dataclass(eq=False)
+class DateParts(Fitted):
+    """Adds the parts of those date columns that the rows still have, so a model reads raw and cleaned rows alike."""
+
+    forms: dict[str, str]
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        typed = columns_of_type(rows, _TEMPORAL_TYPES)
+        forms = {name: TYPED if name in typed else form for name, form in self.forms.items() if name in rows.columns}
+        return rows.withColumns(_date_parts(forms))
+
+
+def _date_parts(forms: Mapping[str, str]) -> dict[str, Column]:
+    return {
+        part: extract(parse_date(column(name), form))
+        for name, form in forms.items()
+        for part, extract in zip(date_part_names(name), _PARTS.values())
+    }

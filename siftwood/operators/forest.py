@@ -8,9 +8,9 @@ forests share this form, so scoring and explanation treat them alike.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from typing import TypeVar
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from siftwood.functions.columns import column
 from siftwood.kernels.arrays import to_lists, to_matrix
-from siftwood.kernels.trees import Trees, link_trees, mean_leaf_value
+from siftwood.kernels.trees import Sieve, Trees, link_trees
 from siftwood.operators.classes import Classes, typed_labels
 from siftwood.operators.features import FEATURES
 from siftwood.operators.frames import concurrently, cores
@@ -56,6 +56,10 @@ class ForestOptions:
     max_bins: int = 32
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        if self.trees < 1 or not 0 <= self.max_depth <= 30 or self.max_bins < 2 or not 0 <= self.seed < 2**31:
+            raise ValueError(f"Invalid forest options: {self}")
+
 
 @dataclass(eq=False)
 class Forest(Fitted):
@@ -115,23 +119,19 @@ class TrainingSet:
 def train_forest(training: TrainingSet, options: ForestOptions = ForestOptions()) -> Forest:
     """Grow a forest on all the training rows."""
     spark, classes = training.rows.sparkSession, training.classes
-
-    def node_table(model: RandomForestClassificationModel, first_tree: int) -> DataFrame:
-        # Saving is the only public way to a model's nodes from Python.
-        path = scratch_path(spark)
-        model.save(path)
-        saved = spark.read.schema(_SAVED_NODE).parquet(f"{path}/data").select("treeID", "nodeData.*")
-        return saved.selectExpr(
-            f"treeID + {first_tree} as tree_no",
-            "id as node_no",
-            "split.featureIndex as feature_no",
-            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) as threshold",
-            "leftChild as left_no",
-            "rightChild as right_no",
-            f"cast(slice(impurityStats, 1, {len(classes.labels)}) as array<bigint>) as class_counts",
-        )
-
-    nodes = reduce(DataFrame.union, _grow(training, options, node_table))
+    # Saving is the only public way to a model's nodes from Python.
+    folder = scratch_path(spark)
+    _grow(training, options, lambda model, first_tree: model.save(f"{folder}/{first_tree}"))
+    saved = spark.read.schema(_SAVED_NODE).parquet(f"{folder}/*/data")
+    nodes = saved.selectExpr(
+        "int(split_part(_metadata.file_path, '/', -3)) + treeID as tree_no",
+        "nodeData.id as node_no",
+        "nodeData.split.featureIndex as feature_no",
+        "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0D) as threshold",
+        "nodeData.leftChild as left_no",
+        "nodeData.rightChild as right_no",
+        f"cast(slice(nodeData.impurityStats, 1, {len(classes.labels)}) as array<bigint>) as class_counts",
+    )
     # On a handful of rows a bootstrap sample can come out empty, and such a tree has nothing to say.
     return Forest(classes.labels, classes.label_type, training.width, nodes.where("array_max(class_counts) > 0"))
 
@@ -153,9 +153,12 @@ def forest_mean(trees: Trees, width: int, vector: Column) -> Column:
     """The mean value of the leaves that a vector without gaps reaches."""
 
     @F.arrow_udf("array<double>")
-    def mean_over_trees(vectors: pa.Array) -> pa.Array:
-        # Rounding off the noise of the long sum lets an even vote come out as exactly one half.
-        return to_lists(mean_leaf_value(trees, to_matrix(vectors, width)).round(13))
+    def mean_over_trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        sieve = None
+        for vectors in batches:
+            sieve = sieve or Sieve(trees)
+            # Rounding off the noise of the long sum lets an even vote come out as exactly one half.
+            yield to_lists(sieve.mean_value(to_matrix(vectors, width)).round(13))
 
     return mean_over_trees(vector)
 
@@ -166,7 +169,7 @@ def _grow(
     """Fit the trees batch by batch, each batch on all rows, and pass each model and its first tree's number on."""
     spark = training.rows.sparkSession
     nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(training.classes.labels), 2)}}
-    rows = training.rows.select(F.col("label").alias("label", metadata=nominal), array_to_vector(F.col(FEATURES)).alias("features"))
+    rows = training.rows.withMetadata("label", nominal).withColumn("features", array_to_vector(F.col(FEATURES)))
 
     def fit_batch(first_tree: int, stop: int) -> Result:
         classifier = RandomForestClassifier(

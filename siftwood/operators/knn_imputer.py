@@ -6,13 +6,14 @@ Distances use the original, unscaled values of the columns that both rows have (
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from siftwood.functions.columns import column, constants, double_sql, gap_count, number_sql, numbers
+from siftwood.functions.columns import column, constants, double_sql, elements, gap_count, number_sql
 from siftwood.functions.hashing import fingerprint, row_hash
 from siftwood.operators.imputers import MeanImputer
 from siftwood.operators.lookup import KEY, lookup
@@ -20,6 +21,7 @@ from siftwood.operators.neighbour_join import NeighbourJoin
 from siftwood.operators.stages import Fitted, Fitter
 from siftwood.sources.workspace import materialise
 
+_ANSWERS = "__answers"
 _BYTES_PER_ANSWER = 160
 
 
@@ -37,57 +39,49 @@ class NeighbourFill(Fitted):
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         filled = {
-            name: F.expr(f"coalesce({number_sql(name)}, __answers[{column_no}].value, {double_sql(mean)})")
+            name: F.expr(f"coalesce({number_sql(name)}, {_ANSWERS}[{column_no}].value, {double_sql(mean)})")
             for column_no, (name, mean) in enumerate(self.means.items())
         }
-        return self._with_answers(rows).withColumns(filled).drop("__answers")
+        return self._with_answers(rows).withColumns(filled).drop(_ANSWERS)
 
     def explain_fills(self, rows: DataFrame, id_column: str) -> DataFrame:
         """One row per missing cell: the row's id, ``column_name``, the ascending ``donor_ids`` and the ``value``."""
-        cells = self._with_answers(rows).select(column(id_column), "__answers", F.posexplode(self._vector()).alias("__no", "__value"))
+        answered = self._with_answers(rows.where(gap_count(list(self.means)) > 0))
+        cells = answered.select(column(id_column), _ANSWERS, F.posexplode(_vector(self.means)).alias("__no", "__value"))
         column_no = F.col("__no")
-        answer = F.col("__answers")[column_no]
-        return cells.where("__value is null").select(
+        answer = F.col(_ANSWERS)[column_no]
+        return cells.where(F.isnan("__value")).select(
             column(id_column),
             constants(self.means, "string")[column_no].alias("column_name"),
             F.coalesce(answer["donor_ids"], F.array().cast("array<bigint>")).alias("donor_ids"),
             F.coalesce(answer["value"], constants(self.means.values(), "double")[column_no]).alias("value"),
         )
 
-    def _vector(self) -> Column:
-        return numbers(list(self.means))
+    def _with_answers(self, rows: DataFrame) -> DataFrame:
+        """The rows with a map from column number to donors and their mean.
 
-    def _searchable(self) -> Column:
-        """Rows with both a gap that donors can fill and a value to compare them by."""
+        Only rows with both a gap that donors can fill and a value to compare them by are joined.
+        """
         known = [name for name, mean in self.means.items() if mean is not None]
-        return gap_count(known).between(1, len(known) - 1)
-
-    def _with_answers(self, rows: DataFrame) -> DataFrame:
-        """The rows with a map from column number to donors and their mean. Only rows with gaps are joined."""
+        searchable = gap_count(known).between(1, len(known) - 1)
         nobody = F.lit(None).cast("map<int, struct<donor_ids: array<bigint>, value: double>>")
-        searchable = rows.where(self._searchable())
-        fillable = constants([mean is not None for mean in self.means.values()], "boolean")
-        vectors = searchable.select(self._vector().alias("vector")).distinct()
-        cells = vectors.withColumn("key", fingerprint(F.col("vector"))).select("*", F.posexplode("vector"))
-        missing = cells.where(F.col("col").isNull() & fillable[F.col("pos")])
-        gaps = materialise(missing.selectExpr("key", "vector", "pos as column_no"))
-        n_gaps = gaps.count()
-        if not n_gaps:
-            return rows.withColumn("__answers", nobody)
+        gaps = materialise(self._distinct_gaps(rows.where(searchable)))
+        if not (n_gaps := gaps.count()):
+            return rows.withColumn(_ANSWERS, nobody)
 
         found = NeighbourJoin(len(self.means), self.neighbours, self.slack).join(gaps, n_gaps, self.donors)
-        # Summing in a fixed order, as offsets from the first, makes the mean repeatable and exact for equal values.
-        per_gap = found.groupBy("key", "column_no").agg(
-            F.sort_array(F.collect_list("donor_id")).alias("donor_ids"),
-            F.sort_array(F.collect_list("value")).alias("values"),
-        )
-        mean = "values[0] + aggregate(values, 0D, (total, each) -> total + (each - values[0])) / size(values)"
-        answer = F.expr(f"struct(column_no, struct(donor_ids, {mean} as value))")
-        answers = per_gap.groupBy(F.col("key").alias(KEY)).agg(F.map_from_entries(F.collect_list(answer)).alias("__answers"))
-        table_bytes = n_gaps * (_BYTES_PER_ANSWER + 8 * self.neighbours)
         # The search finishes first, so that it cannot run into the time limit on broadcasts.
-        answered = lookup(searchable, fingerprint(self._vector()), materialise(answers), table_bytes)
-        return answered.unionByName(rows.where(~self._searchable()).withColumn("__answers", nobody))
+        answers = materialise(_answers(found))
+        answer_bytes = n_gaps * (_BYTES_PER_ANSWER + 8 * self.neighbours)
+        answered = lookup(rows.where(searchable), fingerprint(_vector(self.means)), answers, answer_bytes)
+        return answered.unionByName(rows.where(~searchable).withColumn(_ANSWERS, nobody))
+
+    def _distinct_gaps(self, rows: DataFrame) -> DataFrame:
+        fillable = constants([mean is not None for mean in self.means.values()], "boolean")
+        distinct = rows.selectExpr(*map(number_sql, self.means)).toDF(*self.means).distinct()
+        vectors = distinct.select(_vector(self.means).alias("vector"))
+        cells = vectors.select(fingerprint(F.col("vector")).alias("key"), "*", elements("vector", "column_no", "value"))
+        return cells.where(F.isnan("value") & fillable[F.col("column_no")]).drop("value")
 
 
 @dataclass(eq=False)
@@ -109,5 +103,23 @@ class KnnImputer(Fitter):
         donor_id = row_hash(self.columns, seed=0)
         if self.id_column and isinstance(rows.schema[self.id_column].dataType, T.IntegralType):
             donor_id = F.coalesce(column(self.id_column).cast("bigint"), donor_id)
-        donors = rows.select(donor_id.alias("donor_id"), numbers(self.columns).alias("vector"))
+        donors = rows.select(donor_id.alias("donor_id"), _vector(self.columns).alias("vector"))
         return NeighbourFill(MeanImputer(self.columns).fit(rows).fills, self.neighbours, self.slack, donors)
+
+
+def _vector(columns: Iterable[str]) -> Column:
+    """The columns as doubles with NaN for every gap, because hashes would skip nulls."""
+    values = [f"coalesce({number_sql(name)}, double('nan'))" for name in columns]
+    return F.expr(f"array({', '.join(values)})")
+
+
+def _answers(neighbours: DataFrame) -> DataFrame:
+    """Per vector, a map from each missing column to its few donors and their mean."""
+    per_gap = neighbours.groupBy(F.col("key").alias(KEY), "column_no").agg(
+        F.sort_array(F.collect_list("donor_id")).alias("donor_ids"),
+        F.sort_array(F.collect_list("value")).alias("values"),
+    )
+    # Summing in a fixed order, as offsets from the first, makes the mean repeatable and exact for equal values.
+    mean = "values[0] + aggregate(values, 0D, (total, each) -> total + (each - values[0])) / size(values)"
+    answer = F.expr(f"struct(column_no, struct(donor_ids, {mean} as value))")
+    return per_gap.groupBy(KEY).agg(F.map_from_entries(F.collect_list(answer)).alias(_ANSWERS))

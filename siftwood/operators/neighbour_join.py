@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from siftwood.functions.columns import constants
@@ -37,7 +37,6 @@ _SMALLEST_LANE = 500
 _SAMPLED_VALUES = 16_000_000
 _SAMPLED_PER_REGION = 64
 _VIEW_SHARE = 1 / 8
-_BLOCK = ["view", "region", "shard", "lane"]
 
 # Which columns a view compares, and the column it fills.
 View = tuple[list[bool], int]
@@ -59,7 +58,7 @@ class NeighbourJoin:
         """One row per gap and neighbour: ``key``, ``column_no``, ``distance``, ``donor_id`` and ``value``.
 
         ``gaps`` has ``key``, ``vector`` and the missing ``column_no``, and is scanned several times.
-        ``donors`` has ``donor_id`` and ``vector``. Equal distances go to the lower id.
+        ``donors`` has ``donor_id`` and ``vector``. NaN marks a gap. Equal distances go to the lower id.
         """
         views = self._choose_views(gaps, n_gaps)
         donors = materialise(self._donors_by_view(donors, views))
@@ -98,17 +97,18 @@ class NeighbourJoin:
 
     def _donors_by_view(self, donors: DataFrame, views: list[View]) -> DataFrame:
         """Donors that are equal in a view's columns are equally near to any gap, so only the first can win."""
-        compared = constants([present for present, _ in views] + [[True] * self.width], "array<boolean>")
-        wanted = constants([wanted for _, wanted in views] + [None], "int")
-        copies = donors.select("*", F.posexplode(wanted).alias("view", "wanted"))
-        useful = copies.where("wanted is null or vector[wanted] is not null").drop("wanted")
-        seen = F.zip_with("vector", compared[F.col("view")], lambda value, kept: F.when(kept, value))
-        return first_per_group(useful, ["view", fingerprint(seen)], ["donor_id", "vector"], self.count)
+        copies = [F.struct(F.lit(len(views)).alias("view"), fingerprint(F.col("vector")).alias("seen"))]
+        for view, (present, wanted) in enumerate(views):
+            seen = fingerprint(F.expr(f"array({', '.join(f'vector[{place}]' for place in np.flatnonzero(present))})"))
+            copies.append(F.struct(F.when(~F.isnan(F.col("vector")[wanted]), view).alias("view"), seen.alias("seen")))
+        useful = donors.select("*", F.inline(F.array(*copies))).where("view is not null")
+        # The hash stands in for the vector where donors share an id.
+        tied = useful.withColumn("tie", F.xxhash64("donor_id", "vector"))
+        return first_per_group(tied, ["seen.high", "seen.low", "view"], ["donor_id", "tie"], self.count).drop("seen")
 
     def _divide_views(self, donors: DataFrame, views: list[View], sizes: dict) -> dict[int, Regions]:
         share = min(_SAMPLED_PER_REGION / self._block_rows, _SAMPLED_VALUES / self.width / sum(sizes.values()), 1.0)
-        drawn = donors.withColumn("draw", F.xxhash64("donor_id", "vector"))
-        sample = drawn.where(F.col("draw") <= hash_at_share(share)).toArrow().sort_by("draw")
+        sample = donors.where(F.col("tie") <= hash_at_share(share)).toArrow().sort_by("tie")
         points, view_of = to_matrix(sample["vector"], self.width), sample["view"].to_numpy()
         compared = np.array([present for present, _ in views] + [[True] * self.width])
         leaf_rows = min(_SAMPLED_PER_REGION, self._block_rows) * 3 // 4 + 1
@@ -161,22 +161,22 @@ class NeighbourJoin:
             found = {"distance": distance, "donor_id": ids[order[donor]], "value": points[order[donor], wanted[row]]}
             return pa.table({"key": asked["key"].take(row), "column_no": wanted[row], **found})
 
-        # There are no more regions than the bounded sample allows, so their sizes may be broadcast.
-        shard_counts = local_frame(spark, [(*at, size) for at, size in shards.items()], "view int, region int, shards long")
-        lanes = gaps.groupBy("view", "region").agg(F.ceil(F.count("*") / lane_rows).alias("lanes"))
-        layout = F.broadcast(lanes.join(F.broadcast(shard_counts), ["view", "region"]))
-        asked = gaps.join(layout, ["view", "region"]).withColumns(
-            {"lane": F.expr("pmod(xxhash64(key), lanes)"), "shard": F.expr("explode(sequence(0L, shards - 1))")}
-        )
-        offered = donors.withColumn("tie", F.xxhash64("donor_id", "vector")).join(layout, ["view", "region"])
-        offered = offered.withColumns(
-            {"shard": F.expr("pmod(tie, shards)"), "lane": F.expr("explode(sequence(0L, lanes - 1))")}
-        )
-        # The work is heavy for its bytes, so the partitions are fixed rather than merged by size.
-        partitions = max(2 * cores(spark), sum(shards.values()))
-        asked, offered = (
-            side.drop("shards", "lanes").repartition(partitions, *_BLOCK).groupBy(*_BLOCK) for side in (asked, offered)
-        )
+        # There are no more regions than the bounded sample allows, so their layout may be broadcast.
+        layout, n_blocks = [], 0
+        for view, region, n_gaps in gaps.groupBy("view", "region").count().collect():
+            if (view, region) in shards:
+                lanes = math.ceil(n_gaps / lane_rows)
+                layout.append((view, region, n_blocks, shards[view, region], lanes))
+                n_blocks += shards[view, region] * lanes
+        blocks = F.broadcast(local_frame(spark, layout, "view int, region int, first int, shards int, lanes int"))
+
+        def by_block(rows: DataFrame, shard: str, lane: str) -> GroupedData:
+            placed = rows.join(blocks, ["view", "region"]).withColumns({"shard": F.expr(shard), "lane": F.expr(lane)})
+            numbered = placed.select(*rows.columns, F.expr("int(first + shard * lanes + lane) as block"))
+            return numbered.repartitionById(max(n_blocks, 1), "block").groupBy("block")
+
+        asked = by_block(gaps, shard="explode(sequence(0, shards - 1))", lane="pmod(key.high, lanes)")
+        offered = by_block(donors, shard="pmod(tie, shards)", lane="explode(sequence(0, lanes - 1))")
         schema = "key struct<high: long, low: long>, column_no int, distance double, donor_id long, value double"
         found = asked.cogroup(offered).applyInArrow(search_block, schema)
         return found if max(shards.values(), default=1) == 1 else self._best(found)
@@ -186,7 +186,7 @@ class NeighbourJoin:
 
 
 def _present() -> Column:
-    return F.transform("vector", lambda value: value.isNotNull())
+    return F.transform("vector", lambda value: ~F.isnan(value))
 
 
 def _view_of_gap(views: list[View]) -> Column:

@@ -56,10 +56,11 @@ def with_following(sliced: DataFrame, by: Sequence[str], order: Column, value: C
 
 
 def join_slices(sliced: DataFrame, per_slice: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Attach one row of facts per group and slice. The slice in the key keeps large groups apart."""
+    """Attach one row of facts per group and slice, and give each slice a partition of its own."""
     key = F.struct(*by, SLICE)
     facts = per_slice.withColumn("__key", key).drop(*by, SLICE)
-    return sliced.join(facts, key == F.col("__key")).drop("__key")
+    joined = sliced.join(facts, key == F.col("__key")).drop("__key")
+    return joined.repartitionById(max(len(sliced.inputFiles()), 1), SLICE)
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column], count: int, rank: str) -> DataFrame:

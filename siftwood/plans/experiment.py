@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from enum import Flag, auto
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,8 @@ from siftwood.plans.settings import Settings
 from siftwood.plans.training import predict, train_classifier
 from siftwood.sources.csv_files import read_csv, write_csv
 from siftwood.sources.html_report import write_html_reports
-from siftwood.sources.run_log import RunLog, new_run_id
-from siftwood.sources.workspace import write_table
+from siftwood.sources.run_log import LogWrite, RunLog, new_run_id
+from siftwood.sources.workspace import materialise, write_table
 
 # Partial dependence is drawn for these columns, upper or lower case, or else for the first two numeric ones.
 DEPENDENCE_COLUMNS = ("Age", "Fare", "Pclass")
@@ -99,7 +100,7 @@ def run_experiment(
     target = cleaned.target
     settings = replace(settings, target_col=display_name(target))
     split = train_test_split(cleaned.rows, target, settings.test_size, cleaned.key, settings.forest.seed).materialised()
-    model = train_classifier(split.train, target, settings)
+    model = train_classifier(split.train, target, settings).reading_dates(cleaned.date_forms)
     predictions = write_table(predict(model, split.rows, target, settings.identifiers), f"{folder}/predictions")
     run = Experiment(run_id, log, settings, cleaned, split, model, predictions)
     _publish(run, outputs)
@@ -147,10 +148,13 @@ def _publish(run: Experiment, outputs: Output) -> None:
     if Output.MODEL in outputs:
         files.append(lambda: run.model.save(f"{run.folder}/model"))
 
+    writing = LogWrite(run.log.path)
+
+    def add_result(name: str) -> None:
+        writing.add_result(name, tables[name]().withColumn("run_id", F.lit(run.run_id)))
+
     def entries() -> DataFrame:
-        return log_entries(described, counts, None if scores is None else roc_auc(scores, BY_RUN))
+        return materialise(log_entries(described, counts, None if scores is None else roc_auc(scores, BY_RUN)))
 
-    actions = [entries, *tables.values(), *files]
-    logged, *results = concurrently(spark, actions, at_once=len(actions))
-    run_id = F.lit(run.run_id)
-    run.log.write(logged, {name: rows.withColumn("run_id", run_id) for name, rows in zip(tables, results)})
+    actions = [entries, *[partial(add_result, name) for name in tables], *files]
+    writing.finish(concurrently(spark, actions, at_once=len(actions))[0])

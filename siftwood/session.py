@@ -13,6 +13,9 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Forest training shuffles plain JVM objects, which Kryo writes several times faster.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # The JVM interprets longer methods, which wide tables generate. Spark then splits the code up instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each expression dominates planning time on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
