@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_TWIN_MARK = re.compile(r"<twin \d+>")
+_MARK = re.compile(r"<twin \d+>|<plain>")
 
 
 def quoted(name: str) -> str:
@@ -28,20 +28,20 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
-def separate_twins(names: Iterable[str]) -> list[str]:
-    """Mark names that repeat an earlier one but for case, which Spark would take for the same."""
+def safe_names(names: Iterable[str]) -> list[str]:
+    """Mark the names that Spark would misread: repeats but for case, and ``${``, which starts a variable in SQL."""
     taken: set[str] = set()
-    separate = []
-    for name in names:
+    safe = []
+    for name in (name.replace("${", "$<plain>{") for name in names):
         candidates = (f"{name}<twin {twin}>" if twin else name for twin in itertools.count())
-        separate.append(next(candidate for candidate in candidates if candidate.lower() not in taken))
-        taken.add(separate[-1].lower())
-    return separate
+        safe.append(next(candidate for candidate in candidates if candidate.lower() not in taken))
+        taken.add(safe[-1].lower())
+    return safe
 
 
 def display_name(name: str) -> str:
-    """The name as the user wrote it, without the mark that ``separate_twins`` may have added."""
-    return _TWIN_MARK.sub("", name)
+    """The name as the user wrote it, without the marks that ``safe_names`` may have added."""
+    return _MARK.sub("", name)
 
 
 def columns_of_type(rows: DataFrame, kinds: type | tuple[type, ...], exclude: Iterable[str] = ()) -> list[str]:
@@ -103,3 +103,12 @@ def elements(array_column: str, place: str, value: str) -> Column:
     down it computes the array a second time. The outer form gets no such filter.
     """
     return F.posexplode_outer(array_column).alias(place, value)
+
+
+def computed_once(value: Column) -> Column:
+    """The value, for ``withColumn``, behind a generator that filters on it cannot be pushed through.
+
+    Pushing a filter down repeats the expression it tests. And if that spans many columns, Catalyst
+    restates it for every combination of their later aliases, which never ends on a wide table.
+    """
+    return F.explode_outer(F.array(value))

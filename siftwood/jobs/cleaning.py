@@ -89,6 +89,9 @@ def clean_all_uploads(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     def clean(upload: Upload, rows: DataFrame) -> tuple:
         target = upload.target(cleaning.FREE_TEXT_COLUMNS)
+        if target is None:
+            n_rows = rows.count()
+            return upload.upload_id, None, n_rows, 0, n_rows, 0, 0, []
         cleaned = clean_table(rows, Settings(target, outlier_method="IQR"))
         write_csv(cleaned.rows, f"{folder}/cleaned/{upload.upload_id}")
         stages = cleaned.stages()

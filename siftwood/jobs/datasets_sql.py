@@ -45,8 +45,12 @@ def mode(source: str, name: str) -> str:
     return f"(SELECT {name} FROM {source} WHERE {name} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)"
 
 
+def filled(name: str, fill: str) -> str:
+    return f"if({fill} IS NULL, NULL, coalesce({name}, {fill})) AS {name}"
+
+
 def mode_filled(rows: str, source: str, columns: Iterable[str]) -> str:
-    fills = ", ".join(f"coalesce({name}, {mode(source, name)}) AS {name}" for name in columns)
+    fills = ", ".join(filled(name, mode(source, name)) for name in columns)
     return f"(SELECT * REPLACE ({fills}) FROM {rows})"
 
 
@@ -123,7 +127,8 @@ _VALUE_PATTERNS = {
 
 
 def typed(text: str, type_name: str) -> str:
-    return f"if(regexp_full_match({text}, '{_VALUE_PATTERNS[type_name]}'), try_cast({text} AS {type_name}), NULL)"
+    value = f"if(regexp_full_match({text}, '{_VALUE_PATTERNS[type_name]}'), try_cast({text} AS {type_name}), NULL)"
+    return f"if(isfinite({value}), {value}, NULL)" if type_name == "double" else value
 
 
 def declared_upload(file_name: str, schema: str) -> str:
@@ -142,8 +147,8 @@ def neighbour_filled(rows: str, key: str) -> str:
         FROM {rows} r JOIN {PASSENGERS} d ON {shared} > 0
         WHERE r.{{0}} IS NULL AND d.{{0}} IS NOT NULL GROUP BY 1
     ) USING ({key})"""
-    filled = f"coalesce({{0}}, near_{{0}}, (SELECT avg({{0}}) FROM {PASSENGERS})) AS {{0}}"
-    return f"(SELECT * REPLACE ({each(filled, PASSENGER_NUMBERS)}) FROM {rows} {each(nearest, PASSENGER_NUMBERS, ' ')})"
+    fill = f"coalesce({{0}}, near_{{0}}, (SELECT avg({{0}}) FROM {PASSENGERS})) AS {{0}}"
+    return f"(SELECT * REPLACE ({each(fill, PASSENGER_NUMBERS)}) FROM {rows} {each(nearest, PASSENGER_NUMBERS, ' ')})"
 
 
 def scored(model_name: str, rows: str, numeric: Iterable[str], categorical: Iterable[str]) -> str:

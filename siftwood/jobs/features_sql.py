@@ -74,14 +74,14 @@ SELECT message_id, {each("coalesce(max(code) FILTER (c.col = '{0}'), -1) AS {0}_
 FROM {_message_cells(_CODED)} c LEFT JOIN {_slots(_CODED)} s ON c.col = s.col AND value = category GROUP BY 1
 """
 
-_MEAN_FILLED_Z_SCORE = """coalesce(
-    ({0} - (SELECT avg({0}) FROM training))
-    / (SELECT coalesce(nullif(sqrt(var_pop({0}) * count({0}) / count(*)), 0), 1) FROM training), 0)"""
+_MEAN_FILLED_Z_SCORE = """coalesce({0} - (SELECT avg({0}) FROM training), 0)
+    / (SELECT if(min({0}) = max({0}), 1, sqrt(var_pop({0}) * count({0}) / count(*))) FROM training)"""
 
 ASSEMBLE_FEATURES = f"""
 WITH training AS {PASSENGERS}
-SELECT message_id, [{each(_MEAN_FILLED_Z_SCORE, PASSENGER_NUMBERS)}] || indicators::DOUBLE[] AS features
-FROM {MESSAGES} JOIN ({ENCODE_ONE_HOT}) USING (message_id)
+SELECT message_id, [z FOR z IN z_scores IF z IS NOT NULL] || indicators::DOUBLE[] AS features
+FROM (SELECT message_id, [{each(_MEAN_FILLED_Z_SCORE, PASSENGER_NUMBERS)}] AS z_scores FROM {MESSAGES})
+JOIN ({ENCODE_ONE_HOT}) USING (message_id)
 """
 
 PREPARE_FEATURES_KNN = f"""

@@ -1,11 +1,11 @@
 """What the imputation jobs compute, in DuckDB's SQL."""
 
 from siftwood.jobs.datasets import PASSENGER_NUMBERS, PASSENGER_TEXTS, SENSORS
-from siftwood.jobs.datasets_sql import MESSAGES, PASSENGERS, READINGS, each, mode_filled, neighbour_filled
+from siftwood.jobs.datasets_sql import MESSAGES, PASSENGERS, READINGS, each, filled, mode_filled, neighbour_filled
 
 IMPUTE_MEAN = f"""
 WITH training AS {PASSENGERS}
-SELECT message_id, {each("coalesce({0}, (SELECT avg({0}) FROM training)) AS {0}", PASSENGER_NUMBERS)} FROM {MESSAGES}
+SELECT message_id, {each(filled("{0}", "(SELECT avg({0}) FROM training)"), PASSENGER_NUMBERS)} FROM {MESSAGES}
 """
 
 IMPUTE_MEDIAN = f"SELECT reading_id, {each('coalesce({0}, median({0}) OVER ()) AS {0}', SENSORS)} FROM {READINGS}"

@@ -27,7 +27,7 @@ UPLOADED_COLUMNS = f"""(
            CASE count(text) WHEN 0 THEN 'double'
                             WHEN count({typed("text", "bigint")}) THEN 'bigint'
                             WHEN count_if(regexp_full_match(text, '{INTEGER_PATTERN}')) THEN 'string'
-                            WHEN count_if(isfinite({typed("text", "double")})) THEN 'double'
+                            WHEN count({typed("text", "double")}) THEN 'double'
                             WHEN count({typed("text", "boolean")}) THEN 'boolean'
                             ELSE 'string' END AS data_type,
            count(line_id) AS n_rows, count(line_id) - count(text) AS n_missing, {all_dates("text")} AS is_date

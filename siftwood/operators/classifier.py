@@ -8,7 +8,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftwood.functions.columns import column, quoted
+from siftwood.functions.columns import quoted
+from siftwood.operators.cleaning import keep_columns
 from siftwood.operators.dates import DateParts
 from siftwood.operators.features import FEATURES, FeatureAssembler
 from siftwood.operators.forest import Forest
@@ -36,11 +37,13 @@ class Preparation:
         dated = self.dates.transform(rows)
         if absent := [name for name in self.assembler.inputs if name not in dated.columns]:
             raise ValueError(f"The rows lack columns that the model reads: {absent}")
-        raw = {name: f"__raw_{place}" for place, name in enumerate(self.assembler.inputs)}
-        with_copies = dated.withColumns({copy: column(name) for name, copy in raw.items()})
-        prepared = PipelineModel([*self.stages, self.assembler]).transform(with_copies)
-        names = [*rows.columns, FEATURES]
-        return prepared.select(*[F.expr(quoted(raw.get(name, name))) for name in names]).toDF(*names)
+        reworked = [name for name in rows.columns if name in self.assembler.inputs]
+        with_originals = dated.withColumn("__raw", F.struct(*map(quoted, reworked)))
+        prepared = PipelineModel([*self.stages, self.assembler]).transform(with_originals)
+        # Both come out of a generator rather than as aliases, for the reasons given at ``computed_once``.
+        results = F.inline_outer(F.array(F.col("__raw").withField(FEATURES, F.col(FEATURES))))
+        others = [quoted(name) for name in rows.columns if name not in reworked]
+        return keep_columns(prepared.select(*others, results), [*rows.columns, FEATURES])
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,8 +12,9 @@ from siftwood.functions.columns import (
     categorical_columns,
     column,
     columns_of_type,
+    computed_once,
     display_name,
-    gap_count,
+    number_sql,
     numeric_columns,
     quoted,
 )
@@ -28,6 +29,11 @@ def keep_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return rows.select(*map(quoted, names))
 
 
+def keep_rows(rows: DataFrame, condition: Column) -> DataFrame:
+    """``where`` for a single condition that is costly or spans many columns."""
+    return rows.withColumn("__keep", computed_once(condition)).where("__keep").drop("__keep")
+
+
 def drop_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """Drop the columns with exactly these names. Names that the table lacks are ignored."""
     unwanted = set(names)
@@ -59,7 +65,7 @@ def drop_unlabelled(rows: DataFrame, target: str) -> DataFrame:
 
 def complete_cases(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep the rows in which all the numeric ``columns`` are present."""
-    return rows.where(gap_count(columns) == 0)
+    return rows.where(" and ".join(["true", *[f"{number_sql(name)} is not null" for name in columns]]))
 
 
 def choose_target(names: Sequence[str], wanted: str | None = None) -> str | None:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from siftwood.functions.columns import column, columns_of_type, separate_twins
+from siftwood.functions.columns import column, columns_of_type, quoted, safe_names
 from siftwood.functions.dates import TEXT_FORMS, TYPED, date_form, parse_date
 from siftwood.operators.stages import Fitted
 
@@ -68,8 +68,9 @@ def expand_dates(rows: DataFrame, forms: Mapping[str, str]) -> DataFrame:
     A value that is no date in its form gives three nulls. New columns replace any of the same name.
     """
     parts = _date_parts(forms)
-    values = {name: column(name) for name in rows.columns if name not in forms and name not in parts} | parts
-    return rows.select(*values.values()).toDF(*separate_twins(values))
+    kept = [name for name in rows.columns if name not in forms and name not in parts]
+    names = safe_names([*kept, *parts])[len(kept) :]
+    return rows.select(*map(quoted, kept), *[part.alias(name) for name, part in zip(names, parts.values())])
 
 
 @dataclass(eq=False)

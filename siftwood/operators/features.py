@@ -9,7 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwood.functions.columns import category_text, constants, display_name, numbers, quoted, separate_twins
+from siftwood.errors import NothingToLearn
+from siftwood.functions.columns import category_text, constants, display_name, numbers, quoted, safe_names
 from siftwood.operators.categories import OrdinalCodes, Vocabulary, indicators
 from siftwood.operators.frames import collect_at_most, local_frame
 from siftwood.operators.scaling import Scaling
@@ -49,7 +50,7 @@ class FeatureAssembler(Fitted):
     def unpack(self, prepared: DataFrame, carried: list[str]) -> DataFrame:
         """The ``carried`` columns, then one named column per feature."""
         slots = [f"{FEATURES}[{position}]" for position in range(len(self.features))]
-        names = separate_twins([*carried, *[feature.name for feature in self.features]])
+        names = safe_names([*carried, *[feature.name for feature in self.features]])
         return prepared.selectExpr(*map(quoted, carried), *slots).toDF(*names)
 
     def _transform(self, rows: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def select_by_variance(catalogue: DataFrame, threshold: float) -> list[Feature]:
         "Too many features: drop the high-cardinality columns, set a variance threshold or use ordinal codes",
     )
     if threshold > 0 and not found:
-        raise ValueError(f"No feature has a variance above {threshold}")
+        raise NothingToLearn(f"No feature has a variance above {threshold}")
     found.sort(key=lambda row: (row.first_slot, row.category or ""))
     return [Feature(row.feature, row.column_name, row.category) for row in found]
 

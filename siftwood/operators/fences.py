@@ -33,7 +33,7 @@ class Fences(Fitted):
 
     def inside(self) -> Column:
         """Whether the row passes all the fences."""
-        return ~F.array_contains(F.expr(f"array({', '.join(['false', *self._breaches()])})"), True)
+        return F.expr(" and ".join(["true", *[f"not {breach}" for breach in self._breaches()]]))
 
     def breached(self) -> Column:
         """The ascending names of the columns in which the row lies beyond a fence."""

@@ -20,7 +20,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftwood.functions.columns import column
+from siftwood.functions.columns import column, computed_once
 from siftwood.kernels.arrays import to_lists, to_matrix
 from siftwood.kernels.trees import Sieve, Trees, link_trees
 from siftwood.operators.classes import Classes, typed_labels
@@ -87,8 +87,8 @@ class Forest(Fitted):
     def _transform(self, rows: DataFrame) -> DataFrame:
         likeliest = f"transform(probabilities, share -> share >= array_max(probabilities) - {_TIE})"
         predicted = typed_labels(self.labels, self.label_type)[F.expr(f"array_position({likeliest}, true) - 1")]
-        scored = rows.withColumn("probabilities", forest_mean(self.trees, self.width, F.col(FEATURES)))
-        return scored.withColumn("predicted", predicted)
+        probabilities = computed_once(forest_mean(self.trees, self.width, F.col(FEATURES)))
+        return rows.withColumn("probabilities", probabilities).withColumn("predicted", predicted)
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,7 @@ from siftwood.functions.columns import gap_count, numbers
 from siftwood.functions.hashing import hash_at_share
 from siftwood.kernels.arrays import to_matrix
 from siftwood.kernels.trees import link_trees
-from siftwood.operators.cleaning import complete_cases, keep_columns
+from siftwood.operators.cleaning import complete_cases, keep_columns, keep_rows
 from siftwood.operators.forest import forest_mean
 from siftwood.operators.frames import cores
 from siftwood.operators.sampling import DRAW, SEED, with_draw
@@ -68,7 +68,7 @@ class IsolationTrees(Fitted):
         return F.coalesce(score <= INLIER_SCORE, F.lit(self.keep_incomplete or not self.nodes))
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self.inside())
+        return keep_rows(rows, self.inside())
 
 
 @dataclass(eq=False)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from siftwood.functions.columns import double_sql, gap_count, number, number_sql
 from siftwood.kernels.arrays import to_lists, to_matrix
 from siftwood.kernels.regression import Step, bayesian_ridge, condense, cross_products, refill
+from siftwood.operators.cleaning import keep_rows
 from siftwood.operators.moments import present_moments
 from siftwood.operators.stages import Fitted, Fitter
 from siftwood.sources.workspace import materialise
@@ -75,7 +76,7 @@ class IterativeImputer(Fitter):
             steps.append((target, bayesian_ridge(products_after(steps, target), target).tolist()))
         sweeps = [steps[start : start + len(order)] for start in range(0, len(steps), len(order))]
 
-        changes = _largest_changes(rows.where(gap_count(list(means)) > 0).select(vector), width, sweeps)
+        changes = _largest_changes(keep_rows(rows, gap_count(list(means)) > 0).select(vector), width, sweeps)
         limit = self.tolerance * max(max(-each.least, each.greatest) for each in moments.values())
         needed = next((number for number, change in enumerate(changes, start=1) if change < limit), len(sweeps))
         return RegressionFill(self.columns, means, sweeps[:needed])

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from siftwood.functions.columns import column, constants, double_sql, elements, gap_count, number_sql
 from siftwood.functions.hashing import fingerprint, row_hash
+from siftwood.operators.cleaning import keep_rows
 from siftwood.operators.imputers import MeanImputer
 from siftwood.operators.lookup import KEY, lookup
 from siftwood.operators.neighbour_join import NeighbourJoin
@@ -46,7 +47,7 @@ class NeighbourFill(Fitted):
 
     def explain_fills(self, rows: DataFrame, id_column: str) -> DataFrame:
         """One row per missing cell: the row's id, ``column_name``, the ascending ``donor_ids`` and the ``value``."""
-        answered = self._with_answers(rows.where(gap_count(list(self.means)) > 0))
+        answered = self._with_answers(keep_rows(rows, gap_count(list(self.means)) > 0))
         cells = answered.select(column(id_column), _ANSWERS, F.posexplode(_vector(self.means)).alias("__no", "__value"))
         column_no = F.col("__no")
         answer = F.col(_ANSWERS)[column_no]
@@ -65,7 +66,7 @@ class NeighbourFill(Fitted):
         known = [name for name, mean in self.means.items() if mean is not None]
         searchable = gap_count(known).between(1, len(known) - 1)
         nobody = F.lit(None).cast("map<int, struct<donor_ids: array<bigint>, value: double>>")
-        gaps = materialise(self._distinct_gaps(rows.where(searchable)))
+        gaps = materialise(self._distinct_gaps(keep_rows(rows, searchable)))
         if not (n_gaps := gaps.count()):
             return rows.withColumn(_ANSWERS, nobody)
 
@@ -73,8 +74,8 @@ class NeighbourFill(Fitted):
         # The search finishes first, so that it cannot run into the time limit on broadcasts.
         answers = materialise(_answers(found))
         answer_bytes = n_gaps * (_BYTES_PER_ANSWER + 8 * self.neighbours)
-        answered = lookup(rows.where(searchable), fingerprint(_vector(self.means)), answers, answer_bytes)
-        return answered.unionByName(rows.where(~searchable).withColumn(_ANSWERS, nobody))
+        answered = lookup(keep_rows(rows, searchable), fingerprint(_vector(self.means)), answers, answer_bytes)
+        return answered.unionByName(keep_rows(rows, ~searchable).withColumn(_ANSWERS, nobody))
 
     def _distinct_gaps(self, rows: DataFrame) -> DataFrame:
         fillable = constants([mean is not None for mean in self.means.values()], "boolean")

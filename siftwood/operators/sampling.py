@@ -15,6 +15,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siftwood.errors import UnstratifiedSplitWarning
 from siftwood.functions.columns import column, constants
 from siftwood.functions.hashing import hash_at_share, row_hash
 from siftwood.operators.classes import Classes
@@ -31,10 +32,6 @@ IS_TEST = "__is_test"
 COPIES_PER_BATCH = 100_000
 
 
-class UnstratifiedSplitWarning(UserWarning):
-    """The split could not keep the class shares."""
-
-
 @dataclass(frozen=True)
 class Split:
     """The labelled rows with an ``IS_TEST`` flag and their ``DRAW``, which can serve as their key.

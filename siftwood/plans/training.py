@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siftwood.errors import NothingToLearn
 from siftwood.functions.columns import column, quoted
 from siftwood.operators.classes import Classes
 from siftwood.operators.classifier import Classifier, Preparation
@@ -21,10 +22,6 @@ from siftwood.plans.preparation import PreparationFit
 from siftwood.plans.settings import Settings
 
 
-class NothingToLearn(ValueError):
-    """There is no labelled training row, or no column that gives a feature."""
-
-
 def train_classifier(rows: DataFrame, target: str, settings: Settings, key: Sequence[str] | None = None) -> Classifier:
     """Fit everything on the labelled ones of these rows, and on nothing else.
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from siftwood.functions.columns import separate_twins
+from siftwood.functions.columns import computed_once, safe_names
 from siftwood.functions.csv_fields import (
     MISSING_TOKENS,
     is_misquoted,
@@ -34,8 +34,7 @@ def check_records(records: DataFrame, expected_fields: Column | int, line: str =
     """
     text, n_fields = F.col(line), F.array_size("fields")
     is_blank = F.trim(text) == ""
-    # Exploding a single element keeps later filters from repeating the costly split.
-    split = records.withColumn("fields", F.explode(F.array(F.when(~is_blank & ~is_misquoted(text), split_fields(text)))))
+    split = records.withColumn("fields", computed_once(F.when(~is_blank & ~is_misquoted(text), split_fields(text))))
     problem = (
         F.when(is_blank, "blank")
         .when(n_fields.isNull(), "misquoted")
@@ -93,7 +92,7 @@ def typed_rows(
     for place, field in enumerate(schema):
         text = F.col(f"__text_{place}")
         values.append(F.when(~F.array_contains(tokens, text), parse_as(text, field.dataType)))
-    names = separate_twins([*carried, *schema.names])
+    names = safe_names([*carried, *schema.names])
     return records.select(*carried, *texts).select(*carried, *values).toDF(*names)
 
 

@@ -119,10 +119,10 @@ def test_export_reads_back_without_loss(spark, frame, tmp_path):
 
 @pytest.mark.parametrize("body", ["", '1,2,3,"x, y"\n'])
 def test_names_that_differ_only_in_case_survive_a_round_trip(spark, csv_file, tmp_path, body):
-    rows = read_csv(spark, csv_file(f'Score,score,a.b,"c, `d`"\n{body}'))
+    rows = read_csv(spark, csv_file(f'Score,score,a.${{b}},"c, `d`"\n{body}'))
     write_csv(rows, f"{tmp_path}/out")
     again = read_csv(spark, f"{tmp_path}/out")
-    assert [display_name(name) for name in again.columns] == ["Score", "score", "a.b", "c, `d`"]
+    assert [display_name(name) for name in again.columns] == ["Score", "score", "a.${b}", "c, `d`"]
     assert tuples(again) == ([(1, 2, 3, "x, y")] if body else [])
 
 

@@ -4,13 +4,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from siftwood.errors import UnstratifiedSplitWarning
 from siftwood.jobs import datasets_sql, evaluation, evaluation_sql, explanation, features, imputation, outliers
 from siftwood.jobs import profiling, profiling_sql, sampling
 from siftwood.jobs.cleaning_sql import CLEAN_AND_EXPORT
 from siftwood.jobs.datasets import PASSENGER_NUMBERS, SENSORS
 from siftwood.jobs.outliers_sql import OUTLIERS_IQR
 from siftwood.operators.attribution import Attributions
-from siftwood.operators.sampling import UnstratifiedSplitWarning
 from siftwood.sources.stored_models import load_stored_model
 from siftwood.sources.tables import read_table
 from tests import brute_force

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from siftwood import Classifier, ForestOptions, RunLog, Settings, run_experiment, train_classifier
+from siftwood.errors import NothingToLearn
 from siftwood.operators.attribution import Attributions
 from siftwood.operators.classifier import Preparation
 from siftwood.operators.dependence import estimate_partial_dependence, partial_dependence, value_grids
@@ -16,7 +17,6 @@ from siftwood.operators.forest import Forest
 from siftwood.operators.importance import feature_importance
 from siftwood.operators.sampling import train_test_split
 from siftwood.plans import sweep
-from siftwood.plans.training import NothingToLearn
 from tests.brute_force import PlainForest
 from tests.comparing import assert_same_rows, tuples
 

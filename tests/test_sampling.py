@@ -4,8 +4,9 @@ from collections import Counter
 
 import pytest
 
+from siftwood.errors import UnstratifiedSplitWarning
 from siftwood.operators import sampling
-from siftwood.operators.sampling import UnstratifiedSplitWarning, apportion, sample_rows, train_test_split
+from siftwood.operators.sampling import apportion, sample_rows, train_test_split
 from tests.comparing import tuples
 
 
