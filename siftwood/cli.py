@@ -101,6 +101,7 @@ def _add_settings(command: argparse.ArgumentParser) -> None:
     add("--id-columns", nargs="*", metavar="NAME", help="carried along, but never features")
     add("--drop-columns", nargs="*", metavar="NAME")
     add("--deduplicate", action=argparse.BooleanOptionalAction)
+    add("--keep-incomplete", action=argparse.BooleanOptionalAction, help="under the isolation forest")
     add("--max-distinct", type=int, help="drop categorical columns with more values than this")
     for name, choices in OPTIONS.items():
         add(f"--{name.replace('_', '-')}", choices=choices)

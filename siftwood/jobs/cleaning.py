@@ -21,6 +21,7 @@ from siftwood.operators.frames import concurrently, local_frame
 from siftwood.plans.cleaning import clean_table
 from siftwood.plans.settings import Settings
 from siftwood.sources.csv_files import write_csv
+from siftwood.sources.files import Location
 from siftwood.sources.tables import read_table
 from siftwood.sources.uploads import Upload, Uploads
 from siftwood.sources.workspace import output_folder
@@ -72,7 +73,8 @@ def clean_and_export(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """The manifest without free text, repeats, unlabelled rows and outliers. Its CSV export replaces the last one."""
     passengers = read_table(spark, data_dir, "passengers")
     cleaned = clean_table(passengers, Settings(outlier_method="IQR", **PASSENGER_ROLES)).rows
-    write_csv(cleaned, f"{output_folder(spark, 'cleaning', out_dir)}/cleaned_passengers", mode="overwrite")
+    export = Location(spark, f"{output_folder(spark, 'cleaning', out_dir)}/cleaned_passengers")
+    export.replace(partial(write_csv, cleaned))
     return cleaned
 
 

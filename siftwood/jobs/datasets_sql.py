@@ -143,7 +143,8 @@ def neighbour_filled(rows: str, key: str) -> str:
     squares = each("coalesce(pow(r.{0} - d.{0}, 2), 0)", PASSENGER_NUMBERS, " + ")
     shared = each("(r.{0} - d.{0} IS NOT NULL)::INT", PASSENGER_NUMBERS, " + ")
     nearest = f"""LEFT JOIN (
-        SELECT r.{key}, list_avg(min_by(d.{{0}}, (round(5 / ({shared}) * ({squares}), 6), d.passenger_id), 5)) near_{{0}}
+        SELECT r.{key},
+               list_avg(min_by(d.{{0}}, (round(5 / ({shared}) * ({squares}), 6), d.passenger_id), 5)) AS near_{{0}}
         FROM {rows} r JOIN {PASSENGERS} d ON {shared} > 0
         WHERE r.{{0}} IS NULL AND d.{{0}} IS NOT NULL GROUP BY 1
     ) USING ({key})"""

@@ -1,6 +1,6 @@
 """What the feature jobs compute, in DuckDB's SQL."""
 
-from siftwood.jobs.datasets import PASSENGER_CATEGORIES, PASSENGER_NUMBERS, PASSENGER_TEXTS, SENSORS
+from siftwood.jobs.datasets import CLAIM_DATES, PASSENGER_CATEGORIES, PASSENGER_NUMBERS, PASSENGER_TEXTS, SENSORS
 from siftwood.jobs.datasets_sql import (
     CLAIMS,
     DATE_FORMS,
@@ -18,7 +18,7 @@ from siftwood.jobs.features import CLAIM_CATEGORIES, CLAIM_NUMBERS
 
 _Z_SCORE = "if(min({0}) OVER () = max({0}) OVER (), {0} - {0}, ({0} - favg({0}) OVER ()) / stddev_pop({0}) OVER ())"
 _CATEGORY = "if(typeof({0}) = 'BOOLEAN', upper(left({0}::VARCHAR, 1)) || substr({0}::VARCHAR, 2), {0}::VARCHAR)"
-_CLAIM_OTHERS = "agency channel cover port insured sailed_on filed_on opened_at settled_on synced_at policy_code".split()
+_CLAIM_OTHERS = ["agency", *CLAIM_CATEGORIES, *CLAIM_DATES, "settled_on", "synced_at", "policy_code"]
 
 
 def _slots(columns: list[str]) -> str:

@@ -43,10 +43,10 @@ class Fences(Fitted):
 
     def describe(self, rows: DataFrame) -> DataFrame:
         """Per column: its values in ``rows``, the quartiles, the fences, and the values beyond them."""
-        figures = [
-            f"struct(count({number_sql(name)}), {', '.join(map(double_sql, [*pair, *fences_around(*pair)]))}, count_if({breach}))"
-            for (name, pair), breach in zip(self.quartiles.items(), self._breaches())
-        ]
+        figures = []
+        for (name, pair), breach in zip(self.quartiles.items(), self._breaches()):
+            fitted = ", ".join(map(double_sql, [*pair, *fences_around(*pair)]))
+            figures.append(f"struct(count({number_sql(name)}), {fitted}, count_if({breach}))")
         counted = rows.agg(F.expr(f"array({', '.join(figures)})").alias("figures")).select(F.posexplode("figures"))
         named = counted.select(constants(map(display_name, self.quartiles), "string")[F.col("pos")], "col.*")
         return named.toDF("column_name", "n_present", "q1", "q3", "lower_fence", "upper_fence", "n_outside")

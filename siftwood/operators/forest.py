@@ -38,7 +38,8 @@ MAX_NODES = 5_000_000
 # MLlib keeps a few numbers per row and tree, and a histogram per partition and open node. Growing
 # the trees in batches bounds the first; large partitions keep the second from dominating.
 _TREE_BATCHES = 8
-_ROWS_PER_PARTITION = 100_000
+_VALUES_PER_PARTITION = (6_400_000, 128_000_000)
+_MANY_PARTITIONS = 8192
 _TIE = 1e-12
 
 _SAVED_NODE = (
@@ -103,7 +104,8 @@ class TrainingSet:
     @classmethod
     def of(cls, prepared: DataFrame, target: str, classes: Classes, width: int) -> TrainingSet:
         """``prepared`` has the target, ``FEATURES`` and ``DRAW``."""
-        partitions = math.ceil(sum(classes.sizes) / _ROWS_PER_PARTITION)
+        most, fewest = (math.ceil(sum(classes.sizes) * max(width, 64) / size) for size in _VALUES_PER_PARTITION)
+        partitions = max(min(most, _MANY_PARTITIONS), fewest)
         labelled = prepared.select(classes.index(column(target)).cast("double").alias("label"), FEATURES, DRAW)
         ordered = labelled.repartition(partitions, DRAW).sortWithinPartitions(DRAW).drop(DRAW)
         return cls(checkpoint(ordered), classes, width, partitions)

@@ -27,7 +27,9 @@ from siftwood.operators.stages import Fitted, Fitter
 INLIER_SCORE = 0.5
 
 _NODE_FIELDS = ("node_no", "feature_no", "threshold", "left_no", "right_no", "path_length")
-_NODES = "node_no long, feature_no long, threshold double, left_no long, right_no long, path_length double, tree_no long"
+_NODES = (
+    "node_no long, feature_no long, threshold double, left_no long, right_no long, path_length double, tree_no long"
+)
 
 
 def expected_path_length(size: int) -> float:

@@ -32,3 +32,8 @@ def present_moments(rows: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
     """``column_moments`` by name, in the given order, for the columns that hold a value."""
     found = {row.column_name: row for row in column_moments(rows, columns).collect() if row.n_present}
     return {name: found[name] for name in columns if name in found}
+
+
+def varies(moments: Row) -> bool:
+    """Whether a column has different values. Its variance alone could be rounding noise."""
+    return moments.least < moments.greatest and moments.variance > 0

@@ -173,7 +173,7 @@ class NeighbourJoin:
         def by_block(rows: DataFrame, shard: str, lane: str) -> GroupedData:
             placed = rows.join(blocks, ["view", "region"]).withColumns({"shard": F.expr(shard), "lane": F.expr(lane)})
             numbered = placed.select(*rows.columns, F.expr("int(first + shard * lanes + lane) as block"))
-            return numbered.repartitionById(max(n_blocks, 1), "block").groupBy("block")
+            return numbered.repartitionById(max(n_blocks, cores(spark)), "block").groupBy("block")
 
         asked = by_block(gaps, shard="explode(sequence(0, shards - 1))", lane="pmod(key.high, lanes)")
         offered = by_block(donors, shard="pmod(tie, shards)", lane="explode(sequence(0, lanes - 1))")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwood.functions.columns import double_sql, number_sql
-from siftwood.operators.moments import present_moments
+from siftwood.operators.moments import present_moments, varies
 from siftwood.operators.stages import Fitted, Fitter
 
 
@@ -43,5 +43,5 @@ class StandardScaler(Fitter):
         moments = present_moments(rows, self.columns)
         return Scaling(
             {name: moments[name].mean if name in moments else None for name in self.columns},
-            {name: math.sqrt(each.variance) for name, each in moments.items() if each.variance and each.least < each.greatest},
+            {name: math.sqrt(each.variance) for name, each in moments.items() if varies(each)},
         )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from siftwood.functions.columns import constants, double_sql, number_sql
-from siftwood.operators.moments import present_moments
+from siftwood.operators.moments import present_moments, varies
 from siftwood.operators.quantiles import present_values
 from siftwood.operators.stages import Fitted, Fitter
 
@@ -82,7 +82,7 @@ class YeoJohnson(Fitter):
     def _fit(self, rows: DataFrame) -> PowerTransform:
         logs = rows.selectExpr(*map(_signed_log_sql, self.columns)).toDF(*self.columns)
         moments = present_moments(logs, self.columns)
-        varying = {name: each for name, each in moments.items() if each.variance and each.least < each.greatest}
+        varying = {name: each for name, each in moments.items() if varies(each)}
         exponents = dict.fromkeys(self.columns, 1.0)
         bins = _bin_moments(logs, varying)
         for group, name in enumerate(varying):

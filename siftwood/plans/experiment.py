@@ -107,7 +107,9 @@ def run_experiment(
     return run
 
 
-def held_out(model: Classifier, split: Split, predictions: DataFrame, run_id: int) -> tuple[DataFrame, DataFrame | None]:
+def held_out(
+    model: Classifier, split: Split, predictions: DataFrame, run_id: int
+) -> tuple[DataFrame, DataFrame | None]:
     """From the test rows of ``predict``: their confusion counts and, for a binary target, their scores.
 
     The positive class is the later one in the target's own order.

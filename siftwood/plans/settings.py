@@ -39,6 +39,7 @@ class Settings:
         line_column: An id that only numbers the input lines, so it does not make equal rows differ.
         date_forms: The date columns and their forms, to use instead of detecting them.
         max_distinct: Drop categorical columns with more different values than this.
+        keep_incomplete: Keep the rows with numeric gaps, which the isolation forest cannot score.
     """
 
     target_col: str | None = None
@@ -55,6 +56,7 @@ class Settings:
     line_column: str | None = None
     date_forms: Mapping[str, str] | None = None
     max_distinct: int | None = None
+    keep_incomplete: bool = False
     forest: ForestOptions = ForestOptions()
 
     def __post_init__(self) -> None:

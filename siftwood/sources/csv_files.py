@@ -61,28 +61,28 @@ def read_csv(
     return typed_rows(accepted(checked), schema, missing=missing)
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_csv(rows: DataFrame, path: str) -> None:
     """Write the rows without loss, except that null, NaN and the empty text all become an empty field."""
     names = [display_name(name) for name in rows.columns]
     rows = nan_to_null(rows)
     if len({name.lower() for name in names}) == len(names):
-        rows.toDF(*names).write.options(**_WRITE_OPTIONS).csv(path, mode=mode, header=True)
+        rows.toDF(*names).write.options(**_WRITE_OPTIONS).csv(path, header=True)
         return
     # Spark's writer refuses names that differ only in case.
     header = io.StringIO()
     csv.writer(header).writerow(names)
     records = rows.select(F.to_csv(F.struct("*"), _WRITE_OPTIONS).alias("line"))
-    write_records(records, header.getvalue().removesuffix("\r\n"), path, mode)
+    write_records(records, header.getvalue().removesuffix("\r\n"), path)
 
 
-def write_records(records: DataFrame, header: str, path: str, mode: str = "errorifexists") -> None:
+def write_records(records: DataFrame, header: str, path: str) -> None:
     """Write each ``line`` as it is, in one file per partition, each file starting with the header."""
     # The lower 33 bits of this id count the rows within a partition.
     opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
     headed = F.when(opens_file, F.concat(F.lit(f"{header}\r\n"), "line")).otherwise(F.col("line"))
-    records.select(headed).write.mode(mode).option("maxRecordsPerFile", 0).text(path, lineSep="\r\n")
-    if records.sparkSession.read.text(path).isEmpty():
-        Location(records.sparkSession, f"{path}/header.csv").write_text(f"{header}\r\n")
+    records.select(headed).write.option("maxRecordsPerFile", 0).text(path, lineSep="\r\n")
+    if not (folder := Location(records.sparkSession, path)).size():
+        (folder / "header.csv").write_text(f"{header}\r\n")
 
 
 def _shared_header(records: DataFrame, path: str) -> list[str]:

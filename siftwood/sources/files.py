@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -17,20 +20,41 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
-    @property
-    def name(self) -> str:
-        return self._path.getName()
+    def beside(self, name: str) -> Location:
+        return Location(self.spark, f"{self._system.makeQualified(self._path).getParent().toString()}/{name}")
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
     def size(self) -> int:
-        return self._system.getFileStatus(self._path).getLen()
+        return self._system.getContentSummary(self._path).getLength()
 
-    def glob(self, pattern: str) -> list[str]:
-        """The sorted paths below this folder that match the pattern."""
+    def glob(self, pattern: str) -> list[Location]:
+        """What matches the pattern below this folder, in order."""
         found = self._system.globStatus(self._path.suffix(f"/{pattern}")) or []
-        return sorted(status.getPath().toString() for status in found)
+        return [Location(self.spark, path) for path in sorted(status.getPath().toString() for status in found)]
+
+    def complete_folders(self) -> list[str]:
+        """The paths, in order, of the folders directly below this one that Spark has finished writing."""
+        return [marker.path.removesuffix("/_SUCCESS") for marker in self.glob("*/_SUCCESS")]
+
+    def write_once(self, write: Callable[[str], object]) -> None:
+        """Like ``replace``, but a folder that exists is left alone, so the call may be repeated."""
+        if not self.exists():
+            self.replace(write)
+
+    def replace(self, write: Callable[[str], object]) -> None:
+        """Let ``write`` fill a hidden folder that then takes this one's place.
+
+        Readers never see half a write, and a failed one harms nothing. Earlier content is kept
+        beside the folder under a hidden name.
+        """
+        suffix = f"{self._path.getName().replace('=', '-')}-{uuid.uuid4().hex}"
+        staged = self.beside(f".staged-{suffix}")
+        write(staged.path)
+        if self.exists():
+            self.move_to(self.beside(f".replaced-{suffix}"))
+        staged.move_to(self)
 
     def move_to(self, target: Location) -> None:
         self._system.mkdirs(target._path.getParent())

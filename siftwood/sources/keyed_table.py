@@ -60,19 +60,20 @@ class KeyedTable:
     def latest(self, rows: DataFrame) -> DataFrame:
         """The winning row of each key. This is a partial aggregate, so a hot key costs nothing extra."""
         replaced = [name for name in rows.columns if name not in {*self.key, *self.kept}]
+        version = F.struct(*self.version)
         winners = rows.groupBy(*self.key).agg(
-            F.max_by(F.struct(*replaced), F.struct(*self.version)).alias("__winner"),
-            *[F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*self.version))).alias(name) for name in self.kept],
+            F.max_by(F.struct(*replaced), version).alias("__winner"),
+            *[F.max_by(name, F.when(F.col(name).isNotNull(), version)).alias(name) for name in self.kept],
         )
         return winners.select(*self.key, *self.kept, "__winner.*").select(rows.columns)
 
     def _append(self, rows: DataFrame, kind: str) -> None:
         taken = Location(self.spark, self.path).glob("[0-9]*")
-        number = int(taken[-1].rsplit("/", 1)[1].split("-")[0]) + 1 if taken else 0
+        number = int(taken[-1].path.rsplit("/", 1)[1].split("-")[0]) + 1 if taken else 0
         rows.write.parquet(f"{self.path}/{number:012d}-{kind}")
 
     def _current_folders(self) -> list[str]:
         """The last complete snapshot and the complete changes after it."""
-        complete = [path.removesuffix("/_SUCCESS") for path in Location(self.spark, self.path).glob("[0-9]*/_SUCCESS")]
+        complete = Location(self.spark, self.path).complete_folders()
         snapshots = [place for place, path in enumerate(complete) if path.endswith(_SNAPSHOT)]
         return complete[snapshots[-1] :] if snapshots else []

@@ -54,7 +54,7 @@ class Uploads:
         lines = read_table(spark, data_dir, "upload_lines")
         if file_name is not None:
             catalogue = catalogue.where(F.col("file_name") == file_name)
-        files = [Upload(*row) for row in sorted(collect_at_most(catalogue, MAX_UPLOADS, "Too many uploads for one job"))]
+        files = [Upload(*row) for row in sorted(collect_at_most(catalogue, MAX_UPLOADS, "Too many uploads"))]
         if file_name is None:
             return cls(files, lines)
         if not files:
@@ -89,7 +89,8 @@ class Uploads:
         """
         spark, checked = self.lines.sparkSession, self.checked()
         path = scratch_path(spark)
-        checked.withColumn("line", F.expr("if(problem is null, null, line)")).write.partitionBy("upload_id").parquet(path)
+        only_if_flawed = F.expr("if(problem is null, null, line)")
+        checked.withColumn("line", only_if_flawed).write.partitionBy("upload_id").parquet(path)
         checked = spark.read.schema(checked.schema).parquet(path)
         if quarantine:
             unusable(checked).write.parquet(quarantine)

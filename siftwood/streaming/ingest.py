@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,6 +13,8 @@ from siftwood.operators.dates import expand_dates
 from siftwood.operators.fences import Fences
 from siftwood.sources.csv_framing import frame_records, read_lines
 from siftwood.sources.csv_records import accepted, check_records, typed_rows, unusable
+from siftwood.sources.files import Location
+from siftwood.streaming.redelivery import once_per_id
 from siftwood.streaming.schedule import Schedule
 
 
@@ -22,7 +23,7 @@ def ingest_csv(
 ) -> StreamingQuery:
     """Append the records of arriving headed CSV files to a typed table, and the unusable ones to a quarantine.
 
-    Both are partitioned by ``batch_id``, and a batch that is repeated replaces its own partition.
+    Both are partitioned by ``batch_id``, and each partition appears whole and only once.
     """
 
     def load(lines: DataFrame, batch_id: int) -> None:
@@ -30,8 +31,7 @@ def ingest_csv(
         checked = check_records(records, len(schema)).persist()
         try:
             for rows, path in (typed_rows(accepted(checked), schema), table), (unusable(checked), quarantine):
-                writer = rows.withColumn("batch_id", F.lit(batch_id)).write.option("partitionOverwriteMode", "dynamic")
-                writer.parquet(path, "overwrite", "batch_id")
+                Location(spark, f"{path}/batch_id={batch_id}").write_once(rows.write.parquet)
         finally:
             checked.unpersist()
 
@@ -42,6 +42,6 @@ def clean_feed(
     feed: DataFrame, message_id: str, fences: Fences, date_forms: Mapping[str, str], table: str, schedule: Schedule
 ) -> StreamingQuery:
     """Append each message inside the fences to a table exactly once, with its dates expanded."""
-    cleaned = expand_dates(nan_to_null(fences.transform(feed)), date_forms).dropDuplicates([message_id])
+    cleaned = once_per_id(expand_dates(nan_to_null(fences.transform(feed)), date_forms), message_id)
     writer = cleaned.writeStream.format("parquet").option("path", table)
     return schedule.start_with_large_state(feed.sparkSession, writer)

@@ -15,6 +15,7 @@ from siftwood.operators.metrics import confusion_counts, weighted_metrics
 from siftwood.operators.moments import column_moments
 from siftwood.operators.profile import missing_summary
 from siftwood.sources.keyed_table import KeyedTable
+from siftwood.streaming.redelivery import once_per_id
 from siftwood.streaming.schedule import Schedule
 
 
@@ -26,7 +27,7 @@ def summary_table(spark: SparkSession, path: str, key: Sequence[str]) -> KeyedTa
 def watch_missing(feed: DataFrame, message_id: str, table: KeyedTable, schedule: Schedule) -> StreamingQuery:
     """Keep a ``missing_summary`` that counts each message once. The table's key is the groups and ``column_name``."""
     by = [name for name in table.key if name != "column_name"]
-    summary = missing_summary(feed.dropDuplicates([message_id]).drop(message_id), by)
+    summary = missing_summary(once_per_id(feed, message_id).drop(message_id), by)
     return schedule.start_with_large_state(feed.sparkSession, _upserting(summary, table))
 
 
@@ -56,7 +57,8 @@ def watch_metrics(predictions: DataFrame, prediction_id: str, table: KeyedTable,
         finally:
             changed.unpersist()
 
-    counts = confusion_counts(predictions.dropDuplicates([prediction_id]), by)
+    labels = predictions.select(prediction_id, *by, "actual", "predicted")
+    counts = confusion_counts(once_per_id(labels, prediction_id), by)
     writer = counts.writeStream.outputMode("update").foreachBatch(upsert)
     return schedule.start_with_large_state(predictions.sparkSession, writer)
 

@@ -5,7 +5,8 @@ import datetime
 import numpy as np
 import pytest
 
-from siftwood import Settings, clean_table
+from siftwood import Settings, clean_table, read_csv
+from siftwood.jobs.cleaning import clean_and_export
 from siftwood.operators import profile
 from siftwood.operators.cleaning import choose_target, count_copies, drop_columns, split_by_type
 from siftwood.operators.dates import expand_dates, find_dates, judge_dates
@@ -22,8 +23,9 @@ def test_columns_are_dropped_by_exact_name(frame):
 
 
 def test_null_and_nan_are_the_same_duplicate(frame):
-    rows = frame([(5, None, "a"), (3, NAN, "a"), (4, 0.0, "a"), (9, -0.0, "a"), (1, 0.0, "A")], "line int, x double, t string")
-    assert_same_rows(tuples(count_copies(rows, line_column="line")), [(3, None, "a", 2), (4, 0.0, "a", 2), (1, 0.0, "A", 1)])
+    values = [(5, None, "a"), (3, NAN, "a"), (4, 0.0, "a"), (9, -0.0, "a"), (1, 0.0, "A")]
+    counted = count_copies(frame(values, "line int, x double, t string"), line_column="line")
+    assert_same_rows(tuples(counted), [(3, None, "a", 2), (4, 0.0, "a", 2), (1, 0.0, "A", 1)])
 
 
 def test_target_choice():
@@ -66,7 +68,8 @@ def test_one_unfit_value_keeps_a_column_as_text(frame):
 def test_date_parts_go_last_and_ignore_the_time_zone(frame, configure):
     configure("spark.sql.session.timeZone", "Pacific/Auckland")
     late = datetime.datetime(2020, 12, 31, 23, 30)
-    rows = frame([("1/2/2020", late, 7, "x"), (None, None, 8, "y")], "`d.x` string, t timestamp_ntz, t_day int, k string")
+    schema = "`d.x` string, t timestamp_ntz, t_day int, k string"
+    rows = frame([("1/2/2020", late, 7, "x"), (None, None, 8, "y")], schema)
     expanded = expand_dates(rows, find_dates(rows))
     assert expanded.columns == ["k", "d.x_year", "d.x_month", "d.x_day", "t_year", "t_month", "t_day"]
     assert tuples(expanded) == [("x", 2020, 1, 2, 2020, 12, 31), ("y", *[None] * 6)]
@@ -88,7 +91,8 @@ def test_planted_outliers_score_highest_whatever_the_layout(frame):
     scores = dict(rows.select("id", forest.score()).collect())
     assert scores.pop(602) is None
     assert set(sorted(scores, key=scores.get)[-2:]) == {600, 601}
-    assert {row.id for row in forest.transform(rows).collect()} == {key for key, score in scores.items() if score <= 0.5}
+    inliers = {key for key, score in scores.items() if score <= 0.5}
+    assert {row.id for row in forest.transform(rows).collect()} == inliers
     assert IsolationForest(["x", "y"], ["id"]).fit(rows.repartition(3)).nodes == forest.nodes
 
 
@@ -132,3 +136,17 @@ def test_cleaning_spares_the_target_and_the_ids(frame):
 def test_a_misspelt_target_is_an_error(frame):
     with pytest.raises(ValueError, match="'lable'"):
         clean_table(frame([], "x double, label int"), Settings("lable"))
+
+
+def test_rows_with_gaps_can_be_spared_by_the_isolation_forest(frame):
+    rows = frame([(1.0, 0), (2.0, 1), (None, 1)], "x double, label int")
+    for keep_incomplete, n_kept in (False, 2), (True, 3):
+        settings = Settings(outlier_method="IsolationForest", keep_incomplete=keep_incomplete)
+        assert clean_table(rows, settings).rows.count() == n_kept
+
+
+def test_a_second_export_replaces_the_first(spark, data_dir, tmp_path):
+    for _ in range(2):
+        cleaned = clean_and_export(spark, data_dir, str(tmp_path))
+    exported = read_csv(spark, str(tmp_path), cleaned.schema, missing=[""])
+    assert_same_rows(tuples(exported), tuples(cleaned), tolerance=0)

@@ -13,7 +13,7 @@ def orders(tmp_path):
     """A made-up file in which December orders are late."""
     months = [12 if number % 2 else 1 + number % 11 for number in range(120)]
     records = [
-        f"{number},2024-{month:02d}-{1 + number % 28:02d},{'NA' if number % 7 == 0 else number % 5},c{number % 3},{month == 12}"
+        f"{number},2024-{month:02d}-{1 + number % 28:02d},{number % 7 or 'NA'},c{number % 3},{month == 12}"
         for number, month in enumerate(months)
     ]
     path = tmp_path / "orders.csv"

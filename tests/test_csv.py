@@ -114,7 +114,8 @@ def test_export_reads_back_without_loss(spark, frame, tmp_path):
     schema = "a string, b double, c decimal(10,2), d timestamp_ntz, e boolean, f bigint, g string"
     rows = frame([*kept, ("", float("nan"), *[None] * 5)], schema)
     write_csv(rows, f"{tmp_path}/out")
-    assert_same_rows(tuples(read_csv(spark, f"{tmp_path}/out", schema, missing=[""])), [*kept, (None,) * 7], tolerance=0)
+    read_back = read_csv(spark, f"{tmp_path}/out", schema, missing=[""])
+    assert_same_rows(tuples(read_back), [*kept, (None,) * 7], tolerance=0)
 
 
 @pytest.mark.parametrize("body", ["", '1,2,3,"x, y"\n'])
@@ -128,7 +129,7 @@ def test_names_that_differ_only_in_case_survive_a_round_trip(spark, csv_file, tm
 
 def test_an_unclosed_quote_does_not_swallow_later_records(spark, frame, tmp_path):
     records = ["1,a", '2,"open', '3,"c"', "4,d\r"]
-    lines = frame([(number, 7, line) for number, line in enumerate(records)], "line_id long, upload_id long, line string")
+    lines = frame(zip(range(4), [7] * 4, records), "line_id long, upload_id long, line string")
     upload = Upload(7, "made-up.csv", "id,text", None)
     export_upload(upload, lines.coalesce(1), f"{tmp_path}/out")
     (from_table,) = Uploads([upload], lines).tables()

@@ -50,10 +50,12 @@ def test_roc_of_a_hot_run_across_slices(frame, many_partitions):
     scores = rng.random(6000).round(4)
     positive = rng.random(6000) < scores
     others = [("one label", True, 0.5), ("one score", True, 0.5), ("one score", False, 0.5)]
-    rows = frame([*zip(["hot"] * 6000, positive.tolist(), scores.tolist()), *others], "run string, actual boolean, score double")
+    hot = zip(["hot"] * 6000, positive.tolist(), scores.tolist())
+    rows = frame([*hot, *others], "run string, actual boolean, score double")
 
     area = roc_area(positive, scores)
-    assert dict(roc.roc_auc(rows, ["run"]).select("run", "auc").collect()) == {"hot": pytest.approx(area), "one score": 0.5}
+    areas = dict(roc.roc_auc(rows, ["run"]).select("run", "auc").collect())
+    assert areas == {"hot": pytest.approx(area), "one score": 0.5}
 
     cuts = np.unique(scores)[::-1]
     reached = np.array([[(scores[side] >= cut).sum() for side in (~positive, positive)] for cut in cuts])

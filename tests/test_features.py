@@ -60,7 +60,8 @@ def test_exponents_for_awkward_distributions(spark):
 @pytest.mark.parametrize("weights", [(80, 15, 5), (5, 15, 80)])
 def test_years_keep_their_order_under_extreme_exponents(frame, weights):
     rows = frame([(year,) for year, weight in zip((2024, 2025, 2026), weights) for _ in range(weight)], "x int")
-    result = values(Pipeline(stages=[YeoJohnson(["x"], anchored=True), StandardScaler(["x"])]).fit(rows).transform(rows))
+    steps = Pipeline(stages=[YeoJohnson(["x"], anchored=True), StandardScaler(["x"])])
+    result = values(steps.fit(rows).transform(rows))
     assert len(set(result)) == 3 and result == sorted(result) and np.std(result) == pytest.approx(1)
 
 
@@ -90,7 +91,8 @@ def test_codes_and_sparse_positions(spark, frame, monkeypatch, many_partitions,
     monkeypatch.setattr(categories, "SORTED_IN_MEMORY_BYTES", limit)
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", limit)
     training = spark.range(1001).selectExpr("lpad(id % 1000 + 1, 4, '0') a", "string(null) b", "if(id = 0, 'é', 'z') c")
-    new_rows = frame([(1, "0500", "x", "é"), (2, None, None, None), (3, "unseen", None, "Z")], "id int, a string, b string, c string")
+    asked = [(1, "0500", "x", "é"), (2, None, None, None), (3, "unseen", None, "Z")]
+    new_rows = frame(asked, "id int, a string, b string, c string")
     coded = OrdinalEncoder(training.columns).fit(training).transform(new_rows)
     assert_same_rows(tuples(coded), [(1, 499, -1, 1), (2, 0, -1, 0), (3, -1, -1, -1)])
 
@@ -109,7 +111,8 @@ def test_codes_and_sparse_positions(spark, frame, monkeypatch, many_partitions,
 )
 def test_variance_must_be_strictly_above_the_threshold(frame, encoding, threshold, kept):
     rows = frame(zip(range(10), [1] * 10, "aabbbbbbbb", "ab" * 5), "x int, flat int, rare string, even string")
-    fit = PreparationFit(rows, ["x", "flat"], ["rare", "even"], Settings(cat_encoding=encoding, variance_threshold=threshold))
+    settings = Settings(cat_encoding=encoding, variance_threshold=threshold)
+    fit = PreparationFit(rows, ["x", "flat"], ["rare", "even"], settings)
     assert [feature.name for feature in fit.select()[0].assembler.features] == kept
 
 

@@ -35,7 +35,8 @@ def with_gaps(matrix, shares, seed=0):
 def test_fills_come_from_the_training_rows_only(frame, imputer, fill):
     training = frame([(1, None), (2, None), (3, NAN), (10, None), (None, None)], "`x.y` int, empty double")
     fitted = imputer(training.columns).fit(training)
-    assert tuples(fitted.transform(frame([(NAN, 5), (99, None)], "`x.y` double, empty double"))) == [(fill, None), (99, None)]
+    new_rows = frame([(NAN, 5), (99, None)], "`x.y` double, empty double")
+    assert tuples(fitted.transform(new_rows)) == [(fill, None), (99, None)]
 
 
 def test_mode_ties_go_to_the_first_by_code_point(frame):
@@ -52,13 +53,18 @@ def test_neighbour_fill_by_hand(frame):
     assert_same_rows(tuples(fill.transform(asked)), expected)
 
 
-@pytest.mark.parametrize("block_values", [neighbour_join.BLOCK_VALUES, 3200, 320], ids=["one block", "regions", "shards"])
+@pytest.mark.parametrize("block_values", [10**6, 3200, 320], ids=["one block", "regions", "shards"])
 def test_neighbour_fill_is_exact_with_ties_and_hot_rows(frame, monkeypatch, block_values):
     monkeypatch.setattr(neighbour_join, "BLOCK_VALUES", block_values)
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", block_values)
     rng, size = np.random.default_rng(3), 4000
     points = np.column_stack(
-        [rng.integers(1, 4, size), rng.integers(0, 60, size), 1e6 + rng.normal(size=size).round(2), rng.lognormal(3, 1, size)]
+        [
+            rng.integers(1, 4, size),
+            rng.integers(0, 60, size),
+            1e6 + rng.normal(size=size).round(2),
+            rng.lognormal(3, 1, size),
+        ]
     )
     points[rng.random(size) < 1 / 3] = points[0]
     points = with_gaps(points, [0.02, 0.2, 0.05, 0.1])

@@ -5,8 +5,18 @@ import pandas as pd
 import pytest
 
 from siftwood.errors import UnstratifiedSplitWarning
-from siftwood.jobs import datasets_sql, evaluation, evaluation_sql, explanation, features, imputation, outliers
-from siftwood.jobs import profiling, profiling_sql, sampling
+from siftwood.jobs import (
+    datasets_sql,
+    evaluation,
+    evaluation_sql,
+    explanation,
+    features,
+    imputation,
+    outliers,
+    profiling,
+    profiling_sql,
+    sampling,
+)
 from siftwood.jobs.cleaning_sql import CLEAN_AND_EXPORT
 from siftwood.jobs.datasets import PASSENGER_NUMBERS, SENSORS
 from siftwood.jobs.outliers_sql import OUTLIERS_IQR
@@ -119,7 +129,8 @@ def test_approximate_neighbours_stay_within_their_slack(spark, data_dir, reading
     matrix, cells = values.to_numpy(), imputation.impute_knn_approx(spark, data_dir).collect()
     assert len({cell[:2] for cell in cells}) == len(cells) == values.isna().sum().sum()
     for cell in cells:
-        distances = pd.Series(brute_force.squared_distances(values.loc[cell.reading_id].to_numpy(), matrix), values.index)
+        own = values.loc[cell.reading_id].to_numpy()
+        distances = pd.Series(brute_force.squared_distances(own, matrix), values.index)
         fifth = distances[values[cell.sensor].notna()].nsmallest(5).max()
         assert cell.donor_ids == sorted(set(cell.donor_ids)) and len(cell.donor_ids) == 5
         assert distances[cell.donor_ids].max() <= 1.25**2 * fifth
@@ -141,7 +152,8 @@ def test_exponents_maximise_the_likelihood(spark, data_dir, readings):
         assert exponent == pytest.approx(brute_force.likeliest_exponent(readings[sensor].dropna().to_numpy()), abs=1e-5)
         expected = brute_force.yeo_johnson(readings[sensor].to_numpy(), exponent)
         np.testing.assert_allclose(rows.transformed, expected, atol=1e-9)
-        np.testing.assert_allclose(rows.standardised, (expected - np.nanmean(expected)) / np.nanstd(expected), atol=1e-8)
+        z_scores = (expected - np.nanmean(expected)) / np.nanstd(expected)
+        np.testing.assert_allclose(rows.standardised, z_scores, atol=1e-8)
 
 
 def test_power_features_match_the_literal_steps(spark, data_dir, passengers):
@@ -152,7 +164,8 @@ def test_power_features_match_the_literal_steps(spark, data_dir, passengers):
         expected = brute_force.yeo_johnson(filled, brute_force.likeliest_exponent(filled))
         np.testing.assert_allclose(result[name], (expected - expected.mean()) / expected.std(), rtol=1e-4, atol=1e-4)
     categories = passengers[["sex", "embarked"]]
-    np.testing.assert_array_equal(np.stack(result.indicators), pd.get_dummies(categories.fillna(categories.mode().iloc[0])))
+    indicators = pd.get_dummies(categories.fillna(categories.mode().iloc[0]))
+    np.testing.assert_array_equal(np.stack(result.indicators), indicators)
 
 
 def test_drawable_roc_curves_stay_close_to_the_exact_ones(spark, duck, data_dir):

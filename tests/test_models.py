@@ -1,10 +1,12 @@
 """Training, saving and explaining classifiers on a small table with a known rule."""
 
 from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwood import Classifier, ForestOptions, RunLog, Settings, run_experiment, train_classifier
@@ -21,7 +23,9 @@ from tests.brute_force import PlainForest
 from tests.comparing import assert_same_rows, tuples
 
 SMALL = Settings(id_columns=("id",), forest=ForestOptions(trees=12, max_depth=6))
-NODES = "tree_no int, node_no int, feature_no int, threshold double, left_no int, right_no int, class_counts array<long>"
+NODES = (
+    "tree_no int, node_no int, feature_no int, threshold double, left_no int, right_no int, class_counts array<long>"
+)
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +61,8 @@ def stump(frame):
     """One tree that splits on x, beside one that is only a leaf."""
     nodes = [(0, 0, 1, 5.0, 7, 3, [12, 8]), (0, 7, -1, 0.0, -1, -1, [12, 3]), (0, 3, -1, 0.0, -1, -1, [0, 5])]
     forest = Forest(["no", "yes"], "string", 2, frame([*nodes, (4, 0, -1, 0.0, -1, -1, [1, 4])], NODES))
-    return Classifier(Preparation([], FeatureAssembler(["idle", "x"], [Feature(name, name) for name in ("idle", "x")])), forest)
+    assembler = FeatureAssembler(["idle", "x"], [Feature("idle", "idle"), Feature("x", "x")])
+    return Classifier(Preparation([], assembler), forest)
 
 
 def test_thresholds_go_left_and_ties_go_to_the_earlier_class(frame, stump):
@@ -91,7 +96,8 @@ def test_the_rule_is_learned_with_labels_in_numeric_order(rows, model):
 def test_a_saved_model_scores_the_same(rows, model, tmp_path):
     model.save(f"{tmp_path}/model")
     reloaded = Classifier.load(f"{tmp_path}/model")
-    assert_same_rows(*(tuples(each.score(rows).select("id", "probabilities")) for each in (reloaded, model)), tolerance=0)
+    after, before = (tuples(each.score(rows).select("id", "probabilities")) for each in (reloaded, model))
+    assert_same_rows(after, before, tolerance=0)
 
 
 def test_attributions_match_subset_enumeration(rows, model):
@@ -109,7 +115,7 @@ def test_dependence_equals_rescoring_through_the_whole_preparation(rows, model):
         for name, values in grids.items()
         for point, value in enumerate(values)
     ]
-    scored = model.score(trials[0].union(trials[1]).union(trials[2]).union(trials[3]).union(trials[4])).toPandas()
+    scored = model.score(reduce(DataFrame.union, trials)).toPandas()
     expected = [
         (name, point, label, grids[name][point], mean)
         for (name, point), group in scored.groupby(["feature", "point"])

@@ -23,7 +23,13 @@ def plan_of(capsys):
 
 @pytest.mark.parametrize(
     "job",
-    [cleaning.complete_cases, cleaning.datetime_expand, outliers.outliers_iqr, imputation.impute_median, features.standard_scale],
+    [
+        cleaning.complete_cases,
+        cleaning.datetime_expand,
+        outliers.outliers_iqr,
+        imputation.impute_median,
+        features.standard_scale,
+    ],
 )
 def test_fitted_steps_apply_without_a_shuffle_or_python(spark, data_dir, plan_of, job):
     assert not re.search("Exchange|Python|Arrow", plan_of(job(spark, data_dir)))

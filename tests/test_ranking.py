@@ -55,9 +55,13 @@ def test_windows_carry_across_the_slices_of_a_hot_group(spark, many_partitions):
     numbered = number_rows(walked, ["g"], order, "place", start=1)
     window = "over (partition by g order by id desc)"
     expected = rows.selectExpr(
-        "id", f"sum(amount) {window}", "sum(amount) over (partition by g)", f"lead(id) {window}", f"row_number() {window}"
+        "id",
+        f"sum(amount) {window} as amount_so_far",
+        "sum(amount) over (partition by g) as amount_total",
+        f"lead(id) {window} as next_id",
+        f"row_number() {window} as place",
     )
-    assert_same_rows(tuples(numbered.select("id", "amount_so_far", "amount_total", "next_id", "place")), tuples(expected))
+    assert_same_rows(tuples(numbered.select(expected.columns)), tuples(expected))
 
 
 def test_a_large_lookup_deals_out_its_hot_keys(spark, configure, many_partitions):

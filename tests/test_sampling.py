@@ -52,5 +52,6 @@ def test_rows_that_differ_only_in_where_the_null_is_draw_differently(frame):
 def test_sample_is_repeatable_and_follows_its_seed(spark):
     rows = spark.range(1000)
     sample = tuples(sample_rows(rows, 10, ["id"]))
-    assert sample == tuples(sample_rows(rows.repartition(3), 10, ["id"])) != tuples(sample_rows(rows, 10, ["id"], seed=1))
+    assert sample == tuples(sample_rows(rows.repartition(3), 10, ["id"]))
+    assert sample != tuples(sample_rows(rows, 10, ["id"], seed=1))
     assert sample_rows(rows.limit(4), 10, ["id"]).count() == 4

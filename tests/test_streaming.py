@@ -41,8 +41,8 @@ def test_stretches_cover_every_row_once(spark):
 
 
 def test_metrics_survive_a_crash_between_their_two_writes(spark, frame, tmp_path, monkeypatch):
-    messages = [(0, 1, "a", "a"), (1, 2, "a", "b"), (4, 3, "b", "b"), (5, 4, "b", None), (8, 1, "a", "a"), (9, 5, "b", "b")]
-    feed = frame([("day", *each) for each in messages], "day string, arrival int, id int, actual string, predicted string")
+    messages = zip(["day"] * 6, [0, 1, 4, 5, 8, 9], [1, 2, 3, 4, 1, 5], "aabbab", ["a", "b", "b", None, "a", "b"])
+    feed = frame(messages, "day string, arrival int, id int, actual string, predicted string")
     table, upsert, calls = summary_table(spark, f"{tmp_path}/metrics", ["day"]), KeyedTable.upsert, []
 
     def crash_once(self, rows):
@@ -62,13 +62,15 @@ def test_metrics_survive_a_crash_between_their_two_writes(spark, frame, tmp_path
 
 
 def test_statistics_of_constant_and_empty_columns(spark, frame, tmp_path):
-    rows = frame([(0, 1, 0.7, None), (1, None, 0.7, None), (2, 3, None, None), (3, None, 0.7, None)], "id int, x int, flat double, empty double")
+    readings = [(0, 1, 0.7, None), (1, None, 0.7, None), (2, 3, None, None), (3, None, 0.7, None)]
+    rows, watched = frame(readings, "id int, x int, flat double, empty double"), ["x", "flat", "empty"]
     table = summary_table(spark, f"{tmp_path}/statistics", ["column_name"])
-    backfill(rows, "id", str(tmp_path), lambda feed, schedule: watch_statistics(feed, rows.columns[1:], table, schedule))
-    assert_same_rows(tuples(table.read()), [("x", 4, 2, 2.0, 0.5**0.5), ("flat", 4, 3, 0.7, 1.0), ("empty", 4, 0, None, None)])
+    backfill(rows, "id", str(tmp_path), lambda feed, schedule: watch_statistics(feed, watched, table, schedule))
+    expected = [("x", 4, 2, 2.0, 0.5**0.5), ("flat", 4, 3, 0.7, 1.0), ("empty", 4, 0, None, None)]
+    assert_same_rows(tuples(table.read()), expected)
 
 
-def test_a_csv_batch_that_is_loaded_again_replaces_itself(spark, tmp_path):
+def test_a_csv_batch_that_is_loaded_again_counts_once(spark, tmp_path):
     landing, table, quarantine = tmp_path / "landing", f"{tmp_path}/table", f"{tmp_path}/quarantine"
     landing.mkdir()
 
