@@ -45,9 +45,15 @@ def split_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly 300 labelled passengers, each equally likely. Only ids are drawn; their rows are fetched afterwards."""
-    population = materialise(labelled_passengers(spark, data_dir, []))
-    drawn = sampling.sample_rows(population, EXPLAINED_ROWS, PASSENGER_KEY)
+    ids = materialise(labelled_passengers(spark, data_dir, []))
+    population = ids.count()
+    drawn = sampling.sample_rows(ids, EXPLAINED_ROWS, PASSENGER_KEY, population=population)
     details = nan_to_null(read_table(spark, data_dir, "passengers")).drop("survived")
-    size = F.lit(population.count()).cast("bigint").alias("population")
     fetched = details.join(F.broadcast(drawn), "passenger_id").distinct()
-    return fetched.select("draw", size, "passenger_id", "survived", *PASSENGER_DETAILS)
+    return fetched.select(
+        F.col(sampling.SAMPLE_NO).alias("draw"),
+        F.lit(population).cast("bigint").alias("population"),
+        "passenger_id",
+        "survived",
+        *PASSENGER_DETAILS,
+    )

@@ -105,6 +105,8 @@ class Vocabulary:
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> Vocabulary:
+        if not columns:
+            return cls(_value_counts(rows.limit(0), columns), 0, {}, {}, {})
         counts = materialise(_value_counts(rows, columns))
         modes, sizes, table_bytes, nulls, totals = _summarise(counts, columns)
         position = F.col("column_no")

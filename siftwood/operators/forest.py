@@ -35,10 +35,10 @@ Result = TypeVar("Result")
 # A forest is sent to every task, so its size is checked when it is loaded.
 MAX_NODES = 5_000_000
 
-# MLlib keeps a few numbers per row and tree, and a histogram per partition and open node. Growing
-# the trees in batches bounds the first; large partitions keep the second from dominating.
-_TREE_BATCHES = 8
-_VALUES_PER_PARTITION = (6_400_000, 128_000_000)
+# MLlib caches a few numbers per row and tree, so the trees are grown in batches.
+_TREE_BATCHES = 4
+# It also shuffles a histogram per partition and open node, so partitions grow once there are many.
+_VALUES_PER_PARTITION = (3_200_000, 128_000_000)
 _MANY_PARTITIONS = 8192
 _TIE = 1e-12
 
@@ -105,7 +105,7 @@ class TrainingSet:
     def of(cls, prepared: DataFrame, target: str, classes: Classes, width: int) -> TrainingSet:
         """``prepared`` has the target, ``FEATURES`` and ``DRAW``."""
         most, fewest = (math.ceil(sum(classes.sizes) * max(width, 64) / size) for size in _VALUES_PER_PARTITION)
-        partitions = max(min(most, _MANY_PARTITIONS), fewest)
+        partitions = max(min(most, _MANY_PARTITIONS), fewest, 2)
         labelled = prepared.select(classes.index(column(target)).cast("double").alias("label"), FEATURES, DRAW)
         ordered = labelled.repartition(partitions, DRAW).sortWithinPartitions(DRAW).drop(DRAW)
         return cls(checkpoint(ordered), classes, width, partitions)

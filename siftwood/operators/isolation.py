@@ -21,7 +21,7 @@ from siftwood.kernels.trees import link_trees
 from siftwood.operators.cleaning import complete_cases, keep_columns, keep_rows
 from siftwood.operators.forest import forest_mean
 from siftwood.operators.frames import cores
-from siftwood.operators.sampling import DRAW, SEED, with_draw
+from siftwood.operators.sampling import DRAW, SEED, with_draw, with_surplus
 from siftwood.operators.stages import Fitted, Fitter
 
 INLIER_SCORE = 0.5
@@ -104,11 +104,8 @@ class IsolationForest(Fitter):
         return IsolationTrees(self.columns, size, self.keep_incomplete, in_order.to_pydict())
 
     def _candidates(self, complete: DataFrame, n_complete: int, size: int) -> DataFrame:
-        """Per tree, random rows of which the lowest ``size`` tickets are its sample.
-
-        The surplus of twelve standard deviations rules out a shortfall.
-        """
-        per_tree = size + 12 * math.sqrt(size) + 64
+        """Per tree, random rows of which the lowest ``size`` tickets are its sample."""
+        per_tree = with_surplus(size)
         pool_size = min(self.trees * per_tree, n_complete)
         pool = complete.where(F.col(DRAW) <= hash_at_share(pool_size / n_complete))
         offers = pool.select(DRAW, numbers(self.columns).alias("vector")).withColumn(

@@ -30,6 +30,8 @@ def column_moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def present_moments(rows: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
     """``column_moments`` by name, in the given order, for the columns that hold a value."""
+    if not columns:
+        return {}
     found = {row.column_name: row for row in column_moments(rows, columns).collect() if row.n_present}
     return {name: found[name] for name in columns if name in found}
 

@@ -27,6 +27,7 @@ from siftwood.sources.workspace import materialise
 SEED = 42
 DRAW = "__draw"
 IS_TEST = "__is_test"
+SAMPLE_NO = "__sample_no"
 
 # The copies of one row are written out in batches of this size, each by any task.
 COPIES_PER_BATCH = 100_000
@@ -82,11 +83,22 @@ def with_draw(rows: DataFrame, key: Sequence[str] | None = None, seed: int = SEE
     return copies.withColumn(DRAW, row_hash([*rows.columns, "__copy"], seed)).drop("__copies", "__first", "__copy")
 
 
+def with_surplus(count: int) -> float:
+    """How many rows to aim for so that a draw by chance cannot fall short of ``count``: twelve sigmas more."""
+    return count + 12 * math.sqrt(count) + 64
+
+
 def sample_rows(
-    rows: DataFrame, count: int, key: Sequence[str] | None = None, seed: int = SEED, rank: str = "draw"
+    rows: DataFrame, count: int, key: Sequence[str] | None = None, seed: int = SEED, population: int | None = None
 ) -> DataFrame:
-    """``count`` rows without replacement, or all if there are fewer, numbered from 1."""
-    return top_rows(with_draw(rows, key, seed), [F.col(DRAW)], count, rank).drop(DRAW)
+    """``count`` rows without replacement, or all if there are fewer, numbered from 1 in ``SAMPLE_NO``.
+
+    Only rows whose draw is low enough to stand a chance are ranked. Pass the number of rows as
+    ``population`` if it is known, to save counting them.
+    """
+    drawn = with_draw(rows, key, seed)
+    share = with_surplus(count) / max(drawn.count() if population is None else population, 1)
+    return top_rows(drawn.where(F.col(DRAW) <= hash_at_share(share)), [F.col(DRAW)], count, SAMPLE_NO).drop(DRAW)
 
 
 def train_test_split(

@@ -18,7 +18,7 @@ from siftwood.operators.frames import concurrently, cores
 from siftwood.operators.importance import feature_importance
 from siftwood.operators.metrics import classification_report, confusion_counts, confusion_matrix
 from siftwood.operators.roc import roc_auc, roc_curve
-from siftwood.operators.sampling import DRAW, Split, sample_rows, train_test_split
+from siftwood.operators.sampling import DRAW, SAMPLE_NO, Split, sample_rows, train_test_split
 from siftwood.plans.cleaning import CleanedTable, clean_table
 from siftwood.plans.reporting import BY_RUN, describe_run, log_entries, model_report
 from siftwood.plans.settings import Settings
@@ -79,9 +79,9 @@ class Experiment:
 
     def attributions(self) -> DataFrame:
         """Shapley values of the ten most influential features, for a sample of the training rows."""
-        sample = sample_rows(self.split.train, EXPLAINED_ROWS, [DRAW], self.settings.forest.seed, rank="__row_no")
-        explained = Attributions(self.model, sample.repartition(cores(sample.sparkSession)), ["__row_no"], reused=True)
-        return explained.per_row_for(explained.top_features()).withColumnRenamed("__row_no", "row_no")
+        sample = sample_rows(self.split.train, EXPLAINED_ROWS, [DRAW], self.settings.forest.seed, self.split.n_train)
+        explained = Attributions(self.model, sample.repartition(cores(sample.sparkSession)), [SAMPLE_NO], reused=True)
+        return explained.per_row_for(explained.top_features()).withColumnRenamed(SAMPLE_NO, "row_no")
 
 
 def run_experiment(
