@@ -82,11 +82,12 @@ def unquote(field: Column) -> Column:
 def value_kind(text: Column) -> Column:
     """The bit for the narrowest kind of value that ``text`` is, or 0 if it is null."""
     whole = F.when(text.try_cast("bigint").isNotNull(), _LONG).when(_is_finite(text), _OVERSIZED_INTEGER)
+    # Every number sorts before ":", and this cheap test spares most text the patterns.
     return (
         F.when(text.isNull(), 0)
-        .when(text.rlike(_INTEGER), whole.otherwise(_TEXT))
+        .when(text >= ":", F.when(_is_boolean(text), _BOOLEAN).otherwise(_TEXT))
+        .when(~text.contains(".") & text.rlike(_INTEGER), whole.otherwise(_TEXT))
         .when(text.rlike(_DECIMAL) & _is_finite(text), _FRACTION)
-        .when(_is_boolean(text), _BOOLEAN)
         .otherwise(_TEXT)
     )
 
@@ -131,9 +132,10 @@ def header_names(fields: Sequence[str]) -> list[str]:
     return names
 
 
-def _is_finite(text: Column) -> Column:
-    return F.abs(text.try_cast("double")) < float("inf")
+def _is_finite(decimal: Column) -> Column:
+    plainly_small = (F.octet_length(decimal) < 300) & ~decimal.contains("e") & ~decimal.contains("E")
+    return plainly_small | (F.abs(decimal.try_cast("double")) < float("inf"))
 
 
 def _is_boolean(text: Column) -> Column:
-    return text.rlike(r"\A(?i:true|false)\z")
+    return (F.octet_length(text) <= len("false")) & F.lower(text).isin("true", "false")

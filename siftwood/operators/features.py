@@ -21,15 +21,20 @@ FEATURES = "__features"
 # The forest holds every feature of every row, so its vectors cannot be arbitrarily wide.
 MAX_FEATURES = 20_000
 
+_RARE_VARIANCE = 0.01
 _CATALOGUE = "first_slot bigint, column_name string, category string, feature string, variance double"
 
 
 class Feature(NamedTuple):
-    """One slot of the vector: a prepared column or, given a ``category``, its 0/1 indicator."""
+    """One slot of the vector: a prepared column or, given a ``category``, its 0/1 indicator.
+
+    A feature ``is_rare`` if it had the same value in about 99% of the training rows or more.
+    """
 
     name: str
     column: str
     category: str | None = None
+    is_rare: bool = False
 
 
 @dataclass(eq=False)
@@ -114,7 +119,7 @@ def select_by_variance(catalogue: DataFrame, threshold: float) -> list[Feature]:
     if threshold > 0 and not found:
         raise NothingToLearn(f"No feature has a variance above {threshold}")
     found.sort(key=lambda row: (row.first_slot, row.category or ""))
-    return [Feature(row.feature, row.column_name, row.category) for row in found]
+    return [Feature(row.feature, row.column_name, row.category, row.variance < _RARE_VARIANCE) for row in found]
 
 
 def _scaled_columns(scaling: Scaling) -> list[tuple]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import TypeVar
 
@@ -20,11 +20,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftwood.functions.columns import column, computed_once
+from siftwood.functions.columns import column, computed_once, constants
 from siftwood.kernels.arrays import to_lists, to_matrix
 from siftwood.kernels.trees import Sieve, Trees, link_trees
 from siftwood.operators.classes import Classes, typed_labels
-from siftwood.operators.features import FEATURES
+from siftwood.operators.features import FEATURES, Feature
 from siftwood.operators.frames import concurrently, cores
 from siftwood.operators.sampling import DRAW, SEED
 from siftwood.operators.stages import Fitted
@@ -98,33 +98,52 @@ class TrainingSet:
 
     rows: DataFrame
     classes: Classes
-    width: int
+    features: list[Feature]
     partitions: int
 
     @classmethod
-    def of(cls, prepared: DataFrame, target: str, classes: Classes, width: int) -> TrainingSet:
+    def of(cls, prepared: DataFrame, target: str, classes: Classes, features: list[Feature]) -> TrainingSet:
         """``prepared`` has the target, ``FEATURES`` and ``DRAW``."""
-        most, fewest = (math.ceil(sum(classes.sizes) * max(width, 64) / size) for size in _VALUES_PER_PARTITION)
+        values = sum(classes.sizes) * max(len(features), 64)
+        most, fewest = (math.ceil(values / size) for size in _VALUES_PER_PARTITION)
         partitions = max(min(most, _MANY_PARTITIONS), fewest, 2)
         labelled = prepared.select(classes.index(column(target)).cast("double").alias("label"), FEATURES, DRAW)
         ordered = labelled.repartition(partitions, DRAW).sortWithinPartitions(DRAW).drop(DRAW)
-        return cls(checkpoint(ordered), classes, width, partitions)
+        return cls(checkpoint(ordered), classes, features, partitions)
+
+    @property
+    def width(self) -> int:
+        return len(self.features)
+
+    @property
+    def candidates_per_split(self) -> int:
+        """The square root of the width, or more if rare indicators would crowd out all the other features.
+
+        MLlib ends a branch where no candidate helps, so a split should expect two that are not rare.
+        """
+        n_common = sum(not feature.is_rare for feature in self.features)
+        return min(max(math.isqrt(self.width), 2 * self.width // max(n_common, 1)), self.width)
 
     def narrowed(self, positions: list[int]) -> TrainingSet:
         """The same rows with only some of the features."""
         if positions == list(range(self.width)):
             return self
-        kept = F.expr(f"array({', '.join(f'{FEATURES}[{position}]' for position in positions)})")
-        return TrainingSet(self.rows.withColumn(FEATURES, kept), self.classes, len(positions), self.partitions)
+        kept = F.transform(constants(positions, "int"), lambda position: F.col(FEATURES)[position])
+        features = [self.features[position] for position in positions]
+        return replace(self, rows=self.rows.withColumn(FEATURES, kept), features=features)
 
 
 def train_forest(training: TrainingSet, options: ForestOptions = ForestOptions()) -> Forest:
     """Grow a forest on all the training rows."""
     spark, classes = training.rows.sparkSession, training.classes
-    # Saving is the only public way to a model's nodes from Python.
     folder = scratch_path(spark)
-    _grow(training, options, lambda model, first_tree: model.save(f"{folder}/{first_tree}"))
-    saved = spark.read.schema(_SAVED_NODE).parquet(f"{folder}/*/data")
+
+    def save_nodes(model: RandomForestClassificationModel, first_tree: int) -> str:
+        # Saving is the only public way to a model's nodes from Python.
+        model.save(f"{folder}/{first_tree}")
+        return f"{folder}/{first_tree}/data"
+
+    saved = spark.read.schema(_SAVED_NODE).parquet(*_grow(training, options, save_nodes))
     nodes = saved.selectExpr(
         "int(split_part(_metadata.file_path, '/', -3)) + treeID as tree_no",
         "nodeData.id as node_no",
@@ -178,7 +197,7 @@ def _grow(
             numTrees=stop - first_tree,
             maxDepth=options.max_depth,
             maxBins=options.max_bins,
-            featureSubsetStrategy=str(math.isqrt(training.width)),
+            featureSubsetStrategy=str(training.candidates_per_split),
             # MLlib adds the partition number to the seed, so the batches' seeds must lie far apart.
             seed=options.seed + (first_tree << 32),
             cacheNodeIds=True,

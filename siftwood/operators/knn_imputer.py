@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 from siftwood.functions.columns import column, constants, double_sql, elements, gap_count, number_sql
 from siftwood.functions.hashing import fingerprint, row_hash
 from siftwood.operators.cleaning import keep_rows
-from siftwood.operators.imputers import MeanImputer
 from siftwood.operators.lookup import KEY, lookup
+from siftwood.operators.moments import present_moments
 from siftwood.operators.neighbour_join import NeighbourJoin
 from siftwood.operators.stages import Fitted, Fitter
 from siftwood.sources.workspace import materialise
@@ -36,6 +36,7 @@ class NeighbourFill(Fitted):
     means: dict[str, float | None]
     neighbours: int
     slack: float
+    n_donors: int
     donors: DataFrame
 
     def _transform(self, rows: DataFrame) -> DataFrame:
@@ -70,9 +71,9 @@ class NeighbourFill(Fitted):
         if not (n_gaps := gaps.count()):
             return rows.withColumn(_ANSWERS, nobody)
 
-        found = NeighbourJoin(len(self.means), self.neighbours, self.slack).join(gaps, n_gaps, self.donors)
+        search = NeighbourJoin(len(self.means), self.neighbours, self.slack)
         # The search finishes first, so that it cannot run into the time limit on broadcasts.
-        answers = materialise(_answers(found))
+        answers = materialise(_answers(search.join(gaps, n_gaps, self.donors, self.n_donors)))
         answer_bytes = n_gaps * (_BYTES_PER_ANSWER + 8 * self.neighbours)
         answered = lookup(keep_rows(rows, searchable), fingerprint(_vector(self.means)), answers, answer_bytes)
         return answered.unionByName(keep_rows(rows, ~searchable).withColumn(_ANSWERS, nobody))
@@ -105,7 +106,10 @@ class KnnImputer(Fitter):
         if self.id_column and isinstance(rows.schema[self.id_column].dataType, T.IntegralType):
             donor_id = F.coalesce(column(self.id_column).cast("bigint"), donor_id)
         donors = rows.select(donor_id.alias("donor_id"), _vector(self.columns).alias("vector"))
-        return NeighbourFill(MeanImputer(self.columns).fit(rows).fills, self.neighbours, self.slack, donors)
+        moments = present_moments(rows, self.columns)
+        means = {name: moments[name].mean if name in moments else None for name in self.columns}
+        n_donors = max((each.n_rows for each in moments.values()), default=0)
+        return NeighbourFill(means, self.neighbours, self.slack, n_donors, donors)
 
 
 def _vector(columns: Iterable[str]) -> Column:

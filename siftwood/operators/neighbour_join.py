@@ -33,13 +33,15 @@ from siftwood.sources.workspace import materialise
 BLOCK_VALUES = 2_000_000
 LANE_ROWS = 50_000
 
-_SMALLEST_LANE = 500
+_SMALLEST_LANE = 1000
 _SAMPLED_VALUES = 16_000_000
 _SAMPLED_PER_REGION = 64
-_VIEW_SHARE = 1 / 8
+_MAX_VIEWS = 8
 
 # Which columns a view compares, and the column it fills.
 View = tuple[list[bool], int]
+# The number of donor shards in each occupied (view, region).
+Shards = dict[tuple[int, int], int]
 
 
 @dataclass(frozen=True)
@@ -54,17 +56,17 @@ class NeighbourJoin:
     count: int
     slack: float = 1.0
 
-    def join(self, gaps: DataFrame, n_gaps: int, donors: DataFrame) -> DataFrame:
+    def join(self, gaps: DataFrame, n_gaps: int, donors: DataFrame, n_donors: int) -> DataFrame:
         """One row per gap and neighbour: ``key``, ``column_no``, ``distance``, ``donor_id`` and ``value``.
 
         ``gaps`` has ``key``, ``vector`` and the missing ``column_no``, and is scanned several times.
         ``donors`` has ``donor_id`` and ``vector``. NaN marks a gap. Equal distances go to the lower id.
         """
-        views = self._choose_views(gaps, n_gaps)
+        views = self._choose_views(gaps, n_donors)
         donors = materialise(self._donors_by_view(donors, views))
         sizes = dict(donors.groupBy("view").count().collect())
         gaps = gaps.withColumns({"view": _view_of_gap(views), "radius": F.lit(math.inf), "region": F.lit(0)})
-        lane_rows = min(max(n_gaps // cores(gaps.sparkSession), _SMALLEST_LANE), LANE_ROWS)
+        lane_rows = min(max(n_gaps // (3 * cores(gaps.sparkSession)), _SMALLEST_LANE), LANE_ROWS)
         if max(sizes.values(), default=0) <= self._block_rows:
             shards = {(view, 0): 1 for view in sizes}
             return self._search(gaps, donors.withColumn("region", F.lit(0)), shards, lane_rows)
@@ -86,14 +88,17 @@ class NeighbourJoin:
     def _block_rows(self) -> int:
         return max(BLOCK_VALUES // max(self.width, 16), 1)
 
-    def _choose_views(self, gaps: DataFrame, n_gaps: int) -> list[View]:
-        """The compared columns and wanted column of each common kind of gap.
+    def _choose_views(self, gaps: DataFrame, n_donors: int) -> list[View]:
+        """The kinds of gap that are worth a view of their own.
 
-        Lacking a small part of a wide row costs the shared view little, so that earns no view.
+        A view costs one more pass over the donors. Without it, a gap meets about the square root of
+        their number, because it must cross every cut in the columns it lacks, unless those are only
+        a small part of a wide row.
         """
         kinds = gaps.groupBy(_present().alias("present"), "column_no").count()
-        common = kinds.where(F.col("count") >= n_gaps * _VIEW_SHARE).collect()
-        return sorted((present, wanted) for present, wanted, _ in common if sum(present) <= 0.9 * self.width)
+        lacks_much = F.size(F.array_remove("present", True)) >= self.width / 10
+        worthwhile = kinds.where(lacks_much & (F.col("count") >= 6 * math.sqrt(n_donors)))
+        return sorted((present, wanted) for present, wanted, _ in worthwhile.orderBy(F.desc("count")).take(_MAX_VIEWS))
 
     def _donors_by_view(self, donors: DataFrame, views: list[View]) -> DataFrame:
         """Donors that are equal in a view's columns are equally near to any gap, so only the first can win."""
@@ -106,7 +111,7 @@ class NeighbourJoin:
         tied = useful.withColumn("tie", F.xxhash64("donor_id", "vector"))
         return first_per_group(tied, ["seen.high", "seen.low", "view"], ["donor_id", "tie"], self.count).drop("seen")
 
-    def _divide_views(self, donors: DataFrame, views: list[View], sizes: dict) -> dict[int, Regions]:
+    def _divide_views(self, donors: DataFrame, views: list[View], sizes: dict[int, int]) -> dict[int, Regions]:
         share = min(_SAMPLED_PER_REGION / self._block_rows, _SAMPLED_VALUES / self.width / sum(sizes.values()), 1.0)
         sample = donors.where(F.col("tie") <= hash_at_share(share)).toArrow().sort_by("tie")
         points, view_of = to_matrix(sample["vector"], self.width), sample["view"].to_numpy()
@@ -126,7 +131,7 @@ class NeighbourJoin:
 
         return region("view", "vector")
 
-    def _visits(self, gaps: DataFrame, trees: dict[int, Regions], shards: dict) -> DataFrame:
+    def _visits(self, gaps: DataFrame, trees: dict[int, Regions], shards: Shards) -> DataFrame:
         """A copy of each gap for every other region that could hold a nearer donor."""
         width, slack = self.width, self.slack
         occupied = {view: np.zeros(len(tree.column), bool) for view, tree in trees.items()}
@@ -147,7 +152,7 @@ class NeighbourJoin:
         region_last = gaps.select(*[name for name in gaps.columns if name != "region"], "region")
         return region_last.mapInArrow(route, region_last.schema)
 
-    def _search(self, gaps: DataFrame, donors: DataFrame, shards: dict, lane_rows: int) -> DataFrame:
+    def _search(self, gaps: DataFrame, donors: DataFrame, shards: Shards, lane_rows: int) -> DataFrame:
         """The nearest donors of each gap within the region it was sent to."""
         spark, width, count, slack = gaps.sparkSession, self.width, self.count, self.slack
 

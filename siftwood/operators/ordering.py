@@ -64,10 +64,11 @@ def join_slices(sliced: DataFrame, per_slice: DataFrame, by: Sequence[str]) -> D
     return joined.repartitionById(max(len(sliced.inputFiles()), cores(sliced.sparkSession)), SLICE)
 
 
-def top_rows(rows: DataFrame, order: Sequence[Column], count: int, rank: str) -> DataFrame:
-    """The first ``count`` rows along ``order``, numbered from 1 in a leading column."""
-    first = rows.orderBy(*order).limit(count)
-    return first.select(F.row_number().over(Window.orderBy(*order)).alias(rank), "*")
+def top_rows(rows: DataFrame, keys: Sequence[Column], count: int, rank: str) -> DataFrame:
+    """The ``count`` rows with the lowest keys, numbered from 1 in a leading column."""
+    entry = F.struct(F.struct(*keys), F.struct("*").alias("row"))
+    in_order = rows.orderBy(*keys).limit(count).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return in_order.select(F.posexplode("entries")).select((F.col("pos") + 1).alias(rank), "col.row.*")
 
 
 def first_per_group(rows: DataFrame, by: Sequence[str | Column], order: Sequence[str], count: int) -> DataFrame:

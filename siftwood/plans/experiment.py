@@ -136,7 +136,7 @@ def _publish(run: Experiment, outputs: Output) -> None:
     if scores is not None:
         tables["roc_curve"] = lambda: roc_curve(scores, BY_RUN)
     if Output.IMPORTANCES in outputs:
-        tables["feature_importance"] = lambda: feature_importance(run.model)
+        tables["feature_importance"] = lambda: feature_importance(run.model.forest, run.model.feature_names)
     if Output.DEPENDENCE in outputs:
         tables["partial_dependence"] = run.dependence
     if Output.ATTRIBUTIONS in outputs:

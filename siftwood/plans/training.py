@@ -35,16 +35,14 @@ def train_classifier(rows: DataFrame, target: str, settings: Settings, key: Sequ
         raise NothingToLearn("There are no labelled rows to train on")
     numeric, categorical = split_by_type(rows, exclude=[target, DRAW, *settings.identifiers])
     preparation, prepared = PreparationFit(rows, numeric, categorical, settings).select()
-    features = preparation.assembler.features
-    if not features:
+    if not preparation.assembler.features:
         raise NothingToLearn("No column besides the target and the ids holds a value")
 
-    training = TrainingSet.of(prepared, target, classes, len(features))
+    training = TrainingSet.of(prepared, target, classes, preparation.assembler.features)
     if settings.rfe_n_features:
         options = replace(settings.forest, trees=min(ELIMINATION_TREES, settings.forest.trees))
-        kept = eliminate_features(training, settings.rfe_n_features, options).kept
-        training, features = training.narrowed(kept), [features[position] for position in kept]
-    assembler = FeatureAssembler(preparation.assembler.inputs, features)
+        training = training.narrowed(eliminate_features(training, settings.rfe_n_features, options).kept)
+    assembler = FeatureAssembler(preparation.assembler.inputs, training.features)
     return Classifier(Preparation(preparation.stages, assembler), train_forest(training, settings.forest))
 
 

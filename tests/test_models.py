@@ -73,7 +73,7 @@ def test_thresholds_go_left_and_ties_go_to_the_earlier_class(frame, stump):
 def test_attributions_and_importances_by_hand(frame, stump):
     explained = Attributions(stump, frame([(0, 6)], "idle int, x int")).per_row()
     assert_same_rows(tuples(explained), [(0, "idle", "yes", 0.0, 0.0, 0.6), (1, "x", "yes", 6.0, 0.3, 0.6)])
-    assert tuples(feature_importance(stump)) == [(1, "x", 1.0), (2, "idle", 0.0)]
+    assert tuples(feature_importance(stump.forest, stump.feature_names)) == [(1, "x", 1.0), (2, "idle", 0.0)]
 
 
 def test_scoring_without_a_needed_column_fails(frame, stump):
@@ -136,6 +136,12 @@ def test_elimination_drops_the_noise(rows):
     assert model.feature_names == ["signal.x", "echo", "colour"]
 
 
+def test_a_column_of_names_does_not_drown_the_signal(rows):
+    named = rows.withColumn("name", F.col("id").cast("string"))
+    scored = train_classifier(named.where("id < 450"), "label", SMALL, ["id"]).score(named.where("id >= 450"))
+    assert scored.where("predicted = label").count() > 0.85 * 150
+
+
 def test_the_forest_does_not_depend_on_the_layout(rows):
     first, second = (train_classifier(layout, "label", SMALL) for layout in (rows, rows.repartition(3)))
     assert_same_rows(tuples(first.forest.nodes), tuples(second.forest.nodes))
@@ -189,3 +195,14 @@ def test_a_sweep_redoes_only_the_interrupted_run(spark, rows, tmp_path, monkeypa
 def test_invalid_settings_are_rejected(mistake):
     with pytest.raises(ValueError, match=next(iter(mistake))):
         Settings(**mistake)
+
+
+def test_any_column_names_go_through_a_whole_run(spark, tmp_path):
+    names = ["label", "features", "predicted", "count", "value", "a.b", "c`d", "Value", "run_id", "the target."]
+    values = np.random.default_rng(10).integers(0, 3, (80, len(names))).astype(str).astype(object)
+    values[:, 2] += "x"
+    values[::9, :-1:2] = ""
+    (tmp_path / "in.csv").write_text("\n".join(",".join(record) for record in [names, *values]))
+    settings = replace(SMALL, id_columns=(), imputation_strategy="Iterative", outlier_method="IQR")
+    run = run_experiment(spark, f"{tmp_path}/in.csv", replace(settings, cat_encoding="Ordinal"), f"{tmp_path}/log")
+    assert {row.feature for row in run.result("feature_importance").collect()} == set(names[:-1])
