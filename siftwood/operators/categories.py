@@ -33,10 +33,10 @@ def category_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(F.posexplode(texts).alias("column_no", "value"))
 
 
-def indicators(text: Column, categories: Sequence[str], element_type: str = "double") -> Column:
+def indicators(text: Column, categories: Sequence[str]) -> Column:
     """An array with 1 at the place of ``text`` among the categories, and 0 elsewhere."""
     count = len(categories)
-    ribbon = constants([0] * (count - 1) + [1] + [0] * count, element_type)
+    ribbon = constants([0] * (count - 1) + [1] + [0] * count, "double")
     place = F.coalesce(F.array_position(constants(categories, "string"), text), F.lit(0))
     return F.slice(ribbon, (count + 1 - place).cast("int"), F.lit(count))
 
@@ -67,10 +67,10 @@ class OrdinalCodes(Fitted):
     codes: DataFrame
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        coded = CategoryFill(self.fills).transform(rows)
+        coded = filled = CategoryFill(self.fills).transform(rows)
         for column_no, name in enumerate(self.fills):
             table = self.codes.where(F.col("column_no") == column_no).selectExpr(f"value as {KEY}", "code as __code")
-            coded = lookup(coded, category_text(rows, name), table, self.table_bytes[name])
+            coded = lookup(coded, category_text(filled, name), table, self.table_bytes[name], same_keys=filled)
             coded = coded.withColumn(name, F.expr("coalesce(__code, -1L)")).drop("__code")
         return coded
 

@@ -14,16 +14,20 @@ BROADCAST_BYTES = 64 << 20
 _HOT_SHARE = 0.001
 
 
-def lookup(rows: DataFrame, key: Column, table: DataFrame, table_bytes: int) -> DataFrame:
+def lookup(
+    rows: DataFrame, key: Column, table: DataFrame, table_bytes: int, same_keys: DataFrame | None = None
+) -> DataFrame:
     """Add the other columns of the ``table`` row whose ``KEY`` equals ``key``, or nulls.
 
     ``table_bytes`` is the measured size of the table. A small table is broadcast. A large one is
     joined by shuffle, with the rows of each hot key, null included, dealt out over all the cores.
+    The hot keys are sought in ``same_keys``, if that is cheaper to scan than the rows.
     """
     if table_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), key == F.col(KEY), "left").drop(KEY)
 
-    hot = rows.select(F.xxhash64(key).alias("hash")).freqItems(["hash"], _HOT_SHARE).first()[0]
+    hashes = (rows if same_keys is None else same_keys).select(F.xxhash64(key).alias("hash"))
+    hot = hashes.freqItems(["hash"], _HOT_SHARE).first()[0]
     lanes = cores(rows.sparkSession)
     # Equal rows have nothing but their partition to tell them apart.
     lane = F.when(F.xxhash64(key).isin(hot), F.spark_partition_id() % lanes).otherwise(0)

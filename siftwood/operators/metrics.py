@@ -21,7 +21,10 @@ def confusion_counts(predictions: DataFrame, by: Sequence[str] = ()) -> DataFram
 
 
 def confusion_matrix(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The counts with their empty cells, so that a group of k labels has k squared rows."""
+    """The counts with their empty cells, so that a group of k labels has k squared rows.
+
+    The empty cells are spun out of each group's k labels. No predictions are paired.
+    """
     mentioned = counts.select(*by, F.explode(F.array("actual", "predicted")).alias("label"))
     labels = mentioned.groupBy(*by).agg(F.collect_set("label").alias("labels"))
     rows = labels.select(*by, F.explode("labels").alias("actual"), "labels")

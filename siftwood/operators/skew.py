@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from siftwood.functions.columns import constants, double_sql, number_sql
+from siftwood.functions.columns import constants, double_sql, number_sql, quoted
 from siftwood.operators.moments import present_moments, varies
 from siftwood.operators.quantiles import present_values
 from siftwood.operators.stages import Fitted, Fitter
@@ -56,15 +56,16 @@ class PowerTransform(Fitted):
     anchors: dict[str, float]
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({name: F.expr(self._power_sql(name)) for name in self.exponents})
+        logs = rows.withColumns({name: F.expr(_signed_log_sql(name)) for name in self.exponents})
+        return logs.withColumns({name: F.expr(self._power_sql(name)) for name in self.exponents})
 
     def _power_sql(self, name: str) -> str:
-        exponent, anchor, log = self.exponents[name], self.anchors.get(name, 0.0), _signed_log_sql(name)
+        exponent, anchor, log = self.exponents[name], self.anchors.get(name, 0.0), quoted(name)
         near, far = (exponent, exponent - 2) if anchor >= 0 else (exponent - 2, exponent)
         at_zero, slope_at_zero = float(_grown(near, -anchor)), math.exp(-near * anchor)
         near_side = _grown_sql(near, f"({log} - {double_sql(anchor)})")
         far_side = f"{double_sql(at_zero)} + {double_sql(slope_at_zero)} * {_grown_sql(far, log)}"
-        return f"if(({number_sql(name)} >= 0) = {anchor >= 0}, {near_side}, {far_side})"
+        return f"if(({log} >= 0) = {anchor >= 0}, {near_side}, {far_side})"
 
 
 @dataclass(eq=False)

@@ -56,9 +56,10 @@ def read_csv(
     checked = check_records(records.where("not opens_file").drop("opens_file"), len(names))
     if quarantine:
         unusable(checked).write.parquet(quarantine)
+    usable = accepted(checked)
     if schema is None:
-        schema = infer_schema(accepted(checked), names, missing)
-    return typed_rows(accepted(checked), schema, missing=missing)
+        return typed_rows(usable, infer_schema(usable, names, missing), missing=missing, inferred=True)
+    return typed_rows(usable, schema, missing=missing)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -83,15 +83,24 @@ def infer_schema(records: DataFrame, names: Sequence[str], missing: Sequence[str
 
 
 def typed_rows(
-    records: DataFrame, schema: T.StructType, carried: Sequence[str] = (), missing: Sequence[str] = MISSING_TOKENS
+    records: DataFrame,
+    schema: T.StructType,
+    carried: Sequence[str] = (),
+    missing: Sequence[str] = MISSING_TOKENS,
+    inferred: bool = False,
 ) -> DataFrame:
-    """The ``carried`` columns, then the fields by position. A value that does not fit its type is null."""
+    """The ``carried`` columns, then the fields by position.
+
+    A value that does not fit its type is null. That check is skipped if the schema was ``inferred``
+    from these very records.
+    """
     tokens = F.lit(list(missing))
     texts = [unquote(F.get("fields", place)).alias(f"__text_{place}") for place in range(len(schema))]
     values = []
     for place, field in enumerate(schema):
         text = F.col(f"__text_{place}")
-        values.append(F.when(~F.array_contains(tokens, text), parse_as(text, field.dataType)))
+        value = text.try_cast(field.dataType) if inferred else parse_as(text, field.dataType)
+        values.append(F.when(~F.array_contains(tokens, text), value))
     names = safe_names([*carried, *schema.names])
     return records.select(*carried, *texts).select(*carried, *values).toDF(*names)
 

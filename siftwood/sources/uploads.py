@@ -104,6 +104,7 @@ class Uploads:
                 accepted(checked).where(F.col("upload_id") == upload.upload_id),
                 schema_of(upload.columns, types[upload.upload_id]),
                 carried,
+                inferred=True,
             )
             for upload in self.files
         ]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_settings_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -30,11 +32,12 @@ class Schedule:
 
     def start_with_large_state(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start with state in RocksDB, unless the session has chosen otherwise. The session is left as it was."""
-        unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, _STATE_ON_DISK[name])
-            return self.start(writer)
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+        with _settings_lock:
+            unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+            try:
+                for name in unset:
+                    spark.conf.set(name, _STATE_ON_DISK[name])
+                return self.start(writer)
+            finally:
+                for name in unset:
+                    spark.conf.unset(name)

@@ -59,7 +59,7 @@ def test_each_record_gets_the_first_problem_that_applies(frame):
 def test_every_value_counts_towards_a_columns_type(spark, csv_file):
     columns = {
         "whole": ([" +5 ", "NA", '"-9223372036854775808"'], "bigint", [5, None, -(2**63)]),
-        "real": (["1", ".5", "99999999999999999999"], "double", [1.0, 0.5, 1e20]),
+        "real": ([" +1. ", ".5E0", "99999999999999999999"], "double", [1.0, 0.5, 1e20]),
         "code": (["1", "2", "9223372036854775808"], "string", ["1", "2", "9223372036854775808"]),
         "huge": (["1", "2", "1e999"], "string", ["1", "2", "1e999"]),
         "suffix": (["1", "2", "3d"], "string", ["1", "2", "3d"]),
