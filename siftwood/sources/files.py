@@ -76,6 +76,10 @@ class Location:
         finally:
             stream.close()
 
+    def remove(self) -> None:
+        """Delete this folder. Only for scratch folders that the running application named and made."""
+        self._system.delete(self._path, True)
+
     def create_until_exit(self) -> None:
         """Make a new folder that is removed when the application ends."""
         if self.exists():

@@ -9,6 +9,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Mapping
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +19,34 @@ from siftwood.sources.files import Location
 
 _scratch_roots: dict[str, str] = {}
 _scratch_lock = threading.Lock()
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_open_scope: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
+
+
+class ScratchScope:
+    """A ``with`` block whose scratch tables are removed when it ends, so that long jobs do not pile them up."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def __enter__(self) -> ScratchScope:
+        self._outer = _open_scope.get()
+        _open_scope.set(self)
+        return self
+
+    def __exit__(self, *_) -> None:
+        _open_scope.set(self._outer)
+        for path in self.paths:
+            Location(self.spark, path).remove()
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table that was materialised in this block outlive it."""
+        path = _scratch_tables[table]
+        self.paths.remove(path)
+        if self._outer:
+            self._outer.paths.append(path)
+        return table
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,14 +62,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in this application's scratch folder, which goes when the application ends."""
+    """An unused path in this application's scratch folder. It goes with the open scope, or else the application."""
     shared = shared_folder(spark)
     with _scratch_lock:
         if shared not in _scratch_roots:
             root = Location(spark, f"{shared}/siftwood-scratch-{uuid.uuid4().hex}")
             root.create_until_exit()
             _scratch_roots[shared] = root.path
-    return f"{_scratch_roots[shared]}/{uuid.uuid4().hex}"
+    path = f"{_scratch_roots[shared]}/{uuid.uuid4().hex}"
+    if scope := _open_scope.get():
+        scope.paths.append(path)
+    return path
 
 
 def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> str:
@@ -46,15 +80,24 @@ def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> s
     return chosen or f"{shared_folder(spark)}/siftwood-output/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write a new Parquet table and return it as read from its files."""
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialise(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into scratch space, and cut their lineage."""
-    return write_table(rows, scratch_path(rows.sparkSession))
+def materialise(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute the rows once, into scratch space, and cut their lineage. ``options`` go to the Parquet writer."""
+    path = scratch_path(rows.sparkSession)
+    table = write_table(rows, path, options)
+    _scratch_tables[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialise`` returned and that nothing will read again."""
+    for table in tables:
+        Location(table.sparkSession, _scratch_tables.pop(table)).remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
