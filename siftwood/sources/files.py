@@ -23,6 +23,10 @@ class Location:
     def beside(self, name: str) -> Location:
         return Location(self.spark, f"{self._system.makeQualified(self._path).getParent().toString()}/{name}")
 
+    def uri(self) -> str:
+        """The full address, with its scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
