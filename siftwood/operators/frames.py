@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -40,20 +42,40 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def count_files(rows: DataFrame) -> int:
+    """How many files the rows are read from. Their names, which may be millions, stay in the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
+def share_with_tasks(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size along with its class, so that executors need not have this package."""
+    return spark.sparkContext.broadcast(_WithClasses(value))
+
+
+class _WithClasses:
+    """Unpickles as the value itself."""
+
+    def __init__(self, value: object):
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share out rows that come from a few small files before costly per-row work.
 
     Larger inputs already have a split for every core, and are left alone.
     """
     spark = rows.sparkSession
-    files = rows.inputFiles()
-    if 0 < len(files) < cores(spark) and all(Location(spark, file).size() < _UNSPLIT_FILE_BYTES for file in files):
-        return rows.repartition(cores(spark))
-    return rows
+    if not 0 < count_files(rows) < cores(spark):
+        return rows
+    are_small = all(Location(spark, file).size() < _UNSPLIT_FILE_BYTES for file in rows.inputFiles())
+    return rows.repartition(cores(spark)) if are_small else rows
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 8) -> list[Result]:
-    """Run independent Spark actions side by side and return their results in order."""
+    """Run independent Spark actions side by side and return their results in order. They share the scratch scope."""
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siftwood.operators.frames import cores
+from siftwood.operators.frames import cores, count_files
 from siftwood.sources.workspace import materialise
 
 SLICE = "__slice"
@@ -61,7 +61,7 @@ def join_slices(sliced: DataFrame, per_slice: DataFrame, by: Sequence[str]) -> D
     key = F.struct(*by, SLICE)
     facts = per_slice.withColumn("__key", key).drop(*by, SLICE)
     joined = sliced.join(facts, key == F.col("__key")).drop("__key")
-    return joined.repartitionById(max(len(sliced.inputFiles()), cores(sliced.sparkSession)), SLICE)
+    return joined.repartitionById(max(count_files(sliced), cores(sliced.sparkSession)), SLICE)
 
 
 def top_rows(rows: DataFrame, keys: Sequence[Column], count: int, rank: str) -> DataFrame:
