@@ -3,8 +3,8 @@
 Abuse is a few words in a long text, so over the whole vocabulary the nearest texts are those on the
 same subject, abusive or not. The vectors therefore span the terms that a likelihood-ratio test ties to
 the label (Dunning, 1993; Yang and Pedersen, 1997). In that space the search is exact. Neighbours vote
-by inverse distance, and a logistic curve fitted to leave-one-out votes turns the vote into a
-probability (Platt, 1999). Scoring is a map with no shuffle.
+by inverse distance. A logistic curve fitted to leave-one-out votes turns the vote into a probability
+(Platt, 1999), allowing for how much of the text it rests on. Scoring is a map with no shuffle.
 """
 
 from __future__ import annotations
@@ -24,15 +24,19 @@ from siftwood.llm.frames import per_text, texts_of
 from siftwood.llm.kernels.block_max import BlockMaxIndex, Neighbours, Vectors
 from siftwood.llm.kernels.optimise import minimise, sigmoid
 from siftwood.llm.kernels.ragged import as_lists, as_structs, bounds_of, owners_of, tally
-from siftwood.llm.kernels.words import ALPHANUMERIC, by_size, codes_in, encode, split_words
-from siftwood.operators.frames import spread
+from siftwood.llm.kernels.words import ALPHANUMERIC, Words, by_size, codes_in, encode, split_words
+from siftwood.operators.frames import share_with_tasks, spread
 from siftwood.sources.workspace import ScratchScope
 
 # A word longer than this also counts as its first bytes and a star, which joins its inflected forms.
 STEM_BYTES = 5
 
+# Distances are measured from just above 1, so that an identical example does not get all the weight.
+_NEAREST = 1.05
+
+_SIGNIFICANCE = 0.05
 _SLICE_BYTES = 4 << 20
-_COUNTS = "array<struct<term: long, count: long>>"
+_COUNTS = "array<struct<term: long, count: long, share: double>>"
 _TOXICITY = (
     "struct<score: double, vote: double, terms: array<string>,"
     " neighbours: array<struct<doc_id: long, label: int, similarity: double>>>"
@@ -59,13 +63,14 @@ class ToxicityModel:
         order. The score depends on nothing but the text, so repeated rows score alike, and an empty
         table stays empty.
         """
-        model = SparkSession.active().sparkContext.broadcast(self)
+        model = share_with_tasks(SparkSession.active(), self)
         return per_text(lambda texts: model.value.score_texts(texts), _TOXICITY, text)
 
     def score_texts(self, texts: pa.BinaryArray) -> pa.StructArray:
-        queries = tf_idf(count_terms(texts, self.vocabulary), self.idf)
+        counts = count_terms(texts, self.vocabulary)
+        queries = tf_idf(counts, self.idf)
         found = self.index.search(queries, self.neighbours)
-        ballots = self.ballots(found)
+        ballots = self.ballots(found, counts)
         owners, places = np.nonzero(found.examples >= 0)
         examples = found.examples[owners, places]
         evidence = as_structs(
@@ -79,12 +84,15 @@ class ToxicityModel:
             neighbours=as_lists(owners, len(texts), evidence),
         )
 
-    def ballots(self, found: Neighbours) -> np.ndarray:
-        """What calibration sees: the toxic share of the votes, whether anyone voted, and a constant."""
-        weights = found.similarities / (1.05 - found.similarities)
-        cast = weights.sum(axis=1)
-        toxic = (weights * np.append(self.labels, 0)[found.examples]).sum(axis=1)
-        return np.column_stack([toxic / np.where(cast > 0, cast, 1), cast > 0, np.ones(len(cast))])
+    def ballots(self, found: Neighbours, counts: pa.ListArray) -> np.ndarray:
+        """What calibration sees: the toxic share of the votes, the terms' share of the text, and a constant.
+
+        A cosine ignores length, so without the second, one stray term in a long text would weigh like a tirade.
+        """
+        weights = found.similarities / (_NEAREST - found.similarities)
+        cast, toxic = weights.sum(axis=1), (weights * np.append(self.labels, 0)[found.examples]).sum(axis=1)
+        shares = np.bincount(counts.value_parent_indices(), counts.flatten().field("share"), len(counts))
+        return np.column_stack([toxic / np.where(cast > 0, cast, 1), np.log1p(1000 * shares), np.ones(len(cast))])
 
 
 def fit_toxicity_model(
@@ -117,17 +125,20 @@ def fit_toxicity_model(
         counted = sample.withColumn("counts", per_text(lambda batch: count_terms(batch, vocabulary), _COUNTS, "text"))
         examples = gather(counted.drop("text"), F.size("counts"), max_postings)
     idf = _inverse_frequencies(texts, vocabulary)
-    vectors = tf_idf(examples["counts"].combine_chunks(), idf)
+    counts = examples["counts"].combine_chunks()
+    vectors = tf_idf(counts, idf)
     ids, marks = examples["doc_id"].to_numpy(), examples["label"].to_numpy()
     model = ToxicityModel(vocabulary, idf, BlockMaxIndex(vectors, len(idf)), ids, marks, neighbours)
     others = _without_self(model.index.search(vectors, neighbours + 1))
-    return replace(model, calibration=_calibrate(model.ballots(others), marks))
+    return replace(model, calibration=_calibrate(model.ballots(others, counts), marks))
 
 
 def count_terms(texts: pa.BinaryArray, vocabulary: pa.BinaryArray) -> pa.ListArray:
-    """For each text, how often it holds each term of the vocabulary."""
-    owners, terms, counts, _ = _term_counts(texts, vocabulary)
-    return as_lists(owners, len(texts), as_structs(term=terms, count=counts))
+    """For each text, how often it holds each term of the vocabulary, and what share of its words that is."""
+    words = split_words(texts, ALPHANUMERIC, lower=True)
+    owners, terms, counts, _ = _term_counts(words, vocabulary)
+    shares = counts / np.diff(words.bounds)[owners]
+    return as_lists(owners, len(texts), as_structs(term=terms, count=counts, share=shares))
 
 
 def tf_idf(counts: pa.ListArray, idf: np.ndarray) -> Vectors:
@@ -138,9 +149,8 @@ def tf_idf(counts: pa.ListArray, idf: np.ndarray) -> Vectors:
     return Vectors(bounds, terms, weights / np.sqrt(np.bincount(owners, np.square(weights)))[owners])
 
 
-def _term_counts(texts: pa.BinaryArray, vocabulary: pa.BinaryArray | None = None) -> tuple:
+def _term_counts(words: Words, vocabulary: pa.BinaryArray | None = None) -> tuple:
     """Text, term and count of each distinct pair, and the vocabulary, which by default is every term met."""
-    words = split_words(texts, ALPHANUMERIC, lower=True)
     codes, distinct = encode(words.strings())
     stems = pc.binary_join_element_wise(pc.binary_slice(distinct, 0, STEM_BYTES), pa.scalar(b""), pa.scalar(b"*"))
     if vocabulary is None:
@@ -157,7 +167,7 @@ def _term_counts(texts: pa.BinaryArray, vocabulary: pa.BinaryArray | None = None
 def _choose_terms(sample: DataFrame, limit: int, min_odds_ratio: float | None) -> pa.BinaryArray:
     def by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in by_size(batch["text"], _SLICE_BYTES)):
-            owners, terms, _, vocabulary = _term_counts(rows["text"])
+            owners, terms, _, vocabulary = _term_counts(split_words(rows["text"], ALPHANUMERIC, lower=True))
             holders = np.bincount(2 * terms + rows["label"].to_numpy()[owners], minlength=2 * len(vocabulary))
             yield pa.record_batch({"term": vocabulary, "clean": holders[::2], "toxic": holders[1::2]})
 
@@ -170,7 +180,8 @@ def _choose_terms(sample: DataFrame, limit: int, min_odds_ratio: float | None) -
     if min_odds_ratio is not None:
         odds_ratio = (toxic + 0.5) * (n_clean - clean + 0.5) / ((clean + 0.5) * (n_toxic - toxic + 0.5))
         # More examples bring more terms to test, so the bar rises with their number.
-        terms = terms.where((odds_ratio >= min_odds_ratio) & (evidence > math.log(n_clean + n_toxic + 1)))
+        bar = math.log((n_clean + n_toxic + 1) / _SIGNIFICANCE)
+        terms = terms.where((odds_ratio >= min_odds_ratio) & (evidence > bar))
     chosen = terms.where(clean + toxic > 0).orderBy(evidence.desc(), "term").limit(limit).select("term")
     return chosen.toArrow()["term"].combine_chunks().cast(pa.binary())
 
