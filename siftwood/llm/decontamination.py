@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from siftwood.llm.frames import parts, per_text, total, utf8
 from siftwood.llm.kernels.ragged import as_lists, as_structs, bounds_of, merge_spans, ranges, tally
 from siftwood.llm.kernels.words import ALPHANUMERIC, flat_bytes, split_words
+from siftwood.operators.frames import share_with_tasks
 from siftwood.sources.workspace import materialise
 
 _SPANS = "array<struct<first_word: long, end_word: long, start: long, end: long>>"
@@ -117,7 +118,7 @@ class BenchmarkAutomaton:
 
 
 def _matches(items: DataFrame, window: int, text_col: str) -> Column:
-    automaton = items.sparkSession.sparkContext.broadcast(BenchmarkAutomaton(items.toArrow(), window))
+    automaton = share_with_tasks(items.sparkSession, BenchmarkAutomaton(items.toArrow(), window))
     return per_text(lambda texts: automaton.value.scan(texts), _MATCHES, text_col)
 
 

@@ -27,7 +27,7 @@ from siftwood.llm.kernels.ragged import bounds_of, ranges, sums
 from siftwood.llm.kernels.words import encode, hash_strings, shard_of, split_words
 from siftwood.llm.parcels import WORDS, Channel, answer_places, per_shard, per_shard_with
 from siftwood.llm.tokens import Encoder
-from siftwood.operators.frames import cores
+from siftwood.operators.frames import cores, share_with_tasks
 
 _WORDS = Channel("words", word=WORDS, holders=np.uint32)
 _ENTRIES = Channel("entries", holders=np.int64, n_ids=np.uint32)
@@ -67,7 +67,7 @@ def pack_documents(
     count, n_bytes = texts.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
     shards = parts(n_bytes + count * _ROW_BYTES, shard_bytes)
     packer = _Packer(
-        encoder=spark.sparkContext.broadcast(Encoder(tokenizer_path)),
+        encoder=share_with_tasks(spark, Encoder(tokenizer_path)),
         bm25=Bm25(count, max(n_bytes, 1) / max(count, 1)),
         word_shards=parts(shards, 4, 2 * cores(spark)),
         end_id=end_id,
