@@ -4,15 +4,17 @@ Every word has a restaurant for the words that follow it. Each of its tables sen
 parent that all those restaurants share, whose own base is uniform over the vocabulary and one unknown
 word. A text's probability takes, for each token, the mean prediction of several sampled seatings.
 
-Nothing is pruned, and nothing but a few totals is collected or broadcast. Pairs of words are sharded by
-their hash, so the restaurant of a common word is spread over all shards. Words have shards of their
-own, which hold the parent and each restaurant's totals. A sweep reseats the pair shards, sums their
-tables per word, reseats the parent, and sends its new weights back. A pair seen once always has
+Nothing is pruned, and nothing but a few totals is collected or broadcast. Pairs of words lie in a square
+grid of shards, where the context picks the row and the word the column. That spreads a common word's
+restaurant over a whole row, while any word reaches only one row and one column. Words have shards of
+their own, which hold the parent and each restaurant's totals. A sweep reseats the pair shards, sums
+their tables per word, reseats the parent, and sends its new weights back. A pair seen once always has
 exactly one table, so only repeated pairs take part.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -35,10 +37,10 @@ from siftwood.sources.workspace import ScratchScope, release
 BOUNDARY = b"END"
 
 # The text whose pairs make up one shard, and the most tokens of a shard's pairs that one task scores.
-SHARD_BYTES = 6 << 20
-TOKENS_PER_TASK = 1_500_000
+SHARD_BYTES = 5 << 20
+TOKENS_PER_TASK = 1_400_000
 
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 4 << 20
 _FRACTION = 1 << 32
 
 _OCCURRENCES = Channel("occurrences", context=WORDS, word=WORDS, count=np.uint32)
@@ -126,8 +128,8 @@ def fit_language_model(
         raise ValueError("At least one seating must be sampled")
     spark, texts = documents.sparkSession, texts_of(documents, id_col, text_col)
     n_bytes = total(texts, F.length("text") + 1)
-    pair_shards = parts(n_bytes, SHARD_BYTES, 8)
-    sampler = _Sampler(contexts, parent, pair_shards, parts(pair_shards, 4, 8), seed)
+    sampler = _Sampler(contexts, parent, math.ceil(math.sqrt(parts(n_bytes, SHARD_BYTES, 9))), seed)
+    pair_shards = sampler.pair_shards
     with ScratchScope(spark) as scope:
         occurrences = spread(texts).mapInArrow(sampler.deal_pairs, PARCEL)
         counted = store(per_shard(occurrences, pair_shards, sampler.count_pairs))
@@ -162,12 +164,20 @@ def fit_language_model(
 class _Sampler:
     contexts: Restaurants
     parent: Restaurants
-    pair_shards: int
-    word_shards: int
+    side: int
     seed: int
 
+    @property
+    def pair_shards(self) -> int:
+        return self.side**2
+
+    @property
+    def word_shards(self) -> int:
+        return parts(self.pair_shards, 4, 8)
+
     def pair_homes(self, keys: np.ndarray, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        return shard_of(mix(keys)[contexts] + keys[words], self.pair_shards)
+        lines = shard_of(keys, self.side)
+        return (lines * self.side)[contexts] + lines[words]
 
     def word_homes(self, keys: np.ndarray) -> np.ndarray:
         return shard_of(keys, self.word_shards)
