@@ -57,9 +57,10 @@ _PAIR_SAMPLE = Channel("pair sample", tables=np.int64)
 _WORD_SAMPLE = Channel("word sample", after=np.int64, customers=np.int64, tables=np.int64)
 _TOTALS = Channel("totals", amounts=(np.float64, 5))
 _QUESTIONS = Channel("questions", key=np.uint64)
+_SUMS = Channel("sums", **dict.fromkeys(["doc_id", "n_tokens", "n_known", "base_score", "score"], np.int64))
 
 _TOTAL_NAMES = ("tokens", "words", "customers", "tables", "weight")
-_PARTIAL_SCORES = "doc_id long, n_tokens long, n_known long, base_score long, score long"
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 @dataclass(frozen=True)
@@ -97,11 +98,8 @@ class PitmanYorModel:
         questions = per_shard(tokens, tasks, predictor.ask)
         answers = per_shard_with(questions, self.words, predictor.sampler.word_shards, predictor.answer)
         pairs = self.pairs if tasks == shards else self.pairs.mapInArrow(predictor.copy_shards, PARCEL)
-        partial_scores = per_shard_with(tokens, answers.union(pairs), tasks, predictor.predict, _PARTIAL_SCORES)
-        scores = partial_scores.groupBy("doc_id").agg(
-            *[F.sum(name).alias(name) for name in ("n_tokens", "n_known")],
-            *[(F.sum(name) / _FRACTION).alias(name) for name in ("base_score", "score")],
-        )
+        sums = per_shard_with(tokens, answers.union(pairs), tasks, predictor.predict)
+        scores = per_shard(sums, predictor.document_shards, _add_scores, _SCORES)
         return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
@@ -267,6 +265,10 @@ class _Predictor:
         per_sample = (np.int64, (len(self.parent_totals),))
         return Channel("answers", count=np.int64, after=per_sample, customers=per_sample, tables=per_sample)
 
+    @property
+    def document_shards(self) -> int:
+        return parts(self.loads.sum(), 2)
+
     def deal_tokens(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A shard with a very common pair has several copies, and a document's id chooses among them."""
         for ids, contexts, words, vocabulary in _token_pairs(batches):
@@ -293,7 +295,7 @@ class _Predictor:
             places = find(words.key, asked.key)
             yield self.answers.send(asked.sender, shard, **{name: values[places] for name, values in known.items()})
 
-    def predict(self, _: int, own: pa.Table, parcels: pa.Table) -> Iterator[pa.RecordBatch]:
+    def predict(self, shard: int, own: pa.Table, parcels: pa.Table) -> Iterator[pa.RecordBatch]:
         tokens = _TOKENS.read(own)
         ids, (keys, contexts, words) = tokens.doc_id, _coded(tokens)
         del tokens
@@ -304,14 +306,14 @@ class _Predictor:
 
         # Scores are added in fixed point, so that the order of addition cannot change them.
         first, lengths = runs(changes(ids))
-        yield pa.record_batch(
-            {
-                "doc_id": ids[first],
-                "n_tokens": lengths,
-                "n_known": np.add.reduceat((known.count > 0)[words], first),
-                "base_score": np.add.reduceat(np.rint(base_scores * _FRACTION).astype(np.int64)[words], first),
-                "score": np.add.reduceat(np.rint(scores * _FRACTION).astype(np.int64)[places], first),
-            }
+        yield _SUMS.send(
+            shard_of(mix(ids[first].view(np.uint64)), self.document_shards),
+            shard,
+            doc_id=ids[first],
+            n_tokens=lengths,
+            n_known=np.add.reduceat((known.count > 0)[words], first),
+            base_score=np.add.reduceat(np.rint(base_scores * _FRACTION).astype(np.int64)[words], first),
+            score=np.add.reduceat(np.rint(scores * _FRACTION).astype(np.int64)[places], first),
         )
 
     def _mean_probability(self, keys, contexts, words, known, parcels: pa.Table) -> np.ndarray:
@@ -336,6 +338,13 @@ class _Predictor:
         return values.reshape(len(self.parent_totals), -1).T
 
 
+def _add_scores(_: int, parcels: pa.Table) -> Iterator[pa.RecordBatch]:
+    amounts = pa.table(vars(_SUMS.read(parcels)))
+    sums = amounts.group_by("doc_id", use_threads=False).aggregate([(name, "sum") for name in list(_SUMS.columns)[1:]])
+    ids, n_tokens, n_known, base_score, score = (column.to_numpy() for column in sums.columns)
+    yield pa.record_batch([ids, n_tokens, n_known, base_score / _FRACTION, score / _FRACTION], list(_SUMS.columns))
+
+
 def _token_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """For slices of the texts: each token's document, context and word, as codes, and their vocabulary."""
     for rows in (batch[part] for batch in batches for part in by_size(batch["text"], _SLICE_BYTES)):
