@@ -79,7 +79,10 @@ class Restaurants:
         return table
 
     def _draw_many(self, customers: np.ndarray, rates: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """One table and a binomial number more, with the mean and variance of the saddle-point limit."""
+        """After the first customer, the others open a table or join one.
+
+        Whichever kind is rarer is counted, with the mean and variance of the saddle-point limit.
+        """
         d, others = self.discount, customers - 1
         low, high = np.full(len(rates), -700.0), np.zeros(len(rates))
         for _ in range(60):
@@ -87,8 +90,16 @@ class Restaurants:
             too_many = rates * d * np.exp((d - 1) * middle) * -np.expm1(middle) > others
             low, high = np.where(too_many, middle, low), np.where(too_many, high, middle)
         saddle = np.exp(low)
-        mean = np.minimum(rates * -np.expm1(d * low), others)
-        shortfall = others * saddle / (saddle + (1 - d) * (1 - saddle))
-        trials = np.clip(np.ceil(mean**2 / np.maximum(shortfall, 1e-12)), np.ceil(mean), others)
-        trials = np.where(shortfall > 1e-12, trials, others).astype(np.int64)
-        return 1 + random.binomial(trials, mean / trials)
+        openers = np.minimum(rates * -np.expm1(d * low), others)
+        variance = openers - others * saddle / (saddle + (1 - d) * (1 - saddle))
+        rarer = np.minimum(_draw_count(np.minimum(openers, others - openers), variance, random), others)
+        return 1 + np.where(2 * openers <= others, rarer, others - rarer)
+
+
+def _draw_count(mean: np.ndarray, variance: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Binomial where the variance is below the mean, and negative binomial where it is above."""
+    mean = np.maximum(mean, 1e-12)
+    excess = np.clip(np.abs(variance / mean - 1), 1e-6, np.where(variance < mean, 1, 1e3))
+    trials = np.ceil(mean / excess).astype(np.int64)
+    narrow, wide = random.binomial(trials, np.minimum(mean / trials, 1)), random.poisson(random.gamma(mean / excess, excess))
+    return np.where(variance < mean, narrow, wide)
