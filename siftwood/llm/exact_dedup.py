@@ -1,4 +1,4 @@
-"""Finding exact copies by merging sorted runs of digests in a tree. No text is shuffled.
+"""Finding exact copies by merging sorted runs of digests in a tree.
 
 Every partition sorts its digests into a run. In each round ``radix`` partners cut their runs at the
 same digests and exchange the parts, and each merges the parts it receives. For any one digest the
@@ -7,7 +7,8 @@ digests, no node ever holds more than about a partition's worth.
 
 A merge keeps one entry per text, with the smallest identifier and the number of copies, so a huge
 group shrinks to one entry in its own partition. Runs are ordered by a 64-bit digest, and two entries
-merge only once the text's length and its independent SHA-256 have verified the match.
+merge only once the text's length and its independent SHA-256 have verified the match. The tree moves no
+text. Afterwards the texts of each group are compared byte for byte, as a last check.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftwood.llm.frames import salted_lookup, settle
+from siftwood.llm.frames import broadcast_if_small, salted_lookup, settle
 from siftwood.llm.kernels.ragged import changes, runs
 from siftwood.llm.kernels.words import flat_bytes, shard_of, to_binary
 from siftwood.llm.parcels import PARCEL, Channel, per_shard
@@ -50,13 +51,15 @@ def find_exact_copies(
     normalise: Callable[[Column], Column] = without_white_space,
     prefer_longest: bool = True,
     radix: int = 4,
+    compare_texts: bool = True,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Group the documents whose texts are equal after ``normalise``, and choose one of each group to stay.
 
     That is the one with the most code points in its original text, if ``prefer_longest``, and then
-    the smallest id. ``radix`` is how many partitions exchange runs in a round.
+    the smallest id. ``radix`` is how many partitions exchange runs in a round. ``compare_texts`` reads
+    the copies again and raises an error if any group's texts differ. Those who trust SHA-256 can save that pass.
 
     Returns a row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``sha256``, the
     digest of the normalised text.
@@ -69,21 +72,18 @@ def find_exact_copies(
         raise ValueError("At least two partitions must exchange runs")
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text")).dropna()
-    fingerprints = settle(
-        spread(rows)
-        .withColumn("normal", normalise(F.col("text")))
-        .select(
-            F.xxhash64("normal").alias("digest"),
-            F.octet_length("normal").cast("long").alias("length"),
-            F.unhex(F.sha2("normal", 256)).alias("sha256"),
-            (-F.length("text") if prefer_longest else F.lit(0)).cast("long").alias("rank"),
-            "doc_id",
-            F.monotonically_increasing_id().alias("row"),
-        )
-    )
+    normal = normalise(F.col("text")).alias("normal")
+    rank = (-F.length("text") if prefer_longest else F.lit(0)).cast("long").alias("rank")
+    normalised = spread(rows).select(normal, rank, "doc_id", F.monotonically_increasing_id().alias("row"))
+    fingerprints = settle(normalised.select(*_fingerprint("normal"), "rank", "doc_id", "row"))
     identity = F.struct("digest", "length", "sha256").alias("identity")
     keepers = settle(merge_tree(fingerprints, radix)).select(identity, "keep_id", "keep_row", "group_size")
-    return salted_lookup(fingerprints.select(identity, "doc_id", "row"), keepers, "identity", "row").select(
+    matched = salted_lookup(fingerprints.select(identity, "doc_id", "row"), keepers, "identity", "row")
+    if compare_texts:
+        matched = settle(matched)
+        copied = broadcast_if_small(matched.where(F.col("group_size") > 1).select("doc_id"))
+        _require_equal_texts(rows.join(copied, "doc_id", "left_semi").select(normal))
+    return matched.select(
         "doc_id",
         F.coalesce("keep_id", "doc_id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
@@ -135,6 +135,21 @@ def merge_runs(entries: np.ndarray) -> np.ndarray:
     return survivors
 
 
+def _fingerprint(text: str) -> list[Column]:
+    return [
+        F.xxhash64(text).alias("digest"),
+        F.octet_length(text).cast("long").alias("length"),
+        F.unhex(F.sha2(text, 256)).alias("sha256"),
+    ]
+
+
+def _require_equal_texts(copies: DataFrame) -> None:
+    """A group's texts are all equal if its least and greatest are. Each task sends only those two."""
+    extremes = copies.groupBy(*_fingerprint("normal")).agg((F.min("normal") != F.max("normal")).alias("differ"))
+    if extremes.where("differ").count():
+        raise RuntimeError("Different texts have the same length and digests")
+
+
 def _entries(fingerprints: pa.RecordBatch) -> np.ndarray:
     entries = np.empty(len(fingerprints), _ENTRY)
     for name in ("digest", "length", "rank", "doc_id", "row"):
