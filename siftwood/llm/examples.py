@@ -7,7 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siftwood.functions.hashing import hash_at_share
 from siftwood.llm.frames import settle
+from siftwood.operators.sampling import with_surplus
 from siftwood.sources.workspace import release
 
 
@@ -20,7 +22,9 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, id_col: str, label_col:
     usable = labels.select(F.col(id_col).cast("long").alias("doc_id"), F.col(label_col).cast("double").alias("label"))
     usable = usable.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     present = usable.join(texts.select("doc_id"), "doc_id", "left_semi").withColumn("draw", F.xxhash64("doc_id"))
-    return texts.join(F.broadcast(settle(present.orderBy("draw").limit(limit))), "doc_id")
+    present = settle(present)
+    likely = present.where(F.col("draw") <= hash_at_share(with_surplus(limit) / max(present.count(), 1)))
+    return texts.join(F.broadcast(settle(likely.orderBy("draw").limit(limit))), "doc_id")
 
 
 def gather(examples: DataFrame, size: Column, budget: int) -> pa.Table:
