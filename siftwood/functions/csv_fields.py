@@ -67,6 +67,12 @@ def stays_inside_quotes(line: Column) -> Column:
     return ~line.contains('"') | ~_made_of(F.concat(F.lit('"'), line), _CLOSED_FIELD)
 
 
+def closes_soundly(line: Column) -> Column:
+    """For a line that continues a quoted field: null if that goes on, else whether a comma or the end follows it."""
+    rest_of_field = rf"\A{_QUOTED[1:]}"
+    return F.when(line.contains('"') & line.rlike(rest_of_field), line.rlike(rf"{rest_of_field}(?:,|\r?\z)"))
+
+
 def split_fields(record: Column) -> Column:
     """The fields of a soundly quoted record, each still in its quotes."""
     around_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_SOUND_FIELD})"))

@@ -27,7 +27,7 @@ from siftwood.operators.fences import IqrFilter
 from siftwood.sources.keyed_table import KeyedTable
 from siftwood.sources.stored_models import load_stored_model
 from siftwood.sources.tables import read_table
-from siftwood.sources.uploads import LINE_ID, Uploads, export_upload, unclosed_records
+from siftwood.sources.uploads import LINE_ID, Uploads, export_upload
 from siftwood.sources.workspace import materialise, output_folder
 from siftwood.streaming.backfill import backfill, deliver, stretches
 from siftwood.streaming.ingest import clean_feed, ingest_csv
@@ -61,8 +61,6 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     uploads, folder = Uploads.read(spark, data_dir, "manifest.csv"), output_folder(spark, "ingest", out_dir)
     upload, schema = uploads.files[0], T.StructType.fromDDL(MANIFEST_SCHEMA)
     table, quarantine = f"{folder}/manifest", f"{folder}/quarantine"
-    held_back = unclosed_records(uploads.lines).select(F.lit(upload.file_name).alias("file"), "line")
-    held_back.withColumn("problem", F.lit("misquoted")).write.parquet(f"{quarantine}/batch_id=-1", mode="ignore")
 
     def start(landing: str, schedule: Schedule) -> StreamingQuery:
         return ingest_csv(spark, landing, schema, table, quarantine, schedule)

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwood.functions.csv_fields import ends_inside_quotes
 from siftwood.operators.cleaning import choose_target
 from siftwood.operators.frames import collect_at_most, local_frame, spread
 from siftwood.sources.csv_files import parse_header, write_records
@@ -111,10 +110,5 @@ class Uploads:
 
 
 def export_upload(upload: Upload, lines: DataFrame, path: str) -> None:
-    """Write an upload's lines, but for its ``unclosed_records``, as headed CSV files."""
-    write_records(lines.where(~ends_inside_quotes(F.col("line"))).sortWithinPartitions(LINE_ID), upload.header, path)
-
-
-def unclosed_records(lines: DataFrame) -> DataFrame:
-    """The misquoted records that no file can hold, because they would swallow the records after them."""
-    return lines.where(ends_inside_quotes(F.col("line")))
+    """Write all of an upload's lines, flawed or not, as headed CSV files."""
+    write_records(lines.sortWithinPartitions(LINE_ID), upload.header, path)

@@ -14,6 +14,7 @@ from siftwood.operators.fences import Fences
 from siftwood.sources.csv_framing import frame_records, read_lines
 from siftwood.sources.csv_records import accepted, check_records, typed_rows, unusable
 from siftwood.sources.files import Location
+from siftwood.sources.workspace import ScratchScope, materialise
 from siftwood.streaming.redelivery import once_per_id
 from siftwood.streaming.schedule import Schedule
 
@@ -27,13 +28,11 @@ def ingest_csv(
     """
 
     def load(lines: DataFrame, batch_id: int) -> None:
-        records = frame_records(lines).where("not opens_file").drop("opens_file")
-        checked = check_records(records, len(schema)).persist()
-        try:
+        with ScratchScope(spark):
+            records = frame_records(lines).where("not opens_file").drop("opens_file")
+            checked = materialise(check_records(records, len(schema)))
             for rows, path in (typed_rows(accepted(checked), schema), table), (unusable(checked), quarantine):
                 Location(spark, f"{path}/batch_id={batch_id}").write_once(rows.write.parquet)
-        finally:
-            checked.unpersist()
 
     return schedule.start(read_lines(spark.readStream, landing).writeStream.foreachBatch(load))
 

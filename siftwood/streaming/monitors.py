@@ -9,8 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from siftwood.functions.columns import column
+from siftwood.operators.cleaning import nan_to_null
 from siftwood.operators.metrics import confusion_counts, weighted_metrics
 from siftwood.operators.moments import column_moments
 from siftwood.operators.profile import missing_summary
@@ -27,7 +30,10 @@ def summary_table(spark: SparkSession, path: str, key: Sequence[str]) -> KeyedTa
 def watch_missing(feed: DataFrame, message_id: str, table: KeyedTable, schedule: Schedule) -> StreamingQuery:
     """Keep a ``missing_summary`` that counts each message once. The table's key is the groups and ``column_name``."""
     by = [name for name in table.key if name != "column_name"]
-    summary = missing_summary(once_per_id(feed, message_id).drop(message_id), by)
+    # Only whether a value is there matters, so the values themselves need not go through de-duplication.
+    watched = [name for name in feed.columns if name not in (message_id, *by)]
+    flags = nan_to_null(feed).withColumns({name: F.when(column(name).isNotNull(), True) for name in watched})
+    summary = missing_summary(once_per_id(flags, message_id).drop(message_id), by)
     return schedule.start_with_large_state(feed.sparkSession, _upserting(summary, table))
 
 

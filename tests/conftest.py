@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the sample tables for the job tests."""
 
 import os
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -57,6 +58,12 @@ def many_partitions(configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def scratch_tables(spark):
+    """Lists the intermediate tables that exist right now."""
+    return lambda: set(Path(spark.conf.get("spark.checkpoint.dir")).glob("siftwood-scratch-*/*"))
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     """The sample tables. TEST_TABLES picks another set from the same folder."""

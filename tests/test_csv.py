@@ -9,9 +9,10 @@ import pytest
 
 from siftwood import read_csv, write_csv
 from siftwood.functions.columns import display_name
+from siftwood.sources import csv_framing
 from siftwood.sources.csv_files import parse_header
 from siftwood.sources.csv_records import check_records
-from siftwood.sources.uploads import Upload, Uploads, export_upload, unclosed_records
+from siftwood.sources.uploads import Upload, Uploads, export_upload
 from tests.comparing import assert_same_rows, tuples
 
 
@@ -135,4 +136,41 @@ def test_an_unclosed_quote_does_not_swallow_later_records(spark, frame, tmp_path
     (from_table,) = Uploads([upload], lines).tables()
     assert sorted(tuples(read_csv(spark, f"{tmp_path}/out"))) == [(1, "a"), (3, "c"), (4, "d\r")]
     assert sorted(tuples(from_table)) == [(1, "a"), (3, "c"), (4, "d\r")]
-    assert [row.line for row in unclosed_records(lines).collect()] == ['2,"open']
+    assert b'2,"open' in next((tmp_path / "out").glob("part-*")).read_bytes()
+
+
+@pytest.mark.parametrize("last", ["x", '"quoted, soundly"'], ids=["never closed", "closed by another field"])
+def test_one_unclosed_quote_costs_one_record_across_splits(spark, configure, csv_file, tmp_path, last):
+    configure("spark.sql.files.maxPartitionBytes", "100000")
+    records = [f"{number},x" for number in range(99_999)] + [f"99999,{last}"]
+    records[10] = '10,"open'
+    rows = read_csv(spark, csv_file("\n".join(["id,text", *records])), quarantine=f"{tmp_path}/bad")
+    assert rows.count() == rows.where("id != 10").distinct().count() == 99_999
+    assert tuples(spark.read.parquet(f"{tmp_path}/bad").select("line", "problem")) == [('10,"open', "misquoted")]
+
+
+@pytest.mark.parametrize("split_bytes", [70, 10**6])
+def test_unclosed_quotes_mix_with_records_of_several_lines(spark, configure, csv_file, split_bytes):
+    configure("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    configure("spark.sql.files.openCostInBytes", "1")
+    meanings = {"plain": "plain", '"open': None, '"a\r\nb""\n\nc"': 'a\r\nb"\n\nc', '"x, y"': "x, y"}
+    fields = random.Random(1).choices(list(meanings), [6, 1, 2, 1], k=150)
+    text = "".join(f"{number},{field}\r\n" for number, field in enumerate(fields))
+    expected = [(number, meanings[field]) for number, field in enumerate(fields) if meanings[field]]
+    assert sorted(tuples(read_csv(spark, csv_file(f"id,text\r\n{text}")))) == expected
+
+
+def test_a_quote_closed_absurdly_late_is_an_error(spark, configure, csv_file, monkeypatch):
+    configure("spark.sql.files.maxPartitionBytes", "1000")
+    monkeypatch.setattr(csv_framing, "MAX_RECORD_BYTES", 2000)
+    with pytest.raises(ValueError, match="after byte 0 of .*input.csv"):
+        read_csv(spark, csv_file('id,text\n1,"open\n' + "2,x\n" * 2000 + '3,inch"\n'))
+
+
+def test_files_without_open_lines_stay_in_the_jvm(spark, configure, csv_file, capsys):
+    configure("spark.sql.files.maxPartitionBytes", "200")
+    csv_file("id,text\n" + '1,"a, b"\n' * 50, "one.csv")
+    rows = read_csv(spark, csv_file("id,text\nid,text\n", "two.csv"), "id string, text string")
+    rows.explain()
+    assert "Arrow" not in capsys.readouterr().out
+    assert sorted(tuples(rows)) == [("1", "a, b")] * 50 + [("id", "text")]

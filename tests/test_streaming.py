@@ -2,8 +2,10 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from siftwood.jobs import feeds, feeds_sql
 from siftwood.sources.keyed_table import KeyedTable
 from siftwood.streaming.backfill import backfill, stretches
 from siftwood.streaming.ingest import ingest_csv
@@ -70,6 +72,35 @@ def test_statistics_of_constant_and_empty_columns(spark, frame, tmp_path):
     assert_same_rows(tuples(table.read()), expected)
 
 
+@pytest.mark.parametrize("job", [feeds.stream_clean, feeds.stream_missing_summary, feeds.stream_score_upsert])
+def test_a_feed_survives_a_crash_inside_a_batch(spark, duck, data_dir, tmp_path, monkeypatch, job):
+    ((middle,),) = duck.execute("SELECT quantile_disc(message_id, 0.5) FROM boardings").fetchall()
+
+    def crashing_backfill(rows, order_by, folder, start):
+        crash = F.when(F.col("message_id").between(middle, middle + 20), F.raise_error("made up for the test"))
+        ids = crash.otherwise(F.col("message_id"))
+        backfill(rows, order_by, folder, lambda feed, schedule: start(feed.withColumn("message_id", ids), schedule))
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(feeds, "backfill", crashing_backfill)
+        job(spark, data_dir, str(tmp_path))
+    expected = duck.execute(getattr(feeds_sql, job.__name__.upper())).fetchall()
+    assert_same_rows(tuples(job(spark, data_dir, str(tmp_path))), expected)
+
+
+def test_an_unclosed_quote_in_a_stream_costs_one_record(spark, configure, tmp_path, scratch_tables):
+    configure("spark.sql.files.maxPartitionBytes", "100000")
+    (tmp_path / "landing").mkdir()
+    # The flawed record is made up for the test.
+    records = [f"{number},x" if number != 10 else '10,"open' for number in range(100_000)]
+    (tmp_path / "landing" / "1.csv").write_text("\n".join(["id,text", *records]))
+    schema, before = T.StructType.fromDDL("id bigint, text string"), scratch_tables()
+    landing, table, quarantine, checkpoint = (f"{tmp_path}/{name}" for name in ("landing", "table", "bad", "checkpoint"))
+    ingest_csv(spark, landing, schema, table, quarantine, Schedule(checkpoint)).awaitTermination()
+    assert spark.read.parquet(table).count() == 99_999 and scratch_tables() == before
+    assert [row.line for row in spark.read.parquet(quarantine).collect()] == ['10,"open']
+
+
 def test_a_csv_batch_that_is_loaded_again_counts_once(spark, tmp_path):
     landing, table, quarantine = tmp_path / "landing", f"{tmp_path}/table", f"{tmp_path}/quarantine"
     landing.mkdir()
