@@ -15,6 +15,7 @@ from siftwood.sources.workspace import materialise
 
 CORRELATED_SENSORS = SENSORS[6:14]
 NEIGHBOUR_SLACK = 1.25
+NEIGHBOUR_PROBES = 3
 
 
 def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +44,12 @@ def impute_knn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each missing sensor value with five donors, none over 1.25 times as far as the true fifth, and their mean."""
+    """Each missing sensor value with five near donors and their mean, at a bounded cost per value.
+
+    For nearly all values, no donor is over 1.25 times as far as the true fifth-nearest.
+    """
     readings = read_table(spark, data_dir, "engine_readings")
-    fill = KnnImputer(SENSORS, "reading_id", slack=NEIGHBOUR_SLACK).fit(readings)
+    fill = KnnImputer(SENSORS, "reading_id", slack=NEIGHBOUR_SLACK, probes=NEIGHBOUR_PROBES).fit(readings)
     return fill.explain_fills(readings, "reading_id").withColumnRenamed("column_name", "sensor")
 
 

@@ -67,8 +67,12 @@ def locate(regions: Regions, rows: np.ndarray, to_leaf: bool) -> np.ndarray:
     return node
 
 
-def within_reach(regions: Regions, rows: np.ndarray, reach: np.ndarray, occupied: np.ndarray):
-    """Batches of (row, node) for each ``occupied`` node that may hold a donor within the row's reach."""
+def within_reach(regions: Regions, rows: np.ndarray, reach: np.ndarray, occupied: np.ndarray, probes: int | None):
+    """Batches of (row, node) for each ``occupied`` node that may hold a donor within the row's reach.
+
+    With ``probes``, a row follows only its own branch and that many of the nearest others. One whose
+    reach is still infinite lacks donors, and follows all.
+    """
     # A donor shares at most the row's own columns, which bounds the factor p/s from below.
     budget = (reach * (1 + 1e-9) + 1 / _PER_UNIT) * (~np.isnan(rows)).mean(axis=1)
     step = max(_ROUTED_PAIRS // len(regions.column), 1)
@@ -86,11 +90,22 @@ def within_reach(regions: Regions, rows: np.ndarray, reach: np.ndarray, occupied
             crosses = spent + crossing <= budget[row]
             node = np.concatenate([regions.left[node] + side, (regions.left[node] + ~side)[crosses]])
             row, spent = np.concatenate([row, row[crosses]]), np.concatenate([spent, (spent + crossing)[crosses]])
+            if probes is not None:
+                order = np.lexsort((spent, row))
+                place = np.arange(len(row)) - np.searchsorted(row[order], row[order])
+                followed = order[(place <= probes) | np.isinf(reach[row[order]])]
+                row, node, spent = row[followed], node[followed], spent[followed]
         yield np.concatenate(found, axis=1)
 
 
 def nearest(
-    rows: np.ndarray, wanted: np.ndarray, radius: np.ndarray, donors: np.ndarray, count: int, slack: float
+    rows: np.ndarray,
+    wanted: np.ndarray,
+    radius: np.ndarray,
+    donors: np.ndarray,
+    count: int,
+    slack: float,
+    probes: int | None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(row, donor, squared distance) of each row's nearest donors that have its ``wanted`` column.
 
@@ -116,7 +131,7 @@ def nearest(
 
     home = locate(regions, rows, to_leaf=True)
     compare(np.arange(len(rows)), home)
-    for row, node in within_reach(regions, rows, np.minimum(radius, distance[:, -1]) / slack**2, occupied):
+    for row, node in within_reach(regions, rows, np.minimum(radius, distance[:, -1]) / slack**2, occupied, probes):
         away = node != home[row]
         compare(row[away], node[away])
     row, place = np.nonzero(chosen >= 0)

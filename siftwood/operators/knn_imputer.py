@@ -18,9 +18,9 @@ from siftwood.functions.hashing import fingerprint, row_hash
 from siftwood.operators.cleaning import keep_rows
 from siftwood.operators.lookup import KEY, lookup
 from siftwood.operators.moments import present_moments
-from siftwood.operators.neighbour_join import NeighbourJoin
+from siftwood.operators.neighbour_join import DonorIndex, NeighbourJoin
 from siftwood.operators.stages import Fitted, Fitter
-from siftwood.sources.workspace import materialise
+from siftwood.sources.workspace import ScratchScope, materialise
 
 _ANSWERS = "__answers"
 _BYTES_PER_ANSWER = 160
@@ -28,7 +28,7 @@ _BYTES_PER_ANSWER = 160
 
 @dataclass(eq=False)
 class NeighbourFill(Fitted):
-    """Fills gaps from ``donors``, a table of ``donor_id`` and ``vector`` that is saved with the model.
+    """Fills gaps from a ``DonorIndex``, whose fields are the last five here and are saved with the model.
 
     A gap without a usable donor takes its column's mean, and stays if the column has none.
     """
@@ -36,8 +36,12 @@ class NeighbourFill(Fitted):
     means: dict[str, float | None]
     neighbours: int
     slack: float
-    n_donors: int
+    probes: int | None
+    views: list
+    depth: int
     donors: DataFrame
+    sizes: DataFrame
+    trees: DataFrame | None
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         filled = {
@@ -67,13 +71,14 @@ class NeighbourFill(Fitted):
         known = [name for name, mean in self.means.items() if mean is not None]
         searchable = gap_count(known).between(1, len(known) - 1)
         nobody = F.lit(None).cast("map<int, struct<donor_ids: array<bigint>, value: double>>")
-        gaps = materialise(self._distinct_gaps(keep_rows(rows, searchable)))
-        if not (n_gaps := gaps.count()):
-            return rows.withColumn(_ANSWERS, nobody)
-
-        search = NeighbourJoin(len(self.means), self.neighbours, self.slack)
-        # The search finishes first, so that it cannot run into the time limit on broadcasts.
-        answers = materialise(_answers(search.join(gaps, n_gaps, self.donors, self.n_donors)))
+        with ScratchScope(rows.sparkSession) as scope:
+            gaps = materialise(self._distinct_gaps(keep_rows(rows, searchable)))
+            if not (n_gaps := gaps.count()):
+                return rows.withColumn(_ANSWERS, nobody)
+            search = NeighbourJoin(len(self.means), self.neighbours, self.slack, self.probes)
+            index = DonorIndex(self.views, self.depth, self.donors, self.sizes, self.trees)
+            # The search finishes first, so that it cannot run into the time limit on broadcasts.
+            answers = scope.keep(materialise(_answers(search.join(gaps, n_gaps, index))))
         answer_bytes = n_gaps * (_BYTES_PER_ANSWER + 8 * self.neighbours)
         answered = lookup(keep_rows(rows, searchable), fingerprint(_vector(self.means)), answers, answer_bytes)
         return answered.unionByName(keep_rows(rows, ~searchable).withColumn(_ANSWERS, nobody))
@@ -92,12 +97,14 @@ class KnnImputer(Fitter):
 
     Without an integer id, a hash of the donor's values settles such ties. A ``slack`` above 1 allows
     donors up to that many times as far as the true last neighbour, which prunes wide tables far better.
+    ``probes`` also bounds the work per gap, as ``NeighbourJoin`` explains.
     """
 
     columns: list[str]
     id_column: str | None = None
     neighbours: int = 5
     slack: float = 1.0
+    probes: int | None = None
 
     def _fit(self, rows: DataFrame) -> NeighbourFill:
         if self.neighbours < 1 or self.slack < 1:
@@ -109,7 +116,8 @@ class KnnImputer(Fitter):
         moments = present_moments(rows, self.columns)
         means = {name: moments[name].mean if name in moments else None for name in self.columns}
         n_donors = max((each.n_rows for each in moments.values()), default=0)
-        return NeighbourFill(means, self.neighbours, self.slack, n_donors, donors)
+        index = NeighbourJoin(len(self.columns), self.neighbours).index(donors, n_donors)
+        return NeighbourFill(means, self.neighbours, self.slack, self.probes, *index)
 
 
 def _vector(columns: Iterable[str]) -> Column:

@@ -1,20 +1,24 @@
-"""An exact nearest-neighbour join between rows with gaps and their donors, without comparing all pairs.
+"""A nearest-neighbour join between rows with gaps and their donors, without comparing all pairs.
 
-1. Gaps are sorted into *views*. A common pattern of gaps gets a view of the donors that keeps only
-   the columns it can compare; all other gaps share a view of whole donors. Within a view only the
-   first few of any number of equal donors are kept.
-2. A k-d tree, grown on a bounded sample, cuts each view into regions of about one block of donors.
+1. Donors are arranged in *views*. A common pattern of gaps gets a view that keeps only the columns it
+   can compare; all other gaps share a view of whole donors. Within a view only the first few of any
+   number of equal donors are kept.
+2. A k-d tree, grown in a task on a bounded sample, cuts each view into regions. Regions that still
+   hold more than a block of donors get trees of their own, so their number grows with the table.
 3. Each gap is searched in its own region, which bounds the distance to its last neighbour.
 4. It then visits only the regions within that distance, and the best of both searches are kept.
 
-Crowded regions are split into shards of donors and lanes of gaps, so every task's input is bounded.
+The first two steps are done once, when fitting. Crowded regions are split into shards of donors and
+lanes of gaps, so every task's input is bounded.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,83 +26,125 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from siftwood.functions.columns import constants
-from siftwood.functions.hashing import fingerprint, hash_at_share
+from siftwood.functions.hashing import fingerprint
 from siftwood.kernels.arrays import positions_by_value, to_matrix
 from siftwood.kernels.neighbours import Regions, divide, locate, nearest, within_reach
-from siftwood.operators.frames import cores, local_frame
+from siftwood.operators.frames import cores, share_with_tasks
 from siftwood.operators.ordering import first_per_group
-from siftwood.sources.workspace import materialise
+from siftwood.sources.workspace import ScratchScope, materialise
 
 # One task holds at most about this many donor values, and this many gaps.
 BLOCK_VALUES = 2_000_000
 LANE_ROWS = 50_000
 
+# A tree is grown on at most this many sampled values.
+SAMPLED_VALUES = 8_000_000
+
+# Trees and layouts with up to this many regions are broadcast. Larger ones are joined by shuffle.
+BROADCAST_REGIONS = 500_000
+
 _SMALLEST_LANE = 1000
-_SAMPLED_VALUES = 16_000_000
 _SAMPLED_PER_REGION = 64
 _MAX_VIEWS = 8
 
+# A tree divides a ``region``. Its node n is the region ``base + n``.
+_TREE = (
+    "region long, base long, column array<long>, threshold array<double>, left array<long>,"
+    " low array<double>, high array<double>"
+)
+
 # Which columns a view compares, and the column it fills.
 View = tuple[list[bool], int]
-# The number of donor shards in each occupied (view, region).
-Shards = dict[tuple[int, int], int]
+# From a tree, its occupied nodes and some rows: pairs of a row's position and a node that it goes to.
+Router = Callable[[Regions, np.ndarray, pa.Table], Iterator[tuple[np.ndarray, np.ndarray]]]
+
+
+class DonorIndex(NamedTuple):
+    """``donors`` by ``region``, each region's ``n_donors`` in ``sizes``, and ``depth`` levels of ``trees``."""
+
+    views: list[View]
+    depth: int
+    donors: DataFrame
+    sizes: DataFrame
+    trees: DataFrame | None
 
 
 @dataclass(frozen=True)
 class NeighbourJoin:
-    """Finds each gap's ``count`` nearest donors among vectors of ``width`` doubles.
+    """Finds each gap's ``count`` nearest donors among vectors of ``width`` doubles. NaN marks a gap.
 
-    With ``slack`` above 1 the search is approximate: the farthest donor returned is at most that
-    many times as far as the true last neighbour.
+    With ``slack`` above 1 the search is approximate: the farthest donor returned is at most that many
+    times as far as the true last neighbour. With ``probes``, a gap visits only that many of the nearest
+    other regions of each tree. Its cost then no longer grows with the table, and the bound holds for
+    most gaps rather than all.
     """
 
     width: int
     count: int
     slack: float = 1.0
-
-    def join(self, gaps: DataFrame, n_gaps: int, donors: DataFrame, n_donors: int) -> DataFrame:
+    probes: int | None = None
+
+    def index(self, donors: DataFrame, n_donors: int) -> DonorIndex:
+        """Arrange a table of ``donor_id`` and ``vector``. Its own gaps show which views will be needed."""
+        views, levels = self._choose_views(donors, n_donors), []
+        with ScratchScope(donors.sparkSession) as scope:
+            donors = materialise(self._donors_by_view(donors, views))
+            sizes = newest = _region_sizes(donors)
+            while not (crowded := newest.where(F.col("n_donors") > self._block_rows)).isEmpty():
+                trees = materialise(self._grow_trees(donors, crowded, views))
+                if trees.isEmpty():
+                    break
+                donors = materialise(_descend(donors, trees, partial(_own_region, to_leaf=False)))
+                sizes = _region_sizes(donors)
+                nodes = trees.selectExpr("region as parent", "base", "explode(sequence(0, size(column) - 1)) as node")
+                newest = nodes.withColumn("region", F.expr("base + node")).join(sizes, "region")
+                occupied = newest.groupBy(F.col("parent").alias("region")).agg(F.collect_list("node").alias("occupied"))
+                levels.append(trees.drop("occupied").join(occupied, "region").withColumn("level", F.lit(len(levels))))
+            trees = scope.keep(materialise(reduce(DataFrame.union, levels))) if levels else None
+            return DonorIndex(views, len(levels), scope.keep(donors), scope.keep(sizes), trees)
+
+    def join(self, gaps: DataFrame, n_gaps: int, index: DonorIndex) -> DataFrame:
         """One row per gap and neighbour: ``key``, ``column_no``, ``distance``, ``donor_id`` and ``value``.
 
         ``gaps`` has ``key``, ``vector`` and the missing ``column_no``, and is scanned several times.
-        ``donors`` has ``donor_id`` and ``vector``. NaN marks a gap. Equal distances go to the lower id.
+        Equal distances go to the lower id.
         """
-        views = self._choose_views(gaps, n_donors)
-        donors = materialise(self._donors_by_view(donors, views))
-        sizes = dict(donors.groupBy("view").count().collect())
-        gaps = gaps.withColumns({"view": _view_of_gap(views), "radius": F.lit(math.inf), "region": F.lit(0)})
         lane_rows = min(max(n_gaps // (3 * cores(gaps.sparkSession)), _SMALLEST_LANE), LANE_ROWS)
-        if max(sizes.values(), default=0) <= self._block_rows:
-            shards = {(view, 0): 1 for view in sizes}
-            return self._search(gaps, donors.withColumn("region", F.lit(0)), shards, lane_rows)
-
-        trees = self._divide_views(donors, views, sizes)
-        donors = materialise(donors.withColumn("region", self._region(trees, to_leaf=False)))
-        gaps = materialise(gaps.withColumn("region", self._region(trees, to_leaf=True)))
-        region_sizes = donors.groupBy("view", "region").count().collect()
-        shards = {(view, region): math.ceil(size / self._block_rows) for view, region, size in region_sizes}
-
-        at_home = materialise(self._search(gaps, donors, shards, lane_rows))
+        gaps = gaps.withColumns({"radius": F.lit(math.inf), "region": _view_of_gap(index.views)})
+        if not index.depth:
+            return self._search(gaps, index, lane_rows)
+
+        levels = [index.trees.where(F.col("level") == level) for level in range(index.depth)]
+        for trees in levels:
+            gaps = materialise(_descend(gaps, trees, partial(_own_region, to_leaf=True)))
+        at_home = materialise(self._search(gaps, index, lane_rows))
         radii = at_home.groupBy("key", "column_no").agg(F.max("distance").alias("last"), F.count("*").alias("found"))
         radius = F.when(F.col("found") == self.count, F.col("last")).otherwise(math.inf)
-        bounded = gaps.join(radii, ["key", "column_no"], "left").withColumn("radius", radius).select(gaps.columns)
-        visits = materialise(self._visits(bounded, trees, shards))
-        return self._best(at_home.unionByName(self._search(visits, donors, shards, lane_rows)))
+        restarted = {"radius": radius, "home": F.col("region"), "region": _view_of_gap(index.views)}
+        visits = gaps.join(radii, ["key", "column_no"], "left").withColumns(restarted).drop("last", "found")
+        reachable = partial(_reachable_regions, slack=self.slack, probes=self.probes)
+        for trees in levels[:-1]:
+            visits = materialise(_descend(visits, trees, reachable))
+        visits = materialise(_descend(visits, levels[-1], reachable).where("region != home").drop("home"))
+        return self._best(at_home.unionByName(self._search(visits, index, lane_rows)))
 
     @property
     def _block_rows(self) -> int:
         return max(BLOCK_VALUES // max(self.width, 16), 1)
 
-    def _choose_views(self, gaps: DataFrame, n_donors: int) -> list[View]:
+    def _choose_views(self, donors: DataFrame, n_donors: int) -> list[View]:
         """The kinds of gap that are worth a view of their own.
 
         A view costs one more pass over the donors. Without it, a gap meets about the square root of
         their number, because it must cross every cut in the columns it lacks, unless those are only
         a small part of a wide row.
         """
-        kinds = gaps.groupBy(_present().alias("present"), "column_no").count()
-        lacks_much = F.size(F.array_remove("present", True)) >= self.width / 10
-        worthwhile = kinds.where(lacks_much & (F.col("count") >= 6 * math.sqrt(n_donors)))
-        return sorted((present, wanted) for present, wanted, _ in worthwhile.orderBy(F.desc("count")).take(_MAX_VIEWS))
+        patterns = donors.groupBy(_present().alias("present")).count()
+        lacks_much = F.size(F.array_remove("present", True)).between(self.width / 10, self.width - 1)
+        worthwhile = patterns.where(lacks_much & (F.col("count") >= 6 * math.sqrt(n_donors)))
+        commonest = worthwhile.orderBy(F.desc("count"), "present").take(_MAX_VIEWS)
+        views = [(present, wanted) for present, _ in commonest for wanted, known in enumerate(present) if not known]
+        return views[:_MAX_VIEWS]
 
     def _donors_by_view(self, donors: DataFrame, views: list[View]) -> DataFrame:
         """Donors that are equal in a view's columns are equally near to any gap, so only the first can win."""
@@ -109,52 +155,28 @@ class NeighbourJoin:
         useful = donors.select("*", F.inline(F.array(*copies))).where("view is not null")
         # The hash stands in for the vector where donors share an id.
         tied = useful.withColumn("tie", F.xxhash64("donor_id", "vector"))
-        return first_per_group(tied, ["seen.high", "seen.low", "view"], ["donor_id", "tie"], self.count).drop("seen")
-
-    def _divide_views(self, donors: DataFrame, views: list[View], sizes: dict[int, int]) -> dict[int, Regions]:
-        share = min(_SAMPLED_PER_REGION / self._block_rows, _SAMPLED_VALUES / self.width / sum(sizes.values()), 1.0)
-        sample = donors.where(F.col("tie") <= hash_at_share(share)).toArrow().sort_by("tie")
-        points, view_of = to_matrix(sample["vector"], self.width), sample["view"].to_numpy()
-        compared = np.array([present for present, _ in views] + [[True] * self.width])
-        leaf_rows = min(_SAMPLED_PER_REGION, self._block_rows) * 3 // 4 + 1
-        return {view: divide(points[view_of == view], leaf_rows, columns) for view, columns in enumerate(compared)}
-
-    def _region(self, trees: dict[int, Regions], to_leaf: bool) -> Column:
-        width = self.width
-
-        @F.arrow_udf("int")
-        def region(views: pa.Array, vectors: pa.Array) -> pa.Array:
-            points, found = to_matrix(vectors, width), np.zeros(len(views), np.int32)
-            for view, members in positions_by_value(views.to_numpy()):
-                found[members] = locate(trees[view], points[members], to_leaf)
-            return pa.array(found)
-
-        return region("view", "vector")
-
-    def _visits(self, gaps: DataFrame, trees: dict[int, Regions], shards: Shards) -> DataFrame:
-        """A copy of each gap for every other region that could hold a nearer donor."""
-        width, slack = self.width, self.slack
-        occupied = {view: np.zeros(len(tree.column), bool) for view, tree in trees.items()}
-        for view, region in shards:
-            occupied[view][region] = True
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                points, home = to_matrix(batch["vector"], width), batch["region"].to_numpy()
-                reach = batch["radius"].to_numpy() / slack**2
-                for view, members in positions_by_value(batch["view"].to_numpy()):
-                    for row, region in within_reach(trees[view], points[members], reach[members], occupied[view]):
-                        away = np.flatnonzero(region != home[members[row]])
-                        for part in np.array_split(away, len(away) // LANE_ROWS + 1):
-                            copies = batch.drop_columns("region").take(members[row[part]])
-                            yield copies.append_column("region", pa.array(region[part], pa.int32()))
-
-        region_last = gaps.select(*[name for name in gaps.columns if name != "region"], "region")
-        return region_last.mapInArrow(route, region_last.schema)
-
-    def _search(self, gaps: DataFrame, donors: DataFrame, shards: Shards, lane_rows: int) -> DataFrame:
+        kept = first_per_group(tied, ["seen.high", "seen.low", "view"], ["donor_id", "tie"], self.count)
+        return kept.select("donor_id", "vector", "tie", "view", F.col("view").cast("bigint").alias("region"))
+
+    def _grow_trees(self, donors: DataFrame, crowded: DataFrame, views: list[View]) -> DataFrame:
+        """A tree for each of the crowded regions that can be divided."""
+        width, leaf_rows = self.width, min(_SAMPLED_PER_REGION, self._block_rows) * 5 // 8 + 1
+        compared = np.array([present for present, _ in views] + [[True] * width])
+
+        def grow(sample: pa.Table) -> pa.Table:
+            points = to_matrix(sample.sort_by("tie")["vector"], width)
+            tree = divide(points, leaf_rows, compared[sample["view"][0].as_py()])
+            arrays = {name: [values] for name, values in tree._asdict().items()}
+            return pa.table({"region": sample["region"][:1], "base": sample["base"][:1], **arrays})
+
+        share = F.least(F.lit(_SAMPLED_PER_REGION / self._block_rows), SAMPLED_VALUES / width / F.col("n_donors"))
+        sample = donors.join(_if_few(crowded), "region").where(F.xxhash64("tie", "region") / 2.0**64 + 0.5 <= share)
+        grown = sample.withColumn("base", F.shiftright(F.xxhash64("region"), 1)).groupBy("region").applyInArrow(grow, _TREE)
+        return grown.where(F.size("column") > 1).withColumn("occupied", F.array().cast("array<int>"))
+
+    def _search(self, gaps: DataFrame, index: DonorIndex, lane_rows: int) -> DataFrame:
         """The nearest donors of each gap within the region it was sent to."""
-        spark, width, count, slack = gaps.sparkSession, self.width, self.count, self.slack
+        width, limits = self.width, (self.count, self.slack, self.probes)
 
         def search_block(asked: pa.Table, offered: pa.Table) -> pa.Table:
             ids, points = offered["donor_id"].to_numpy(), to_matrix(offered["vector"], width)
@@ -162,34 +184,79 @@ class NeighbourJoin:
             wanted, rows = asked["column_no"].to_numpy(), to_matrix(asked["vector"], width)
             row, donor, distance = np.empty(0, int), np.empty(0, int), np.empty(0)
             if len(asked) and len(offered):
-                row, donor, distance = nearest(rows, wanted, asked["radius"].to_numpy(), points[order], count, slack)
+                row, donor, distance = nearest(rows, wanted, asked["radius"].to_numpy(), points[order], *limits)
             found = {"distance": distance, "donor_id": ids[order[donor]], "value": points[order[donor], wanted[row]]}
             return pa.table({"key": asked["key"].take(row), "column_no": wanted[row], **found})
 
-        # There are no more regions than the bounded sample allows, so their layout may be broadcast.
-        layout, n_blocks = [], 0
-        for view, region, n_gaps in gaps.groupBy("view", "region").count().collect():
-            if (view, region) in shards:
-                lanes = math.ceil(n_gaps / lane_rows)
-                layout.append((view, region, n_blocks, shards[view, region], lanes))
-                n_blocks += shards[view, region] * lanes
-        blocks = F.broadcast(local_frame(spark, layout, "view int, region int, first int, shards int, lanes int"))
+        loads = gaps.groupBy("region").count().join(index.sizes, "region")
+        divided = f"ceil(n_donors / {self._block_rows}) as shards", f"ceil(count / {lane_rows}) as lanes"
+        layout = materialise(loads.selectExpr("region", *divided))
+        n_regions, n_blocks, most_shards = layout.selectExpr("count(*)", "sum(shards * lanes)", "max(shards)").first()
+        layout = F.broadcast(layout) if n_regions <= BROADCAST_REGIONS else layout
 
         def by_block(rows: DataFrame, shard: str, lane: str) -> GroupedData:
-            placed = rows.join(blocks, ["view", "region"]).withColumns({"shard": F.expr(shard), "lane": F.expr(lane)})
-            numbered = placed.select(*rows.columns, F.expr("int(first + shard * lanes + lane) as block"))
-            return numbered.repartitionById(max(n_blocks, cores(spark)), "block").groupBy("block")
+            placed = rows.join(layout, "region").withColumns({"shard": F.expr(shard), "lane": F.expr(lane)})
+            numbered = placed.select(*rows.columns, F.xxhash64("region", "shard", "lane").alias("block"))
+            return numbered.repartition(3 * (n_blocks or 1), "block").groupBy("block")
 
-        asked = by_block(gaps, shard="explode(sequence(0, shards - 1))", lane="pmod(key.high, lanes)")
-        offered = by_block(donors, shard="pmod(tie, shards)", lane="explode(sequence(0, lanes - 1))")
+        asked = by_block(gaps, shard="explode(sequence(0L, shards - 1))", lane="pmod(key.high, lanes)")
+        offered = by_block(index.donors, shard="pmod(tie, shards)", lane="explode(sequence(0L, lanes - 1))")
         schema = "key struct<high: long, low: long>, column_no int, distance double, donor_id long, value double"
         found = asked.cogroup(offered).applyInArrow(search_block, schema)
-        return found if max(shards.values(), default=1) == 1 else self._best(found)
+        return found if most_shards == 1 else self._best(found)
 
     def _best(self, found: DataFrame) -> DataFrame:
         return first_per_group(found, ["key", "column_no"], ["distance", "donor_id", "value"], self.count)
 
 
+def _own_region(tree: Regions, _: np.ndarray, rows: pa.Table, to_leaf: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    yield np.arange(len(rows)), locate(tree, to_matrix(rows["vector"], -1), to_leaf)
+
+
+def _reachable_regions(tree: Regions, occupied: np.ndarray, gaps: pa.Table, slack: float, probes: int | None):
+    """The regions that could hold a nearer donor."""
+    return within_reach(tree, to_matrix(gaps["vector"], -1), gaps["radius"].to_numpy() / slack**2, occupied, probes)
+
+
+def _descend(rows: DataFrame, trees: DataFrame, route: Router) -> DataFrame:
+    """Move the rows of each region that has a tree on to the regions below it. Other rows stay."""
+
+    def moved(own: pa.Table, tree: pa.Table) -> pa.Table:
+        if not len(own) or not len(tree):
+            return own
+        regions = Regions(*(tree[name][0].values.to_numpy() for name in Regions._fields))
+        occupied = np.isin(np.arange(len(regions.column)), tree["occupied"][0].values.to_numpy())
+        row, node = map(np.concatenate, zip(*route(regions, occupied, own)))
+        return own.take(row).set_column(own.column_names.index("region"), "region", [node + tree["base"][0].as_py()])
+
+    if trees.agg(F.sum(F.size("column"))).first()[0] <= BROADCAST_REGIONS:
+        shared = share_with_tasks(rows.sparkSession, trees.toArrow().sort_by("region").combine_chunks())
+
+        def route_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            divided = shared.value["region"].to_numpy()
+            for batch in batches:
+                for region, members in positions_by_value(batch["region"].to_numpy()):
+                    tree = shared.value[slice(*np.searchsorted(divided, [region, region + 1]))]
+                    yield from moved(pa.table(batch.take(members)), tree).to_batches()
+
+        return rows.mapInArrow(route_partition, rows.schema.simpleString())
+
+    sizes = rows.groupBy("region").agg(F.ceil(F.count("*") / LANE_ROWS).alias("lanes"))
+    lanes = _if_few(materialise(sizes))
+    dealt = rows.join(lanes, "region").select(*rows.columns, F.pmod(F.xxhash64("vector"), "lanes").alias("lane"))
+    copies = trees.join(lanes, "region").select(*trees.columns, F.expr("explode(sequence(0L, lanes - 1)) as lane"))
+    grouped = dealt.groupBy("region", "lane").cogroup(copies.toDF(*copies.columns).groupBy("region", "lane"))
+    return grouped.applyInArrow(moved, dealt.schema.simpleString()).drop("lane")
+
+
+def _if_few(per_region: DataFrame) -> DataFrame:
+    return F.broadcast(per_region) if per_region.count() <= BROADCAST_REGIONS else per_region
+
+
+def _region_sizes(donors: DataFrame) -> DataFrame:
+    return materialise(donors.groupBy("region").agg(F.count("*").alias("n_donors")))
+
+
 def _present() -> Column:
     return F.transform("vector", lambda value: ~F.isnan(value))
 
@@ -199,4 +266,4 @@ def _view_of_gap(views: list[View]) -> Column:
         F.when((F.col("column_no") == wanted) & (_present() == constants(present, "boolean")), view)
         for view, (present, wanted) in enumerate(views)
     ]
-    return F.coalesce(*own, F.lit(len(views)))
+    return F.coalesce(*own, F.lit(len(views))).cast("bigint")

@@ -3,11 +3,13 @@
 import numpy as np
 import pytest
 
+from siftwood.jobs.imputation import NEIGHBOUR_PROBES, NEIGHBOUR_SLACK
+from siftwood.kernels import neighbours
 from siftwood.operators import iterative_imputer, lookup, neighbour_join
 from siftwood.operators.categories import ModeImputer
 from siftwood.operators.imputers import MeanImputer, MedianImputer
 from siftwood.operators.iterative_imputer import IterativeImputer
-from siftwood.operators.knn_imputer import KnnImputer
+from siftwood.operators.knn_imputer import KnnImputer, NeighbourFill
 from tests import brute_force
 from tests.comparing import assert_same_rows, tuples
 
@@ -94,6 +96,40 @@ def test_slack_bounds_the_error_across_regions(frame, monkeypatch):
         assert len(set(cell.donor_ids)) == 5 and distances[cell.donor_ids].max() <= 1.25**2 * fifth
 
 
+@pytest.mark.parametrize("broadcast_regions", [10**6, 0], ids=["broadcast", "shuffled"])
+def test_regions_are_divided_again_and_saved_with_the_model(frame, monkeypatch, tmp_path, broadcast_regions):
+    for name, value in {"BLOCK_VALUES": 1600, "SAMPLED_VALUES": 600, "BROADCAST_REGIONS": broadcast_regions}.items():
+        monkeypatch.setattr(neighbour_join, name, value)
+    points = with_gaps(np.random.default_rng(7).normal(size=(2500, 3)), 0.02)
+    rows = as_frame(frame, points)
+    KnnImputer(names(points), "id").fit(rows).save(f"{tmp_path}/fill")
+    monkeypatch.delattr(neighbour_join.NeighbourJoin, "index")
+    fill = NeighbourFill.load(f"{tmp_path}/fill")
+    assert fill.depth >= 2 and max(row.n_donors for row in fill.sizes.collect()) <= 100
+    expected = brute_force.neighbour_fill(points, points, np.arange(len(points)))
+    np.testing.assert_allclose(as_matrix(fill.transform(rows)), expected, atol=1e-12)
+
+
+def test_probing_bounds_the_cost_per_gap_on_eight_times_the_donors(monkeypatch):
+    shortlist, compared = neighbours._shortlist, {}
+
+    def counting(rows, wanted, limit, donors, count):
+        compared[size] = compared.get(size, 0) + len(rows) * len(donors)
+        return shortlist(rows, wanted, limit, donors, count)
+
+    monkeypatch.setattr(neighbours, "_shortlist", counting)
+    points = np.random.default_rng(8).normal(size=(40_300, 20)) * np.geomspace(1000, 1, 20)
+    asked, points[:300, 7] = points[:300], NAN
+    for size in 5000, 40_000:
+        donors, limits = points[300 : 300 + size], (5, NEIGHBOUR_SLACK, NEIGHBOUR_PROBES)
+        _, _, distances = neighbours.nearest(asked, np.full(300, 7), np.full(300, np.inf), donors, *limits)
+        fifth = [np.sort(brute_force.squared_distances(row, donors))[4] for row in asked]
+        assert (distances.reshape(-1, 5).max(axis=1) <= 1.25**2 * np.array(fifth)).mean() >= 0.9
+    # Both sizes halve down to regions of 313 donors, of which a gap meets its own and the probed ones.
+    regions_per_gap = [pairs / 300 / 313 for pairs in compared.values()]
+    assert max(regions_per_gap) <= 1 + NEIGHBOUR_PROBES and np.ptp(regions_per_gap) < 1
+
+
 def test_iterative_fill_recovers_a_line_and_spares_constant_and_empty_columns(frame):
     schema = "x double, y double, flat double, empty double"
     rows = frame([(x, None if x == 10 else 2 * x + 1, None if x == 10 else 0.7, None) for x in range(1, 21)], schema)
