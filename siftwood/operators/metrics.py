@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siftwood.sources.workspace import materialise
+
 HEADLINE_METRICS = ("accuracy", "precision_weighted", "recall_weighted", "f1_weighted")
 LABEL_SCORES = ("precision", "recall", "f1")
 
@@ -25,6 +27,7 @@ def confusion_matrix(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     The empty cells are spun out of each group's k labels. No predictions are paired.
     """
+    counts = materialise(counts)
     mentioned = counts.select(*by, F.explode(F.array("actual", "predicted")).alias("label"))
     labels = mentioned.groupBy(*by).agg(F.collect_set("label").alias("labels"))
     rows = labels.select(*by, F.explode("labels").alias("actual"), "labels")

@@ -11,6 +11,7 @@ from siftwood.functions.columns import column, constants, display_name, quoted
 from siftwood.operators.categories import category_cells
 from siftwood.operators.cleaning import drop_unlabelled, nan_to_null
 from siftwood.operators.ordering import top_rows
+from siftwood.sources.workspace import materialise
 
 MAX_DISTINCT = 50
 
@@ -63,7 +64,8 @@ def estimate_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def class_counts(rows: DataFrame, target: str) -> DataFrame:
     """Rows per label, and whether the target is binary and can be split by class."""
-    counts = drop_unlabelled(rows, target).groupBy(column(target).alias("label")).agg(F.count("*").alias("n_rows"))
+    by_label = drop_unlabelled(rows, target).groupBy(column(target).alias("label"))
+    counts = materialise(by_label.agg(F.count("*").alias("n_rows")))
     whole = counts.agg(F.sum("n_rows"), F.count("*"), F.min("n_rows")).first()
     labelled, n_classes, smallest = (value or 0 for value in whole)
     return counts.select(

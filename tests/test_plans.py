@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 
 from siftwood import ForestOptions, Settings, clean_table, train_classifier
-from siftwood.jobs import cleaning, evaluation, explanation, features, imputation, outliers, sampling
+from siftwood.jobs import cleaning, evaluation, explanation, features, imputation, outliers, profiling, sampling
 from siftwood.operators.sampling import train_test_split
 from siftwood.sources.stored_models import load_stored_model
 from siftwood.sources.tables import read_table
@@ -47,6 +47,11 @@ def test_only_needed_columns_are_read_and_filters_reach_the_scan(spark, data_dir
     assert "score" not in plan and "logged_at" not in plan
 
 
+@pytest.mark.parametrize("job", [evaluation.confusion_matrix, profiling.class_counts])
+def test_counts_are_taken_once_and_the_result_reads_only_them(spark, data_dir, job):
+    assert all("siftwood-scratch" in file for file in job(spark, data_dir).inputFiles())
+
+
 def test_a_split_by_key_moves_no_rows(spark, plan_of):
     rows = spark.range(1000).selectExpr("id", "id % 2 as label")
     assert "Exchange" not in plan_of(train_test_split(rows, "label", 0.2, ["id"]).train)
