@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import json
+import sys
 from collections.abc import Sequence
 from dataclasses import fields, replace
 
@@ -19,6 +20,7 @@ from siftwood.plans.experiment import run_experiment
 from siftwood.plans.settings import OPTIONS, PRESETS, RANGES, Settings
 from siftwood.session import build_session
 from siftwood.sources.csv_files import read_csv, write_csv
+from siftwood.sources.workspace import scratch_path
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -35,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the first rows, the missing values and the estimated cardinalities."""
-    rows = _read(spark, options.source)
+    rows = _read(spark, options)
     rows.show(5)
     missing_summary(rows).show(len(rows.columns), truncate=False)
     if categorical := categorical_columns(rows):
@@ -43,30 +45,37 @@ def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write the cleaned table as CSV and show what each stage removed."""
-    cleaned = clean_table(_read(spark, options.source), options.settings)
+    """Write the cleaned table as CSV, and show its first rows and what each stage removed."""
+    cleaned = clean_table(_read(spark, options), options.settings)
     write_csv(cleaned.rows, options.out)
-    cleaned.summary().show(truncate=False)
+    for table in cleaned.preview(), cleaned.summary(), cleaned.removals():
+        table.show(truncate=40)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean, train, evaluate and explain, and add the run to the log in OUT."""
-    source = _read(spark, options.source) if _is_parquet(options.source) else options.source
+    source = _read(spark, options) if _is_parquet(options.source) else options.source
     run = run_experiment(spark, source, options.settings, options.out)
     print(json.dumps({"run_id": run.run_id, "folder": run.folder, "metrics": run.metrics()}, indent=2))
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the rows with a saved model's predictions as Parquet."""
-    Classifier.load(options.model).score(spread(_read(spark, options.source))).write.parquet(options.out)
+    Classifier.load(options.model).score(spread(_read(spark, options))).write.parquet(options.out)
 
 
 def _is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path) if _is_parquet(path) else read_csv(spark, path)
+def _read(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if _is_parquet(options.source):
+        return spark.read.parquet(options.source)
+    quarantine = options.quarantine or scratch_path(spark)
+    rows = read_csv(spark, options.source, quarantine=quarantine)
+    if left_out := spark.read.parquet(quarantine).count():
+        print(f"Overlong or misquoted records left out: {left_out:,}. --quarantine keeps them.", file=sys.stderr)
+    return rows
 
 
 def _settings(options: argparse.Namespace) -> Settings:
@@ -87,6 +96,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("source", metavar="SOURCE", help="a file or a folder of files")
         if action is not _profile:
             command.add_argument("out", metavar="OUT", help="the folder to write to")
+        if action is not _run:
+            command.add_argument("--quarantine", help="a new folder for the unusable records of CSV files")
         if action is _score:
             command.add_argument("--model", required=True, help="the model folder of a run")
         if action in (_clean, _run):
@@ -98,6 +109,10 @@ def _add_settings(command: argparse.ArgumentParser) -> None:
     add = command.add_argument_group("settings", "Each one that is left out is taken from the preset.").add_argument
     add("--preset", choices=PRESETS, default="interactive")
     add("--target-col", help="the column to predict")
+    add("--positive-label", help="the class whose ROC curve is drawn")
+    add("--more-date-forms", action=argparse.BooleanOptionalAction, help="also month names, clock times and others")
+    add("--rfe-trees", type=int, help="the forest size in each round of elimination")
+    add("--rfe-step", type=int, help="the features removed in each round of elimination")
     add("--id-columns", nargs="*", metavar="NAME", help="carried along, but never features")
     add("--drop-columns", nargs="*", metavar="NAME")
     add("--deduplicate", action=argparse.BooleanOptionalAction)
@@ -108,4 +123,4 @@ def _add_settings(command: argparse.ArgumentParser) -> None:
     for name, (low, high) in RANGES.items():
         add(f"--{name.replace('_', '-')}", type=type(low), help=f"from {low} to {high}")
     for field in fields(ForestOptions):
-        add(f"--{field.name.replace('_', '-')}", type=int, help=f"{field.default} by default")
+        add(f"--{field.name.replace('_', '-')}", type=int, help="see ForestOptions")

@@ -5,5 +5,13 @@ class NothingToLearn(ValueError):
     """A table has no target, no labelled training row, or no column that gives a feature."""
 
 
+class UnusableTarget(NothingToLearn):
+    """The target is a measurement or has too many different values, so it names no classes."""
+
+
+class InvalidSettings(ValueError):
+    """A setting is mistyped or out of range, or names a column or label that the table lacks."""
+
+
 class UnstratifiedSplitWarning(UserWarning):
     """A split could not keep the class shares."""

@@ -6,32 +6,62 @@ years. Each form is therefore matched against the whole text before the calendar
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO_DATE = "yyyy-MM-dd"
 ISO_TIME = "yyyy-MM-dd HH:mm:ss"
 MONTH_FIRST = "M/d/yyyy"
+FRACTIONAL_TIME = "yyyy-MM-dd HH:mm:ss.S"
+YEAR_FIRST = "yyyy/MM/dd"
+MONTH_FIRST_TIME = "M/d/yyyy H:mm"
+SHORT_MONTH_NAME = "d MMM yyyy"
+FULL_MONTH_NAME = "MMMM d, yyyy"
 TYPED = "typed"
 
-_YEAR = r"(?!0000)[0-9]{4}"
+# The English names of the months.
+_MONTHS = "January February March April May June July August September October November December".split()
+_SHORT_MONTHS = [month[:3].lower() for month in _MONTHS]
+
+_YEAR, _TWO, _ONE_OR_TWO = r"((?!0000)[0-9]{4})", "([0-9]{2})", "([0-9]{1,2})"
+_TIME = "[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+
+# Each form's pattern, and which of its groups hold the year, the month and the day.
 _PATTERNS = {
-    ISO_DATE: rf"\A{_YEAR}-[0-9]{{2}}-[0-9]{{2}}\z",
-    ISO_TIME: rf"\A{_YEAR}-[0-9]{{2}}-[0-9]{{2}}[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z",
-    MONTH_FIRST: rf"\A([0-9]{{1,2}})/([0-9]{{1,2}})/({_YEAR})\z",
+    ISO_DATE: (f"{_YEAR}-{_TWO}-{_TWO}", (1, 2, 3)),
+    ISO_TIME: (f"{_YEAR}-{_TWO}-{_TWO}{_TIME}", (1, 2, 3)),
+    MONTH_FIRST: (f"{_ONE_OR_TWO}/{_ONE_OR_TWO}/{_YEAR}", (3, 1, 2)),
+    FRACTIONAL_TIME: (rf"{_YEAR}-{_TWO}-{_TWO}{_TIME}\.[0-9]{{1,9}}", (1, 2, 3)),
+    YEAR_FIRST: (f"{_YEAR}/{_TWO}/{_TWO}", (1, 2, 3)),
+    MONTH_FIRST_TIME: (f"{_ONE_OR_TWO}/{_ONE_OR_TWO}/{_YEAR} (?:[01]?[0-9]|2[0-3]):[0-5][0-9]", (3, 1, 2)),
+    SHORT_MONTH_NAME: (f"{_ONE_OR_TWO} ((?i){'|'.join(_SHORT_MONTHS)}) {_YEAR}", (3, 2, 1)),
+    FULL_MONTH_NAME: (f"((?i){'|'.join(_MONTHS)}) {_ONE_OR_TWO}, {_YEAR}", (3, 1, 2)),
 }
-TEXT_FORMS = tuple(_PATTERNS)
+
+# The forms that are always sought, and those that can be.
+TEXT_FORMS = (ISO_DATE, ISO_TIME, MONTH_FIRST)
+ALL_TEXT_FORMS = tuple(_PATTERNS)
 
 
 def parse_date(value: Column, form: str) -> Column:
     """The calendar date of a value in the given form, or null if it is no real date in that form."""
     if form == TYPED:
         return value.cast("date")
-    pattern = _PATTERNS[form]
-    year_first = F.regexp_replace(value, pattern, "$3-$1-$2") if form == MONTH_FIRST else value
+    body, groups = _PATTERNS[form]
+    pattern = rf"\A{body}\z"
+    if form in (SHORT_MONTH_NAME, FULL_MONTH_NAME):
+        year, name, day = (F.regexp_extract(value, pattern, group) for group in groups)
+        month = F.find_in_set(F.lower(F.substring(name, 1, 3)), F.lit(",".join(_SHORT_MONTHS)))
+        year_first = F.concat_ws("-", year, month.cast("string"), day)
+    elif form.startswith(ISO_DATE):
+        year_first = value
+    else:
+        year_first = F.regexp_replace(value, pattern, "${}-${}-${}".format(*groups))
     return F.when(value.rlike(pattern), year_first.try_cast("date"))
 
 
-def date_form(text: Column) -> Column:
-    """The form in which the text is a real date, or null. No text fits two forms."""
-    return F.coalesce(*[F.when(parse_date(text, form).isNotNull(), form) for form in TEXT_FORMS])
+def date_form(text: Column, forms: Sequence[str] = TEXT_FORMS) -> Column:
+    """The one of these forms in which the text is a real date, or null. No text fits two forms."""
+    return F.coalesce(*[F.when(parse_date(text, form).isNotNull(), form) for form in forms])

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from siftwood.functions.columns import display_name
+from siftwood.functions.dates import ALL_TEXT_FORMS
 from siftwood.jobs.datasets import (
     CLAIM_DATES,
     CLAIM_FREE_TEXT,
@@ -16,15 +18,15 @@ from siftwood.jobs.datasets import (
     SENSORS,
 )
 from siftwood.operators import cleaning
-from siftwood.operators.dates import expand_dates
-from siftwood.operators.frames import concurrently, local_frame
+from siftwood.operators.dates import expand_dates, find_dates, stack_date_parts
+from siftwood.operators.frames import concurrently, local_frame, spread
 from siftwood.plans.cleaning import clean_table
 from siftwood.plans.settings import Settings
-from siftwood.sources.csv_files import write_csv
+from siftwood.sources.csv_files import read_csv, write_csv
 from siftwood.sources.files import Location
 from siftwood.sources.tables import read_table
 from siftwood.sources.uploads import Upload, Uploads
-from siftwood.sources.workspace import output_folder
+from siftwood.sources.workspace import ScratchScope, output_folder, write_table
 
 
 def drop_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +65,21 @@ def datetime_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     return expand_dates(cleaning.nan_to_null(read_table(spark, data_dir, "claims")), CLAIM_DATES)
 
 
+def dates_after_export(rows: DataFrame, ids: Sequence[str], target: str, out_dir: str | None = None) -> DataFrame:
+    """Export a table as CSV, and find its date columns from the files alone, in every form that is known.
+
+    The table is written with those columns expanded. The result has a row per input row and date column.
+    """
+    spark = rows.sparkSession
+    folder = output_folder(spark, "dates", out_dir)
+    write_csv(spread(rows), f"{folder}/export")
+    with ScratchScope(spark):
+        loaded = read_csv(spark, f"{folder}/export")
+        forms = find_dates(loaded, [target], ALL_TEXT_FORMS)
+        expanded = write_table(expand_dates(loaded, forms), f"{folder}/expanded")
+    return stack_date_parts(expanded, forms, ids)
+
+
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of the claims after each cleaning stage, and the rows that each stage removed."""
     settings = Settings("outcome", outlier_method="IQR", drop_columns=CLAIM_FREE_TEXT, id_columns=("claim_id",))
@@ -94,9 +111,10 @@ def clean_all_uploads(spark: SparkSession, data_dir: str, out_dir: str | None =
         if target is None:
             n_rows = rows.count()
             return upload.upload_id, None, n_rows, 0, n_rows, 0, 0, []
-        cleaned = clean_table(rows, Settings(target, outlier_method="IQR"))
-        write_csv(cleaned.rows, f"{folder}/cleaned/{upload.upload_id}")
-        stages = cleaned.stages()
+        with ScratchScope(spark):
+            cleaned = clean_table(rows, Settings(target, outlier_method="IQR"))
+            write_csv(cleaned.rows, f"{folder}/cleaned/{upload.upload_id}")
+            stages = cleaned.stages()
         removed = [stages[name].n_removed for name in ("deduplicated", "labelled", "outliers_removed")]
         names = [display_name(name) for name in cleaned.rows.columns]
         return upload.upload_id, target, stages["raw"].n_rows, *removed, stages["outliers_removed"].n_rows, names

@@ -2,45 +2,186 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from siftwood.kernels.arrays import positions_by_value
+from siftwood.kernels.arrays import positions_by_value, to_matrix
 
+# Packed trees are opened about this many nodes at a time.
+_OPEN_NODES = 1 << 15
+# Trees of up to this many nodes are sifted, and larger ones walked row by row.
+_SIFTED_NODES = 256
 # Trees are sifted in groups of about this many nodes, whose masks stay in the processor's cache.
 _GROUP_NODES = 2048
 _TEST_BYTES = 32 << 20
+_WALKS_AT_ONCE = 1 << 15
+_NODE_COLUMNS = ["feature_no", "threshold", "left_no", "right_no", "class_counts"]
+
+
+class Layout:
+    """Where the features lie in a vector.
+
+    A slot marked 0 is one feature. A slot marked k stands for k indicators, of which at most one is set,
+    and holds that one's code or -1. So a one-hot column of any width costs one number per row.
+    """
+
+    def __init__(self, slots: Sequence[int]):
+        self.slots = list(slots)
+        self.coded = np.array(slots, np.int64) > 0
+        *firsts, self.n_features = np.cumsum([0, *(max(count, 1) for count in slots)]).tolist()
+        self.firsts = np.array(firsts, np.int64)
+
+    def slot_of(self, feature: np.ndarray) -> np.ndarray:
+        feature = np.maximum(feature, 0).astype(np.int64)
+        return np.searchsorted(self.firsts, feature, side="right") - 1 if self.coded.any() else feature
+
+    def tests(self, feature: np.ndarray, threshold: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Splits as a slot, low and high: a row goes right where ``low < vector[slot] <= high``."""
+        slot = self.slot_of(feature)
+        coded, code = self.coded[slot], feature - self.firsts[slot]
+        return slot, np.where(coded, code - 0.5, threshold), np.where(coded, code + 0.5, np.inf)
 
 
 class Trees(NamedTuple):
-    """The nodes of a forest as parallel arrays, tree after tree.
+    """The nodes of some trees as parallel arrays, tree after tree.
 
-    A row goes left where its feature is at most the threshold. A leaf has feature -1 and is its own
-    child on both sides. ``value`` holds a node's outputs and ``weight`` its training weight.
+    A row goes right where its ``slot`` is above the ``threshold`` and at most the ``ceiling``, which is
+    finite only for coded indicators. A leaf has feature -1 and is its own child on both sides.
+    ``value`` holds a node's outputs and ``weight`` its training weight.
     """
 
     roots: np.ndarray
     feature: np.ndarray
+    slot: np.ndarray
     threshold: np.ndarray
+    ceiling: np.ndarray
     children: np.ndarray
     value: np.ndarray
     weight: np.ndarray
+    has_codes: bool
+
+
+class PackedTrees:
+    """Compressed trees of a forest of ``n_trees``. Iterating opens a few at a time, so memory stays small.
+
+    A node's value is its class shares divided by ``n_trees``, so that predictions are sums.
+    """
+
+    def __init__(self, trees: list[bytes], layout: Layout, n_classes: int, n_trees: int):
+        self.trees, self.layout, self.n_classes, self.n_trees = trees, layout, n_classes, n_trees
+        self._all: Trees | None = None
+
+    def __iter__(self) -> Iterator[Trees]:
+        if self._all:
+            yield self._all
+            return
+        opened = []
+        for packed in self.trees:
+            if sum(map(len, opened)) >= _OPEN_NODES:
+                yield self._linked(opened)
+                opened = []
+            opened.append(unpack_tree(packed))
+        last = self._linked(opened)
+        self._all = last if len(opened) == len(self.trees) else None
+        yield last
+
+    def _linked(self, trees: list[pa.RecordBatch]) -> Trees:
+        nodes, sizes = pa.concat_batches(trees), [len(tree) for tree in trees]
+        roots = np.cumsum([0, *sizes[:-1]])
+        children = np.column_stack([nodes["left_no"], nodes["right_no"]]) + np.repeat(roots, sizes)[:, None]
+        counts = to_matrix(nodes["class_counts"], self.n_classes)
+        weight = counts @ np.ones(self.n_classes)
+        return _trees(nodes, self.layout, roots, children, counts / (weight * self.n_trees)[:, None], weight)
 
 
-def link_trees(nodes: pa.Table, value: np.ndarray, weight: np.ndarray) -> Trees:
-    """Trees from a node table that is sorted by ``tree_no`` and ``node_no``."""
+def pack_tree(nodes: pa.RecordBatch | pa.Table) -> bytes:
+    """One tree as a compressed Arrow stream. If its nodes have a sorted ``node_no``, positions replace that."""
+    columns = {name: nodes[name] for name in _NODE_COLUMNS}
+    if "node_no" in nodes.column_names:
+        columns["left_no"], columns["right_no"] = _child_positions(nodes).T
+    table, sink = pa.table(columns).combine_chunks(), pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, table.schema, options=options) as stream:
+        stream.write(table)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack_tree(packed: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(packed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+
+
+def link_trees(nodes: pa.Table, width: int, value: np.ndarray) -> Trees:
+    """Trees over ``width`` plain features, from a node table that is sorted by ``tree_no`` and ``node_no``."""
+    roots = np.flatnonzero(nodes["node_no"].to_numpy() == 0)
+    return _trees(nodes, Layout([0] * width), roots, _child_positions(nodes), value, np.ones(len(value)))
+
+
+def impurity_shares(tree: pa.RecordBatch) -> pa.RecordBatch:
+    """Each ``feature_no``'s ``share`` of the tree's decrease in Gini impurity. None if nothing decreases."""
+    counts = tree["class_counts"].flatten().to_numpy().reshape(len(tree), -1).astype(float)
+    feature, weight = tree["feature_no"].to_numpy(), counts.sum(axis=1, keepdims=True)
+    splits = np.flatnonzero(feature >= 0)
+    left = tree["left_no"].to_numpy()[splits]
+    shifts = counts[left] * weight[splits] - counts[splits] * weight[left]
+    decrease = (shifts**2 / (weight[splits] * weight[left] * (weight[splits] - weight[left]))).sum(axis=1)
+    features, places = np.unique(feature[splits][decrease > 0], return_inverse=True)
+    shares = np.bincount(places, decrease[decrease > 0]) / decrease.sum()
+    return pa.record_batch({"feature_no": features.astype(np.int64), "share": shares})
+
+
+def leaf_sums(forest: Iterable[Trees], rows: np.ndarray) -> np.ndarray:
+    """For each row, the sum over the trees of the value of the leaf it reaches."""
+    total, distinct = 0.0, None
+    for trees in forest:
+        if len(trees.feature) <= _SIFTED_NODES * len(trees.roots) and not trees.has_codes:
+            total += Sieve(trees).sums(rows)
+        else:
+            distinct = distinct or np.unique(rows, axis=0, return_inverse=True)
+            total += _walk(trees, distinct[0]).take(distinct[1].ravel(), axis=0)
+    return total
+
+
+def _child_positions(nodes: pa.Table) -> np.ndarray:
     tree, number, left, right, feature = (
         nodes[name].to_numpy().astype(np.int64) for name in ("tree_no", "node_no", "left_no", "right_no", "feature_no")
     )
     address = (tree << 32) + number
     wanted = (tree << 32)[:, None] + np.where(feature < 0, number, [left, right]).T
-    if not np.isin(wanted, address).all():
+    positions = np.minimum(np.searchsorted(address, wanted), len(address) - 1)
+    if (address[positions] != wanted).any():
         raise ValueError("The forest has a split whose child is missing")
-    children = np.ascontiguousarray(np.searchsorted(address, wanted))
-    return Trees(np.flatnonzero(number == 0), feature, nodes["threshold"].to_numpy(), children, value, weight)
+    return positions
+
+
+def _trees(nodes, layout: Layout, roots: np.ndarray, children: np.ndarray, value: np.ndarray, weight: np.ndarray) -> Trees:
+    feature = nodes["feature_no"].to_numpy()
+    children = np.ascontiguousarray(np.where(feature[:, None] < 0, np.arange(len(feature))[:, None], children))
+    tests = layout.tests(feature, nodes["threshold"].to_numpy())
+    return Trees(roots, feature, *tests, children, value, weight, bool(layout.coded.any()))
+
+
+def _walk(trees: Trees, rows: np.ndarray) -> np.ndarray:
+    """Every row takes a few steps down every tree at a time, and leaves the walk at a leaf."""
+    sums, children, step = [], trees.children.ravel(), max(_WALKS_AT_ONCE // len(trees.roots), 1)
+    for part in (rows[start : start + step] for start in range(0, len(rows), step)):
+        cells, reached = part.ravel(), np.repeat(trees.roots, len(part))
+        walking, node = np.arange(len(reached)), reached
+        origin = walking % len(part) * part.shape[1]
+        while len(walking):
+            for _ in range(4):
+                values = cells.take(origin + trees.slot.take(node))
+                right = values > trees.threshold.take(node)
+                if trees.has_codes:
+                    right &= values <= trees.ceiling.take(node)
+                node = children.take(node + node + right)
+            reached[walking] = node
+            going = np.flatnonzero(trees.feature.take(node) >= 0)
+            walking, node, origin = walking[going], node[going], origin[going]
+        sums.append(trees.value.take(reached.reshape(len(trees.roots), -1), axis=0).sum(axis=0))
+    return np.concatenate(sums)
 
 
 class Sieve:
@@ -49,38 +190,22 @@ class Sieve:
     def __init__(self, trees: Trees):
         self._trees = trees
         # A complex number serves as a sortable (feature, threshold) pair.
-        tests, self._test_of = np.unique(np.maximum(trees.feature, 0) + 1j * trees.threshold, return_inverse=True)
+        tests, self._test_of = np.unique(trees.slot + 1j * trees.threshold, return_inverse=True)
         self._tests = list(zip(tests.real.astype(int).tolist(), tests.imag.tolist()))
         stops = np.append(trees.roots[1:], len(trees.feature))
         grouped = positions_by_value(trees.roots // _GROUP_NODES)
         self._groups = [_group_of(trees, trees.roots[members], stops[members]) for _, members in grouped]
 
-    def mean_value(self, rows: np.ndarray) -> np.ndarray:
-        """For each row, the mean over the trees of the value of the leaf it reaches."""
+    def sums(self, rows: np.ndarray) -> np.ndarray:
+        """For each row, the sum over the trees of the value of the leaf it reaches."""
         total = np.zeros((len(rows), self._trees.value.shape[1]))
-        for part, group, masks in self._sift(rows, None):
+        for part, group, masks in self._sift(rows):
             sums = total[part]
             for leaves, reached in zip(group.leaves.T, _leaf_numbers(masks, len(sums))):
                 sums += self._trees.value[group.first + leaves].take(reached, axis=0)
-        return total / len(self._trees.roots)
-
-    def leaf_counts(self, rows: np.ndarray, free: np.ndarray) -> np.ndarray:
-        """Per node, the rows that end there if they take both branches at splits on ``free`` features."""
-        counts = np.zeros(len(self._trees.feature))
-        for _, group, masks in self._sift(rows, free):
-            real = group.leaves >= 0
-            counts[group.first + group.leaves[real]] += np.bitwise_count(masks).sum(axis=2)[real]
-        return counts
-
-    def leaf_sums(self, rows: np.ndarray, free: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-        """For each of a few rows, the sum of the per-node ``amounts`` over all the leaves it ends in."""
-        total = np.zeros((len(rows), amounts.shape[1]))
-        for part, group, masks in self._sift(rows, free):
-            reached = np.unpackbits(masks.view(np.uint8), axis=2, count=len(total[part]))
-            total[part] += np.tensordot(reached, amounts[group.first + group.leaves], axes=([0, 1], [0, 1]))
         return total
 
-    def _sift(self, rows: np.ndarray, free: np.ndarray | None) -> Iterator[tuple[slice, _Group, np.ndarray]]:
+    def _sift(self, rows: np.ndarray) -> Iterator[tuple[slice, _Group, np.ndarray]]:
         """For each part of the rows and group of trees, the masks by (leaf, tree, word)."""
         step = 64 * max(_TEST_BYTES // (8 * len(self._tests)), 1)
         for part in (slice(start, start + step) for start in range(0, len(rows), step)):
@@ -97,9 +222,6 @@ class Sieve:
                     right = above.take(self._test_of[splits], axis=0) & arriving
                     children = self._trees.children[splits] - group.first
                     masks[children[:, 0]], masks[children[:, 1]] = arriving ^ right, right
-                    if free is not None:
-                        both_ways = free[self._trees.feature[splits]]
-                        masks[children[both_ways]] = arriving[both_ways, None]
                 yield part, group, masks[group.leaves]
 
 

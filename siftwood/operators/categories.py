@@ -75,6 +75,11 @@ class OrdinalCodes(Fitted):
         return coded
 
 
+@dataclass(eq=False)
+class IndicatorCodes(OrdinalCodes):
+    """Codes that a forest reads not as numbers, but as the one indicator of their column that is set."""
+
+
 @dataclass(eq=False)
 class OneHotPositions(OrdinalCodes):
     """Replaces the columns by a sparse one-hot vector of any width: ``width`` and the ``positions`` of its ones."""
@@ -126,6 +131,14 @@ class Vocabulary:
         schema = "column_no int, value string, n_rows bigint, code bigint"
         return replace(self, entries=local_frame(self.entries.sparkSession, entries, schema))
 
+    def indicator_codes(self, kept: DataFrame, sizes: dict[str, int]) -> IndicatorCodes:
+        """Codes for the ``category`` values in ``kept``, of which each ``column_name`` in ``sizes`` has that many."""
+        column_no = (F.array_position(constants(sizes, "string"), F.col("column_name")) - 1).cast("int")
+        entries = kept.select(column_no.alias("column_no"), F.col("category").alias("value"), F.lit(0).alias("n_rows"))
+        modes, table_bytes = ({name: known[name] for name in sizes} for known in (self.modes, self.table_bytes))
+        narrowed = Vocabulary(entries.where("column_no >= 0"), self.n_rows, modes, sizes, table_bytes)
+        return IndicatorCodes(modes, sizes, table_bytes, narrowed.numbered().entries.drop("n_rows"))
+
     def ordinal_codes(self) -> OrdinalCodes:
         return OrdinalCodes(self.modes, self.sizes, self.table_bytes, self.numbered().entries)
 

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siftwood.errors import UnusableTarget
 from siftwood.functions.columns import column, constants
 from siftwood.operators.cleaning import drop_unlabelled
-from siftwood.operators.frames import collect_at_most
 
+# Every tree node holds a count per class, so a forest takes at most this many. Splits take any number.
 MAX_CLASSES = 1000
 
+_FRACTIONAL_TYPES = ("float", "double", "decimal")
+_NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", *_FRACTIONAL_TYPES)
+
 
 @dataclass(frozen=True)
 class Classes:
@@ -24,12 +29,21 @@ class Classes:
 
     @classmethod
     def of(cls, rows: DataFrame, target: str) -> Classes:
+        """The classes to train on. A target with fractions among its values, or with too many, has none."""
+        classes = cls.if_few(rows, target)
+        if classes is None:
+            raise UnusableTarget(f"{target!r} has over {MAX_CLASSES:,} different values, too many for a classifier")
+        if classes.label_type.startswith(_FRACTIONAL_TYPES) and any(float(label) % 1 for label in classes.labels):
+            raise UnusableTarget(f"{target!r} holds measurements, not classes")
+        return classes
+
+    @classmethod
+    def if_few(cls, rows: DataFrame, target: str) -> Classes | None:
+        """The classes, or None if there are more than ``MAX_CLASSES``."""
         counts = drop_unlabelled(rows, target).groupBy(column(target).alias("label")).count()
-        found = collect_at_most(
-            counts.withColumn("text", F.col("label").cast("string")),
-            MAX_CLASSES,
-            f"{target!r} has too many different values to be a classification target",
-        )
+        found = counts.withColumn("text", F.col("label").cast("string")).take(MAX_CLASSES + 1)
+        if len(found) > MAX_CLASSES:
+            return None
         found.sort(key=lambda row: row.label)
         label_type = rows.schema[target].dataType.simpleString()
         return cls([row.text for row in found], label_type, [row["count"] for row in found])
@@ -39,6 +53,15 @@ class Classes:
         return (F.array_position(typed_labels(self.labels, self.label_type), label) - 1).cast("int")
 
 
+def find_label(labels: list[str], label_type: str, wanted: str | None) -> int | None:
+    """The position of a label, compared in the target's own type: ``1.0`` is the number 1, and ``TRUE`` is true."""
+    typed = Decimal if label_type.startswith(_NUMERIC_TYPES) else str.lower if label_type == "boolean" else str
+    try:
+        return None if wanted is None else [typed(label) for label in labels].index(typed(wanted))
+    except (ValueError, InvalidOperation):
+        return None
+
+
 def typed_labels(labels: list[str], label_type: str) -> Column:
     """The labels as a literal array of their original type."""
     return constants(labels, "string").cast(f"array<{label_type}>")

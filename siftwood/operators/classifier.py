@@ -5,14 +5,18 @@ from __future__ import annotations
 from dataclasses import dataclass, field, replace
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwood.functions.columns import quoted
+from siftwood.functions.columns import constants, quoted
+from siftwood.kernels.trees import Layout
+from siftwood.operators.categories import IndicatorCodes
+from siftwood.operators.classes import find_label
 from siftwood.operators.cleaning import keep_columns
 from siftwood.operators.dates import DateParts
-from siftwood.operators.features import FEATURES, FeatureAssembler
+from siftwood.operators.features import FEATURES, Feature, FeatureAssembler
 from siftwood.operators.forest import Forest
+from siftwood.operators.frames import local_frame
 from siftwood.operators.iterative_imputer import RegressionFill
 from siftwood.operators.knn_imputer import NeighbourFill
 from siftwood.operators.stages import Fitted
@@ -32,6 +36,28 @@ class Preparation:
         fills = [stage for stage in self.stages if isinstance(stage, (NeighbourFill, RegressionFill))]
         return [name for stage in fills for name, mean in stage.means.items() if mean is not None]
 
+    def feature_table(self, spark: SparkSession) -> DataFrame:
+        """Every feature's ``feature_no``, name, ``column_name``, ``category``, ``slot`` and, if coded, ``code``."""
+        features = self.assembler.features
+        firsts = Layout([feature.n_indicators for feature in features]).firsts.tolist()
+        plain = [(firsts[slot], *each[:3], slot, None) for slot, each in enumerate(features) if not each.n_indicators]
+        schema = "feature_no long, feature string, column_name string, category string, slot int, code long"
+        table = local_frame(spark, plain, schema)
+        for stage in (stage for stage in self.stages if isinstance(stage, IndicatorCodes)):
+            slot = constants([slot for slot, each in enumerate(features) if each.n_indicators], "int")[F.col("column_no")]
+            names, columns = (constants([each[field] for each in features], "string")[slot] for field in (0, 1))
+            feature_no = constants(firsts, "bigint")[slot] + F.col("code")
+            coded = stage.codes.select(feature_no, F.concat_ws("_", names, "value"), columns, "value", slot, "code")
+            table = table.union(coded)
+        return table
+
+    def narrowed(self, spark: SparkSession, kept: list[int]) -> Preparation:
+        """The preparation of only a few of the features, each in a slot of its own."""
+        chosen = sorted(self.feature_table(spark).where(F.col("feature_no").isin(kept)).collect())
+        features = [Feature(row.feature, row.column_name, row.category) for row in chosen]
+        stages = [stage for stage in self.stages if not isinstance(stage, IndicatorCodes)]
+        return replace(self, stages=stages, assembler=FeatureAssembler(self.assembler.inputs, features))
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """The rows, unchanged, with their ``FEATURES``."""
         dated = self.dates.transform(rows)
@@ -59,17 +85,18 @@ class Classifier:
         return self.preparation.assembler.inputs
 
     @property
-    def feature_names(self) -> list[str]:
-        return [feature.name for feature in self.preparation.assembler.features]
+    def features(self) -> DataFrame:
+        """The forest's features, as in ``Preparation.feature_table``. There may be as many as training rows."""
+        return self.preparation.feature_table(self.forest.table.sparkSession)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """The rows with ``probabilities``, one per label of the forest, and the ``predicted`` label."""
         return self.forest.transform(self.preparation.transform(rows)).drop(FEATURES)
 
     def probability_of(self, label: str | None) -> Column:
-        """One label's probability in scored rows. It is 0 for a label that training never saw."""
-        labels = self.forest.labels
-        return F.col("probabilities")[labels.index(label)] if label in labels else F.lit(0.0)
+        """One label's probability in scored rows, or 0 if training never saw it. See ``find_label`` for spelling."""
+        place = find_label(self.forest.labels, self.forest.label_type, label)
+        return F.lit(0.0) if place is None else F.col("probabilities")[place]
 
     def reading_dates(self, forms: dict[str, str]) -> Classifier:
         """The same model, able to take these date columns in place of their year, month and day."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from siftwood.functions.columns import column, columns_of_type, quoted, safe_names
+from siftwood.functions.columns import column, columns_of_type, display_name, quoted, safe_names
 from siftwood.functions.dates import TEXT_FORMS, TYPED, date_form, parse_date
 from siftwood.operators.stages import Fitted
 
@@ -28,7 +28,7 @@ class DateVerdict(NamedTuple):
     is_date: bool
 
 
-def judge_dates(rows: DataFrame, exclude: Iterable[str] = ()) -> list[DateVerdict]:
+def judge_dates(rows: DataFrame, exclude: Iterable[str] = (), forms: Sequence[str] = TEXT_FORMS) -> list[DateVerdict]:
     """A verdict for each text or temporal column, from one scan. One unfit value keeps text as text."""
     typed = columns_of_type(rows, _TEMPORAL_TYPES)
     names = columns_of_type(rows, (T.StringType, *_TEMPORAL_TYPES), exclude)
@@ -36,12 +36,12 @@ def judge_dates(rows: DataFrame, exclude: Iterable[str] = ()) -> list[DateVerdic
         return []
     texts = [F.when(column(name).isNotNull(), TYPED) if name in typed else column(name) for name in names]
     cells = rows.select(F.posexplode(F.array(*texts)).alias("position", "text")).where("text is not null")
-    counted = cells.groupBy("position", date_form(F.col("text"))).count().collect()
+    counted = cells.groupBy("position", date_form(F.col("text"), forms)).count().collect()
     fitting = {(position, form): count for position, form, count in counted}
 
     verdicts = []
     for position, name in enumerate(names):
-        counts = {form: fitting.get((position, form), 0) for form in TEXT_FORMS}
+        counts = {form: fitting.get((position, form), 0) for form in forms}
         present = sum(counts.values()) + fitting.get((position, None), 0)
         best = max(counts, key=counts.get)
         if name in typed:
@@ -52,9 +52,9 @@ def judge_dates(rows: DataFrame, exclude: Iterable[str] = ()) -> list[DateVerdic
     return verdicts
 
 
-def find_dates(rows: DataFrame, exclude: Iterable[str] = ()) -> dict[str, str]:
+def find_dates(rows: DataFrame, exclude: Iterable[str] = (), forms: Sequence[str] = TEXT_FORMS) -> dict[str, str]:
     """The form of each date column, in table order."""
-    return {each.column_name: each.best_form for each in judge_dates(rows, exclude) if each.is_date}
+    return {each.column_name: each.best_form for each in judge_dates(rows, exclude, forms) if each.is_date}
 
 
 def date_part_names(name: str) -> list[str]:
@@ -73,6 +73,13 @@ def expand_dates(rows: DataFrame, forms: Mapping[str, str]) -> DataFrame:
     return rows.select(*map(quoted, kept), *[part.alias(name) for name, part in zip(names, parts.values())])
 
 
+def stack_date_parts(expanded: DataFrame, names: Iterable[str], carried: Sequence[str] = ()) -> DataFrame:
+    """From ``expand_dates``, a row per input row and date column: its ``column_name``, year, month and day."""
+    entry = "struct<column_name: string, year: int, month: int, day: int>"
+    dates = [F.struct(F.lit(display_name(name)), *map(column, date_part_names(name))).cast(entry) for name in names]
+    return expanded.select(*map(quoted, carried), F.inline(F.array(*dates).cast(f"array<{entry}>")))
+
+
 @dataclass(eq=False)
 class DateParts(Fitted):
     """Adds the parts of those date columns that the rows still have, so a model reads raw and cleaned rows alike."""

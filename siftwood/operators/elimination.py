@@ -29,5 +29,5 @@ def eliminate_features(
     while len(kept) > keep:
         importances = impurity_importances(training.narrowed(kept), options)
         removed += [kept[place] for place in np.argsort(importances, kind="stable")[: min(step, len(kept) - keep)]]
-        kept = [position for position in kept if position not in removed]
+        kept = sorted(set(kept) - set(removed))
     return Elimination(kept, removed)

@@ -9,7 +9,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwood.errors import NothingToLearn
 from siftwood.functions.columns import category_text, constants, display_name, numbers, quoted, safe_names
 from siftwood.operators.categories import OrdinalCodes, Vocabulary, indicators
 from siftwood.operators.frames import collect_at_most, local_frame
@@ -18,23 +17,25 @@ from siftwood.operators.stages import Fitted
 
 FEATURES = "__features"
 
-# The forest holds every feature of every row, so its vectors cannot be arbitrarily wide.
+# Every slot of a vector is written out in the plan, so there cannot be arbitrarily many.
 MAX_FEATURES = 20_000
 
-_RARE_VARIANCE = 0.01
+# In training, the indicators of a column with more values than this share one slot, however many they are.
+DENSE_CATEGORIES = 64
+
 _CATALOGUE = "first_slot bigint, column_name string, category string, feature string, variance double"
 
 
 class Feature(NamedTuple):
     """One slot of the vector: a prepared column or, given a ``category``, its 0/1 indicator.
 
-    A feature ``is_rare`` if it had the same value in about 99% of the training rows or more.
+    With ``n_indicators``, the slot holds the column's code and stands for that many indicators.
     """
 
     name: str
     column: str
     category: str | None = None
-    is_rare: bool = False
+    n_indicators: int = 0
 
 
 @dataclass(eq=False)
@@ -108,18 +109,22 @@ def ordinal_catalogue(scaling: Scaling, encoder: OrdinalCodes) -> DataFrame:
     return local_frame(codes.sparkSession, numeric, _CATALOGUE).union(encoded)
 
 
-def select_by_variance(catalogue: DataFrame, threshold: float) -> list[Feature]:
-    """The features whose variance is strictly above the threshold, in vector order. Zero keeps all."""
-    kept = catalogue.where(F.col("variance") > threshold) if threshold > 0 else catalogue
-    found = collect_at_most(
-        kept,
-        MAX_FEATURES,
-        "Too many features: drop the high-cardinality columns, set a variance threshold or use ordinal codes",
-    )
-    if threshold > 0 and not found:
-        raise NothingToLearn(f"No feature has a variance above {threshold}")
-    found.sort(key=lambda row: (row.first_slot, row.category or ""))
-    return [Feature(row.feature, row.column_name, row.category, row.variance < _RARE_VARIANCE) for row in found]
+def above_variance(catalogue: DataFrame, threshold: float) -> DataFrame:
+    """The features whose variance is strictly above the threshold. Zero keeps all."""
+    return catalogue.where(F.col("variance") > threshold) if threshold > 0 else catalogue
+
+
+def vector_slots(kept: DataFrame, dense_categories: int | None = None) -> list[Feature]:
+    """A catalogue's features in vector order. A column with more than ``dense_categories`` of them gets one slot."""
+    slots = []
+    if dense_categories is not None:
+        wide = kept.groupBy("first_slot", "column_name").count().where(F.col("count") > dense_categories).collect()
+        slots = [(first, "", Feature(display_name(name), name, None, count)) for first, name, count in wide]
+        kept = kept.where(~F.col("column_name").isin([row.column_name for row in wide]))
+    complaint = "Too many features: drop the high-cardinality columns, set a variance threshold or use ordinal codes"
+    for row in collect_at_most(kept, MAX_FEATURES, complaint):
+        slots.append((row.first_slot, row.category or "", Feature(row.feature, row.column_name, row.category)))
+    return [feature for _, _, feature in sorted(slots)]
 
 
 def _scaled_columns(scaling: Scaling) -> list[tuple]:

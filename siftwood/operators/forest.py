@@ -1,210 +1,280 @@
-"""Random forests: trained by MLlib, kept as a table of nodes, and applied without a shuffle.
+"""Random forests: grown tree by tree across the cluster, kept in a table, and applied without a shuffle.
 
 A node table has ``tree_no``, ``node_no`` (0 at the root), ``feature_no``, ``threshold``, ``left_no``,
 ``right_no`` (all three numbers -1 at a leaf) and ``class_counts``. Freshly trained and stored
 forests share this form, so scoring and explanation treat them alike.
+
+MLlib's classifier is not used, because it merges sibling leaves that favour the same class. That
+keeps each tree's vote but loses its probabilities and importances.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
-from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwood.functions.columns import column, computed_once, constants
-from siftwood.kernels.arrays import to_lists, to_matrix
-from siftwood.kernels.trees import Sieve, Trees, link_trees
+from siftwood.functions.hashing import hash_at_share
+from siftwood.kernels.arrays import positions_by_value, to_lists, to_matrix
+from siftwood.kernels.growing import Grower, Sample
+from siftwood.kernels.trees import Layout, PackedTrees, Trees, impurity_shares, leaf_sums, pack_tree, unpack_tree
 from siftwood.operators.classes import Classes, typed_labels
-from siftwood.operators.features import FEATURES, Feature
-from siftwood.operators.frames import concurrently, cores
-from siftwood.operators.sampling import DRAW, SEED
+from siftwood.operators.features import DENSE_CATEGORIES, FEATURES, Feature
+from siftwood.operators.frames import cores, share_with_tasks, spread
+from siftwood.operators.sampling import DRAW, SEED, apportion, with_surplus
 from siftwood.operators.stages import Fitted
-from siftwood.sources.workspace import checkpoint, scratch_path
-
-Result = TypeVar("Result")
+from siftwood.sources.workspace import ScratchScope, materialise
 
-# A forest is sent to every task, so its size is checked when it is loaded.
-MAX_NODES = 5_000_000
+# Trees are broadcast in batches of about this many numbers. A larger forest takes one pass per batch.
+BROADCAST_VALUES = 80_000_000
 
-# MLlib caches a few numbers per row and tree, so the trees are grown in batches.
-_TREE_BATCHES = 4
-# It also shuffles a histogram per partition and open node, so partitions grow once there are many.
-_VALUES_PER_PARTITION = (3_200_000, 128_000_000)
-_MANY_PARTITIONS = 8192
 _TIE = 1e-12
-
-_SAVED_NODE = (
-    "treeID int, nodeData struct<id: int, impurityStats: array<double>, leftChild: int, rightChild: int,"
-    " split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"
+_SHARES = "feature_no long, share double"
+_NODES = (
+    "tree_no int, node_no int, feature_no int, threshold double, left_no int, right_no int, class_counts array<bigint>"
 )
 
 
 @dataclass(frozen=True)
 class ForestOptions:
-    """Gini splits on bootstrap samples. MLlib needs a depth of at most 30, and bins the thresholds."""
+    """Gini splits at exact thresholds, each tree on its own bootstrap sample.
+
+    Attributes:
+        max_depth: By default a branch grows until its rows are of one class or all alike.
+        candidates_per_split: The features drawn at each split. By default the square root of their number.
+        max_training_rows: The only bound on the work. From a larger table the trees see a stratified random
+            sample of this size. Preparation, scoring and evaluation still use every row.
+    """
 
     trees: int = 300
-    max_depth: int = 10
-    max_bins: int = 32
+    max_depth: int | None = None
+    candidates_per_split: int | None = None
+    max_training_rows: int = 100_000
     seed: int = SEED
 
     def __post_init__(self) -> None:
-        if self.trees < 1 or not 0 <= self.max_depth <= 30 or self.max_bins < 2 or not 0 <= self.seed < 2**31:
+        positive = self.trees, self.max_training_rows, 1 if self.candidates_per_split is None else self.candidates_per_split
+        if min(positive) < 1 or (self.max_depth or 0) < 0 or not 0 <= self.seed < 2**31:
             raise ValueError(f"Invalid forest options: {self}")
 
 
 @dataclass(eq=False)
 class Forest(Fitted):
-    """Adds ``probabilities``, in the order of ``labels``, and the ``predicted`` label to prepared rows."""
+    """Adds ``probabilities``, in the order of ``labels``, and the ``predicted`` label to prepared rows.
+
+    ``slots`` describes the vectors, as in ``Layout``, and ``table`` is a node table.
+    """
 
     labels: list[str]
     label_type: str
-    width: int
-    nodes: DataFrame
+    slots: list[int]
+    table: DataFrame
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        self._trees: Trees | None = None
+        self.layout = Layout(self.slots)
+        self._batches: list[Broadcast] | None = None
+
+    @property
+    def width(self) -> int:
+        """The number of features."""
+        return self.layout.n_features
+
+    @property
+    def nodes(self) -> DataFrame:
+        return self.table
 
     @property
-    def trees(self) -> Trees:
-        """The nodes as arrays, with each node's class shares as its value."""
-        if self._trees is None:
-            table = collect_nodes(self.nodes)
-            counts = to_matrix(table["class_counts"], len(self.labels))
-            weight = counts.sum(axis=1).astype(float)
-            self._trees = link_trees(table, counts / np.maximum(weight, 1)[:, None], weight)
-        return self._trees
+    def batches(self) -> list[Broadcast]:
+        """The trees as broadcast ``PackedTrees`` of bounded size."""
+        if self._batches is None:
+            numbers, sizes = np.array(sorted(self._tree_sizes().collect())).T
+            self._batches = []
+            for _, own in positions_by_value(np.cumsum(sizes) * (len(self.labels) + 4) // BROADCAST_VALUES):
+                trees = self._packed(self.table.where(F.col("tree_no").between(*numbers[own[[0, -1]]].tolist())))
+                packed = PackedTrees(trees, self.layout, len(self.labels), len(numbers))
+                self._batches.append(share_with_tasks(self.table.sparkSession, packed))
+        return self._batches
+
+    def sum_over_trees(
+        self, rows: DataFrame, name: str, compute: Callable[[Iterable[Trees], np.ndarray], np.ndarray]
+    ) -> DataFrame:
+        """Add an array column: what ``compute`` makes of the trees and a matrix of vectors, summed over the batches."""
+        for number, batch in enumerate(self.batches):
+            amounts = _applied(batch, compute)
+            if number:
+                rows, amounts = materialise(rows), F.zip_with(name, amounts, lambda before, more: before + more)
+            rows = rows.withColumn(name, computed_once(amounts))
+        return rows
+
+    def base_values(self) -> list[float]:
+        """Each class's mean share of the trees' roots, which is the prediction when no feature is known."""
+        counts = np.array([counts for _, counts in sorted(self._roots().select("tree_no", "class_counts").collect())])
+        return (counts / counts.sum(axis=1, keepdims=True)).mean(axis=0).tolist()
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         likeliest = f"transform(probabilities, share -> share >= array_max(probabilities) - {_TIE})"
         predicted = typed_labels(self.labels, self.label_type)[F.expr(f"array_position({likeliest}, true) - 1")]
-        probabilities = computed_once(forest_mean(self.trees, self.width, F.col(FEATURES)))
-        return rows.withColumn("probabilities", probabilities).withColumn("predicted", predicted)
+        # Rounding off the noise of the long sum lets an even vote come out as exactly one half.
+        scored = self.sum_over_trees(rows, "probabilities", lambda trees, vectors: leaf_sums(trees, vectors).round(13))
+        return scored.withColumn("predicted", predicted)
+
+    def _tree_sizes(self) -> DataFrame:
+        return self.table.groupBy("tree_no").count()
+
+    def _roots(self) -> DataFrame:
+        return self.table.where("node_no = 0")
+
+    def _packed(self, part: DataFrame) -> list[bytes]:
+        nodes = part.toArrow().sort_by("node_no")
+        return [pack_tree(nodes.take(own)) for _, own in positions_by_value(nodes["tree_no"].to_numpy())]
+
+
+@dataclass(eq=False)
+class GrownForest(Forest):
+    """A forest whose ``table`` has one compressed row per tree, as unpruned trees have millions of nodes in all."""
+
+    @property
+    def nodes(self) -> DataFrame:
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for tree_no, packed in (pair for batch in batches for pair in zip(batch["tree_no"], batch["tree"])):
+                tree = unpack_tree(packed.as_py())
+                numbered = tree.add_column(0, "node_no", pa.array(np.arange(len(tree), dtype=np.int32)))
+                yield numbered.add_column(0, "tree_no", pa.repeat(tree_no, len(tree)))
+
+        return spread(self.table.select("tree_no", "tree")).mapInArrow(unpack, _NODES)
+
+    def importances(self) -> DataFrame:
+        """Per ``feature_no`` that is split on, its ``share`` of each tree's impurity decrease, summed over trees."""
+
+        def per_tree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (impurity_shares(unpack_tree(tree.as_py())) for batch in batches for tree in batch["tree"])
+
+        return _add_shares(self.table.select("tree").mapInArrow(per_tree, _SHARES))
+
+    def _tree_sizes(self) -> DataFrame:
+        return self.table.select("tree_no", "n_nodes")
+
+    def _roots(self) -> DataFrame:
+        return self.table
+
+    def _packed(self, part: DataFrame) -> list[bytes]:
+        return part.select("tree_no", "tree").toArrow().sort_by("tree_no")["tree"].to_pylist()
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Prepared rows with a ``label`` index, in an order that depends only on their content."""
+    """The prepared rows that the trees see, in an order that depends only on their content."""
 
-    rows: DataFrame
+    spark: SparkSession
     classes: Classes
-    features: list[Feature]
-    partitions: int
+    sample: Sample
 
     @classmethod
-    def of(cls, prepared: DataFrame, target: str, classes: Classes, features: list[Feature]) -> TrainingSet:
-        """``prepared`` has the target, ``FEATURES`` and ``DRAW``."""
-        values = sum(classes.sizes) * max(len(features), 64)
-        most, fewest = (math.ceil(values / size) for size in _VALUES_PER_PARTITION)
-        partitions = max(min(most, _MANY_PARTITIONS), fewest, 2)
-        labelled = prepared.select(classes.index(column(target)).cast("double").alias("label"), FEATURES, DRAW)
-        ordered = labelled.repartition(partitions, DRAW).sortWithinPartitions(DRAW).drop(DRAW)
-        return cls(checkpoint(ordered), classes, features, partitions)
+    def of(
+        cls,
+        prepared: DataFrame,
+        target: str,
+        classes: Classes,
+        features: list[Feature],
+        max_rows: int = ForestOptions.max_training_rows,
+    ) -> TrainingSet:
+        """All the rows, or ``max_rows`` of them with every class in proportion and none left out.
+
+        ``prepared`` has the target, ``FEATURES`` and ``DRAW``.
+        """
+        quotas = sizes = classes.sizes
+        if sum(sizes) > max(max_rows, len(sizes)):
+            quotas = [1 + more for more in apportion(max(max_rows - len(sizes), 0), [size - 1 for size in sizes])]
+        reach = constants([hash_at_share(with_surplus(quota) / size) for quota, size in zip(quotas, sizes)], "bigint")
+        labelled = prepared.select(classes.index(column(target)).alias("label"), FEATURES, DRAW)
+        drawn = labelled.where(F.col(DRAW) <= F.get(reach, "label")).toArrow().sort_by(DRAW)
+        labels = drawn["label"].to_numpy().astype(np.int64)
+        chosen = np.concatenate([rows[: quotas[label]] for label, rows in positions_by_value(labels)])
+        vectors, layout = to_matrix(drawn[FEATURES], len(features)), Layout([each.n_indicators for each in features])
+        return cls(prepared.sparkSession, classes, Sample(vectors[chosen], labels[chosen], np.divide(sizes, quotas), layout))
 
     @property
     def width(self) -> int:
-        return len(self.features)
+        return self.sample.layout.n_features
+
+    def narrowed(self, kept: list[int]) -> TrainingSet:
+        """The same rows with only these features. A column with few indicators left gets a slot for each."""
+        layout, columns, slots = self.sample.layout, [], []
+        for slot, places in positions_by_value(layout.slot_of(np.array(kept))):
+            values, codes = self.sample.vectors[:, slot], np.array(kept)[places] - layout.firsts[slot]
+            if len(codes) > DENSE_CATEGORIES:
+                columns.append(np.where(np.isin(values, codes), np.searchsorted(codes, values), -1))
+                slots.append(len(codes))
+            else:
+                columns += [values == code for code in codes] if layout.coded[slot] else [values]
+                slots += [0] * len(codes)
+        vectors = np.column_stack(columns).astype(float)
+        return replace(self, sample=self.sample._replace(vectors=vectors, layout=Layout(slots)))
 
-    @property
-    def candidates_per_split(self) -> int:
-        """The square root of the width, or more if rare indicators would crowd out all the other features.
 
-        MLlib ends a branch where no candidate helps, so a split should expect two that are not rare.
-        """
-        n_common = sum(not feature.is_rare for feature in self.features)
-        return min(max(math.isqrt(self.width), 2 * self.width // max(n_common, 1)), self.width)
+def train_forest(training: TrainingSet, options: ForestOptions = ForestOptions()) -> Forest:
+    """Grow a forest. Each task gets the bounded sample and grows its share of the trees."""
 
-    def narrowed(self, positions: list[int]) -> TrainingSet:
-        """The same rows with only some of the features."""
-        if positions == list(range(self.width)):
-            return self
-        kept = F.transform(constants(positions, "int"), lambda position: F.col(FEATURES)[position])
-        features = [self.features[position] for position in positions]
-        return replace(self, rows=self.rows.withColumn(FEATURES, kept), features=features)
+    def as_row(tree_no: int, tree: pa.RecordBatch) -> pa.RecordBatch:
+        row = {"tree_no": pa.array([tree_no], pa.int32()), "n_nodes": [len(tree)], "tree": [pack_tree(tree)]}
+        return pa.record_batch({**row, "class_counts": [tree["class_counts"][0].as_py()]})
 
-
-def train_forest(training: TrainingSet, options: ForestOptions = ForestOptions()) -> Forest:
-    """Grow a forest on all the training rows."""
-    spark, classes = training.rows.sparkSession, training.classes
-    folder = scratch_path(spark)
-
-    def save_nodes(model: RandomForestClassificationModel, first_tree: int) -> str:
-        # Saving is the only public way to a model's nodes from Python.
-        model.save(f"{folder}/{first_tree}")
-        return f"{folder}/{first_tree}/data"
-
-    saved = spark.read.schema(_SAVED_NODE).parquet(*_grow(training, options, save_nodes))
-    nodes = saved.selectExpr(
-        "int(split_part(_metadata.file_path, '/', -3)) + treeID as tree_no",
-        "nodeData.id as node_no",
-        "nodeData.split.featureIndex as feature_no",
-        "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0D) as threshold",
-        "nodeData.leftChild as left_no",
-        "nodeData.rightChild as right_no",
-        f"cast(slice(nodeData.impurityStats, 1, {len(classes.labels)}) as array<bigint>) as class_counts",
-    )
-    # On a handful of rows a bootstrap sample can come out empty, and such a tree has nothing to say.
-    return Forest(classes.labels, classes.label_type, training.width, nodes.where("array_max(class_counts) > 0"))
+    table = _grow(training, options, as_row, "tree_no int, n_nodes long, tree binary, class_counts array<long>")
+    return GrownForest(training.classes.labels, training.classes.label_type, training.sample.layout.slots, table)
 
 
 def impurity_importances(training: TrainingSet, options: ForestOptions) -> np.ndarray:
     """Grow a forest only to learn each feature's share of the impurity decrease."""
-    batches = _grow(training, options, lambda model, _: model.featureImportances.toArray() * model.getNumTrees)
-    return np.sum(batches, axis=0) / options.trees
-
-
-def collect_nodes(nodes: DataFrame) -> pa.Table:
-    """A node table in memory, in tree and node order."""
-    if (size := nodes.count()) > MAX_NODES:
-        raise ValueError(f"A forest of {size:,} nodes is too large to send to every task (the limit is {MAX_NODES:,})")
-    return nodes.toArrow().sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
+    with ScratchScope(training.spark):
+        shares = _add_shares(_grow(training, options, lambda _, tree: impurity_shares(tree), _SHARES)).toArrow()
+    return np.bincount(shares["feature_no"].to_numpy(), shares["share"].to_numpy(), training.width) / options.trees
 
 
 def forest_mean(trees: Trees, width: int, vector: Column) -> Column:
-    """The mean value of the leaves that a vector without gaps reaches."""
+    """The mean value of the leaves that a vector without gaps reaches, in a forest small enough to travel in the plan."""
 
     @F.arrow_udf("array<double>")
-    def mean_over_trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        sieve = None
-        for vectors in batches:
-            sieve = sieve or Sieve(trees)
-            # Rounding off the noise of the long sum lets an even vote come out as exactly one half.
-            yield to_lists(sieve.mean_value(to_matrix(vectors, width)).round(13))
+    def mean_over_trees(vectors: pa.Array) -> pa.Array:
+        return to_lists((leaf_sums([trees], to_matrix(vectors, width)) / len(trees.roots)).round(13))
 
     return mean_over_trees(vector)
 
 
+def _applied(batch: Broadcast, compute: Callable[[Iterable[Trees], np.ndarray], np.ndarray]) -> Column:
+    @F.arrow_udf("array<double>")
+    def over_trees(vectors: pa.Array) -> pa.Array:
+        return to_lists(compute(batch.value, to_matrix(vectors, len(batch.value.layout.slots))))
+
+    return over_trees(FEATURES)
+
+
+def _add_shares(shares: DataFrame) -> DataFrame:
+    """Decimals add up exactly, so the order in which tasks finish cannot break a tie between features."""
+    return shares.groupBy("feature_no").agg(F.sum(F.col("share").cast("decimal(20,18)")).cast("double").alias("share"))
+
+
 def _grow(
-    training: TrainingSet, options: ForestOptions, harvest: Callable[[RandomForestClassificationModel, int], Result]
-) -> list[Result]:
-    """Fit the trees batch by batch, each batch on all rows, and pass each model and its first tree's number on."""
-    spark = training.rows.sparkSession
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(training.classes.labels), 2)}}
-    rows = training.rows.withMetadata("label", nominal).withColumn("features", array_to_vector(F.col(FEATURES)))
-
-    def fit_batch(first_tree: int, stop: int) -> Result:
-        classifier = RandomForestClassifier(
-            numTrees=stop - first_tree,
-            maxDepth=options.max_depth,
-            maxBins=options.max_bins,
-            featureSubsetStrategy=str(training.candidates_per_split),
-            # MLlib adds the partition number to the seed, so the batches' seeds must lie far apart.
-            seed=options.seed + (first_tree << 32),
-            cacheNodeIds=True,
-            checkpointInterval=-1,
-        )
-        return harvest(classifier.fit(rows), first_tree)
-
-    edges = sorted({options.trees * batch // _TREE_BATCHES for batch in range(_TREE_BATCHES + 1)})
-    batches = [partial(fit_batch, first_tree, stop) for first_tree, stop in zip(edges, edges[1:])]
-    return concurrently(spark, batches, at_once=math.ceil(2 * cores(spark) / training.partitions))
+    training: TrainingSet, options: ForestOptions, harvest: Callable[[int, pa.RecordBatch], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """A table of what ``harvest`` makes of each tree. A tree depends only on the sample, the seed and its number."""
+    spark, sample = training.spark, share_with_tasks(training.spark, training.sample)
+    candidates = options.candidates_per_split or math.isqrt(training.width)
+
+    def grow_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grower = Grower(sample.value, candidates, options.max_depth)
+        for tree_no in (number for batch in batches for number in batch["id"].to_pylist()):
+            yield harvest(tree_no, grower.grow(np.random.default_rng([options.seed, tree_no])))
+
+    try:
+        numbers = spark.range(options.trees, numPartitions=min(options.trees, cores(spark)))
+        return materialise(numbers.mapInArrow(grow_share, schema))
+    finally:
+        sample.destroy()

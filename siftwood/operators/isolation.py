@@ -61,7 +61,7 @@ class IsolationTrees(Fitted):
         if self.sample_size == 1:
             return F.when(self.complete(), INLIER_SCORE)
         lengths = np.array(self.nodes["path_length"]) / expected_path_length(self.sample_size)
-        trees = link_trees(pa.table(self.nodes), lengths[:, None], np.ones(len(lengths)))
+        trees = link_trees(pa.table(self.nodes), len(self.columns), lengths[:, None])
         return F.when(self.complete(), F.pow(2.0, -forest_mean(trees, len(self.columns), numbers(self.columns))[0]))
 
     def inside(self, score: Column | None = None) -> Column:

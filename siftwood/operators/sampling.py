@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwood.errors import UnstratifiedSplitWarning
-from siftwood.functions.columns import column, constants
+from siftwood.functions.columns import column, constants, quoted
 from siftwood.functions.hashing import hash_at_share, row_hash
 from siftwood.operators.classes import Classes
 from siftwood.operators.cleaning import count_copies, drop_unlabelled
-from siftwood.operators.ordering import top_rows
+from siftwood.operators.lookup import KEY, lookup
+from siftwood.operators.ordering import number_rows, slice_in_order, top_rows
 from siftwood.operators.quantiles import Bracket, values_at_ranks
 from siftwood.sources.workspace import materialise
 
@@ -37,21 +38,20 @@ COPIES_PER_BATCH = 100_000
 class Split:
     """The labelled rows with an ``IS_TEST`` flag and their ``DRAW``, which can serve as their key.
 
-    ``test_sizes`` has each class's number of test rows, if the split is stratified.
+    Unless there are too many to list, ``classes`` has the classes and, if the split is stratified,
+    ``test_sizes`` their numbers of test rows.
     """
 
     rows: DataFrame
-    classes: Classes
+    n_rows: int
     n_test: int
-    test_sizes: list[int] | None
-
-    @property
-    def stratified(self) -> bool:
-        return self.test_sizes is not None
+    stratified: bool
+    classes: Classes | None = None
+    test_sizes: list[int] | None = None
 
     @property
     def n_train(self) -> int:
-        return sum(self.classes.sizes) - self.n_test
+        return self.n_rows - self.n_test
 
     @property
     def train(self) -> DataFrame:
@@ -102,33 +102,45 @@ def sample_rows(
 
 
 def train_test_split(
-    rows: DataFrame, target: str, test_size: float, key: Sequence[str] | None = None, seed: int = SEED
+    rows: DataFrame,
+    target: str,
+    test_size: float,
+    key: Sequence[str] | None = None,
+    seed: int = SEED,
+    classes: Classes | None = None,
 ) -> Split:
-    """Hold out exactly ``test_size`` of the labelled rows, rounded up, keeping the class shares.
+    """Hold out exactly ``test_size`` of the labelled rows, rounded up, keeping the shares of any number of classes.
 
-    If some class has a single row, the classes are ignored and a warning is issued. No class is
-    sorted: only each class's cut-off draw is looked up, after which the flag is a row expression.
+    If some class has a single row, the classes are ignored and a warning is issued. While they are few,
+    no class is sorted: only each one's cut-off draw is looked up, after which the flag is a row
+    expression. Pass the ``classes`` if they are known, to save counting them.
     """
     if not 0 < test_size < 1:
         raise ValueError(f"test_size must lie between 0 and 1, not {test_size}")
     drawn = with_draw(drop_unlabelled(rows, target), key, seed)
-    classes = Classes.of(drawn, target)
-    n_rows = sum(classes.sizes)
+    classes = classes or Classes.if_few(drawn, target)
+    if classes:
+        n_rows = sum(classes.sizes)
+        lonely = next((label for label, size in zip(classes.labels, classes.sizes) if size == 1), None)
+    else:
+        counts = materialise(drawn.groupBy(column(target).alias(KEY)).agg(F.count("*").alias("size")))
+        n_rows, lonely = counts.agg(F.sum("size"), F.min(F.when(F.col("size") == 1, F.col(KEY)))).first()
     n_test = math.ceil(Fraction(str(test_size)) * n_rows)
 
-    stratified = 1 not in classes.sizes
-    if stratified:
-        stratum, sizes = classes.index(column(target)), classes.sizes
-    else:
-        lonely = classes.labels[classes.sizes.index(1)]
+    if lonely is not None:
         message = f"The split is not stratified, because class {lonely!r} has a single row"
         warnings.warn(message, UnstratifiedSplitWarning, stacklevel=2)
         stratum, sizes = F.when(column(target).isNotNull(), 0), [n_rows]
+    elif classes:
+        stratum, sizes = classes.index(column(target)), classes.sizes
+    else:
+        return Split(_flag_by_rank(drawn, target, _quota_table(counts, n_rows, n_test)), n_rows, n_test, True)
 
     quotas = [size - places for size, places in zip(sizes, apportion(n_rows - n_test, sizes))]
     cut_offs = _cut_offs(drawn.select(stratum.alias("group"), F.col(DRAW).alias("value")), sizes, quotas)
     is_test = F.coalesce(F.col(DRAW) <= F.get(constants(cut_offs, "bigint"), stratum), F.lit(False))
-    return Split(drawn.withColumn(IS_TEST, is_test), classes, n_test, quotas if stratified else None)
+    stratified = lonely is None
+    return Split(drawn.withColumn(IS_TEST, is_test), n_rows, n_test, stratified, classes, quotas if stratified else None)
 
 
 def apportion(places: int, sizes: Sequence[int]) -> list[int]:
@@ -141,6 +153,27 @@ def apportion(places: int, sizes: Sequence[int]) -> list[int]:
     return shares
 
 
+def _quota_table(counts: DataFrame, n_rows: int, n_test: int) -> DataFrame:
+    """``apportion`` for a table of class sizes: each class's ``__quota`` of test rows."""
+    product = f"cast(size as decimal(18, 0)) * {n_rows - n_test}BD"
+    shared = counts.selectExpr(KEY, "size", f"{product} div {n_rows} as share", f"{product} % {n_rows} as remainder")
+    leftover = n_rows - n_test - shared.agg(F.sum("share")).first()[0]
+    order = F.struct((-F.col("remainder")).alias("shortfall"), KEY)
+    queued = number_rows(slice_in_order(shared, [], order), [], order, "turn")
+    return materialise(queued.selectExpr(KEY, f"size - share - int(turn < {leftover}) as __quota"))
+
+
+def _flag_by_rank(drawn: DataFrame, target: str, quotas: DataFrame) -> DataFrame:
+    """Find the cut-offs of very many classes by ranking just their draws, in slices of even size."""
+    draws, order = drawn.select(column(target).alias("label"), DRAW), F.col(DRAW)
+    ranked = number_rows(slice_in_order(draws, ["label"], order), ["label"], order, "rank", start=1)
+    table_bytes = quotas.agg(F.sum(F.octet_length(F.col(KEY).cast("string")) + 64)).first()[0]
+    last = lookup(ranked, F.col("label"), quotas, table_bytes, same_keys=draws).where("rank = __quota")
+    flagged = lookup(drawn, column(target), materialise(last.select("label", DRAW).toDF(KEY, "__last")), table_bytes)
+    is_test = F.coalesce(F.col(DRAW) <= F.col("__last"), F.lit(False))
+    return flagged.select(*map(quoted, drawn.columns), is_test.alias(IS_TEST))
+
+
 def _cut_offs(draws: DataFrame, sizes: Sequence[int], quotas: Sequence[int]) -> list[int | None]:
     """The highest draw within each stratum's quota.
 

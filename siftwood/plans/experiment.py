@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from enum import Flag, auto
@@ -10,17 +11,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftwood.errors import InvalidSettings
 from siftwood.functions.columns import display_name, numeric_columns
 from siftwood.operators.attribution import Attributions
+from siftwood.operators.classes import Classes, find_label
 from siftwood.operators.classifier import Classifier
 from siftwood.operators.dependence import partial_dependence, value_grids
+from siftwood.operators.forest import ForestOptions
 from siftwood.operators.frames import concurrently, cores
 from siftwood.operators.importance import feature_importance
 from siftwood.operators.metrics import classification_report, confusion_counts, confusion_matrix
 from siftwood.operators.roc import roc_auc, roc_curve
 from siftwood.operators.sampling import DRAW, SAMPLE_NO, Split, sample_rows, train_test_split
 from siftwood.plans.cleaning import CleanedTable, clean_table
-from siftwood.plans.reporting import BY_RUN, describe_run, log_entries, model_report
+from siftwood.plans.reporting import BY_RUN, all_settings, describe_run, log_entries, model_report
 from siftwood.plans.settings import Settings
 from siftwood.plans.training import predict, train_classifier
 from siftwood.sources.csv_files import read_csv, write_csv
@@ -99,7 +103,10 @@ def run_experiment(
     cleaned = clean_table(source, settings)
     target = cleaned.target
     settings = replace(settings, target_col=display_name(target))
-    split = train_test_split(cleaned.rows, target, settings.test_size, cleaned.key, settings.forest.seed).materialised()
+    classes = Classes.of(cleaned.rows, target)
+    settings = replace(settings, positive_label=positive_class(classes, settings.positive_label))
+    split = train_test_split(cleaned.rows, target, settings.test_size, cleaned.key, settings.forest.seed, classes)
+    split = split.materialised()
     model = train_classifier(split.train, target, settings).reading_dates(cleaned.date_forms)
     predictions = write_table(predict(model, split.rows, target, settings.identifiers), f"{folder}/predictions")
     run = Experiment(run_id, log, settings, cleaned, split, model, predictions)
@@ -107,28 +114,55 @@ def run_experiment(
     return run
 
 
+def logged_settings(log: RunLog, run_id: int) -> Settings:
+    """The settings with which a logged run can be repeated."""
+    rows = log.result("settings").where((F.col("run_id") == run_id) & (F.col("kind") == "setting")).collect()
+    values = {row.name: json.loads(row.value) for row in rows}
+    values = {name: tuple(value) if isinstance(value, list) else value for name, value in values.items()}
+    return Settings(**{**values, "forest": ForestOptions(**values["forest"])})
+
+
+def positive_class(classes: Classes, wanted: str | None) -> str | None:
+    """The wanted label as the target spells it, or by default the last in the target's own order."""
+    if wanted is None or not classes.labels:
+        return next(reversed(classes.labels), None)
+    if (place := find_label(classes.labels, classes.label_type, wanted)) is None:
+        raise InvalidSettings(f"The target has no label {wanted!r}")
+    return classes.labels[place]
+
+
 def held_out(
-    model: Classifier, split: Split, predictions: DataFrame, run_id: int
+    model: Classifier, split: Split, predictions: DataFrame, run_id: int, positive_label: str | None
 ) -> tuple[DataFrame, DataFrame | None]:
-    """From the test rows of ``predict``: their confusion counts and, for a binary target, their scores.
-
-    The positive class is the later one in the target's own order.
-    """
+    """From the test rows of ``predict``: their confusion counts and, for a binary target, their scores."""
     tested = predictions.where("is_test").withColumn("run_id", F.lit(run_id).cast("bigint"))
     as_text = tested.selectExpr("run_id", "string(actual) as actual", "string(predicted) as predicted")
-    scores = tested.select("run_id", "actual", model.probability_of(split.classes.labels[-1]).alias("score"))
-    return confusion_counts(as_text, BY_RUN), scores if len(split.classes.labels) == 2 else None
+    counts = materialise(confusion_counts(as_text, BY_RUN))
+    if split.classes is None or len(split.classes.labels) != 2:
+        return counts, None
+    positive = positive_class(split.classes, positive_label)
+    is_positive = split.classes.index(F.col("actual")) == split.classes.labels.index(positive)
+    return counts, tested.select("run_id", is_positive.alias("actual"), model.probability_of(positive).alias("score"))
 
 
 def _publish(run: Experiment, outputs: Output) -> None:
     """Write the files and result tables side by side, and last the entries that mark the run finished."""
     spark = run.log.spark
-    counts, scores = held_out(run.model, run.split, run.predictions, run.run_id)
-    rows_cleaned = F.lit(sum(run.split.classes.sizes))
-    described = describe_run(spark, run.run_id, run.settings).withColumn("rows_cleaned", rows_cleaned)
+    counts, scores = held_out(run.model, run.split, run.predictions, run.run_id, run.settings.positive_label)
+    described = describe_run(spark, run.run_id, run.settings).withColumn("rows_cleaned", F.lit(run.split.n_rows))
+    outcomes = {
+        "date_forms": run.cleaned.date_forms,
+        "dropped_as_too_varied": [display_name(name) for name in run.cleaned.too_varied],
+        "training_rows": run.split.n_train,
+        "rows_seen_by_trees": min(run.split.n_train, run.settings.forest.max_training_rows),
+        "n_features": run.model.forest.width,
+    }
 
     tables: dict[str, Callable[[], DataFrame]] = {
+        "settings": lambda: all_settings(spark, run.settings, outcomes),
         "cleaning_summary": run.cleaned.summary,
+        "removals": run.cleaned.removals,
+        "cleaned_preview": lambda: run.cleaned.preview().select(F.to_json(F.struct("*")).alias("row")),
         "confusion_matrix": lambda: confusion_matrix(counts, BY_RUN),
         "classification_report": lambda: classification_report(counts, BY_RUN),
     }
@@ -136,7 +170,7 @@ def _publish(run: Experiment, outputs: Output) -> None:
     if scores is not None:
         tables["roc_curve"] = lambda: roc_curve(scores, BY_RUN)
     if Output.IMPORTANCES in outputs:
-        tables["feature_importance"] = lambda: feature_importance(run.model.forest, run.model.feature_names)
+        tables["feature_importance"] = lambda: feature_importance(run.model.forest, run.model.features)
     if Output.DEPENDENCE in outputs:
         tables["partial_dependence"] = run.dependence
     if Output.ATTRIBUTIONS in outputs:

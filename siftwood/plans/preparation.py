@@ -6,11 +6,19 @@ encoded. Features that barely vary are then left out.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
+from siftwood.errors import NothingToLearn
 from siftwood.operators.categories import CategoryFill, OrdinalCodes, Vocabulary
 from siftwood.operators.classifier import Preparation
-from siftwood.operators.features import FeatureAssembler, one_hot_catalogue, ordinal_catalogue, select_by_variance
+from siftwood.operators.features import (
+    FeatureAssembler,
+    above_variance,
+    one_hot_catalogue,
+    ordinal_catalogue,
+    vector_slots,
+)
 from siftwood.operators.frames import concurrently
 from siftwood.operators.imputers import MeanImputer, MedianImputer
 from siftwood.operators.iterative_imputer import IterativeImputer
@@ -41,11 +49,21 @@ class PreparationFit:
             return ordinal_catalogue(scaling, self._encoder)
         return one_hot_catalogue(scaling, self._vocabulary.numbered() if numbered else self._vocabulary)
 
-    def select(self) -> tuple[Preparation, DataFrame]:
-        """The preparation after the variance filter, and the fitted rows, reworked in place, with ``FEATURES``."""
-        assembler = FeatureAssembler(self._inputs, select_by_variance(self.catalogue(), self._threshold))
-        prepared = assembler.transform(self._encoder.transform(self._scaled))
-        return Preparation([*self._numeric_stages, self._encoder], assembler), prepared
+    def select(self, dense_categories: int | None = None) -> tuple[Preparation, DataFrame]:
+        """The preparation after the variance filter, and the fitted rows, reworked in place, with ``FEATURES``.
+
+        A one-hot column that keeps more than ``dense_categories`` values is carried as a single code.
+        """
+        kept = above_variance(self.catalogue(), self._threshold)
+        may_be_wide = dense_categories is not None and max(self._vocabulary.sizes.values(), default=0) > dense_categories
+        features = vector_slots(kept, dense_categories if may_be_wide else None)
+        if self._threshold > 0 and not features:
+            raise NothingToLearn(f"No feature has a variance above {self._threshold}")
+        encoders, assembler = [self._encoder], FeatureAssembler(self._inputs, features)
+        if wide := {feature.column: feature.n_indicators for feature in features if feature.n_indicators}:
+            encoders.append(self._vocabulary.indicator_codes(kept, wide))
+        prepared = PipelineModel([*encoders, assembler]).transform(self._scaled)
+        return Preparation([*self._numeric_stages, *encoders], assembler), prepared
 
 
 def _fit_numeric(rows: DataFrame, columns: list[str], settings: Settings) -> tuple[list[Fitted], DataFrame]:

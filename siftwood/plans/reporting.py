@@ -5,7 +5,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+import json
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +28,13 @@ def describe_run(spark: SparkSession, run_id: int, settings: Settings) -> DataFr
     return local_frame(spark, [(run_id, *[getattr(settings, name) for name in types])], schema)
 
 
+def all_settings(spark: SparkSession, settings: Settings, outcomes: Mapping[str, object]) -> DataFrame:
+    """Every setting of a run, which is enough to repeat it, and some of its ``outcomes``, each as a JSON ``value``."""
+    kinds = {"setting": asdict(settings), "outcome": outcomes}
+    rows = [(kind, name, json.dumps(value)) for kind, named in kinds.items() for name, value in named.items()]
+    return local_frame(spark, rows, "kind string, name string, value string").coalesce(1)
+
+
 def as_entries(per_run: DataFrame, kind: str, names: Collection[str]) -> DataFrame:
     """The named columns as log entries: numbers in ``number_value``, anything else in ``text_value``."""
     numeric = numeric_columns(per_run)

@@ -12,7 +12,9 @@ from numbers import Integral, Real
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siftwood.errors import InvalidSettings
 from siftwood.operators.cleaning import FREE_TEXT_COLUMNS
+from siftwood.operators.elimination import ELIMINATION_TREES
 from siftwood.operators.forest import ForestOptions
 
 # The allowed options, and the inclusive range of each numeric setting.
@@ -34,11 +36,15 @@ class Settings:
         target_col: The column to predict. By default ``Survived`` if there is one, else the last.
         variance_threshold: Keep features whose variance is above this. 0 turns the filter off.
         rfe_n_features: Eliminate features until this many remain. 0 turns elimination off.
+        rfe_trees: The size of the forest behind each round of elimination.
+        rfe_step: The features that each round removes.
+        positive_label: The class whose ROC curve is drawn, read in the target's type. By default the later of two.
         drop_columns: Columns to drop first, by exact name. Absent ones are ignored.
         id_columns: Columns that identify rows. They are carried along but are never features.
         line_column: An id that only numbers the input lines, so it does not make equal rows differ.
         date_forms: The date columns and their forms, to use instead of detecting them.
-        max_distinct: Drop categorical columns with more different values than this.
+        more_date_forms: Also detect fractional seconds, year-first slashes, clock times and month names.
+        max_distinct: Drop categorical columns with more different values than this. A run logs their names.
         keep_incomplete: Keep the rows with numeric gaps, which the isolation forest cannot score.
     """
 
@@ -58,6 +64,10 @@ class Settings:
     max_distinct: int | None = None
     keep_incomplete: bool = False
     forest: ForestOptions = ForestOptions()
+    rfe_trees: int = ELIMINATION_TREES
+    rfe_step: int = 1
+    positive_label: str | None = None
+    more_date_forms: bool = False
 
     def __post_init__(self) -> None:
         problems = ["target_col must not be empty"] if self.target_col == "" else []
@@ -68,8 +78,9 @@ class Settings:
             value = getattr(self, name)
             if not (isinstance(value, Integral if isinstance(low, int) else Real) and low <= value <= high):
                 problems.append(f"{name} must be a number from {low} to {high}, not {value!r}")
+        problems += [f"{name} must be at least 1" for name in ("rfe_trees", "rfe_step") if getattr(self, name) < 1]
         if problems:
-            raise ValueError(f"Invalid settings: {'; '.join(problems)}")
+            raise InvalidSettings(f"Invalid settings: {'; '.join(problems)}")
 
     @property
     def identifiers(self) -> list[str]:

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from siftwood.errors import NothingToLearn
 from siftwood.functions.columns import column, quoted
 from siftwood.operators.classes import Classes
-from siftwood.operators.classifier import Classifier, Preparation
+from siftwood.operators.classifier import Classifier
 from siftwood.operators.cleaning import drop_unlabelled, split_by_type
-from siftwood.operators.elimination import ELIMINATION_TREES, eliminate_features
-from siftwood.operators.features import FeatureAssembler
+from siftwood.operators.elimination import eliminate_features
+from siftwood.operators.features import DENSE_CATEGORIES
 from siftwood.operators.forest import TrainingSet, train_forest
 from siftwood.operators.frames import spread
 from siftwood.operators.sampling import DRAW, IS_TEST, with_draw
@@ -34,16 +34,17 @@ def train_classifier(rows: DataFrame, target: str, settings: Settings, key: Sequ
     if not classes.labels:
         raise NothingToLearn("There are no labelled rows to train on")
     numeric, categorical = split_by_type(rows, exclude=[target, DRAW, *settings.identifiers])
-    preparation, prepared = PreparationFit(rows, numeric, categorical, settings).select()
+    preparation, prepared = PreparationFit(rows, numeric, categorical, settings).select(DENSE_CATEGORIES)
     if not preparation.assembler.features:
         raise NothingToLearn("No column besides the target and the ids holds a value")
 
-    training = TrainingSet.of(prepared, target, classes, preparation.assembler.features)
-    if settings.rfe_n_features:
-        options = replace(settings.forest, trees=min(ELIMINATION_TREES, settings.forest.trees))
-        training = training.narrowed(eliminate_features(training, settings.rfe_n_features, options).kept)
-    assembler = FeatureAssembler(preparation.assembler.inputs, training.features)
-    return Classifier(Preparation(preparation.stages, assembler), train_forest(training, settings.forest))
+    features, options = preparation.assembler.features, settings.forest
+    training = TrainingSet.of(prepared, target, classes, features, options.max_training_rows)
+    if 0 < settings.rfe_n_features < training.width:
+        smaller = replace(options, trees=settings.rfe_trees)
+        kept = eliminate_features(training, settings.rfe_n_features, smaller, settings.rfe_step).kept
+        training, preparation = training.narrowed(kept), preparation.narrowed(rows.sparkSession, kept)
+    return Classifier(preparation, train_forest(training, options))
 
 
 def predict(model: Classifier, rows: DataFrame, target: str, identifiers: Sequence[str] = ()) -> DataFrame:

@@ -98,11 +98,3 @@ def release(*tables: DataFrame) -> None:
     """Remove tables that ``materialise`` returned and that nothing will read again."""
     for table in tables:
         Location(table.sparkSession, _scratch_tables.pop(table)).remove()
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like ``materialise``, for the rare case that the exact partitions and their row order matter."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()

@@ -60,7 +60,7 @@ def model(request, rows):
 def stump(frame):
     """One tree that splits on x, beside one that is only a leaf."""
     nodes = [(0, 0, 1, 5.0, 7, 3, [12, 8]), (0, 7, -1, 0.0, -1, -1, [12, 3]), (0, 3, -1, 0.0, -1, -1, [0, 5])]
-    forest = Forest(["no", "yes"], "string", 2, frame([*nodes, (4, 0, -1, 0.0, -1, -1, [1, 4])], NODES))
+    forest = Forest(["no", "yes"], "string", [0, 0], frame([*nodes, (4, 0, -1, 0.0, -1, -1, [1, 4])], NODES))
     assembler = FeatureAssembler(["idle", "x"], [Feature("idle", "idle"), Feature("x", "x")])
     return Classifier(Preparation([], assembler), forest)
 
@@ -73,7 +73,7 @@ def test_thresholds_go_left_and_ties_go_to_the_earlier_class(frame, stump):
 def test_attributions_and_importances_by_hand(frame, stump):
     explained = Attributions(stump, frame([(0, 6)], "idle int, x int")).per_row()
     assert_same_rows(tuples(explained), [(0, "idle", "yes", 0.0, 0.0, 0.6), (1, "x", "yes", 6.0, 0.3, 0.6)])
-    assert tuples(feature_importance(stump.forest, stump.feature_names)) == [(1, "x", 1.0), (2, "idle", 0.0)]
+    assert tuples(feature_importance(stump.forest, stump.features)) == [(1, "x", 1.0), (2, "idle", 0.0)]
 
 
 def test_scoring_without_a_needed_column_fails(frame, stump):
@@ -133,12 +133,13 @@ def test_grids_switch_to_even_steps_at_a_hundred_values(spark):
 
 def test_elimination_drops_the_noise(rows):
     model = train_classifier(rows, "label", replace(SMALL, cat_encoding="Ordinal", rfe_n_features=3), ["id"])
-    assert model.feature_names == ["signal.x", "echo", "colour"]
+    assert [row.feature for row in model.features.collect()] == ["signal.x", "echo", "colour"]
 
 
 def test_a_column_of_names_does_not_drown_the_signal(rows):
     named = rows.withColumn("name", F.col("id").cast("string"))
-    scored = train_classifier(named.where("id < 450"), "label", SMALL, ["id"]).score(named.where("id >= 450"))
+    model = train_classifier(named.where("id < 450"), "label", replace(SMALL, forest=ForestOptions()), ["id"])
+    scored = model.score(named.where("id >= 450"))
     assert scored.where("predicted = label").count() > 0.85 * 150
 
 

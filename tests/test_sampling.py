@@ -5,9 +5,9 @@ from collections import Counter
 import pytest
 
 from siftwood.errors import UnstratifiedSplitWarning
-from siftwood.operators import sampling
+from siftwood.operators import classes, sampling
 from siftwood.operators.sampling import apportion, sample_rows, train_test_split
-from tests.comparing import tuples
+from tests.comparing import assert_stratified, tuples
 
 
 def test_leftover_places_go_to_the_largest_remainders_then_the_earlier():
@@ -32,6 +32,21 @@ def test_a_class_of_one_turns_stratification_off(frame):
     assert not split.stratified and split.test.count() == 2
 
 
+def test_five_thousand_classes_split_to_the_exact_size(spark):
+    rows = spark.range(30_001).selectExpr("id", "if(id % 3 = 0, 'hot', string(id % 5000)) as label")
+    flagged = train_test_split(rows, "label", 0.2, ["id"]).rows.toPandas()
+    assert_stratified(flagged.label, flagged[sampling.IS_TEST], 0.2)
+    with pytest.warns(UnstratifiedSplitWarning):
+        assert train_test_split(rows.where("id < 9001"), "label", 0.2).test.count() == 1801
+
+
+def test_the_split_is_the_same_whether_or_not_the_classes_are_listed(spark, monkeypatch):
+    rows = spark.range(997).selectExpr("id", "id * id % 41 as label")
+    listed = sorted(tuples(train_test_split(rows, "label", 0.3, ["id"]).rows))
+    monkeypatch.setattr(classes, "MAX_CLASSES", 3)
+    assert sorted(tuples(train_test_split(rows, "label", 0.3, ["id"]).rows)) == listed
+
+
 def test_an_empty_table_splits_into_nothing(frame):
     assert train_test_split(frame([], "id int, label string"), "label", 0.2).rows.count() == 0
 
