@@ -120,7 +120,7 @@ class _Packer:
         codes, vocabulary = encode(asked.word)
         ids, n_ids = np.empty(0, np.uint32), np.zeros(len(vocabulary), np.int64)
         if encoder.by_word:
-            ids, n_ids = encoder.encode(vocabulary)
+            ids, n_ids = encoder.encode_words(vocabulary)
         yield _ENTRIES.send(asked.sender, shard, holders=np.bincount(codes, asked.holders)[codes], n_ids=n_ids[codes])
         yield _IDS.send(np.repeat(asked.sender, n_ids[codes]), shard, id=ids[ranges(bounds_of(n_ids)[codes], n_ids[codes])])
 

@@ -8,12 +8,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from siftwood.llm.kernels.words import by_size
+from siftwood.llm.kernels.words import by_size, flat_bytes
 
 _PROBE = " Two  words,\tthen\nmore: 12 é\r\n"
 _BYTES_AT_ONCE = 1 << 16
+_JOINED_BYTES = 1 << 12
+_SEPARATOR = b" ^ "
 
 
 class Encoder:
@@ -41,3 +44,19 @@ class Encoder:
             ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
             lengths.extend(map(len, encoded))
         return np.concatenate(ids), np.array(lengths, np.int64)
+
+    def encode_words(self, words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """``encode`` for a tokenizer that goes ``by_word``, without its cost per text.
+
+        Words are encoded in hundreds, with a separator after each. Where the separators' ids do not
+        add up, because a word holds one too, that part is encoded word by word.
+        """
+        mark = self.encode(pa.array([_SEPARATOR]))[0]
+        separated, results = pc.binary_join_element_wise(words, pa.scalar(b""), pa.scalar(_SEPARATOR)), []
+        for part in by_size(separated, _JOINED_BYTES):
+            joined = flat_bytes(separated[part])[0].tobytes().decode(errors="replace")
+            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+            marks = np.flatnonzero(ids == mark[0]) if len(mark) == 1 else ()
+            add_up = len(marks) == part.stop - part.start
+            results.append((np.delete(ids, marks), np.diff(marks, prepend=-1) - 1) if add_up else self.encode(words[part]))
+        return tuple(map(np.concatenate, zip(*results)))
