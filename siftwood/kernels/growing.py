@@ -42,7 +42,7 @@ class Grower:
     """Sorts the sample once for all the trees of a task. Equal vectors become one row with class counts."""
 
     def __init__(self, sample: Sample, candidates: int, max_depth: int | None):
-        self.sample, self.candidates = sample, candidates
+        self.sample, self.candidates = sample, min(candidates, sample.layout.n_features)
         self.max_depth = np.inf if max_depth is None else max_depth
         distinct, row_of = np.unique(np.nan_to_num(sample.vectors), axis=0, return_inverse=True)
         self.columns, self.row_of = np.ascontiguousarray(distinct.T), row_of.ravel()
@@ -109,17 +109,20 @@ class Grower:
     def _best_splits(self, level: _Level, tries: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, ...]:
         """Each node's best feature and threshold among about ``tries`` drawn features. Feature -1 if none varies."""
         layout = self.sample.layout
-        chances = np.minimum(tries / layout.n_features, 1)
-        n_plain = random.binomial(len(self.plain), chances) if layout.coded.any() else np.minimum(tries, len(self.plain))
+        chances = tries / layout.n_features
+        n_plain = random.binomial(len(self.plain), chances) if layout.coded.any() else tries
         offers = [self._best_thresholds(level, n_plain, random)] if n_plain.any() else []
         offers += [self._best_indicators(level, slot, chances, random) for slot in np.flatnonzero(layout.coded)]
         best, feature, threshold = np.full(len(tries), -1.0), np.full(len(tries), -1), np.zeros(len(tries))
         for nodes, gains, features, thresholds in (offers[turn] for turn in random.permutation(len(offers))):
             wins = gains > best[nodes]
-            best[nodes[wins]], feature[nodes[wins]], threshold[nodes[wins]] = gains[wins], features[wins], thresholds[wins]
+            won = nodes[wins]
+            best[won], feature[won], threshold[won] = gains[wins], features[wins], thresholds[wins]
         return feature, threshold
 
-    def _best_thresholds(self, level: _Level, n_drawn: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, ...]:
+    def _best_thresholds(
+        self, level: _Level, n_drawn: np.ndarray, random: np.random.Generator
+    ) -> tuple[np.ndarray, ...]:
         """One sort lays out the rows of every pair of node and drawn feature in the order of that feature."""
         n_plain, nodes = len(self.plain), np.repeat(np.arange(len(n_drawn)), n_drawn)
         turns = random.integers(n_plain, size=len(n_drawn))[nodes] + np.arange(len(nodes))

@@ -156,7 +156,9 @@ def _child_positions(nodes: pa.Table) -> np.ndarray:
     return positions
 
 
-def _trees(nodes, layout: Layout, roots: np.ndarray, children: np.ndarray, value: np.ndarray, weight: np.ndarray) -> Trees:
+def _trees(
+    nodes: pa.Table, layout: Layout, roots: np.ndarray, children: np.ndarray, value: np.ndarray, weight: np.ndarray
+) -> Trees:
     feature = nodes["feature_no"].to_numpy()
     children = np.ascontiguousarray(np.where(feature[:, None] < 0, np.arange(len(feature))[:, None], children))
     tests = layout.tests(feature, nodes["threshold"].to_numpy())

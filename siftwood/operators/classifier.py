@@ -44,7 +44,8 @@ class Preparation:
         schema = "feature_no long, feature string, column_name string, category string, slot int, code long"
         table = local_frame(spark, plain, schema)
         for stage in (stage for stage in self.stages if isinstance(stage, IndicatorCodes)):
-            slot = constants([slot for slot, each in enumerate(features) if each.n_indicators], "int")[F.col("column_no")]
+            coded_slots = [slot for slot, each in enumerate(features) if each.n_indicators]
+            slot = constants(coded_slots, "int")[F.col("column_no")]
             names, columns = (constants([each[field] for each in features], "string")[slot] for field in (0, 1))
             feature_no = constants(firsts, "bigint")[slot] + F.col("code")
             coded = stage.codes.select(feature_no, F.concat_ws("_", names, "value"), columns, "value", slot, "code")

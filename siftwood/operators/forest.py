@@ -60,8 +60,8 @@ class ForestOptions:
     seed: int = SEED
 
     def __post_init__(self) -> None:
-        positive = self.trees, self.max_training_rows, 1 if self.candidates_per_split is None else self.candidates_per_split
-        if min(positive) < 1 or (self.max_depth or 0) < 0 or not 0 <= self.seed < 2**31:
+        counts = {self.trees, self.max_training_rows, self.candidates_per_split} - {None}
+        if min(counts) < 1 or (self.max_depth or 0) < 0 or not 0 <= self.seed < 2**31:
             raise ValueError(f"Invalid forest options: {self}")
 
 
@@ -199,7 +199,8 @@ class TrainingSet:
         labels = drawn["label"].to_numpy().astype(np.int64)
         chosen = np.concatenate([rows[: quotas[label]] for label, rows in positions_by_value(labels)])
         vectors, layout = to_matrix(drawn[FEATURES], len(features)), Layout([each.n_indicators for each in features])
-        return cls(prepared.sparkSession, classes, Sample(vectors[chosen], labels[chosen], np.divide(sizes, quotas), layout))
+        sample = Sample(vectors[chosen], labels[chosen], np.divide(sizes, quotas), layout)
+        return cls(prepared.sparkSession, classes, sample)
 
     @property
     def width(self) -> int:
@@ -239,7 +240,7 @@ def impurity_importances(training: TrainingSet, options: ForestOptions) -> np.nd
 
 
 def forest_mean(trees: Trees, width: int, vector: Column) -> Column:
-    """The mean value of the leaves that a vector without gaps reaches, in a forest small enough to travel in the plan."""
+    """The mean value of the leaves that a vector without gaps reaches, in a forest of a few small trees."""
 
     @F.arrow_udf("array<double>")
     def mean_over_trees(vectors: pa.Array) -> pa.Array:

@@ -171,7 +171,8 @@ class NeighbourJoin:
 
         share = F.least(F.lit(_SAMPLED_PER_REGION / self._block_rows), SAMPLED_VALUES / width / F.col("n_donors"))
         sample = donors.join(_if_few(crowded), "region").where(F.xxhash64("tie", "region") / 2.0**64 + 0.5 <= share)
-        grown = sample.withColumn("base", F.shiftright(F.xxhash64("region"), 1)).groupBy("region").applyInArrow(grow, _TREE)
+        based = sample.withColumn("base", F.shiftright(F.xxhash64("region"), 1))
+        grown = based.groupBy("region").applyInArrow(grow, _TREE)
         return grown.where(F.size("column") > 1).withColumn("occupied", F.array().cast("array<int>"))
 
     def _search(self, gaps: DataFrame, index: DonorIndex, lane_rows: int) -> DataFrame:

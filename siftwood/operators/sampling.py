@@ -139,8 +139,8 @@ def train_test_split(
     quotas = [size - places for size, places in zip(sizes, apportion(n_rows - n_test, sizes))]
     cut_offs = _cut_offs(drawn.select(stratum.alias("group"), F.col(DRAW).alias("value")), sizes, quotas)
     is_test = F.coalesce(F.col(DRAW) <= F.get(constants(cut_offs, "bigint"), stratum), F.lit(False))
-    stratified = lonely is None
-    return Split(drawn.withColumn(IS_TEST, is_test), n_rows, n_test, stratified, classes, quotas if stratified else None)
+    flagged, stratified = drawn.withColumn(IS_TEST, is_test), lonely is None
+    return Split(flagged, n_rows, n_test, stratified, classes, quotas if stratified else None)
 
 
 def apportion(places: int, sizes: Sequence[int]) -> list[int]:

@@ -55,8 +55,8 @@ class PreparationFit:
         A one-hot column that keeps more than ``dense_categories`` values is carried as a single code.
         """
         kept = above_variance(self.catalogue(), self._threshold)
-        may_be_wide = dense_categories is not None and max(self._vocabulary.sizes.values(), default=0) > dense_categories
-        features = vector_slots(kept, dense_categories if may_be_wide else None)
+        widest = max(self._vocabulary.sizes.values(), default=0)
+        features = vector_slots(kept, dense_categories if dense_categories and widest > dense_categories else None)
         if self._threshold > 0 and not features:
             raise NothingToLearn(f"No feature has a variance above {self._threshold}")
         encoders, assembler = [self._encoder], FeatureAssembler(self._inputs, features)

@@ -68,7 +68,7 @@ def test_every_split_is_the_best_one_and_leaves_are_pure_or_alike(slots):
     vectors, labels = rng.integers(0, 6, (400, 3)).astype(float), rng.integers(0, 3, 400)
     grower = Grower(Sample(vectors, labels, np.ones(3), Layout(slots)), candidates=99, max_depth=None)
     counts, nodes = grower._bootstrap(np.random.default_rng(5)), grower.grow(np.random.default_rng(5)).to_pylist()
-    features = np.vstack([[values == code for code in range(k)] if k else [values] for values, k in zip(grower.columns, slots)])
+    features = np.vstack([np.equal.outer(range(k), row) if k else row for row, k in zip(grower.columns, slots)])
 
     def impurity(members):
         totals = counts[:, members].sum(axis=1)

@@ -15,7 +15,8 @@ from tests.comparing import assert_same_rows, tuples
 @pytest.fixture(scope="module")
 def unusable_lines(duck):
     flawed = f"({CSV_VALIDATE_RECORDS}) JOIN upload_lines USING (line_id, upload_id) JOIN uploads USING (upload_id)"
-    return duck.execute(f"SELECT line, problem, file_name FROM {flawed} WHERE problem IN ('overlong', 'misquoted')").fetchall()
+    unusable = f"SELECT line, problem, file_name FROM {flawed} WHERE problem IN ('overlong', 'misquoted')"
+    return duck.execute(unusable).fetchall()
 
 
 def quarantined(spark, folder):

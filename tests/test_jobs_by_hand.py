@@ -77,7 +77,11 @@ def test_further_date_forms_are_found_in_an_export(spark, frame, tmp_path):
         "short": ("7 MAR 2024", "31 may 2023"),
         "full": ("march 7, 2024", "May 31, 2023"),
     }
-    texts = {"unreal": ("7 Mar 2024", "30 Feb 2024"), "mixed": ("2024/03/07", "May 1, 2023"), "padded": ("7 Mar 2024 ",) * 2}
+    texts = {
+        "unreal": ("7 Mar 2024", "30 Feb 2024"),
+        "mixed": ("2024/03/07", "May 1, 2023"),
+        "padded": ("7 Mar 2024 ",) * 2,
+    }
     columns = {"id": ("1", "2"), **dates, **texts, "target": ("2024-01-01",) * 2}
     rows = frame([*zip(*columns.values()), ("3",)], " string, ".join([*columns, ""]).rstrip(", "))
     typed = rows.withColumn("stamp", rows.stamp.cast("timestamp_ntz"))

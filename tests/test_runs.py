@@ -52,15 +52,16 @@ def test_fractional_spelling_of_the_labels_keeps_the_probabilities(spark, upload
 
 def test_an_unusable_target_costs_only_its_own_upload(spark, uploads, scratch_tables):
     before, own = scratch_tables(), {"manifest.csv": replace(SMALL, target_col="Sex", positive_label="f")}
-    runs = experiments.run_uploads(spark, uploads, settings=SMALL, by_file=own).select("target", "status", "positive_label")
-    assert tuples(runs) == [("Sex", "finished", "f"), ("Fare", "unusable", None)]
+    runs = experiments.run_uploads(spark, uploads, settings=SMALL, by_file=own)
+    outcomes = tuples(runs.select("target", "status", "positive_label"))
+    assert outcomes == [("Sex", "finished", "f"), ("Fare", "unusable", None)]
     assert scratch_tables() == before
 
 
 def test_a_run_logs_every_setting_and_what_it_dropped(spark, tmp_path):
-    rows = spark.range(200).selectExpr("id", "string(id) as name", "'7 Mar 2024' as seen", "id % 4 as x", "id % 4 = 0 y")
-    forest = ForestOptions(trees=5, max_training_rows=100)
-    settings = Settings("y", line_column="id", max_distinct=9, positive_label="false", more_date_forms=True, forest=forest)
+    rows = spark.range(200).selectExpr("id", "string(id) name", "'7 Mar 2024' seen", "id % 4 x", "id % 4 = 0 y")
+    settings = Settings("y", line_column="id", max_distinct=9, positive_label="false", more_date_forms=True)
+    settings = replace(settings, forest=ForestOptions(trees=5, max_training_rows=100))
     run = run_experiment(spark, rows, settings, str(tmp_path), Output(0))
     assert logged_settings(run.log, run.run_id) == settings
     assert dict(run.result("settings").where("kind = 'outcome'").drop("kind").collect()) == {

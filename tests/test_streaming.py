@@ -95,7 +95,7 @@ def test_an_unclosed_quote_in_a_stream_costs_one_record(spark, configure, tmp_pa
     records = [f"{number},x" if number != 10 else '10,"open' for number in range(100_000)]
     (tmp_path / "landing" / "1.csv").write_text("\n".join(["id,text", *records]))
     schema, before = T.StructType.fromDDL("id bigint, text string"), scratch_tables()
-    landing, table, quarantine, checkpoint = (f"{tmp_path}/{name}" for name in ("landing", "table", "bad", "checkpoint"))
+    landing, table, quarantine, checkpoint = (f"{tmp_path}/{name}" for name in ("landing", "table", "bad", "state"))
     ingest_csv(spark, landing, schema, table, quarantine, Schedule(checkpoint)).awaitTermination()
     assert spark.read.parquet(table).count() == 99_999 and scratch_tables() == before
     assert [row.line for row in spark.read.parquet(quarantine).collect()] == ['10,"open']
