@@ -51,6 +51,7 @@ class Grower:
         self.sorted_rows = order.ravel()
         self.sorted_values = np.take_along_axis(self.columns[self.plain], order, axis=1).ravel()
         self.places = (np.argsort(order, axis=1) + len(distinct) * np.arange(len(self.plain))[:, None]).ravel()
+        self.signatures, self.fields = _signatures(self.columns[self.plain])
 
     def grow(self, random: np.random.Generator) -> pa.RecordBatch:
         """A tree's node table, in which a node's number is its position."""
@@ -111,7 +112,8 @@ class Grower:
         layout = self.sample.layout
         chances = tries / layout.n_features
         n_plain = random.binomial(len(self.plain), chances) if layout.coded.any() else tries
-        offers = [self._best_thresholds(level, n_plain, random)] if n_plain.any() else []
+        nodes, drawn = self._draw_plain(level, n_plain, random) if n_plain.any() else ((), ())
+        offers = [self._best_thresholds(level, nodes, drawn)] if len(nodes) else []
         offers += [self._best_indicators(level, slot, chances, random) for slot in np.flatnonzero(layout.coded)]
         best, feature, threshold = np.full(len(tries), -1.0), np.full(len(tries), -1), np.zeros(len(tries))
         for nodes, gains, features, thresholds in (offers[turn] for turn in random.permutation(len(offers))):
@@ -120,13 +122,19 @@ class Grower:
             best[won], feature[won], threshold[won] = gains[wins], features[wins], thresholds[wins]
         return feature, threshold
 
-    def _best_thresholds(
-        self, level: _Level, n_drawn: np.ndarray, random: np.random.Generator
-    ) -> tuple[np.ndarray, ...]:
-        """One sort lays out the rows of every pair of node and drawn feature in the order of that feature."""
+    def _draw_plain(self, level: _Level, n_drawn: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, ...]:
+        """Pairs of a node and a feature drawn for it, without those whose bit field shows them to be constant."""
         n_plain, nodes = len(self.plain), np.repeat(np.arange(len(n_drawn)), n_drawn)
         turns = random.integers(n_plain, size=len(n_drawn))[nodes] + np.arange(len(nodes))
-        drawn, lengths = random.permutation(n_plain)[turns % n_plain], level.sizes[nodes]
+        drawn = random.permutation(n_plain)[turns % n_plain]
+        signatures, starts = self.signatures[level.rows], np.cumsum(level.sizes) - level.sizes
+        differences = np.bitwise_or.reduceat(signatures, starts) ^ np.bitwise_and.reduceat(signatures, starts)
+        may_vary = (self.fields[drawn] == 0) | (self.fields[drawn] & differences[nodes] > 0)
+        return nodes[may_vary], drawn[may_vary]
+
+    def _best_thresholds(self, level: _Level, nodes: np.ndarray, drawn: np.ndarray) -> tuple[np.ndarray, ...]:
+        """One sort lays out the rows of every pair of node and drawn feature in the order of that feature."""
+        lengths = level.sizes[nodes]
         ends = np.cumsum(lengths)
         positions = np.repeat(np.cumsum(level.sizes)[nodes] - ends, lengths) + np.arange(ends[-1])
         places = self.places[np.repeat(drawn * self.columns.shape[1], lengths) + level.rows[positions]]
@@ -163,6 +171,17 @@ class Grower:
         return nodes[best], gains[best], self.sample.layout.firsts[slot] + codes[best], np.full(len(best), 0.5)
 
 
+def _signatures(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's ranks in the columns with fewest values, packed into one word, and each column's field or 0."""
+    ranks = [np.unique(column, return_inverse=True)[1] for column in columns]
+    signatures, fields, used = np.zeros(columns.shape[1], np.int64), np.zeros(len(columns), np.int64), 0
+    for bits, place in sorted((int(own.max()).bit_length() or 1, place) for place, own in enumerate(ranks)):
+        if used + bits < 64:
+            signatures |= ranks[place] << used
+            fields[place], used = (2**bits - 1) << used, used + bits
+    return signatures, fields
+
+
 def _gini_gain(excess: list[np.ndarray], side: np.ndarray, whole: np.ndarray) -> np.ndarray:
     """The fall in impurity per unit of weight, from the weight and the class excesses of one side."""
     return (sum(own * own for own in excess) + sum(excess) ** 2) / (side * (whole - side))
