@@ -7,7 +7,7 @@ from pyspark import cloudpickle
 from siftwood.operators.classifier import Classifier
 from siftwood.operators.forest import ForestOptions
 from siftwood.plans.cleaning import clean_table
-from siftwood.plans.experiment import Experiment, Output, run_experiment
+from siftwood.plans.experiment import Experiment, Output, logged_settings, run_experiment
 from siftwood.plans.settings import PRESETS, Settings
 from siftwood.plans.training import train_classifier
 from siftwood.session import build_session
@@ -24,6 +24,7 @@ __all__ = [
     "Settings",
     "build_session",
     "clean_table",
+    "logged_settings",
     "read_csv",
     "run_experiment",
     "train_classifier",
