@@ -37,6 +37,18 @@ def connected_components(links: DataFrame) -> DataFrame:
         return scope.keep(settle(labels))
 
 
+def smallest_connected(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same for links in memory: their nodes, and the smallest node that each is connected with."""
+    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
+    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(roots, jumped := roots[roots]):
+            roots = jumped
+        ends = roots[ends]
+    return nodes, nodes[roots]
+
+
 def _choose_targets(links: DataFrame, seed: int) -> DataFrame:
     ends = [F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("node")) for end in links.columns]
     offers = links.select(F.explode(F.array("left", "right")).alias("node"), F.least(*ends).alias("offer"))
@@ -51,14 +63,6 @@ def _contract(links: DataFrame, moves: DataFrame) -> DataFrame:
 
 
 def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pairs = [np.column_stack([batch["left"].to_numpy(), batch["right"].to_numpy()]) for batch in batches]
-    if not pairs:
-        return
-    nodes, ends = np.unique(np.concatenate(pairs).ravel(), return_inverse=True)
-    ends, roots = ends.reshape(-1, 2), np.arange(len(nodes))
-    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
-        np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
-        while not np.array_equal(roots, jumped := roots[roots]):
-            roots = jumped
-        ends = roots[ends]
-    yield pa.record_batch({"node": nodes, "component": nodes[roots]})
+    if batches := list(batches):
+        links = pa.concat_batches(batches)
+        yield pa.record_batch(list(smallest_connected(links["left"], links["right"])), ["node", "component"])

@@ -2,38 +2,55 @@
 
 Shingles are ordered by how many documents hold them, rarest first. Two similar sets must share one of
 their first few shingles, their *prefix*. Documents with the same prefix and size form a *group*, which
-passes or fails the size and position filters as one. Only the pairs of groups that pass are expanded
-into their members, whose whole sets are then compared.
+is posted once and passes or fails the size and position filters as one. Only the pairs of groups that
+pass are expanded into their members, whose whole sets are then compared.
 
-Thousands of near copies have millions of links, of which the components need few. So each group is
-first tried against just one *pivot* per prefix shingle. The full join then runs only between documents
-that this has left in different components, and so loses no link that could matter.
+Candidate pairs never become rows. Groups that share prefix shingles meet in a *canopy*, large canopies
+are cut into tiles, and a task joins two tiles. Thousands of near copies have millions of links, of
+which the components need few. So a canopy is first joined with a few of its members, and then only with
+those that this has left outside its largest component. No link that could matter is lost.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass
-from fractions import Fraction
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwood.llm.blocks import Block, Blocks, Counter, sum_by_key
-from siftwood.llm.components import connected_components
-from siftwood.llm.frames import broadcast_if_small, salted_lookup, settle, texts_of
+from siftwood.llm.components import connected_components, smallest_connected
+from siftwood.llm.frames import broadcast_if_small, parts, salted_lookup, settle, texts_of, total
+from siftwood.llm.kernels.prefix_join import Members, Threshold, verified_links
 from siftwood.llm.kernels.ragged import bounds_of, changes, owners_of, ranges, sums
 from siftwood.llm.kernels.words import run_hashes, split_words, window_starts
+from siftwood.llm.parcels import per_shard
 from siftwood.sources.workspace import ScratchScope
 
+# A tile holds about this many shingles, where a set counts as no less than the second figure.
+TILE_SHINGLES = 1 << 18
+_LEAST_WEIGHT = 256
+
 # ``lone`` shingles occur in no other document, so ``prefix`` and ``shingles`` leave them out. A document
 # with nothing else in its prefix can have no link, and only its size is filled in.
 _SETS = "doc_id long, size long, lone long, set_key binary, group_key binary, prefix array<long>, shingles array<long>"
 
 
+class SimilarPairs(NamedTuple):
+    """``pairs`` has ``left``, the greater ``right`` and ``similarity``, and joins sets, not their copies.
+
+    ``sets`` gives each ``doc_id`` that could have a link its ``set_id``: the smallest id with the same shingles.
+    """
+
+    pairs: DataFrame
+    sets: DataFrame
+
+
 def near_duplicate_components(
     documents: DataFrame, threshold: float = 0.8, shingle_words: int = 5, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -50,163 +67,183 @@ def near_duplicate_components(
     an id are left out. Rows that share an id each get a result and lie in one component. Other columns
     are ignored. An empty table gives an empty result.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word")
-    rule = _Similarity(*Fraction(threshold).limit_denominator(10_000).as_integer_ratio(), shingle_words)
     with ScratchScope(documents.sparkSession) as scope:
-        sets = _shingle_sets(texts_of(documents, id_col, text_col), rule)
-        linkable = sets.where(F.col("set_key").isNotNull())
-        originals = settle(linkable.groupBy("set_key").agg(F.min("row").alias("member")))
-        members = _members(linkable, originals)
-        postings = _postings(members, rule)
-
-        first_links = settle(_verified(_pivot_pairs(members, postings, rule), members, rule))
-        known = broadcast_if_small(connected_components(first_links))
-        further_links = _verified(_remaining_pairs(members, postings, known, rule), members, rule)
-
-        copies = salted_lookup(linkable.select("set_key", "row"), originals, "set_key", "row").select("row", "member")
-        links = first_links.union(further_links).union(copies.where("row != member"))
-        components = broadcast_if_small(connected_components(_between_documents(links, linkable)))
-        named = sets.join(components, sets.doc_id == components.node, "left").select(
+        join = _PrefixJoin(texts_of(documents, id_col, text_col), Threshold.of(threshold), shingle_words)
+        drawn = settle(_with_first_probes(join.canopies))
+        links = settle(join.compare(drawn.where("probe"), drawn, every_link=False))
+        if not (waiting := drawn.where("not probe")).where("strong").isEmpty():
+            links = links.union(join.compare(*_unsettled(waiting, connected_components(links)), every_link=False))
+
+        components = broadcast_if_small(connected_components(links.union(join.copies.where("doc_id != set_id"))))
+        named = join.sets.join(components, F.col("doc_id") == F.col("node"), "left").select(
             "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
         )
         return scope.keep(settle(named))
 
 
-@dataclass(frozen=True)
-class _Similarity:
-    """Sets link if their intersection is at least ``part`` in ``whole`` of their union."""
-
-    part: int
-    whole: int
-    shingle_words: int
-
-    def enough(self, overlap: Column, size: Column, other_size: Column) -> Column:
-        return overlap * (self.whole + self.part) >= (size + other_size) * self.part
-
-    def may_link(self, one: Column, other: Column) -> Column:
-        """The size and position filters: from their first common shingle on, both sets need enough left."""
-        return self.enough(F.least(one.rest, other.rest), one["size"], other["size"])
-
-    def shingles(self, texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's distinct shingles in order of hash, and the bounds between the texts."""
-        words, length = split_words(texts, lower=True), self.shingle_words
-        n_words = np.diff(words.bounds)
-        padded_bounds = bounds_of(np.where(n_words > 0, np.maximum(n_words, length), 0))
-        padded = np.zeros(padded_bounds[-1], np.uint64)
-        padded[ranges(padded_bounds[:-1], n_words)] = words.hashes()
-        hashes = run_hashes(padded, length)[window_starts(padded_bounds, length)]
-        bounds = bounds_of(np.maximum(np.diff(padded_bounds) - length + 1, 0))
-        for start, end in zip(bounds.tolist(), bounds[1:].tolist()):
-            hashes[start:end].sort()
-        distinct = changes(hashes) | changes(owners_of(bounds))
-        return hashes[distinct], bounds_of(sums(distinct, bounds))
-
-    def describe(self, block: Block, totals: Counter) -> Iterator[pa.RecordBatch]:
-        hashes, bounds = self.shingles(block.texts)
-        frequencies, sizes = totals(hashes), np.diff(bounds)
-        lone = sums(frequencies == 1, bounds)
-        prefix_sizes = np.minimum(sizes * (self.whole - self.part) // self.whole + 1, sizes)
-        set_keys, group_keys, prefixes, shingles = ([None] * len(sizes) for _ in range(4))
-        for row in np.flatnonzero(lone < prefix_sizes):
-            own = slice(bounds[row], bounds[row + 1])
-            ordered = hashes[own][np.argsort(frequencies[own], kind="stable")].view(np.int64)
-            prefix = ordered[: prefix_sizes[row]]
-            set_keys[row] = hashlib.sha256(ordered).digest()
-            group_keys[row] = hashlib.sha256(np.append(prefix, sizes[row])).digest()
-            prefixes[row], shingles[row] = prefix[lone[row] :], ordered[lone[row] :]
-        yield pa.record_batch(
-            {
-                "doc_id": block.ids,
-                "size": sizes,
-                "lone": lone,
-                "set_key": set_keys,
-                "group_key": group_keys,
-                "prefix": prefixes,
-                "shingles": shingles,
-            }
-        )
-
-
-def _shingle_sets(texts: DataFrame, rule: _Similarity) -> DataFrame:
-    with ScratchScope(texts.sparkSession) as scope:
-        blocks = Blocks(texts)
-        frequencies = blocks.count_keys(lambda batch: rule.shingles(batch)[0], 6, sum_by_key)
-        sets = blocks.with_counts(frequencies, rule.describe, _SETS)
-        return scope.keep(settle(sets.withColumn("row", F.monotonically_increasing_id())))
-
+def similar_pairs(
+    documents: DataFrame, threshold: float = 0.8, shingle_words: int = 5, id_col: str = "doc_id", text_col: str = "text"
+) -> SimilarPairs:
+    """All the links behind ``near_duplicate_components``, whose rules for odd rows hold here too.
 
-def _members(linkable: DataFrame, originals: DataFrame) -> DataFrame:
-    """One row per distinct set. Its ``group`` is the first member with the same prefix and size."""
-    distinct = linkable.withColumnRenamed("row", "member")
-    distinct = distinct.join(broadcast_if_small(originals.select("member")), "member", "left_semi")
-    keys = settle(distinct.select("group_key", "member"))
-    groups = keys.groupBy("group_key").agg(F.min("member").alias("group"), F.count("*").alias("group_size"))
-    grouped = settle(salted_lookup(keys, groups, "group_key", "member").drop("group_key"))
-    return distinct.join(broadcast_if_small(grouped), "member")
+    Their number grows with the square of a group of near copies, so prefer the components where those will do.
+    """
+    with ScratchScope(documents.sparkSession) as scope:
+        join = _PrefixJoin(texts_of(documents, id_col, text_col), Threshold.of(threshold), shingle_words)
+        links = join.compare(join.canopies.where("strong"), join.canopies, every_link=True)
+        return SimilarPairs(scope.keep(settle(links.distinct())), scope.keep(settle(join.copies)))
 
 
-def _postings(members: DataFrame, rule: _Similarity) -> DataFrame:
-    """An ``entry`` for each group and prefix shingle that could start a link, with that shingle's ``pivot``.
+class _PrefixJoin:
+    """The tables of one join.
 
-    The pivot is the group with the smallest share of rarer shingles, which makes it the likeliest
-    original of the others. If it has too little left to match even its own size, no two groups do.
+    Attributes:
+        sets: A row per document.
+        copies: For each document that could have a link, the smallest id with the same set.
+        members: Those sets, once each. A ``group`` is named after its first ``member``.
+        canopies: A row per canopy and member in it. Of two linked members, the smaller is ``strong`` in a
+            canopy that holds both: it has enough left there to match a set of its own size.
     """
-    shingles = members.where("member = group").select("*", F.posexplode("prefix").alias("place", "shingle"))
-    rest = (F.col("size") - F.col("lone") - F.col("place")).alias("rest")
-    entries = shingles.select("shingle", "group_size", F.struct("group", "size", rest).alias("entry"))
-    entry, pivot = F.col("entry"), F.col("pivot")
-    pivots = entries.groupBy("shingle").agg(
-        F.max(F.struct(entry.rest / entry["size"], entry)).entry.alias("pivot"), F.sum("group_size").alias("holders")
-    )
-    useful = pivots.where((F.col("holders") > 1) & rule.may_link(pivot, pivot))
-    return settle(entries.join(settle(useful), "shingle").select("shingle", "entry", "pivot"))
 
+    def __init__(self, texts: DataFrame, threshold: Threshold, shingle_words: int):
+        if shingle_words < 1:
+            raise ValueError("A shingle needs at least one word")
+        self.threshold, self.sets = threshold, _shingle_sets(texts, threshold, shingle_words)
+        linkable = self.sets.where(F.col("set_key").isNotNull())
+        firsts = linkable.groupBy("set_key").agg(F.min(F.struct("doc_id", "member", "group_key", "size")).alias("set"))
+        distinct = settle(firsts.select("set_key", "set.*"))
+        set_ids = distinct.select("set_key", F.col("doc_id").alias("set_id"))
+        self.copies = salted_lookup(linkable, set_ids, "set_key", "member").select("doc_id", "set_id")
+
+        groups = distinct.groupBy("group_key").agg(F.min("member").alias("group"), F.count("*").alias("n_members"))
+        grouped = settle(salted_lookup(distinct, groups, "group_key", "member"))
+        self.members = linkable.join(broadcast_if_small(grouped.select("member", "group", "n_members")), "member")
+        weight = F.greatest("size", F.lit(_LEAST_WEIGHT)).alias("weight")
+        expanded = self._canopies_of_groups().join(grouped, "group")
+        self.canopies = settle(expanded.select("canopy", "member", "doc_id", "strong", weight))
+
+    def compare(self, probes: DataFrame, entries: DataFrame, every_link: bool) -> DataFrame:
+        """The links between ``probes`` and ``entries`` in the same canopy, or just enough of them to connect alike."""
+        sides = [rows.select("canopy", "member", "weight") for rows in (probes, entries)]
+        both = sides[0].withColumn("probe", F.lit(True)).union(sides[1].withColumn("probe", F.lit(False)))
+        placed = settle(_in_tiles(both))
+        named = broadcast_if_small(settle(placed.select("member").distinct()))
+        sets = self.members.join(named, "member", "left_semi").drop("set_key", "group_key", "n_members")
+        # Small canopies share a task. Whatever else meets there by chance is filtered like any other pair.
+        shards = parts(total(placed, F.col("weight") * F.size("tiles")), TILE_SHINGLES)
+        dealt = sets.join(placed, "member").withColumn("tile", F.explode("tiles")).drop("tiles")
+        dealt = dealt.withColumn("shard", F.pmod("tile", F.lit(shards)))
+        schema = "left long, right long, similarity double" if every_link else "left long, right long"
+        return per_shard(dealt, shards, partial(_join_tiles, self.threshold, every_link), schema)
+
+    def _canopies_of_groups(self) -> DataFrame:
+        """Each prefix shingle belongs to the canopy of the group in which it comes relatively earliest.
+
+        Near copies agree on that group for most of their shingles, so each is sent to few canopies. A
+        shingle that only one set holds, or in which no group is strong, starts no link.
+        """
+        posted = self.members.where("member = group").select("*", F.posexplode("prefix").alias("place", "shingle"))
+        size, rest = F.col("size"), F.col("size") - F.col("lone") - F.col("place")
+        postings = posted.withColumn("strong", self.threshold.enough(rest, size, size))
+        by_shingle = postings.groupBy("shingle").agg(
+            F.max(F.struct(rest / size, "group")).group.alias("canopy"),
+            (F.max("strong") & (F.sum("n_members") > 1)).alias("useful"),
+        )
+        useful = settle(by_shingle.where("useful").drop("useful"))
+        return postings.join(useful, "shingle").groupBy("canopy", "group").agg(F.max("strong").alias("strong"))
 
-def _pivot_pairs(members: DataFrame, postings: DataFrame, rule: _Similarity) -> DataFrame:
-    """Each member with the first of its group, and the first of each group with the pivots it passes."""
-    passing = postings.where(rule.may_link(F.col("entry"), F.col("pivot"))).select("entry.group", "pivot.group")
-    pairs = passing.toDF("left", "right").union(members.select("member", "group"))
-    return pairs.where(F.col("left") != F.col("right")).distinct()
 
+def _with_first_probes(canopies: DataFrame) -> DataFrame:
+    """Flag a ``probe`` on all of a small canopy's strong members, or on a quarter of a tile of a large one's."""
+    one_in = canopies.where("strong").groupBy("canopy").agg(F.ceil(4 * F.sum("weight") / TILE_SHINGLES).alias("one_in"))
+    is_drawn = F.pmod(F.xxhash64("member", "canopy"), F.col("one_in")) == 0
+    return salted_lookup(canopies, one_in, "canopy", "member").withColumn("probe", F.col("strong") & is_drawn)
 
-def _remaining_pairs(members: DataFrame, postings: DataFrame, known: DataFrame, rule: _Similarity) -> DataFrame:
-    """The members of all pairs of groups that pass the filters, unless they are connected already.
 
-    Of two documents in different components, at least one lies outside the pivot's. Only those
-    outsiders probe the postings, so a large component is never joined with itself.
-    """
+def _unsettled(waiting: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Probes and entries for the pairs that could still join two components.
 
-    def with_component(rows, node, name):
-        joined = rows.join(known, F.col(node) == F.col("node"), "left")
-        return joined.withColumn(name, F.coalesce("component", node)).drop("node", "component")
-
-    placed = settle(with_component(members.select("member", "group"), "member", "part"))
-    parts = broadcast_if_small(settle(placed.select("group", "part").distinct()))
-    entries = postings.withColumn("group", F.col("entry.group")).join(parts, "group")
-    outsiders = with_component(entries, "pivot.group", "pivot_part").where("part != pivot_part")
-    probes = outsiders.select("shingle", F.col("entry").alias("probe"), F.col("part").alias("probe_part"), "pivot_part")
-    once = (F.col("part") == F.col("pivot_part")) | (F.col("part") > F.col("probe_part"))
-    passing = probes.join(entries, "shingle").where(once & rule.may_link(F.col("probe"), F.col("entry")))
-    group_pairs = passing.select(F.col("probe.group").alias("probe_group"), "probe_part", "group", "part").distinct()
-    expanded = group_pairs.join(placed.toDF("left", "probe_group", "probe_part"), ["probe_group", "probe_part"])
-    return expanded.join(placed.toDF("right", "group", "part"), ["group", "part"]).select("left", "right")
-
-
-def _verified(pairs: DataFrame, members: DataFrame, rule: _Similarity) -> DataFrame:
-    """The pairs whose whole sets are similar enough. Only the sets of members named in a pair are shuffled."""
-    pairs = settle(pairs)
-    named = settle(pairs.select(F.explode(F.array("left", "right")).alias("member")).distinct())
-    sets = members.join(broadcast_if_small(named), "member", "left_semi").select("member", "size", "shingles")
-    for side in ("left", "right"):
-        pairs = pairs.join(sets.toDF(side, f"{side}_size", f"{side}_set"), side)
-    overlap = F.size(F.array_intersect("left_set", "right_set")).cast("long")
-    return pairs.where(rule.enough(overlap, F.col("left_size"), F.col("right_size"))).select("left", "right")
-
-
-def _between_documents(links: DataFrame, sets: DataFrame) -> DataFrame:
-    """Turn links between rows into links between their ids."""
-    for side in ("left", "right"):
-        links = links.join(sets.select(F.col("row").alias(side), "doc_id"), side)
-        links = links.drop(side).withColumnRenamed("doc_id", side)
-    return links
+    One member of such a pair lies outside its canopy's largest component. Strong outsiders meet
+    everyone, and in a twin of the canopy, weak outsiders meet the strong insiders.
+    """
+    placed = waiting.join(known, F.col("doc_id") == F.col("node"), "left")
+    placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
+    sizes = placed.groupBy("canopy", "component").count()
+    largest = sizes.groupBy("canopy").agg(F.max(F.struct("count", "component")).component.alias("largest"))
+    placed = settle(salted_lookup(placed, largest, "canopy", "member"))
+    twins = placed.withColumn("canopy", -1 - F.col("canopy"))
+    strong, inside = F.col("strong"), F.col("component") == F.col("largest")
+    probes = placed.where(strong & ~inside).union(twins.where(~strong & ~inside))
+    return probes, placed.union(twins.where(strong & inside))
+
+
+def _in_tiles(sides: DataFrame) -> DataFrame:
+    """Cut each canopy's probes into rows and its entries into columns, and list the ``tiles`` that a member lies in."""
+    probe = F.col("probe")
+    n_rows, n_columns = (F.ceil(F.sum(F.when(side, F.col("weight"))) / TILE_SHINGLES) for side in (probe, ~probe))
+    grids = sides.groupBy("canopy").agg(n_rows.alias("n_rows"), n_columns.alias("n_columns")).dropna()
+    own = F.pmod(F.xxhash64("member"), F.when(probe, F.col("n_rows")).otherwise(F.col("n_columns")))
+    across = F.sequence(F.lit(0), F.when(probe, F.col("n_columns")).otherwise(F.col("n_rows")) - 1)
+
+    def tile(other):
+        return F.when(probe, F.xxhash64("canopy", own, other)).otherwise(F.xxhash64("canopy", other, own))
+
+    in_grids = salted_lookup(sides, grids, "canopy", "member").dropna()
+    return in_grids.select("member", "weight", "probe", F.transform(across, tile).alias("tiles"))
+
+
+def _join_tiles(threshold: Threshold, every_link: bool, _: int, rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    is_probe = rows["probe"].to_numpy()
+    left, right, similarity = verified_links(Members(rows.filter(is_probe)), Members(rows.filter(~is_probe)), threshold)
+    if every_link:
+        yield pa.record_batch([*np.sort([left, right], axis=0), similarity], ["left", "right", "similarity"])
+    else:
+        yield pa.record_batch(list(smallest_connected(left, right)), ["left", "right"])
+
+
+def _shingle_sets(texts: DataFrame, threshold: Threshold, length: int) -> DataFrame:
+    with ScratchScope(texts.sparkSession) as scope:
+        blocks = Blocks(texts)
+        frequencies = blocks.count_keys(lambda batch: _shingles(batch, length)[0], 6, sum_by_key)
+        sets = blocks.with_counts(frequencies, partial(_describe_sets, threshold, length), _SETS)
+        return scope.keep(settle(sets.withColumn("member", F.monotonically_increasing_id())))
+
+
+def _shingles(texts: pa.BinaryArray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct shingles in order of hash, and the bounds between the texts."""
+    words = split_words(texts, lower=True)
+    n_words = np.diff(words.bounds)
+    padded_bounds = bounds_of(np.where(n_words > 0, np.maximum(n_words, length), 0))
+    padded = np.zeros(padded_bounds[-1], np.uint64)
+    padded[ranges(padded_bounds[:-1], n_words)] = words.hashes()
+    hashes = run_hashes(padded, length)[window_starts(padded_bounds, length)]
+    bounds = bounds_of(np.maximum(np.diff(padded_bounds) - length + 1, 0))
+    for start, end in zip(bounds.tolist(), bounds[1:].tolist()):
+        hashes[start:end].sort()
+    distinct = changes(hashes) | changes(owners_of(bounds))
+    return hashes[distinct], bounds_of(sums(distinct, bounds))
+
+
+def _describe_sets(threshold: Threshold, length: int, block: Block, totals: Counter) -> Iterator[pa.RecordBatch]:
+    hashes, bounds = _shingles(block.texts, length)
+    frequencies, sizes = totals(hashes), np.diff(bounds)
+    lone, prefix_sizes = sums(frequencies == 1, bounds), threshold.prefix_sizes(sizes)
+    set_keys, group_keys, prefixes, shingles = ([None] * len(sizes) for _ in range(4))
+    for row in np.flatnonzero(lone < prefix_sizes):
+        own = slice(bounds[row], bounds[row + 1])
+        ordered = hashes[own][np.argsort(frequencies[own], kind="stable")].view(np.int64)
+        prefix = ordered[: prefix_sizes[row]]
+        set_keys[row] = hashlib.sha256(ordered).digest()
+        group_keys[row] = hashlib.sha256(np.append(prefix, sizes[row])).digest()
+        prefixes[row], shingles[row] = prefix[lone[row] :], ordered[lone[row] :]
+    yield pa.record_batch(
+        {
+            "doc_id": block.ids,
+            "size": sizes,
+            "lone": lone,
+            "set_key": set_keys,
+            "group_key": group_keys,
+            "prefix": prefixes,
+            "shingles": shingles,
+        }
+    )

@@ -69,15 +69,23 @@ def smallest_reachable(nodes, links):
     return label
 
 
-def near_duplicate_components(rows, threshold=0.8, length=5):
+def shingle_sets(rows, length):
     sets = []
     for doc_id, text in with_ids(rows):
         split = words(lower(text))
         starts = range(max(len(split) - length + 1, 1) if split else 0)
-        sets.append((doc_id, {tuple(split[start : start + length]) for start in starts}))
-    least = Fraction(str(threshold))
-    links = [(a, b) for (a, x), (b, y) in combinations(sets, 2) if x and len(x & y) >= least * len(x | y)]
-    label = smallest_reachable([doc_id for doc_id, _ in sets], links)
+        sets.append((doc_id, frozenset(tuple(split[start : start + length]) for start in starts)))
+    return sets
+
+
+def similar_pairs(sets, threshold):
+    pairs = ((a, b, Fraction(len(x & y), len(x | y))) for (a, x), (b, y) in combinations(sets, 2) if x)
+    return [(a, b, float(similarity)) for a, b, similarity in pairs if similarity >= Fraction(str(threshold))]
+
+
+def near_duplicate_components(rows, threshold=0.8, length=5):
+    sets = shingle_sets(rows, length)
+    label = smallest_reachable([doc_id for doc_id, _ in sets], [pair[:2] for pair in similar_pairs(sets, threshold)])
     return [(doc_id, len(shingles), label[doc_id]) for doc_id, shingles in sets]
 
 

@@ -4,7 +4,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from siftwood.llm import blocks, components, excerpts, frames
+from siftwood.llm import blocks, components, excerpts, frames, jaccard_join
 from tests.llm.corpora import DOCUMENT
 
 # Names that the operators use for their own columns.
@@ -29,6 +29,7 @@ def limits(request, monkeypatch):
             (excerpts, "BUCKET_BYTES", 20_000),
             (excerpts, "PENDING_EXCERPTS", 50),
             (components, "LINKS_PER_TASK", 40),
+            (jaccard_join, "TILE_SHINGLES", 3000),
             (frames, "BROADCAST_ROWS", -1),
         ]:
             monkeypatch.setattr(module, name, value)

@@ -5,9 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from siftwood.llm import components, exact_dedup
+from siftwood.llm import components, exact_dedup, jaccard_join
 from siftwood.llm.exact_dedup import find_exact_copies, merge_tree
-from siftwood.llm.jaccard_join import near_duplicate_components
+from siftwood.llm.jaccard_join import near_duplicate_components, similar_pairs
 from tests.comparing import tuples
 from tests.llm import brute_force
 from tests.llm.corpora import awkward_corpus, edited, prose
@@ -57,7 +57,8 @@ def test_near_copies_match_brute_force(table, limits):
 
 
 @pytest.mark.parametrize(("threshold", "shingle_words"), [(0.8, 1), (0.6, 2), (1.0, 1)])
-def test_no_link_is_lost_among_many_borderline_sets(table, threshold, shingle_words):
+def test_no_link_is_lost_among_many_borderline_sets(table, monkeypatch, threshold, shingle_words):
+    monkeypatch.setattr(jaccard_join, "TILE_SHINGLES", 2000)
     rng = random.Random(shingle_words)
     rows = [(number, " ".join(rng.choices("abcdefghijklmnop", k=rng.randrange(14)))) for number in range(300)]
     rows += [(300 + number, edited(prose(number % 3, 20), number, 5)) for number in range(200)]
@@ -65,6 +66,29 @@ def test_no_link_is_lost_among_many_borderline_sets(table, threshold, shingle_wo
     assert sorted(tuples(found)) == sorted(brute_force.near_duplicate_components(rows, threshold, shingle_words))
 
 
+def test_large_crowds_of_near_copies_and_of_near_misses(table):
+    def variant(original, number, places):
+        return " ".join(f"x{number}" if place in places else word for place, word in enumerate(original.split()))
+
+    # One changed word costs the short text 5 of 80 shingles, so its variants link only if changed at one place.
+    close, far = prose(1, 400), prose(2, 84)
+    rows = [(number, variant(close, number, [number % 400])) for number in range(3000)]
+    rows += [(number, variant(far, number, [5 + number % 10 * 7])) for number in range(3000, 6000)]
+    sizes = dict(near_duplicate_components(table(rows)).groupBy("component_id").count().collect())
+    assert sizes == {0: 3000, **dict.fromkeys(range(3000, 3010), 300)}
+
+
+def test_every_link_between_different_sets_is_listed_once(table):
+    rows = awkward_corpus()
+    sets = brute_force.shingle_sets(rows, 5)
+    set_ids = {shingles: doc_id for doc_id, shingles in reversed(sets)}
+    expected = brute_force.similar_pairs(sorted((doc_id, shingles) for shingles, doc_id in set_ids.items()), 0.7)
+    found = similar_pairs(table(rows), 0.7)
+    assert sorted(tuples(found.pairs)) == expected
+    copies = {(doc_id, set_ids[shingles]) for doc_id, shingles in sets if shingles and set_ids[shingles] != doc_id}
+    assert set(tuples(found.sets.where("doc_id != set_id"))) == copies
+
+
 def test_the_threshold_is_inclusive_and_links_chain(table):
     words = prose(8, 104).split()
     rows = [(number, " ".join(words[: size + 4])) for number, size in [(9, 100), (7, 80), (8, 64), (1, 51)]]
