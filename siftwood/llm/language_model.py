@@ -41,7 +41,10 @@ SHARD_BYTES = 5 << 20
 TOKENS_PER_TASK = 1_400_000
 
 _SLICE_BYTES = 4 << 20
-_FRACTION = 1 << 32
+
+# Log probabilities are added as whole numbers of these steps, so that the order of addition cannot change them.
+# Sampled ones are far less exact than counted ones, and their further digits would only swell the shuffle.
+_COUNTED_STEP, _SAMPLED_STEP = 2.0**-32, 2.0**-20
 
 _OCCURRENCES = Channel("occurrences", context=WORDS, word=WORDS, count=np.uint32)
 _TOKENS = Channel("tokens", context=WORDS, word=WORDS, doc_id=np.int64)
@@ -57,7 +60,7 @@ _PAIR_SAMPLE = Channel("pair sample", tables=np.int64)
 _WORD_SAMPLE = Channel("word sample", after=np.int64, customers=np.int64, tables=np.int64)
 _TOTALS = Channel("totals", amounts=(np.float64, 5))
 _QUESTIONS = Channel("questions", key=np.uint64)
-_SUMS = Channel("sums", **dict.fromkeys(["doc_id", "n_tokens", "n_known", "base_score", "score"], np.int64))
+_SUMS = Channel("sums", **dict.fromkeys(["doc_id", "n_tokens", "n_unknown", "base_score", "score"], np.int64))
 
 _TOTAL_NAMES = ("tokens", "words", "customers", "tables", "weight")
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
@@ -304,16 +307,15 @@ class _Predictor:
         scores = np.log10(self._mean_probability(keys, *np.divmod(pairs, len(keys)), known, parcels))
         base_scores = np.log10((known.count + 0.5) / (self.n_tokens + 0.5 * (self.n_words + 1)))
 
-        # Scores are added in fixed point, so that the order of addition cannot change them.
         first, lengths = runs(changes(ids))
         yield _SUMS.send(
             shard_of(mix(ids[first].view(np.uint64)), self.document_shards),
             shard,
             doc_id=ids[first],
             n_tokens=lengths,
-            n_known=np.add.reduceat((known.count > 0)[words], first),
-            base_score=np.add.reduceat(np.rint(base_scores * _FRACTION).astype(np.int64)[words], first),
-            score=np.add.reduceat(np.rint(scores * _FRACTION).astype(np.int64)[places], first),
+            n_unknown=np.add.reduceat((known.count == 0)[words], first),
+            base_score=np.add.reduceat(np.rint(base_scores / _COUNTED_STEP).astype(np.int64)[words], first),
+            score=np.add.reduceat(np.rint(scores / _SAMPLED_STEP).astype(np.int64)[places], first),
         )
 
     def _mean_probability(self, keys, contexts, words, known, parcels: pa.Table) -> np.ndarray:
@@ -341,8 +343,16 @@ class _Predictor:
 def _add_scores(_: int, parcels: pa.Table) -> Iterator[pa.RecordBatch]:
     amounts = pa.table(vars(_SUMS.read(parcels)))
     sums = amounts.group_by("doc_id", use_threads=False).aggregate([(name, "sum") for name in list(_SUMS.columns)[1:]])
-    ids, n_tokens, n_known, base_score, score = (column.to_numpy() for column in sums.columns)
-    yield pa.record_batch([ids, n_tokens, n_known, base_score / _FRACTION, score / _FRACTION], list(_SUMS.columns))
+    ids, n_tokens, n_unknown, base_score, score = (column.to_numpy() for column in sums.columns)
+    yield pa.record_batch(
+        {
+            "doc_id": ids,
+            "n_tokens": n_tokens,
+            "n_known": n_tokens - n_unknown,
+            "base_score": base_score * _COUNTED_STEP,
+            "score": score * _SAMPLED_STEP,
+        }
+    )
 
 
 def _token_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
