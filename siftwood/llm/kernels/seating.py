@@ -101,5 +101,5 @@ def _draw_count(mean: np.ndarray, variance: np.ndarray, random: np.random.Genera
     mean = np.maximum(mean, 1e-12)
     excess = np.clip(np.abs(variance / mean - 1), 1e-6, np.where(variance < mean, 1, 1e3))
     trials = np.ceil(mean / excess).astype(np.int64)
-    narrow, wide = random.binomial(trials, np.minimum(mean / trials, 1)), random.poisson(random.gamma(mean / excess, excess))
-    return np.where(variance < mean, narrow, wide)
+    narrow = random.binomial(trials, np.minimum(mean / trials, 1))
+    return np.where(variance < mean, narrow, random.poisson(random.gamma(mean / excess, excess)))

@@ -4,20 +4,17 @@ Every word has a restaurant for the words that follow it. Each of its tables sen
 parent that all those restaurants share, whose own base is uniform over the vocabulary and one unknown
 word. A text's probability takes, for each token, the mean prediction of several sampled seatings.
 
-Nothing is pruned, and nothing but a few totals is collected or broadcast. Pairs of words lie in a square
-grid of shards, where the context picks the row and the word the column. That spreads a common word's
-restaurant over a whole row, while any word reaches only one row and one column. Words have shards of
-their own, which hold the parent and each restaurant's totals. A sweep reseats the pair shards, sums
-their tables per word, reseats the parent, and sends its new weights back. A pair seen once always has
-exactly one table, so only repeated pairs take part.
+Nothing is pruned, and only a few numbers per shard are ever collected. ``pair_sampler`` says how the
+model is sharded. To be scored, tokens go to their pair's shard, which asks the word shards for the rest.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
+from itertools import count, islice
 from types import SimpleNamespace
 
 import numpy as np
@@ -26,61 +23,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwood.llm.frames import parts, texts_of, total
-from siftwood.llm.kernels.ragged import changes, find, portions, runs, tally
+from siftwood.llm.kernels.ragged import changes, find, portions, runs
 from siftwood.llm.kernels.seating import Restaurants
-from siftwood.llm.kernels.words import by_size, codes_in, encode, hash_strings, mix, shard_of, split_words
+from siftwood.llm.kernels.words import mix, shard_of
+from siftwood.llm.pair_sampler import (
+    DRAWS,
+    LOADS,
+    PAIR_SEATING,
+    PAIRS,
+    REPEATED_PAIRS,
+    REPEATED_WORDS,
+    SHARD_WORDS,
+    TOTALS,
+    WORD_COUNTS,
+    WORD_SEATING,
+    PairSampler,
+    Totals,
+    coded,
+    spelled,
+    token_pairs,
+)
 from siftwood.llm.parcels import PARCEL, WORDS, Channel, on_channels, per_shard, per_shard_with, store
 from siftwood.operators.frames import spread
 from siftwood.sources.workspace import ScratchScope, release
 
-# The end of a text, which is also the context of its first word. Words are lower-cased, so none equals it.
-BOUNDARY = b"END"
-
 # The text whose pairs make up one shard, and the most tokens of a shard's pairs that one task scores.
 SHARD_BYTES = 5 << 20
 TOKENS_PER_TASK = 1_400_000
 
-_SLICE_BYTES = 4 << 20
-
 # Log probabilities are added as whole numbers of these steps, so that the order of addition cannot change them.
 # Sampled ones are far less exact than counted ones, and their further digits would only swell the shuffle.
 _COUNTED_STEP, _SAMPLED_STEP = 2.0**-32, 2.0**-20
+_QUESTIONS_AT_ONCE = 1 << 17
 
-_OCCURRENCES = Channel("occurrences", context=WORDS, word=WORDS, count=np.uint32)
 _TOKENS = Channel("tokens", context=WORDS, word=WORDS, doc_id=np.int64)
-# A pair shard lists its words by hash, and a pair is two positions in that list.
-_SHARD_WORDS = Channel("shard words", key=np.uint64)
-_PAIRS = Channel("pairs", step=np.int64, customers=np.int64)
-_REPEATED_WORDS = Channel("repeated words", key=np.uint64)
-_REPEATED = Channel("repeated", context=np.int32, word=np.int32, customers=np.int64)
-_WORD_COUNTS = Channel("word counts", key=np.uint64, count=np.int64, lone_after=np.int64, lone_before=np.int64)
-_TABLES = Channel("tables", key=np.uint64, after=np.int64, serving=np.int64)
-_DRAWS = Channel("draws", appetite=np.float32, weight=np.float32)
-_PAIR_SAMPLE = Channel("pair sample", tables=np.int64)
-_WORD_SAMPLE = Channel("word sample", after=np.int64, customers=np.int64, tables=np.int64)
-_TOTALS = Channel("totals", amounts=(np.float64, 5))
 _QUESTIONS = Channel("questions", key=np.uint64)
-_SUMS = Channel("sums", **dict.fromkeys(["doc_id", "n_tokens", "n_unknown", "base_score", "score"], np.int64))
-
-_TOTAL_NAMES = ("tokens", "words", "customers", "tables", "weight")
+_AMOUNTS = ("n_tokens", "n_unknown", "base_score", "score")
+_SUMS = Channel("sums", doc_id=np.int64, **dict.fromkeys(_AMOUNTS, np.int64))
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 @dataclass(frozen=True)
 class PitmanYorModel:
-    """The counts and sampled seatings, as tables in the shared folder."""
+    """The counts and sampled seatings, as tables in the shared folder.
 
+    ``totals`` has an entry per kept seating, and ``loads`` each pair shard's tokens per byte of text.
+    """
+
+    sampler: PairSampler
     pairs: DataFrame
     words: DataFrame
-    predictor: _Predictor
+    totals: list[Totals]
+    loads: np.ndarray
 
     @property
     def n_tokens(self) -> int:
-        return self.predictor.n_tokens
+        return int(self.totals[0].tokens)
 
     @property
     def n_words(self) -> int:
-        return self.predictor.n_words
+        return int(self.totals[0].words)
 
     def score(self, documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """A row per id: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
@@ -92,15 +94,14 @@ class PitmanYorModel:
         left out, and rows that share an id add up to one result. Other columns are ignored. An empty
         table gives an empty result.
         """
-        texts, shards = texts_of(documents, id_col, text_col), self.predictor.sampler.pair_shards
-        growth = total(texts, F.length("text") + 1) / max(self.predictor.n_bytes, 1)
-        copies = np.maximum(np.ceil(self.predictor.loads * growth / TOKENS_PER_TASK), 1).astype(np.int64)
-        predictor, tasks = replace(self.predictor, loads=copies), int(copies.sum())
+        texts = texts_of(documents, id_col, text_col)
+        copies = np.maximum(np.ceil(self.loads * _size(texts) / TOKENS_PER_TASK), 1).astype(np.int64)
+        predictor, tasks = _Predictor(self.sampler, self.totals, copies), int(copies.sum())
 
         tokens = spread(texts).mapInArrow(predictor.deal_tokens, PARCEL)
         questions = per_shard(tokens, tasks, predictor.ask)
-        answers = per_shard_with(questions, self.words, predictor.sampler.word_shards, predictor.answer)
-        pairs = self.pairs if tasks == shards else self.pairs.mapInArrow(predictor.copy_shards, PARCEL)
+        answers = per_shard_with(questions, self.words, self.sampler.word_shards, predictor.answer)
+        pairs = self.pairs if tasks == len(copies) else self.pairs.mapInArrow(predictor.copy_shards, PARCEL)
         sums = per_shard_with(tokens, answers.union(pairs), tasks, predictor.predict)
         scores = per_shard(sums, predictor.document_shards, _add_scores, _SCORES)
         return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
@@ -127,186 +128,94 @@ def fit_language_model(
     """
     if burn_in < 0 or samples < 1:
         raise ValueError("At least one seating must be sampled")
-    spark, texts = documents.sparkSession, texts_of(documents, id_col, text_col)
-    n_bytes = total(texts, F.length("text") + 1)
-    sampler = _Sampler(contexts, parent, math.ceil(math.sqrt(parts(n_bytes, SHARD_BYTES, 9))), seed)
-    pair_shards = sampler.pair_shards
-    with ScratchScope(spark) as scope:
+    texts = texts_of(documents, id_col, text_col)
+    n_bytes = _size(texts)
+    sampler = PairSampler(contexts, parent, math.ceil(math.sqrt(parts(n_bytes, SHARD_BYTES, 9))), seed)
+    with ScratchScope(documents.sparkSession) as scope:
         occurrences = spread(texts).mapInArrow(sampler.deal_pairs, PARCEL)
-        counted = store(per_shard(occurrences, pair_shards, sampler.count_pairs))
-        pairs = scope.keep(store(on_channels(counted, _SHARD_WORDS, _PAIRS)))
-        repeated = store(on_channels(counted, _REPEATED_WORDS, _REPEATED))
-        words = per_shard(on_channels(counted, _WORD_COUNTS), sampler.word_shards, sampler.count_words)
-        words = scope.keep(store(words))
-        loads = _shard_loads(counted, pair_shards)
+        counted = store(per_shard(occurrences, sampler.pair_shards, sampler.count_pairs))
+        pairs = scope.keep(store(on_channels(counted, SHARD_WORDS, PAIRS)))
+        repeated = store(on_channels(counted, REPEATED_WORDS, REPEATED_PAIRS))
+        word_counts = per_shard(on_channels(counted, WORD_COUNTS), sampler.word_shards, sampler.count_words)
+        words = scope.keep(store(word_counts))
+        loads = LOADS.read(on_channels(counted, LOADS).toArrow())
         release(counted)
 
-        random, state, totals, kept, kept_totals = np.random.default_rng(seed), None, None, [], []
-        for sweep in range(burn_in + samples):
-            inputs = repeated if state is None else repeated.union(on_channels(state, _DRAWS))
-            seated = per_shard(inputs, pair_shards, partial(sampler.reseat_pairs, sweep, totals))
-            rate = parent.draw_appetite(totals.tables, random) / (totals.words + 1) if totals else 1.0
-            previous, state = state, store(per_shard(seated.union(words), pair_shards, partial(sampler.reseat_parent, sweep, rate)))
-            totals = _add_totals(state)
-            totals.weight += float(parent.draw_weights(0, 0, rate, random))
-            if previous is not None:
-                release(previous)
-            if sweep >= burn_in:
-                kept.append(scope.keep(store(on_channels(state, _PAIR_SAMPLE, _WORD_SAMPLE))))
-                kept_totals.append((totals.customers, totals.tables))
-
-    for seating in kept:
-        pairs, words = pairs.union(on_channels(seating, _PAIR_SAMPLE)), words.union(on_channels(seating, _WORD_SAMPLE))
-    predictor = _Predictor(sampler, n_bytes, int(totals.tokens), int(totals.words), np.array(kept_totals), loads)
-    return PitmanYorModel(pairs, words, predictor)
-
-
-@dataclass(frozen=True)
-class _Sampler:
-    contexts: Restaurants
-    parent: Restaurants
-    side: int
-    seed: int
-
-    @property
-    def pair_shards(self) -> int:
-        return self.side**2
-
-    @property
-    def word_shards(self) -> int:
-        return parts(self.pair_shards, 4, 8)
-
-    def pair_homes(self, keys: np.ndarray, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        lines = shard_of(keys, self.side)
-        return (lines * self.side)[contexts] + lines[words]
-
-    def word_homes(self, keys: np.ndarray) -> np.ndarray:
-        return shard_of(keys, self.word_shards)
-
-    def deal_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, contexts, words, vocabulary in _token_pairs(batches):
-            pairs, counts = tally(contexts << 32 | words)
-            contexts, words = pairs >> 32, pairs & 0xFFFFFFFF
-            homes = self.pair_homes(hash_strings(vocabulary), contexts, words)
-            yield _OCCURRENCES.send(homes, 0, count=counts, **_spelled(contexts, words, vocabulary))
-
-    def count_pairs(self, shard: int, parcels: pa.Table) -> Iterator[pa.RecordBatch]:
-        seen = _OCCURRENCES.read(parcels)
-        keys, contexts, words = _coded(seen)
-        pairs, places = np.unique(contexts * len(keys) + words, return_inverse=True)
-        customers = np.bincount(places, seen.count).astype(np.int64)
-        contexts, words = np.divmod(pairs, len(keys))
-        lone = customers == 1
-        yield _SHARD_WORDS.send(shard, shard, key=keys)
-        yield _PAIRS.send(shard, int(customers.sum()), step=np.diff(pairs, prepend=0), customers=customers)
-        yield _WORD_COUNTS.send(
-            self.word_homes(keys),
-            shard,
-            key=keys,
-            count=np.bincount(words, customers, len(keys)),
-            lone_after=np.bincount(contexts[lone], minlength=len(keys)),
-            lone_before=np.bincount(words[lone], minlength=len(keys)),
-        )
-        involved, codes = np.unique(np.concatenate([contexts[~lone], words[~lone]]), return_inverse=True)
-        contexts, words = np.split(codes, 2)
-        yield _REPEATED_WORDS.send(shard, shard, key=keys[involved])
-        yield _REPEATED.send(shard, shard, context=contexts, word=words, customers=customers[~lone])
-
-    def count_words(self, shard: int, parcels: pa.Table) -> Iterator[pa.RecordBatch]:
-        seen = _WORD_COUNTS.read(parcels)
-        keys, places = np.unique(seen.key, return_inverse=True)
-        added = {name: np.bincount(places, getattr(seen, name)) for name in ("count", "lone_after", "lone_before")}
-        yield _WORD_COUNTS.send(shard, shard, key=keys, **added)
-
-    def reseat_pairs(self, sweep: int, totals, shard: int, parcels: pa.Table) -> Iterator[pa.RecordBatch]:
-        keys, pairs = _REPEATED_WORDS.read(parcels).key, _REPEATED.read(parcels)
-        if totals is None:
-            # The chain starts from the power law by which a restaurant's tables grow with its customers.
-            tables = np.rint(pairs.customers**self.contexts.discount).astype(np.int64)
-        else:
-            drawn = _DRAWS.answers(parcels, self.word_homes(keys))
-            rates = drawn.appetite[pairs.context].astype(float) * drawn.weight[pairs.word] / totals.weight
-            tables = self.contexts.draw_tables(pairs.customers, rates, self._random(sweep, 1, shard))
-        yield _PAIR_SAMPLE.send(shard, sweep, tables=tables)
-        after, serving = (np.bincount(side, tables, len(keys)) for side in (pairs.context, pairs.word))
-        yield _TABLES.send(self.word_homes(keys), shard, key=keys, after=after, serving=serving)
-
-    def reseat_parent(self, sweep: int, rate: float, shard: int, parcels: pa.Table) -> Iterator[pa.RecordBatch]:
-        yield from _PAIR_SAMPLE.select(parcels).to_batches()
-        words, seated, random = _WORD_COUNTS.read(parcels), _TABLES.read(parcels), self._random(sweep, 0, shard)
-        if not len(words.key):
-            return
-        places, size = np.searchsorted(words.key, seated.key), len(words.key)
-        after = words.lone_after + np.bincount(places, seated.after, size).astype(np.int64)
-        customers = words.lone_before + np.bincount(places, seated.serving, size).astype(np.int64)
-        tables = self.parent.draw_tables(customers, np.full(size, rate), random)
-        weights = self.parent.draw_weights(customers, tables, rate, random)
-        appetites = self.contexts.draw_appetite(after, random)
-        yield _DRAWS.send(seated.sender, shard, appetite=appetites[places], weight=weights[places])
-        yield _WORD_SAMPLE.send(shard, sweep, after=after, customers=customers, tables=tables)
-        amounts = [words.count.sum(), size, customers.sum(), tables.sum(), weights.sum()]
-        yield _TOTALS.send(shard, sweep, amounts=np.array([amounts]))
-
-    def _random(self, sweep: int, level: int, shard: int) -> np.random.Generator:
-        """The same draws on every attempt of a task."""
-        return np.random.default_rng([self.seed, sweep, level, shard])
+        kept = []
+        for state, totals in islice(_sweeps(sampler, repeated, words), burn_in, burn_in + samples):
+            seating = scope.keep(store(on_channels(state, PAIR_SEATING, WORD_SEATING)))
+            pairs = pairs.union(on_channels(seating, PAIR_SEATING))
+            words = words.union(on_channels(seating, WORD_SEATING))
+            kept.append(totals)
+    per_byte = np.bincount(loads.sender, loads.tokens, sampler.pair_shards) / max(n_bytes, 1)
+    return PitmanYorModel(sampler, pairs, words, kept, per_byte)
+
+
+def _sweeps(sampler: PairSampler, repeated: DataFrame, words: DataFrame) -> Iterator[tuple[DataFrame, Totals]]:
+    """The state after each sweep. It is a written table, so a lost executor costs at most one sweep's tasks."""
+    random, state, totals = np.random.default_rng(sampler.seed), None, None
+    for sweep in count():
+        inputs = repeated if state is None else repeated.union(on_channels(state, DRAWS))
+        seated = per_shard(inputs, sampler.pair_shards, partial(sampler.reseat_pairs, sweep, totals))
+        rate = sampler.parent.draw_appetite(totals.tables, random) / (totals.words + 1) if totals else 1.0
+        reseated = per_shard(seated.union(words), sampler.pair_shards, partial(sampler.reseat_parent, sweep, rate))
+        previous, state = state, store(reseated)
+        if previous is not None:
+            release(previous)
+        totals = Totals(*TOTALS.read(on_channels(state, TOTALS).toArrow()).amounts.sum(axis=0).tolist())
+        unknown_word = float(sampler.parent.draw_weights(0, 0, rate, random))
+        totals = totals._replace(weight=totals.weight + unknown_word)
+        yield state, totals
 
 
 @dataclass(frozen=True)
 class _Predictor:
-    """``loads`` are the training tokens of each pair shard, or while scoring, the tasks that share its work."""
+    """A pair shard with very common pairs has several ``copies``, and a document's id chooses among them."""
 
-    sampler: _Sampler
-    n_bytes: int
-    n_tokens: int
-    n_words: int
-    parent_totals: np.ndarray
-    loads: np.ndarray
+    sampler: PairSampler
+    totals: list[Totals]
+    copies: np.ndarray
 
     @property
     def answers(self) -> Channel:
-        per_sample = (np.int64, (len(self.parent_totals),))
-        return Channel("answers", count=np.int64, after=per_sample, customers=per_sample, tables=per_sample)
+        per_sample = (np.int64, (len(self.totals),))
+        return Channel("answers", count=np.int64, **dict.fromkeys(WORD_SEATING.columns, per_sample))
 
     @property
     def document_shards(self) -> int:
-        return parts(self.loads.sum(), 2)
+        return parts(self.copies.sum(), 2)
 
     def deal_tokens(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A shard with a very common pair has several copies, and a document's id chooses among them."""
-        for ids, contexts, words, vocabulary in _token_pairs(batches):
-            homes = self.sampler.pair_homes(hash_strings(vocabulary), contexts, words)
-            homes += self.sampler.pair_shards * (shard_of(mix(ids.view(np.uint64)), 1 << 31) % self.loads[homes])
-            yield _TOKENS.send(homes, 0, doc_id=ids, **_spelled(contexts, words, vocabulary))
+        for ids, contexts, words, vocabulary in token_pairs(batches):
+            homes = self.sampler.pair_homes(vocabulary, contexts, words)
+            homes += len(self.copies) * (shard_of(mix(ids.view(np.uint64)), 1 << 31) % self.copies[homes])
+            yield _TOKENS.send(homes, 0, doc_id=ids, **spelled(contexts, words, vocabulary))
 
     def copy_shards(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, shard in enumerate(batch["shard"].to_pylist()):
-                for copy in range(self.loads[shard]):
-                    yield batch.slice(row, 1).set_column(0, "shard", pa.array([shard + copy * self.sampler.pair_shards]))
+                for copy in range(self.copies[shard]):
+                    yield batch.slice(row, 1).set_column(0, "shard", pa.array([shard + copy * len(self.copies)]))
 
     def ask(self, shard: int, parcels: pa.Table) -> Iterator[pa.RecordBatch]:
-        keys, _, _ = _coded(_TOKENS.read(parcels))
+        _, keys, _, _ = _read_tokens(parcels)
         yield _QUESTIONS.send(self.sampler.word_homes(keys), shard, key=keys)
 
     def answer(self, shard: int, questions: pa.Table, parcels: pa.Table) -> Iterator[pa.RecordBatch]:
-        words, seatings = _WORD_COUNTS.read(parcels), _WORD_SAMPLE.read(parcels)
-        known = {name: self._by_sample(getattr(seatings, name)) for name in _WORD_SAMPLE.columns}
+        words, seatings = WORD_COUNTS.read(parcels), WORD_SEATING.read(parcels)
+        known = {name: self._by_sample(getattr(seatings, name)) for name in WORD_SEATING.columns}
         known = {name: _with_zero_row(values) for name, values in {"count": words.count, **known}.items()}
-        for part in portions(questions["size"].to_numpy(), 1 << 17):
+        for part in portions(questions["size"].to_numpy(), _QUESTIONS_AT_ONCE):
             asked = _QUESTIONS.read(questions[part])
             places = find(words.key, asked.key)
             yield self.answers.send(asked.sender, shard, **{name: values[places] for name, values in known.items()})
 
     def predict(self, shard: int, own: pa.Table, parcels: pa.Table) -> Iterator[pa.RecordBatch]:
-        tokens = _TOKENS.read(own)
-        ids, (keys, contexts, words) = tokens.doc_id, _coded(tokens)
-        del tokens
+        ids, keys, contexts, words = _read_tokens(own)
         pairs, places = np.unique(contexts * len(keys) + words, return_inverse=True)
         known = self.answers.answers(parcels, self.sampler.word_homes(keys))
         scores = np.log10(self._mean_probability(keys, *np.divmod(pairs, len(keys)), known, parcels))
-        base_scores = np.log10((known.count + 0.5) / (self.n_tokens + 0.5 * (self.n_words + 1)))
-
+        base_scores = np.log10((known.count + 0.5) / (self.totals[0].tokens + 0.5 * (self.totals[0].words + 1)))
         first, lengths = runs(changes(ids))
         yield _SUMS.send(
             shard_of(mix(ids[first].view(np.uint64)), self.document_shards),
@@ -318,63 +227,39 @@ class _Predictor:
             score=np.add.reduceat(np.rint(scores / _SAMPLED_STEP).astype(np.int64)[places], first),
         )
 
-    def _mean_probability(self, keys, contexts, words, known, parcels: pa.Table) -> np.ndarray:
-        shard_words, trained = _SHARD_WORDS.read(parcels).key, _PAIRS.read(parcels)
+    def _mean_probability(
+        self, keys: np.ndarray, contexts: np.ndarray, words: np.ndarray, known: SimpleNamespace, parcels: pa.Table
+    ) -> np.ndarray:
+        shard_words, trained = SHARD_WORDS.read(parcels).key, PAIRS.read(parcels)
         codes = find(shard_words, keys)
-        wanted = np.where((codes[contexts] < 0) | (codes[words] < 0), -1, codes[contexts] * len(shard_words) + codes[words])
-        places = find(np.cumsum(trained.step), wanted)
+        both_known = (codes[contexts] >= 0) & (codes[words] >= 0)
+        numbers = np.where(both_known, codes[contexts] * len(shard_words) + codes[words], -1)
+        places = find(np.cumsum(trained.step), numbers)
         customers = _with_zero_row(trained.customers)[places]
-        is_repeated = customers > 1
-        sampled = self._by_sample(_PAIR_SAMPLE.read(parcels).tables)[np.cumsum(trained.customers > 1)[places[is_repeated]] - 1]
-
-        probability, tables, visits = 0.0, np.minimum(customers, 1), known.count[contexts]
-        for sample, totals in enumerate(self.parent_totals):
-            counts = known.customers[:, sample], known.tables[:, sample]
-            shared = self.sampler.parent.predict(*counts, *totals, 1 / (self.n_words + 1))[words]
-            tables[is_repeated] = sampled[:, sample]
-            probability += self.sampler.contexts.predict(customers, tables, visits, known.after[contexts, sample], shared)
-        return probability / len(self.parent_totals)
+        among_repeated = np.cumsum(trained.customers > 1)[places[customers > 1]] - 1
+        sampled = self._by_sample(PAIR_SEATING.read(parcels).tables)[among_repeated]
+
+        probability, tables = 0.0, np.minimum(customers, 1)
+        for sample, totals in enumerate(self.totals):
+            in_parent = known.customers[:, sample], known.tables[:, sample], totals.customers, totals.tables
+            shared = self.sampler.parent.predict(*in_parent, 1 / (totals.words + 1))
+            tables[customers > 1] = sampled[:, sample]
+            in_context = customers, tables, known.count[contexts], known.after[contexts, sample]
+            probability += self.sampler.contexts.predict(*in_context, shared[words])
+        return probability / len(self.totals)
 
     def _by_sample(self, values: np.ndarray) -> np.ndarray:
         """The records of all kept sweeps, which arrive one sweep after another, as a column per sweep."""
-        return values.reshape(len(self.parent_totals), -1).T
+        return values.reshape(len(self.totals), -1).T
 
 
-def _add_scores(_: int, parcels: pa.Table) -> Iterator[pa.RecordBatch]:
-    amounts = pa.table(vars(_SUMS.read(parcels)))
-    sums = amounts.group_by("doc_id", use_threads=False).aggregate([(name, "sum") for name in list(_SUMS.columns)[1:]])
-    ids, n_tokens, n_unknown, base_score, score = (column.to_numpy() for column in sums.columns)
-    yield pa.record_batch(
-        {
-            "doc_id": ids,
-            "n_tokens": n_tokens,
-            "n_known": n_tokens - n_unknown,
-            "base_score": base_score * _COUNTED_STEP,
-            "score": score * _SAMPLED_STEP,
-        }
-    )
+def _size(texts: DataFrame) -> int:
+    return total(texts, F.length("text") + 1)
 
 
-def _token_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """For slices of the texts: each token's document, context and word, as codes, and their vocabulary."""
-    for rows in (batch[part] for batch in batches for part in by_size(batch["text"], _SLICE_BYTES)):
-        split = split_words(rows["text"], lower=True)
-        codes, vocabulary = encode(split.strings())
-        words = np.insert(codes, split.bounds[1:], len(vocabulary)).astype(np.int64)
-        ids = np.repeat(rows["doc_id"].to_numpy(), np.diff(split.bounds) + 1)
-        yield ids, np.roll(words, 1), words, pa.concat_arrays([vocabulary, pa.array([BOUNDARY])])
-
-
-def _spelled(contexts: np.ndarray, words: np.ndarray, vocabulary: pa.BinaryArray) -> dict[str, pa.DictionaryArray]:
-    """Words travel as text, which compresses to less than half the size of their hashes."""
-    return {name: pa.DictionaryArray.from_arrays(codes, vocabulary) for name, codes in (("context", contexts), ("word", words))}
-
-
-def _coded(pairs: SimpleNamespace) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted hashes of the distinct words, and each pair's positions among them."""
-    codes, vocabulary = encode(pa.concat_arrays([pairs.context, pairs.word]))
-    keys, ranks = np.unique(hash_strings(vocabulary), return_inverse=True)
-    return keys, *np.split(ranks[codes], 2)
+def _read_tokens(parcels: pa.Table) -> tuple[np.ndarray, ...]:
+    tokens = _TOKENS.read(parcels)
+    return tokens.doc_id, *coded(tokens.context, tokens.word)
 
 
 def _with_zero_row(values: np.ndarray) -> np.ndarray:
@@ -382,11 +267,16 @@ def _with_zero_row(values: np.ndarray) -> np.ndarray:
     return np.concatenate([values, np.zeros((1, *values.shape[1:]), values.dtype)])
 
 
-def _shard_loads(counted: DataFrame, shards: int) -> np.ndarray:
-    loads = on_channels(counted, _PAIRS).select("shard", "sender").toArrow()
-    return np.bincount(loads["shard"].to_numpy(), loads["sender"].to_numpy(), shards)
-
-
-def _add_totals(state: DataFrame) -> SimpleNamespace:
-    amounts = _TOTALS.read(on_channels(state, _TOTALS).toArrow()).amounts
-    return SimpleNamespace(**dict(zip(_TOTAL_NAMES, amounts.sum(axis=0).tolist())))
+def _add_scores(_: int, parcels: pa.Table) -> Iterator[pa.RecordBatch]:
+    by_document = pa.table(vars(_SUMS.read(parcels))).group_by("doc_id", use_threads=False)
+    sums = by_document.aggregate([(name, "sum") for name in _AMOUNTS])
+    n_tokens, n_unknown, base_score, score = (sums[f"{name}_sum"].to_numpy() for name in _AMOUNTS)
+    yield pa.record_batch(
+        {
+            "doc_id": sums["doc_id"].to_numpy(),
+            "n_tokens": n_tokens,
+            "n_known": n_tokens - n_unknown,
+            "base_score": base_score * _COUNTED_STEP,
+            "score": score * _SAMPLED_STEP,
+        }
+    )

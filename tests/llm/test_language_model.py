@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from siftwood.llm import language_model
+from siftwood.llm import language_model, pair_sampler
 from siftwood.llm.kernels.seating import Restaurants
 from siftwood.llm.language_model import fit_language_model
 from tests.comparing import assert_same_rows, tuples
@@ -74,7 +74,8 @@ def test_stirling_numbers_add_up_the_seatings():
 
 def test_tables_are_drawn_from_their_exact_distribution():
     drawn = CONTEXTS.draw_tables(np.full(100_000, 9), np.full(100_000, 3.0), np.random.default_rng(0))
-    np.testing.assert_allclose(np.bincount(drawn, minlength=10)[1:] / len(drawn), table_chances(CONTEXTS, 9, 3), atol=0.005)
+    shares = np.bincount(drawn, minlength=10)[1:] / len(drawn)
+    np.testing.assert_allclose(shares, table_chances(CONTEXTS, 9, 3), atol=0.005)
 
 
 @pytest.mark.parametrize("rate", [1e-30, 0.5, 20.0, 300.0, 5000.0, 1e7])
@@ -88,7 +89,7 @@ def test_the_limit_for_many_customers_has_the_exact_moments(rate):
 
 def test_pairs_seen_once_give_the_formula_exactly(table):
     model = fit_language_model(table([(1, "a B"), (2, "b c")]), CONTEXTS, PARENT, burn_in=0, samples=1)
-    ((customers, tables),) = model.predictor.parent_totals
+    ((_, _, customers, tables, _),) = model.totals
     assert (model.n_tokens, model.n_words, customers) == (6, 4, 6) and 4 <= tables <= 6
     unknown = (2 + 0.4 * tables) / 5 / 8
     once = 0.6 / 8 + unknown
@@ -111,9 +112,9 @@ def test_counts_are_exact_and_neither_layout_nor_hot_shards_matter(table, monkey
     rows = awkward_corpus()
     training = rows[::2]
     counts = Counter(token for _, text in with_ids(training) for token in tokens(text))
-    expected = {}
+    expected, mass = {}, counts.total() + 0.5 * (len(counts) + 1)
     for doc_id, text in with_ids(rows):
-        base = [math.log10((counts[token] + 0.5) / (counts.total() + 0.5 * (len(counts) + 1))) for token in tokens(text)]
+        base = [math.log10((counts[token] + 0.5) / mass) for token in tokens(text)]
         own = np.array([len(base), sum(counts[token] > 0 for token in tokens(text)), sum(base)])
         expected[doc_id] = expected.get(doc_id, 0) + own
 
@@ -121,6 +122,7 @@ def test_counts_are_exact_and_neither_layout_nor_hot_shards_matter(table, monkey
     wanted = [(doc_id, int(size), int(known), float(base)) for doc_id, (size, known, base) in expected.items()]
     assert_same_rows([row[:4] for row in scored], wanted, tolerance=1e-5)
     monkeypatch.setattr(language_model, "TOKENS_PER_TASK", 2000)
+    monkeypatch.setattr(pair_sampler, "OCCURRENCES_AT_ONCE", 20)
     again = fit_language_model(table(training).repartition(5), burn_in=1, samples=2).score(table(rows).coalesce(1))
     assert sorted(tuples(again)) == sorted(scored)
 
