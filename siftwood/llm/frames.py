@@ -6,6 +6,7 @@ without an id is left out, and other columns are never looked at, whatever their
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping
 
 import pyarrow as pa
@@ -22,6 +23,8 @@ BROADCAST_ROWS = 1_000_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SLICE_BYTES = 1 << 20
 
+_settings_lock = threading.Lock()
+
 
 def utf8(text: Column | str) -> Column:
     """A text's bytes. Null gives none."""
@@ -44,19 +47,21 @@ def parts(amount: float, each: int, at_least: int = 1) -> int:
 
 
 def task_count(spark: SparkSession, shards: int) -> int:
-    """Tasks for a number of equally heavy shards: a few shards each, and no core idle."""
-    return max(2 * cores(spark), shards // 4)
+    """Tasks for equally heavy shards: no core idle, and from 4 up to 128 shards each as the job outgrows the cores."""
+    return max(2 * cores(spark), min(shards // 4, 32 * cores(spark)), shards // 128)
 
 
 def settle(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Materialise the rows, and have Spark drop the shuffle files behind them at once, as nothing needs them."""
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    with _settings_lock:
+        was_off = settings.get(_SHUFFLE_CLEANUP) == "false"
+        settings.set(_SHUFFLE_CLEANUP, "true")
     try:
         return materialise(rows, options)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        if was_off:
+            settings.set(_SHUFFLE_CLEANUP, "false")
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
