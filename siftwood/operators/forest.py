@@ -116,8 +116,7 @@ class Forest(Fitted):
 
     def base_values(self) -> list[float]:
         """Each class's mean share of the trees' roots, which is the prediction when no feature is known."""
-        counts = np.array([counts for _, counts in sorted(self._roots().select("tree_no", "class_counts").collect())])
-        return (counts / counts.sum(axis=1, keepdims=True)).mean(axis=0).tolist()
+        return sum(trees.value[trees.roots].sum(axis=0) for batch in self.batches for trees in batch.value).tolist()
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         likeliest = f"transform(probabilities, share -> share >= array_max(probabilities) - {_TIE})"
@@ -129,9 +128,6 @@ class Forest(Fitted):
     def _tree_sizes(self) -> DataFrame:
         return self.table.groupBy("tree_no").count()
 
-    def _roots(self) -> DataFrame:
-        return self.table.where("node_no = 0")
-
     def _packed(self, part: DataFrame) -> list[bytes]:
         nodes = part.toArrow().sort_by("node_no")
         return [pack_tree(nodes.take(own)) for _, own in positions_by_value(nodes["tree_no"].to_numpy())]
@@ -162,9 +158,6 @@ class GrownForest(Forest):
     def _tree_sizes(self) -> DataFrame:
         return self.table.select("tree_no", "n_nodes")
 
-    def _roots(self) -> DataFrame:
-        return self.table
-
     def _packed(self, part: DataFrame) -> list[bytes]:
         return part.select("tree_no", "tree").toArrow().sort_by("tree_no")["tree"].to_pylist()
 
@@ -226,9 +219,9 @@ def train_forest(training: TrainingSet, options: ForestOptions = ForestOptions()
 
     def as_row(tree_no: int, tree: pa.RecordBatch) -> pa.RecordBatch:
         row = {"tree_no": pa.array([tree_no], pa.int32()), "n_nodes": [len(tree)], "tree": [pack_tree(tree)]}
-        return pa.record_batch({**row, "class_counts": [tree["class_counts"][0].as_py()]})
+        return pa.record_batch(row)
 
-    table = _grow(training, options, as_row, "tree_no int, n_nodes long, tree binary, class_counts array<long>")
+    table = _grow(training, options, as_row, "tree_no int, n_nodes long, tree binary")
     return GrownForest(training.classes.labels, training.classes.label_type, training.sample.layout.slots, table)
 
 

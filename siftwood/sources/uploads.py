@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwood.operators.cleaning import choose_target
-from siftwood.operators.frames import collect_at_most, local_frame, spread
+from siftwood.operators.frames import local_frame, spread
 from siftwood.sources.csv_files import parse_header, write_records
 from siftwood.sources.csv_records import accepted, check_records, profile_fields, schema_of, typed_rows, unusable
 from siftwood.sources.tables import read_table
@@ -17,7 +18,7 @@ from siftwood.sources.workspace import scratch_path
 
 LINE_ID = "line_id"
 
-# Each upload has a schema of its own, so their headers are handled in memory.
+# A typed table needs its schema in memory, so at most this many uploads are listed. Any number can be checked.
 MAX_UPLOADS = 100_000
 
 
@@ -41,9 +42,9 @@ class Upload:
 
 @dataclass(frozen=True)
 class Uploads:
-    """Some uploaded files and their records."""
+    """Some uploaded files and their records. The ``catalogue`` stays a table if the files are too many to list."""
 
-    files: list[Upload]
+    catalogue: list[Upload] | DataFrame
     lines: DataFrame
 
     @classmethod
@@ -53,23 +54,40 @@ class Uploads:
         lines = read_table(spark, data_dir, "upload_lines")
         if file_name is not None:
             catalogue = catalogue.where(F.col("file_name") == file_name)
-        files = [Upload(*row) for row in sorted(collect_at_most(catalogue, MAX_UPLOADS, "Too many uploads"))]
+        files = [Upload(*row) for row in sorted(catalogue.take(MAX_UPLOADS + 1))]
         if file_name is None:
-            return cls(files, lines)
+            return cls(files if len(files) <= MAX_UPLOADS else catalogue, lines)
         if not files:
             raise ValueError(f"There is no upload named {file_name!r}")
         return cls(files, lines.where(F.col("upload_id") == files[0].upload_id))
 
+    @property
+    def files(self) -> list[Upload]:
+        if isinstance(self.catalogue, DataFrame):
+            raise ValueError(f"There are over {MAX_UPLOADS:,} uploads; read them one by one, by name")
+        return self.catalogue
+
+    def headers(self) -> DataFrame:
+        """Each ``upload_id`` with the ``names`` of its columns."""
+        if isinstance(self.catalogue, list):
+            parsed = [(upload.upload_id, upload.columns) for upload in self.catalogue]
+            return local_frame(self.lines.sparkSession, parsed, "upload_id bigint, names array<string>")
+
+        @F.arrow_udf("array<string>")
+        def parse(headers: pa.Array) -> pa.Array:
+            return pa.array([parse_header(header) for header in headers.to_pylist()])
+
+        return self.catalogue.select("upload_id", parse("header").alias("names"))
+
     def checked(self) -> DataFrame:
         """Every record of these files with ``expected_fields``, ``fields`` and ``problem``."""
-        widths = [(upload.upload_id, len(upload.columns)) for upload in self.files]
-        headers = local_frame(self.lines.sparkSession, widths, "upload_id bigint, expected_fields int")
-        return check_records(spread(self.lines).join(F.broadcast(headers), "upload_id"), F.col("expected_fields"))
+        widths = self.headers().select("upload_id", F.size("names").alias("expected_fields"))
+        widths = F.broadcast(widths) if isinstance(self.catalogue, list) else widths
+        return check_records(spread(self.lines).join(widths, "upload_id"), F.col("expected_fields"))
 
     def describe_columns(self) -> DataFrame:
         """Per upload and header column: its name, its ``data_type``, ``n_rows``, ``n_missing`` and ``is_date``."""
-        named = [(upload.upload_id, *each) for upload in self.files for each in enumerate(upload.columns)]
-        columns = local_frame(self.lines.sparkSession, named, "upload_id bigint, position int, column_name string")
+        columns = self.headers().select("upload_id", F.posexplode("names").alias("position", "column_name"))
         profile = profile_fields(accepted(self.checked()), ["upload_id"])
         n_rows = "coalesce(max(n_records) over (partition by upload_id), 0)"
         return columns.join(profile, ["upload_id", "position"], "left").selectExpr(

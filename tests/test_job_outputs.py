@@ -8,6 +8,7 @@ from siftwood.functions.columns import display_name
 from siftwood.jobs import cleaning, evaluation, evaluation_sql, features, feeds, ingestion, outliers, profiling
 from siftwood.jobs.datasets import PASSENGER_NUMBERS
 from siftwood.jobs.ingestion_sql import CSV_VALIDATE_RECORDS
+from siftwood.sources import uploads
 from siftwood.sources.tables import read_table
 from tests.comparing import assert_same_rows, tuples
 
@@ -63,6 +64,13 @@ def test_validation_quarantines_the_unusable_records(spark, data_dir, tmp_path,
     assert quarantined(spark, tmp_path) == sorted(line[:2] for line in unusable_lines)
 
 
+@pytest.mark.parametrize("job", [ingestion.csv_validate_records, ingestion.csv_infer_schema])
+def test_uploads_too_many_to_list_are_checked_alike(spark, data_dir, monkeypatch, job):
+    listed = tuples(job(spark, data_dir))
+    monkeypatch.setattr(uploads, "MAX_UPLOADS", 1)
+    assert_same_rows(tuples(job(spark, data_dir)), listed)
+
+
 def test_the_stream_itself_quarantines_the_unusable_records(spark, data_dir, tmp_path, unusable_lines):
     feeds.stream_csv_ingest(spark, data_dir, str(tmp_path))
     assert quarantined(spark, tmp_path) == sorted(line[:2] for line in unusable_lines if line[2] == "manifest.csv")

@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from siftwood.errors import UnstratifiedSplitWarning
 from siftwood.jobs import (
@@ -239,3 +240,15 @@ def test_multiclass_ranking_drops_signs_before_averaging(spark, data_dir):
         for label, mean in means[feature].items()
     ]
     assert_same_rows(tuples(explanation.shap_top_features_multiclass(spark, data_dir)), expected)
+
+
+def test_estimated_dependence_on_a_manifest_large_enough_to_be_sampled(spark, data_dir, tmp_path):
+    passengers = read_table(spark, data_dir, "passengers")
+    copies = 250_000 // passengers.count() + 1
+    new_ids = F.expr(f"explode(sequence(passenger_id * {copies}, passenger_id * {copies} + {copies - 1}))")
+    passengers.withColumn("passenger_id", new_ids).write.parquet(f"{tmp_path}/passengers.parquet")
+    for name in "saved_models", "model_features", "forest_nodes":
+        read_table(spark, data_dir, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    jobs = explanation.partial_dependence, explanation.partial_dependence_approx
+    exact, estimated = (job(spark, str(tmp_path)).toPandas().set_index(["feature", "point"]) for job in jobs)
+    assert 1e-9 < (exact.mean_probability - estimated.mean_probability).abs().max() <= 0.01
