@@ -2,12 +2,15 @@
 
 Every window of every test item is a pattern. A text is normalised in the same way, scanned once,
 and the matches are mapped back to its own characters. The corpus is not shuffled.
+
+Normalising spells each word as two symbols, by its number in the benchmark's vocabulary. That makes
+the automaton and the scanned text about a third of the size they would have in letters.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from functools import reduce
 
 import ahocorasick
 import numpy as np
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from siftwood.llm.frames import parts, per_text, total, utf8
 from siftwood.llm.kernels.ragged import as_lists, as_structs, bounds_of, merge_spans, ranges, tally
-from siftwood.llm.kernels.words import ALPHANUMERIC, flat_bytes, split_words
+from siftwood.llm.kernels.words import ALPHANUMERIC, Words, codes_in, encode, flat_bytes, split_words
 from siftwood.operators.frames import share_with_tasks
 from siftwood.sources.workspace import materialise
 
@@ -43,7 +46,7 @@ def mark_contamination(
     occurrence of a window), ``item_ids`` (sorted as strings) and ``spans``: the longest runs of hit
     words, as half-open ranges of words and of the original text's code points.
 
-    An automaton takes up to 500 times the memory of its items' text. If that text exceeds
+    An automaton takes about 200 times the memory of its items' text. If that text exceeds
     ``automaton_bytes``, the items are dealt to several automata of that size, with one scan each.
 
     Null and empty texts and items have no words and match nothing. Long texts are scanned whole.
@@ -69,11 +72,12 @@ def mark_contamination(
 
 
 class BenchmarkAutomaton:
-    """Patterns are windows of normalised words with a space at either end, so they match whole words only."""
+    """The automaton, and for each of its patterns the number of words and the items that it comes from."""
 
     def __init__(self, items: pa.Table, window: int):
         words = split_words(items["text"].combine_chunks(), ALPHANUMERIC, lower=True)
-        normalised, bounds = _normalised(words)
+        codes, self.vocabulary = encode(words.strings())
+        normalised = self._spell(codes)
         item_ids = items["item_id"].to_pylist()
         self.item_ids = sorted({item for item in item_ids if item is not None})
         numbers = {item: number for number, item in enumerate(self.item_ids)}
@@ -81,11 +85,11 @@ class BenchmarkAutomaton:
         for item, first, end in zip(item_ids, words.bounds, words.bounds[1:]):
             length = min(window, end - first)
             for start in range(first, end - length + 1) if length else ():
-                listed = sources.setdefault(normalised[bounds[start] : bounds[start + length] + 1], set())
+                listed = sources.setdefault(normalised[2 * start : 2 * (start + length)], set())
                 if item is not None:
                     listed.add(numbers[item])
 
-        self.pattern_words = np.array([pattern.count(" ") - 1 for pattern in sources], np.int64)
+        self.pattern_words = np.array([len(pattern) // 2 for pattern in sources], np.int64)
         self.source_bounds = bounds_of(np.array([len(listed) for listed in sources.values()], np.int64))
         self.sources = np.array([number for listed in sources.values() for number in listed], np.int64)
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
@@ -95,10 +99,10 @@ class BenchmarkAutomaton:
 
     def scan(self, texts: pa.BinaryArray) -> pa.StructArray:
         words = split_words(texts, ALPHANUMERIC, lower=True)
-        normalised, bounds = _normalised(words)
+        normalised = self._spell(codes_in(words.strings(), self.vocabulary))
         matches = self.automaton.iter(normalised) if len(self.pattern_words) else ()
-        last_spaces, patterns = np.fromiter(matches, np.dtype((np.int64, 2))).T
-        ends = np.searchsorted(bounds, last_spaces)
+        last_symbols, patterns = np.fromiter(matches, np.dtype((np.int64, 2))).T
+        ends = last_symbols // 2 + 1
         firsts = ends - self.pattern_words[patterns]
         owners = np.searchsorted(words.bounds, firsts, side="right") - 1
         within_one_text = ends <= words.bounds[owners + 1]
@@ -109,6 +113,12 @@ class BenchmarkAutomaton:
             spans=_original_spans(texts, words, firsts, ends),
         )
 
+    def _spell(self, codes: np.ndarray) -> str:
+        """First and second symbols never coincide, so matches are whole words. Code -1 is any word of no item."""
+        base = math.isqrt(len(self.vocabulary)) + 1
+        high, low = np.divmod(codes + 1, base)
+        return np.column_stack([1 + base + high, 1 + low]).astype("<u2").tobytes().decode("utf-16-le")
+
     def _items(self, owners: np.ndarray, patterns: np.ndarray, count: int) -> pa.ListArray:
         owners, patterns = np.divmod(tally(owners << 32 | patterns)[0], 1 << 32)
         sizes = np.diff(self.source_bounds)[patterns]
@@ -122,13 +132,7 @@ def _matches(items: DataFrame, window: int, text_col: str) -> Column:
     return per_text(lambda texts: automaton.value.scan(texts), _MATCHES, text_col)
 
 
-def _normalised(words) -> tuple[str, np.ndarray]:
-    """All the words between single spaces, one character per byte, and the positions of those spaces."""
-    data, bounds = words.spaced()
-    return " " + data.tobytes().decode("latin-1"), bounds
-
-
-def _original_spans(texts: pa.BinaryArray, words, firsts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+def _original_spans(texts: pa.BinaryArray, words: Words, firsts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
     owners, firsts, ends = merge_spans(firsts, ends, words.bounds)
     data, text_bounds = flat_bytes(texts)
     continuation_bytes = np.flatnonzero(data & 0xC0 == 0x80)
@@ -151,7 +155,8 @@ def _combined(earlier: Column, later: Column) -> Column:
 
     def extend(merged, span):
         last = F.try_element_at(merged, F.lit(-1))
-        longer = reduce(lambda s, edge: s.withField(edge, F.greatest(last[edge], span[edge])), ("end_word", "end"), last)
+        extended = last.withField("end_word", span.end_word).withField("end", span.end)
+        longer = F.when(span.end_word > last.end_word, extended).otherwise(last)
         touching = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
         return F.when(span.first_word <= last.end_word, touching).otherwise(F.array_append(merged, span))
 

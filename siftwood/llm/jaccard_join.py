@@ -27,8 +27,8 @@ from siftwood.llm.blocks import Block, Blocks, Counter, sum_by_key
 from siftwood.llm.components import connected_components, smallest_connected
 from siftwood.llm.frames import broadcast_if_small, parts, salted_lookup, settle, texts_of, total
 from siftwood.llm.kernels.prefix_join import Members, Threshold, verified_links
-from siftwood.llm.kernels.ragged import bounds_of, changes, owners_of, ranges, sums
-from siftwood.llm.kernels.words import run_hashes, split_words, window_starts
+from siftwood.llm.kernels.ragged import sums
+from siftwood.llm.kernels.words import shingle_sets
 from siftwood.llm.parcels import per_shard
 from siftwood.sources.workspace import ScratchScope
 
@@ -108,7 +108,7 @@ class _PrefixJoin:
     def __init__(self, texts: DataFrame, threshold: Threshold, shingle_words: int):
         if shingle_words < 1:
             raise ValueError("A shingle needs at least one word")
-        self.threshold, self.sets = threshold, _shingle_sets(texts, threshold, shingle_words)
+        self.threshold, self.sets = threshold, _stored_sets(texts, threshold, shingle_words)
         linkable = self.sets.where(F.col("set_key").isNotNull())
         firsts = linkable.groupBy("set_key").agg(F.min(F.struct("doc_id", "member", "group_key", "size")).alias("set"))
         distinct = settle(firsts.select("set_key", "set.*"))
@@ -201,31 +201,16 @@ def _join_tiles(threshold: Threshold, every_link: bool, _: int, rows: pa.Table)
         yield pa.record_batch(list(smallest_connected(left, right)), ["left", "right"])
 
 
-def _shingle_sets(texts: DataFrame, threshold: Threshold, length: int) -> DataFrame:
+def _stored_sets(texts: DataFrame, threshold: Threshold, length: int) -> DataFrame:
     with ScratchScope(texts.sparkSession) as scope:
         blocks = Blocks(texts)
-        frequencies = blocks.count_keys(lambda batch: _shingles(batch, length)[0], 6, sum_by_key)
+        frequencies = blocks.count_keys(lambda batch: shingle_sets(batch, length)[0], 6, sum_by_key)
         sets = blocks.with_counts(frequencies, partial(_describe_sets, threshold, length), _SETS)
         return scope.keep(settle(sets.withColumn("member", F.monotonically_increasing_id())))
 
 
-def _shingles(texts: pa.BinaryArray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct shingles in order of hash, and the bounds between the texts."""
-    words = split_words(texts, lower=True)
-    n_words = np.diff(words.bounds)
-    padded_bounds = bounds_of(np.where(n_words > 0, np.maximum(n_words, length), 0))
-    padded = np.zeros(padded_bounds[-1], np.uint64)
-    padded[ranges(padded_bounds[:-1], n_words)] = words.hashes()
-    hashes = run_hashes(padded, length)[window_starts(padded_bounds, length)]
-    bounds = bounds_of(np.maximum(np.diff(padded_bounds) - length + 1, 0))
-    for start, end in zip(bounds.tolist(), bounds[1:].tolist()):
-        hashes[start:end].sort()
-    distinct = changes(hashes) | changes(owners_of(bounds))
-    return hashes[distinct], bounds_of(sums(distinct, bounds))
-
-
 def _describe_sets(threshold: Threshold, length: int, block: Block, totals: Counter) -> Iterator[pa.RecordBatch]:
-    hashes, bounds = _shingles(block.texts, length)
+    hashes, bounds = shingle_sets(block.texts, length)
     frequencies, sizes = totals(hashes), np.diff(bounds)
     lone, prefix_sizes = sums(frequencies == 1, bounds), threshold.prefix_sizes(sizes)
     set_keys, group_keys, prefixes, shingles = ([None] * len(sizes) for _ in range(4))

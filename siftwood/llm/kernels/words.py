@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from siftwood.llm.kernels.ragged import bounds_of, portions, ranges
+from siftwood.llm.kernels.ragged import bounds_of, changes, owners_of, portions, ranges, sums
 
 # For each byte value, whether it can be part of a word.
 NOT_SPACE = bytes(not bytes([value]).isspace() for value in range(256))
@@ -36,10 +36,9 @@ class Words:
         codes, vocabulary = encode(self.strings())
         return hash_strings(vocabulary)[codes]
 
-    def spaced(self, chosen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """All or the chosen words, each followed by one space, and their bounds in those bytes."""
-        strings = self.strings()
-        return flat_bytes(with_space(strings if chosen is None else strings.filter(chosen)))
+    def spaced(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The flagged words, each followed by one space, and their bounds in those bytes."""
+        return flat_bytes(with_space(self.strings().filter(chosen)))
 
 
 def split_words(texts: pa.BinaryArray, letters: bytes = NOT_SPACE, lower: bool = False) -> Words:
@@ -133,6 +132,21 @@ def window_starts(bounds: np.ndarray, length: int) -> np.ndarray:
     return ranges(bounds[:-1], np.maximum(np.diff(bounds) - length + 1, 0))
 
 
+def shingle_sets(texts: pa.BinaryArray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct shingles in order of hash, and the bounds between the texts."""
+    words = split_words(texts, lower=True)
+    n_words = np.diff(words.bounds)
+    padded_bounds = bounds_of(np.where(n_words > 0, np.maximum(n_words, length), 0))
+    padded = np.zeros(padded_bounds[-1], np.uint64)
+    padded[ranges(padded_bounds[:-1], n_words)] = words.hashes()
+    hashes = run_hashes(padded, length)[window_starts(padded_bounds, length)]
+    bounds = bounds_of(np.maximum(np.diff(padded_bounds) - length + 1, 0))
+    for start, end in zip(bounds.tolist(), bounds[1:].tolist()):
+        hashes[start:end].sort()
+    distinct = changes(hashes) | changes(owners_of(bounds))
+    return hashes[distinct], bounds_of(sums(distinct, bounds))
+
+
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     """Deal hashes to shards by their upper half. Greater hashes never get a lower shard."""
     return (((hashes >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)).astype(np.int64)

@@ -20,16 +20,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwood.llm.examples import gather, labelled_sample
-from siftwood.llm.frames import per_text, texts_of
+from siftwood.llm.frames import per_text, settle, texts_of
 from siftwood.llm.kernels.block_max import BlockMaxIndex, Neighbours, Vectors
 from siftwood.llm.kernels.optimise import minimise, sigmoid
 from siftwood.llm.kernels.ragged import as_lists, as_structs, bounds_of, owners_of, tally
-from siftwood.llm.kernels.words import ALPHANUMERIC, Words, by_size, codes_in, encode, split_words
+from siftwood.llm.kernels.words import ALPHANUMERIC, Words, by_size, codes_in, encode, shingle_sets, split_words
 from siftwood.operators.frames import share_with_tasks, spread
 from siftwood.sources.workspace import ScratchScope
 
-# A word longer than this also counts as its first bytes and a star, which joins its inflected forms.
-STEM_BYTES = 5
+# A longer word also counts as its first so many bytes and a star, which joins its inflected forms.
+STEM_BYTES = (5, 7)
 
 # Distances are measured from just above 1, so that an identical example does not get all the weight.
 _NEAREST = 1.05
@@ -115,12 +115,14 @@ def fit_toxicity_model(
     what chance explains. With None, terms need pass neither test. Document frequencies are counted
     over all the documents.
 
-    Rows with a null id or label teach nothing, and a null text is empty. An id is indexed once. Other
-    columns are ignored. With no example at all, every text scores 0.
+    Rows with a null id or label teach nothing, and a null text is empty. Repeated rows and copies of a
+    text count once. Other columns are ignored. With no toxic example, every text scores 0.
     """
+    if neighbours < 1:
+        raise ValueError("At least one neighbour must vote")
     texts = texts_of(documents, id_col, text_col)
     with ScratchScope(documents.sparkSession):
-        sample = labelled_sample(texts, labels, id_col, label_col, max_examples)
+        sample = _without_copies(labelled_sample(texts, labels, id_col, label_col, max_examples))
         vocabulary = _choose_terms(sample, max_terms, min_odds_ratio)
         counted = sample.withColumn("counts", per_text(lambda batch: count_terms(batch, vocabulary), _COUNTS, "text"))
         examples = gather(counted.drop("text"), F.size("counts"), max_postings)
@@ -152,18 +154,32 @@ def tf_idf(counts: pa.ListArray, idf: np.ndarray) -> Vectors:
 def _term_counts(words: Words, vocabulary: pa.BinaryArray | None = None) -> tuple:
     """Text, term and count of each distinct pair, and the vocabulary, which by default is every term met."""
     codes, distinct = encode(words.strings())
-    stems = pc.binary_join_element_wise(pc.binary_slice(distinct, 0, STEM_BYTES), pa.scalar(b""), pa.scalar(b"*"))
-    if vocabulary is None:
-        numbers, vocabulary = encode(pa.concat_arrays([distinct, stems]))
-    else:
-        numbers = codes_in(pa.concat_arrays([distinct, stems]), vocabulary)
-    as_word, as_stem = np.split(numbers, 2)
-    as_stem = np.where(pc.binary_length(distinct).to_numpy() > STEM_BYTES, as_stem, -1)
+    star = pa.scalar(b""), pa.scalar(b"*")
+    stems = [pc.binary_join_element_wise(pc.binary_slice(distinct, 0, size), *star) for size in STEM_BYTES]
+    forms = pa.concat_arrays([distinct, *stems])
+    numbers, vocabulary = encode(forms) if vocabulary is None else (codes_in(forms, vocabulary), vocabulary)
+    has_form = pc.binary_length(distinct).to_numpy() > np.array([0, *STEM_BYTES])[:, None]
+    terms = np.where(has_form, numbers.reshape(has_form.shape), -1).take(codes, axis=1)
     owners = owners_of(words.bounds) << 32
-    pairs, counts = tally(np.concatenate([(owners | terms)[terms >= 0] for terms in (as_word[codes], as_stem[codes])]))
+    pairs, counts = tally(np.concatenate([owners[form >= 0] | form[form >= 0] for form in terms]))
     return *np.divmod(pairs, 1 << 32), counts, vocabulary
 
 
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """One example per label and lowest shingle hash, which all copies and most near copies share.
+
+    Otherwise every word of a much-copied text would seem tied to its label.
+    """
+
+    def lowest_shingles(texts: pa.BinaryArray) -> pa.Array:
+        hashes, bounds = shingle_sets(texts, 5)
+        return pa.array(np.append(hashes.view(np.int64), 0)[bounds[:-1]], mask=np.diff(bounds) == 0)
+
+    signed = settle(spread(sample).withColumn("signature", per_text(lowest_shingles, "long", "text")))
+    firsts = signed.groupBy("signature", "label").agg(F.min("doc_id").alias("doc_id"))
+    return signed.join(F.broadcast(settle(firsts.select("doc_id"))), "doc_id", "left_semi")
+
+
 def _choose_terms(sample: DataFrame, limit: int, min_odds_ratio: float | None) -> pa.BinaryArray:
     def by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in by_size(batch["text"], _SLICE_BYTES)):
@@ -172,8 +188,8 @@ def _choose_terms(sample: DataFrame, limit: int, min_odds_ratio: float | None) -
             yield pa.record_batch({"term": vocabulary, "clean": holders[::2], "toxic": holders[1::2]})
 
     n_clean, n_toxic = sample.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
-    partial = spread(sample.select("text", "label")).mapInArrow(by_label, "term binary, clean long, toxic long")
-    terms = partial.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    per_slice = sample.select("text", "label").mapInArrow(by_label, "term binary, clean long, toxic long")
+    terms = per_slice.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     clean, toxic = F.col("clean"), F.col("toxic")
     together = _log_likelihood(F.lit(n_clean), F.lit(n_toxic))
     evidence = _log_likelihood(clean, toxic) + _log_likelihood(n_clean - clean, n_toxic - toxic) - together

@@ -92,6 +92,13 @@ def test_toxic_texts_score_high_and_come_with_evidence(table, toxicity_model):
     assert len(toxicity_model.ids) == 198
 
 
+def test_a_much_copied_toxic_text_does_not_taint_its_other_words(table):
+    texts = [prose(n, 60) + " blorp" * (n % 4 == 0) for n in range(100)] + [prose(0, 60) + " blorp"] * 50
+    labels = [(n, 1, int("blorp" in text)) for n, text in enumerate(texts)]
+    model = fit_toxicity_model(table(enumerate(texts)), table(labels, LABEL))
+    assert model.vocabulary.to_pylist() == [b"blorp"] and len(model.ids) == 100
+
+
 def test_one_stray_term_in_a_long_text_wins_the_vote_but_not_the_score(table, toxicity_model):
     (stray,) = scores(table, toxicity_model, [f"{prose(900, 50_000)} snarfle"])
     assert stray.vote == 1 and stray.score < 0.3
@@ -104,8 +111,8 @@ def test_models_without_examples_and_tables_without_rows(table, fit, score):
 
 
 def test_the_sample_keeps_to_both_its_bounds(table):
-    texts, labels = texts_of(table([(n, "x" * 10) for n in range(100)]), "doc_id", "text"), [(n, 1, 0) for n in range(999)]
-    sample = labelled_sample(texts, table(labels, LABEL), "doc_id", "quality", 30)
+    texts = texts_of(table([(n, "x" * 10) for n in range(100)]), "doc_id", "text")
+    sample = labelled_sample(texts, table([(n, 1, 0) for n in range(999)], LABEL), "doc_id", "quality", 30)
     assert sample.count() == 30 and len(gather(sample, F.length("text"), 125)) == 12
 
 
