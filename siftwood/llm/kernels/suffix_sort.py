@@ -64,9 +64,9 @@ class Suffixes:
 
     def _compare(self, left: np.ndarray, right: np.ndarray, extension: np.ndarray) -> np.ndarray:
         """Negative, zero or positive as the left suffix is less than, equal to or greater than the right."""
-        bytes_apart = self.data[self.starts[left] + extension].astype(np.int64) - self.data[self.starts[right] + extension]
+        ours, theirs = (self.data[self.starts[side] + extension].astype(np.int64) for side in (left, right))
         one_ended = extension >= np.minimum(self.lengths[left], self.lengths[right])
-        return np.where(one_ended, self.lengths[left] - self.lengths[right], bytes_apart)
+        return np.where(one_ended, self.lengths[left] - self.lengths[right], ours - theirs)
 
     def _mergesort(self, order: np.ndarray, places: np.ndarray, group_sizes: np.ndarray) -> np.ndarray:
         """Bottom-up, with all merges of a level done together: each right-hand suffix is ranked in its left run."""

@@ -122,7 +122,8 @@ class _Packer:
         if encoder.by_word:
             ids, n_ids = encoder.encode_words(vocabulary)
         yield _ENTRIES.send(asked.sender, shard, holders=np.bincount(codes, asked.holders)[codes], n_ids=n_ids[codes])
-        yield _IDS.send(np.repeat(asked.sender, n_ids[codes]), shard, id=ids[ranges(bounds_of(n_ids)[codes], n_ids[codes])])
+        asked_ids = ids[ranges(bounds_of(n_ids)[codes], n_ids[codes])]
+        yield _IDS.send(np.repeat(asked.sender, n_ids[codes]), shard, id=asked_ids)
 
     def pack(self, shard: int, rows: pa.Table, parcels: pa.Table) -> Iterator[pa.RecordBatch]:
         doc_ids, texts, codes, bounds, vocabulary = _read_shard(rows)

@@ -113,7 +113,9 @@ def fit_quality_model(
     return train(features, examples["label"].to_numpy()[owners_of(bounds)], bounds, penalty, iterations)
 
 
-def train(features: np.ndarray, labels: np.ndarray, bounds: np.ndarray, penalty: float, iterations: int) -> QualityModel:
+def train(
+    features: np.ndarray, labels: np.ndarray, bounds: np.ndarray, penalty: float, iterations: int
+) -> QualityModel:
     """Fit to chains of lines, given one label per line."""
     centre = features.sum(axis=0) / max(len(features), 1)
     spread = np.sqrt(np.square(features - centre).sum(axis=0) / max(len(features), 1)) + 0.01
@@ -159,7 +161,7 @@ def describe_lines(texts: pa.BinaryArray) -> Lines:
     classes = np.frombuffer(data.tobytes().translate(_CLASS_OF_BYTE), np.uint8)
     marked = np.flatnonzero(classes > 0)
     cells = (np.searchsorted(starts, marked, side="right") - 1) * len(BYTE_CLASSES) + classes[marked] - 1
-    shares = np.bincount(cells, minlength=count * len(BYTE_CLASSES)).reshape(count, len(BYTE_CLASSES)).T / (ends - starts)
+    by_class = np.bincount(cells, minlength=count * len(BYTE_CLASSES)).reshape(count, len(BYTE_CLASSES)).T
 
     codes, word_lengths = encode(words.strings())[0], words.ends - words.starts
     placed_words = (np.arange(len(codes)) - first_words[line_of_word] + 1) << 32 | codes
@@ -168,7 +170,7 @@ def describe_lines(texts: pa.BinaryArray) -> Lines:
     only_line = np.diff(bounds)[text_of_line] == 1
 
     features = {
-        **dict(zip(BYTE_CLASSES, np.sqrt(shares))),
+        **dict(zip(BYTE_CLASSES, np.sqrt(by_class / (ends - starts)))),
         "log_words": np.log(n_words),
         "few_words": 1 / np.sqrt(n_words),
         "log_word_length": np.log(share_of_words(word_lengths)),

@@ -35,8 +35,8 @@ FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
 
 NEAR_DUPLICATES = f"""
 WITH RECURSIVE shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(list[n + 1 : n + 5], ' ') FOR n IN range(greatest(len(list) - 4, 1))])
-        AS shingle
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(list[n + 1 : n + 5], ' ') FOR n IN range(greatest(len(list) - 4, 1))]) AS shingle
     FROM (SELECT doc_id, regexp_extract_all({_LOWER}, {_SPACED_WORD}) AS list FROM documents) WHERE len(list) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id

@@ -33,7 +33,8 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         whole, in_words = (self.encode(pa.array(texts, pa.binary()))[0] for texts in ([_PROBE], _PROBE.split()))
-        self.by_word = bool(json.loads(definition)["model"].get("end_of_word_suffix")) and np.array_equal(whole, in_words)
+        marks_word_ends = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
+        self.by_word = marks_word_ends and np.array_equal(whole, in_words)
 
     def encode(self, texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, with no special tokens added, and how many each text has."""
@@ -57,6 +58,8 @@ class Encoder:
             joined = flat_bytes(separated[part])[0].tobytes().decode(errors="replace")
             ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
             marks = np.flatnonzero(ids == mark[0]) if len(mark) == 1 else ()
-            add_up = len(marks) == part.stop - part.start
-            results.append((np.delete(ids, marks), np.diff(marks, prepend=-1) - 1) if add_up else self.encode(words[part]))
+            if len(marks) == part.stop - part.start:
+                results.append((np.delete(ids, marks), np.diff(marks, prepend=-1) - 1))
+            else:
+                results.append(self.encode(words[part]))
         return tuple(map(np.concatenate, zip(*results)))

@@ -118,7 +118,8 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     identity = F.unhex(F.sha2("payload", 256))
     digests = pages.where(F.col("size") >= min_revisit_bytes).withColumn("identity", identity)
     digests = settle(digests.withColumn("sha1", F.unhex(F.sha1("payload"))).drop("payload"))
-    groups = digests.groupBy("identity").agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
+    original = F.max(F.struct("page_id", "url")).alias("original")
+    groups = digests.groupBy("identity").agg(original, F.count("*").alias("n"))
     matched = salted_lookup(digests, groups.where("n > 1").drop("n"), "identity", "page_id")
     revisits = settle(matched.where(F.col("page_id") != F.col("original.page_id")))
     skipped = broadcast_if_small(revisits.select(F.col("page_id").alias("skipped_id"), "identity"))
@@ -250,7 +251,7 @@ def _split_header(message: bytes) -> tuple[dict[str, str], bytes]:
 def _parse_archive(name: str, content: memoryview, with_payload: bool) -> Iterator[dict]:
     for offset, length, record in _frames(content):
         fields, rest = _split_header(record)
-        if (kind := fields["warc-type"]) not in ("response", "revisit"):
+        if (kind := fields.get("warc-type")) not in ("response", "revisit"):
             continue
         http, payload = _split_header(rest[: int(fields["content-length"])])
         declared = fields.get("warc-payload-digest", "").partition("sha1:")[2]
