@@ -50,7 +50,8 @@ def test_the_language_model_beats_word_counts_on_held_out_documents(spark, data_
     scored = queries.language_model_scores(spark, data_dir).toPandas()
     held_out = scored[scored.held_out]
     assert set(held_out.doc_id) == {key for key, _ in sample_documents if zlib.crc32(b"%d" % key) % 5 == 1}
-    assert len(scored) == len(sample_documents) and set(scored.train_tokens) == {scored.n_tokens[~scored.held_out].sum()}
+    assert len(scored) == len(sample_documents)
+    assert set(scored.train_tokens) == {scored.n_tokens[~scored.held_out].sum()}
     assert 0.9 * held_out.base_score.sum() < held_out.score.sum() < 0
 
 

@@ -17,7 +17,8 @@ PAGE = "page_id long, url string, html string"
 TEMPLATE = f"<html><nav>{prose(0, 150)}</nav><p>{{}}</p></html>"
 PAGES = [(number, f"http://example.com/{number}", TEMPLATE.format(prose(number % 150, 20))) for number in range(200)]
 PAGES += [(300, None, None), (301, "", ""), (302, "http://example.com/é \r\nWARC-Type: x", "\r\n\r\nWARC/1.1\r\n")]
-PAGES += [(303, "u", "x" * 3_000_000), (None, "u", "no id"), (304, "u", "twice"), (304, "u", "twice"), (0, "u", "other")]
+PAGES += [(303, "u", "x" * 3_000_000), (None, "u", "no id")]
+PAGES += [(304, "u", "twice"), (304, "u", "twice"), (0, "u", "other")]
 
 
 def expected_records(pages, min_revisit_bytes=0):
@@ -31,8 +32,9 @@ def expected_records(pages, min_revisit_bytes=0):
 
 @pytest.mark.parametrize("min_revisit_bytes", [0, 1])
 def test_pages_read_back_exactly(spark, table, limits, tmp_path, min_revisit_bytes):
-    write_warc(table(PAGES, PAGE), f"{tmp_path}/an archive", min_revisit_bytes, file_bytes=30_000, dictionary_bytes=20_000)
-    records = read_warc(spark, f"{tmp_path}/an archive")
+    folder = f"{tmp_path}/an archive"
+    write_warc(table(PAGES, PAGE), folder, min_revisit_bytes, file_bytes=30_000, dictionary_bytes=20_000)
+    records = read_warc(spark, folder)
     found = tuples(records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"))
     assert sorted(found) == sorted(expected_records(PAGES, min_revisit_bytes))
 
