@@ -170,7 +170,9 @@ def test_a_quote_closed_absurdly_late_is_an_error(spark, configure, csv_file, mo
 def test_files_without_open_lines_stay_in_the_jvm(spark, configure, csv_file, capsys):
     configure("spark.sql.files.maxPartitionBytes", "200")
     csv_file("id,text\n" + '1,"a, b"\n' * 50, "one.csv")
-    rows = read_csv(spark, csv_file("id,text\nid,text\n", "two.csv"), "id string, text string")
+    rows = read_csv(spark, csv_file("id,text\n2,c\n", "two.csv"), "id string, text string")
     rows.explain()
     assert "Arrow" not in capsys.readouterr().out
-    assert sorted(tuples(rows)) == [("1", "a, b")] * 50 + [("id", "text")]
+    assert sorted(tuples(rows)) == [("1", "a, b")] * 50 + [("2", "c")]
+    with_echo = read_csv(spark, csv_file("id,text\nid,text\n", "three.csv"))
+    assert sorted(tuples(with_echo))[-3:] == [("1", "a, b"), ("2", "c"), ("id", "text")]
