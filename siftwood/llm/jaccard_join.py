@@ -72,7 +72,8 @@ def near_duplicate_components(
         drawn = settle(_with_first_probes(join.canopies))
         links = settle(join.compare(drawn.where("probe"), drawn, every_link=False))
         if not (waiting := drawn.where("not probe")).where("strong").isEmpty():
-            links = links.union(join.compare(*_unsettled(waiting, connected_components(links)), every_link=False))
+            probes, entries = _unsettled(waiting, connected_components(links))
+            links = links.union(settle(join.compare(probes, entries, every_link=False)))
 
         components = broadcast_if_small(connected_components(links.union(join.copies.where("doc_id != set_id"))))
         named = join.sets.join(components, F.col("doc_id") == F.col("node"), "left").select(
