@@ -19,7 +19,7 @@ from siftwood.llm.examples import gather, labelled_sample
 from siftwood.llm.frames import per_text, texts_of
 from siftwood.llm.kernels.chain import followers, forward_backward
 from siftwood.llm.kernels.optimise import minimise
-from siftwood.llm.kernels.ragged import as_lists, as_structs, bounds_of, changes, owners_of, runs, tally
+from siftwood.llm.kernels.ragged import as_lists, as_structs, bounds_of, changes, owners_of, ranges, runs, tally
 from siftwood.llm.kernels.words import encode, flat_bytes, mix, split_words
 from siftwood.sources.workspace import ScratchScope
 
@@ -52,6 +52,7 @@ _CLASS_OF_BYTE = bytes(
     next((kind for kind, members in enumerate(BYTE_CLASSES.values(), 1) if chr(value) in members), 0)
     for value in range(256)
 )
+_TRAINING_CHAIN = 256
 _QUALITY = "struct<score: double, lines: array<struct<start: long, end: long, good: boolean, marginal: double>>>"
 
 
@@ -116,10 +117,11 @@ def fit_quality_model(
 def train(
     features: np.ndarray, labels: np.ndarray, bounds: np.ndarray, penalty: float, iterations: int
 ) -> QualityModel:
-    """Fit to chains of lines, given one label per line."""
+    """Fit to chains of lines, given one label per line. Very long chains are cut into pieces, all of which count."""
     centre = features.sum(axis=0) / max(len(features), 1)
     spread = np.sqrt(np.square(features - centre).sum(axis=0) / max(len(features), 1)) + 0.01
     inputs = with_neighbours((features - centre) / spread, bounds)
+    bounds = np.append(np.flatnonzero(ranges(0, np.diff(bounds)) % _TRAINING_CHAIN == 0), len(labels))
     at = followers(bounds)
     observed = np.concatenate([np.bincount(2 * labels[at - 1] + labels[at], minlength=4), labels @ inputs])
     penalties = np.concatenate([np.full(4, penalty + 0.01 * len(bounds)), np.full(inputs.shape[1], penalty)])

@@ -64,3 +64,21 @@ def test_classifiers_are_accurate_on_held_out_labels(spark, data_dir, corpus_duc
     assert scored.score.between(0, 1).all() and (scored.predicted == (scored.score >= 0.3)).all()
     tested = scored[scored.held_out].merge(corpus_duck.execute(f"FROM labels WHERE {label} IS NOT NULL").df())
     assert (tested.predicted == tested[label]).mean() >= least_accuracy
+
+
+@pytest.mark.parametrize("query", [queries.benchmark_overlap, queries.quality_scores, queries.toxicity_scores])
+def test_scanning_and_scoring_read_each_text_once_and_shuffle_nothing(spark, data_dir, capsys, monkeypatch, query):
+    # The sample is one small file, which would otherwise be shared out among the cores first.
+    monkeypatch.setattr(queries, "spread", lambda rows: rows)
+    query(spark, data_dir).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+    assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
+
+
+def test_packing_shuffles_the_texts_once(spark, data_dir, capsys):
+    pieces = queries.packed_pieces(spark, data_dir)
+    pieces.collect()
+    pieces.explain()
+    final_plan = capsys.readouterr().out.split("Initial Plan")[0]
+    assert final_plan.count("FileScan") == 1 and "ReusedExchange" in final_plan
