@@ -19,6 +19,7 @@ from siftwood.functions.columns import double_sql, gap_count, number, number_sql
 from siftwood.kernels.arrays import to_lists, to_matrix
 from siftwood.kernels.regression import Step, bayesian_ridge, condense, cross_products, refill
 from siftwood.operators.cleaning import keep_rows
+from siftwood.operators.frames import count_files
 from siftwood.operators.moments import present_moments
 from siftwood.operators.stages import Fitted, Fitter
 from siftwood.sources.workspace import materialise
@@ -26,6 +27,9 @@ from siftwood.sources.workspace import materialise
 # Stand-ins are held in memory up to this many values. Beyond it each regression is a Spark aggregate.
 COLLECTED_VALUES = 2_000_000
 
+# One task condenses the stand-ins of at most this many others.
+_FAN_IN = 1000
+
 
 @dataclass(eq=False)
 class RegressionFill(Fitted):
@@ -92,9 +96,12 @@ def _summarise(vectors: DataFrame, width: int) -> Callable[[Sequence[Step], int]
     limit = COLLECTED_VALUES // width
     stand_ins = materialise(_condensed(vectors, width))
     table = stand_ins.limit(limit + 1).toArrow()
-    if len(table) > limit:
-        pattern = F.transform("vector", lambda value: F.isnan(value))
-        stand_ins = materialise(_condensed(stand_ins.repartition(pattern).sortWithinPartitions(pattern), width))
+    # Every partition yields stand-ins for the common patterns, so these are condensed in ever fewer lanes.
+    pattern, lanes = F.transform("vector", lambda value: F.isnan(value)), count_files(stand_ins)
+    while len(table) > limit and lanes:
+        lanes //= _FAN_IN
+        dealt = stand_ins.repartition(pattern, F.pmod(F.xxhash64("vector"), F.lit(lanes + 1)))
+        stand_ins = materialise(_condensed(dealt.sortWithinPartitions(pattern), width))
         table = stand_ins.limit(limit + 1).toArrow()
     if len(table) > limit:
         return lambda steps, target: _summed_products(stand_ins, width, steps, target)

@@ -16,7 +16,7 @@ from siftwood.operators.cleaning import nan_to_null
 from siftwood.sources.csv_framing import frame_records, read_lines
 from siftwood.sources.csv_records import accepted, check_records, infer_schema, typed_rows, unusable
 from siftwood.sources.files import Location
-from siftwood.sources.workspace import materialise
+from siftwood.sources.workspace import ScratchScope, materialise
 
 _WRITE_OPTIONS = {
     "escape": '"',
@@ -46,11 +46,13 @@ def read_csv(
     Without a ``schema``, whose columns take the fields by position, names come from the header and
     types from all the records. Overlong and misquoted records go to the ``quarantine`` table, if given.
     """
-    records = frame_records(read_lines(spark.read, path))
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
     if schema is None or quarantine:
-        records = materialise(records)
+        with ScratchScope(spark) as scope:
+            records = scope.keep(materialise(frame_records(read_lines(spark.read, path))))
+    else:
+        records = frame_records(read_lines(spark.read, path))
     names = _shared_header(records, path) if schema is None else schema.names
 
     checked = check_records(records.where("not opens_file").drop("opens_file"), len(names))

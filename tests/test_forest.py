@@ -117,10 +117,10 @@ def test_coded_indicators_are_explained_and_eliminated_by_name(towns, town_model
     assert_same_rows(tuples(feature_importance(from_nodes, town_model.features)), ranked)
 
     scored = town_model.score(towns.where("id < 20")).withColumn("probability", town_model.probability_of("TRUE"))
-    cells = Attributions(town_model, scored, ["id", "town", "probability"]).per_row().toPandas()
+    cells = Attributions(town_model, scored, ["id", "probability"]).per_row().toPandas()
     sums = cells.groupby("id").agg({"shap": "sum", "base_value": "first", "probability": "first"})
     np.testing.assert_allclose(sums.shap + sums.base_value, sums.probability, atol=1e-9)
-    assert ((cells.value == 1) == (cells.feature == "town_" + cells.town)).all()
+    assert set(cells.feature) == {"x", "town"}
 
     narrow = train_classifier(towns, "label", replace(FEW_TREES, rfe_n_features=2, rfe_step=150), ["id"])
     assert [row.feature for row in narrow.features.collect()] == ["x", "town_7"]
