@@ -92,6 +92,21 @@ def test_toxic_texts_score_high_and_come_with_evidence(table, toxicity_model):
     assert len(toxicity_model.ids) == 198
 
 
+def test_neighbours_over_the_whole_vocabulary_are_those_of_plain_tf_idf(table):
+    counts = np.random.default_rng(6).poisson(0.4, (150, 60))
+    texts = [" ".join(f"t{term}" for term in np.repeat(range(60), row)) for row in counts]
+    labels = table([(n, 1, n % 2) for n in range(100)], LABEL)
+    model = fit_toxicity_model(table(enumerate(texts)), labels, neighbours=3, min_odds_ratio=None)
+    vectors = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * (1 + np.log(151 / (1 + (counts > 0).sum(axis=0))))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    for cosines, result in zip(vectors[100:] @ vectors[model.ids].T, scores(table, model, texts[100:])):
+        nearest = np.argsort(-cosines)[:3]
+        assert [each.doc_id for each in result.neighbours] == model.ids[nearest].tolist()
+        assert [each.similarity for each in result.neighbours] == pytest.approx(cosines[nearest])
+        weights = cosines[nearest] / (1.05 - cosines[nearest])
+        assert result.vote == pytest.approx(np.average(model.ids[nearest] % 2, weights=weights))
+
+
 def test_a_much_copied_toxic_text_does_not_taint_its_other_words(table):
     texts = [prose(n, 60) + " blorp" * (n % 4 == 0) for n in range(100)] + [prose(0, 60) + " blorp"] * 50
     labels = [(n, 1, int("blorp" in text)) for n, text in enumerate(texts)]
