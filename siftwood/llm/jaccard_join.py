@@ -34,7 +34,7 @@ from siftwood.sources.workspace import ScratchScope
 
 # A tile holds about this many shingles, where a set counts as no less than the second figure.
 TILE_SHINGLES = 1 << 18
-_LEAST_WEIGHT = 256
+_LEAST_WEIGHT = 1024
 
 # ``lone`` shingles occur in no other document, so ``prefix`` and ``shingles`` leave them out. A document
 # with nothing else in its prefix can have no link, and only its size is filled in.
