@@ -21,6 +21,8 @@ from siftwood.sources.workspace import materialise
 BROADCAST_ROWS = 1_000_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8_000_000
 _SLICE_BYTES = 1 << 20
 
 _settings_lock = threading.Lock()
@@ -33,6 +35,7 @@ def utf8(text: Column | str) -> Column:
 
 def texts_of(documents: DataFrame, id_col: str, text_col: str, *extra: Column) -> DataFrame:
     """``doc_id`` as a long and ``text`` as bytes, for the rows that have an id."""
+    _use_small_batches(documents.sparkSession)
     chosen = documents.select(F.col(id_col).cast("long").alias("doc_id"), utf8(text_col).alias("text"), *extra)
     return chosen.where(F.col("doc_id").isNotNull())
 
@@ -88,4 +91,11 @@ def per_text(compute: Callable[[pa.BinaryArray], pa.Array], result_type: str, te
         pa.default_memory_pool().release_unused()
         return pa.concat_arrays([compute(texts[part]) for part in by_size(texts, _SLICE_BYTES)])
 
+    _use_small_batches(SparkSession.active())
     return in_slices(utf8(text))
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a limit. Spark's default is several times larger, and lies outside the heap."""
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
