@@ -37,10 +37,11 @@ class UnusedDocuments:
 
     def __init__(self, terms: np.ndarray, bounds: np.ndarray, lengths: np.ndarray, holders: np.ndarray, bm25: Bm25):
         documents, terms, counts = distinct_terms(terms, bounds)
-        shared = (np.bincount(terms) > 1)[terms]
-        documents, terms, counts = documents[shared], terms[shared], counts[shared]
+        is_shared = np.bincount(terms, minlength=len(holders)) > 1
+        shared = np.flatnonzero(is_shared[terms])
+        documents, terms, counts = documents[shared], (np.cumsum(is_shared) - 1)[terms[shared]], counts[shared]
         self.query_terms, self.query_bounds = terms, np.searchsorted(documents, np.arange(len(lengths) + 1))
-        weights = bm25.idf(holders)[terms] * bm25.saturation(counts, lengths[documents])
+        weights = bm25.idf(holders[is_shared])[terms] * bm25.saturation(counts, lengths[documents])
         by_term = np.sort(terms << 32 | np.arange(len(terms))) & 0xFFFFFFFF
         self.documents, self.weights = documents[by_term], weights[by_term]
         self.term_bounds = bounds_of(np.bincount(terms))
@@ -74,6 +75,6 @@ class UnusedDocuments:
         return document
 
     def _forget_used(self) -> None:
-        live = (self.barred == 0)[self.documents]
+        live = np.flatnonzero((self.barred == 0)[self.documents])
         self.documents, self.weights = self.documents[live], self.weights[live]
-        self.term_bounds, self._indexed = bounds_of(live)[self.term_bounds], self.remaining
+        self.term_bounds, self._indexed = np.searchsorted(live, self.term_bounds), self.remaining

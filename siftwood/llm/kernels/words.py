@@ -29,8 +29,10 @@ class Words:
     bounds: np.ndarray
 
     def strings(self) -> pa.BinaryArray:
-        words_and_gaps = to_binary(self.data, np.append(np.column_stack([self.starts, self.ends]), len(self.data)))
-        return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2))
+        edges = np.full(2 * len(self.starts) + 1, len(self.data), np.int32)
+        edges[:-1:2], edges[1::2] = self.starts, self.ends
+        words_and_gaps = to_binary(self.data, edges)
+        return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2, dtype=np.int32))
 
     def hashes(self) -> np.ndarray:
         codes, vocabulary = encode(self.strings())
@@ -65,7 +67,7 @@ def flat_bytes(texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
 
 def to_binary(data: np.ndarray | bytes, bounds: np.ndarray) -> pa.BinaryArray:
     """The reverse of ``flat_bytes``."""
-    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(bounds, np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
@@ -99,6 +101,15 @@ def hash_strings(strings: pa.BinaryArray) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, strings.to_numpy(zero_copy_only=False)), np.uint64, len(strings))
 
 
+def quick_hashes(strings: pa.BinaryArray) -> np.ndarray:
+    """Hashes of non-empty strings from their pairs of bytes. They spread strings evenly but cannot identify them."""
+    data, bounds = flat_bytes(strings)
+    following = np.roll(data, -1)
+    following[bounds[1:] - 1] = 0
+    of_pairs = mix(np.arange(1 << 16, dtype=np.uint64)).astype(np.uint32).take(data.astype(np.uint16) << 8 | following)
+    return mix(np.add.reduceat(of_pairs, bounds[:-1], dtype=np.uint32).astype(np.uint64))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of 64-bit values in which every bit affects every other."""
     for _ in range(2):

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from siftwood.llm.frames import parts, texts_of
 from siftwood.llm.kernels.bm25 import Bm25, UnusedDocuments, distinct_terms
 from siftwood.llm.kernels.ragged import bounds_of, ranges, sums
-from siftwood.llm.kernels.words import encode, hash_strings, shard_of, split_words
+from siftwood.llm.kernels.words import encode, quick_hashes, shard_of, split_words
 from siftwood.llm.parcels import WORDS, Channel, answer_places, per_shard, per_shard_with
 from siftwood.llm.tokens import Encoder
 from siftwood.operators.frames import cores, share_with_tasks
@@ -153,7 +153,7 @@ class _Packer:
         )
 
     def _homes(self, vocabulary: pa.BinaryArray) -> np.ndarray:
-        return shard_of(hash_strings(vocabulary), self.word_shards)
+        return shard_of(quick_hashes(vocabulary), self.word_shards)
 
 
 def _read_shard(rows: pa.Table) -> tuple:

@@ -50,13 +50,14 @@ class Channel:
     def send(self, shards: np.ndarray | int, sender: int, **columns) -> pa.RecordBatch:
         """Parcels that take each record to its shard. Records for one shard keep their order."""
         if np.ndim(shards):
-            order = _stable_order(shards)
-            first, sizes = runs(changes(shards[order]))
-            addresses = shards[order[first]]
+            if (shards[1:] < shards[:-1]).any():
+                order = _stable_order(shards)
+                shards, columns = shards[order], {name: _in_order(values, order) for name, values in columns.items()}
+            first, sizes = runs(changes(shards))
+            addresses = shards[first]
         else:
-            order = np.arange(len(next(iter(columns.values()))))
-            addresses, sizes = np.array([shards]), np.array([len(order)])
-        cells = [_pack(columns[name], kind, order, bounds_of(sizes)) for name, kind in self.columns.items()]
+            addresses, sizes = np.array([shards]), np.array([len(next(iter(columns.values())))])
+        cells = [_pack(columns[name], kind, bounds_of(sizes)) for name, kind in self.columns.items()]
         return pa.record_batch(
             {
                 "shard": addresses.astype(np.int64),
@@ -148,14 +149,18 @@ def _stable_order(shards: np.ndarray) -> np.ndarray:
     return np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
 
 
-def _pack(values, kind, order: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+def _in_order(values: np.ndarray | pa.Array, order: np.ndarray) -> np.ndarray | pa.Array:
+    return values[order] if isinstance(values, np.ndarray) else values.take(order)
+
+
+def _pack(values: np.ndarray | pa.Array, kind, bounds: np.ndarray) -> list[bytes]:
     if isinstance(kind, str):
-        if isinstance(values, pa.DictionaryArray):
-            values, order = values.dictionary, values.indices.take(order)
-        data, word_bounds = flat_bytes(with_space(values).take(order))
+        is_coded = isinstance(values, pa.DictionaryArray)
+        spaced = with_space(values.dictionary).take(values.indices) if is_coded else with_space(values)
+        data, word_bounds = flat_bytes(spaced)
         cuts = word_bounds[bounds].tolist()
     else:
-        data = values[order].astype(np.dtype(kind).base, copy=False)
+        data = values.astype(np.dtype(kind).base, copy=False)
         cuts = (bounds * np.dtype(kind).itemsize).tolist()
     raw, compress = data.tobytes(), zstandard.ZstdCompressor(level=1).compress
     return [

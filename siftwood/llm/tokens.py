@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import os
+from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -11,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from siftwood.llm.kernels.ragged import bounds_of, ranges
 from siftwood.llm.kernels.words import by_size, flat_bytes
 
 _PROBE = " Two  words,\tthen\nmore: 12 é\r\n"
@@ -33,8 +36,10 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         whole, in_words = (self.encode(pa.array(texts, pa.binary()))[0] for texts in ([_PROBE], _PROBE.split()))
-        marks_word_ends = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
-        self.by_word = marks_word_ends and np.array_equal(whole, in_words)
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab() if suffix else {}
+        self.word_ends = np.array([number for token, number in vocabulary.items() if token.endswith(suffix)])
+        self.by_word = bool(suffix) and np.array_equal(whole, in_words)
 
     def encode(self, texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, with no special tokens added, and how many each text has."""
@@ -49,17 +54,33 @@ class Encoder:
     def encode_words(self, words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """``encode`` for a tokenizer that goes ``by_word``, without its cost per text.
 
-        Words are encoded in hundreds, with a separator after each. Where the separators' ids do not
-        add up, because a word holds one too, that part is encoded word by word.
+        Words are encoded in hundreds. One of letters alone is over at its first id that ends a word.
+        Any other may hold several such ids, so a separator follows it.
         """
-        mark = self.encode(pa.array([_SEPARATOR]))[0]
-        separated, results = pc.binary_join_element_wise(words, pa.scalar(b""), pa.scalar(_SEPARATOR)), []
+        # A task has one core, and the library's own threads would only add to its cost.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        is_plain = pc.match_substring_regex(words.view(pa.string()), r"^\pL+$").to_numpy(zero_copy_only=False)
+        separator = self.encode(pa.array([_SEPARATOR]))[0]
+        results = [
+            *self._in_hundreds(words.filter(is_plain), b" ", self.word_ends, 0),
+            *self._in_hundreds(words.filter(~is_plain), _SEPARATOR, separator[-1:], len(separator)),
+        ]
+        ids, lengths = map(np.concatenate, zip(*results))
+        places = np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain)) - 1
+        return ids[ranges(bounds_of(lengths)[places], lengths[places])], lengths[places]
+
+    def _in_hundreds(
+        self, words: pa.BinaryArray, separator: bytes, last_ids: np.ndarray, separator_ids: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Where ``last_ids`` do not occur exactly once per word, that part is encoded word by word instead."""
+        is_last = np.isin(np.arange(self.tokenizer.get_vocab_size()), last_ids)
+        separated = pc.binary_join_element_wise(words, pa.scalar(b""), pa.scalar(separator))
         for part in by_size(separated, _JOINED_BYTES):
             joined = flat_bytes(separated[part])[0].tobytes().decode(errors="replace")
             ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
-            marks = np.flatnonzero(ids == mark[0]) if len(mark) == 1 else ()
-            if len(marks) == part.stop - part.start:
-                results.append((np.delete(ids, marks), np.diff(marks, prepend=-1) - 1))
+            bounds = np.append(0, np.flatnonzero(is_last[ids]) + 1)
+            lengths = np.diff(bounds) - separator_ids
+            if len(lengths) == part.stop - part.start:
+                yield ids[ranges(bounds[:-1], lengths)], lengths
             else:
-                results.append(self.encode(words[part]))
-        return tuple(map(np.concatenate, zip(*results)))
+                yield self.encode(words[part])

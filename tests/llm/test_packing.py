@@ -5,7 +5,10 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from siftwood.llm.kernels.bm25 import Bm25, UnusedDocuments
@@ -20,6 +23,11 @@ def tokenizer_path(name="word_bpe_49k.json"):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    return Encoder(tokenizer_path())
+
+
 def sequence_lengths(pieces):
     """The length of each sequence, after checking that its pieces leave no gap."""
     filled = defaultdict(int)
@@ -52,6 +60,13 @@ def test_only_vocabularies_that_drop_white_space_are_applied_by_word():
     assert Encoder(tokenizer_path()).by_word and not Encoder(tokenizer_path("byte_bpe_50k.json")).by_word
 
 
+@settings(max_examples=60, deadline=None, database=None)
+@given(words=st.lists(st.text(st.sampled_from("aZé^'s1İΣ語\xa0\u0301") | st.characters(codec="utf-8"), min_size=1)))
+def test_words_encoded_in_hundreds_equal_words_encoded_alone(encoder, words):
+    words = pa.array(" ".join(["first", *words]).encode().split())
+    assert all(map(np.array_equal, encoder.encode_words(words), encoder.encode(words)))
+
+
 def test_neighbours_share_a_sequence_and_ties_go_to_the_smaller_id(table):
     subjects = ["sun moon star", "cat dog bird", "red green blue"]
     pieces = pack_documents(table([(number, subjects[number % 3]) for number in range(12)]), tokenizer_path(), 1, 16)
