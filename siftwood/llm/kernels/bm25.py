@@ -1,13 +1,25 @@
-"""One shard of a BM25 inverted index (Robertson and Zaragoza, 2009) that hands out each document once."""
+"""Shards of a BM25 inverted index (Robertson and Zaragoza, 2009), searched by one seed or by many at once."""
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import zstandard
 
-from siftwood.llm.kernels.ragged import bounds_of, owners_of, ranges, tally
+from siftwood.llm.kernels.ragged import bounds_of, changes, find, owners_of, portions, ranges, runs, sums, tally
+
+# Weights are whole numbers of these steps, so that the order of addition cannot decide a tie.
+_STEP = 2.0**-24
+_LAST = (1 << 32) - 1
+_WORK_AT_ONCE = 1 << 19
+
+# Terms that this share of the seeds hold are faster to score by a matrix product than by their postings.
+_COMMON_SHARE, _MOST_COMMON = 0.08, 768
 
 
 @dataclass(frozen=True)
@@ -78,3 +90,102 @@ class UnusedDocuments:
         live = np.flatnonzero((self.barred == 0)[self.documents])
         self.documents, self.weights = self.documents[live], self.weights[live]
         self.term_bounds, self._indexed = np.searchsorted(live, self.term_bounds), self.remaining
+
+
+class Postings(NamedTuple):
+    """One shard among many. ``terms`` are in order, and each has ``sizes`` of the ``documents`` and ``counts``."""
+
+    terms: np.ndarray
+    holders: np.ndarray
+    sizes: np.ndarray
+    documents: np.ndarray
+    counts: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(
+        cls, codes: np.ndarray, bounds: np.ndarray, lengths: np.ndarray, terms: np.ndarray, holders: np.ndarray
+    ) -> Postings:
+        """``codes`` point into the corpus-wide ``terms`` and ``holders``. A term of one document matches no other."""
+        order = np.argsort(terms)
+        pairs, counts = tally((np.argsort(order)[codes] << 32 | owners_of(bounds))[(holders > 1)[codes]])
+        first, sizes = runs(changes(pairs >> 32))
+        held = order[pairs[first] >> 32]
+        return cls(terms[held], holders[held], sizes, pairs & _LAST, counts, lengths)
+
+    @classmethod
+    def unpack(cls, packed: bytes) -> Postings:
+        stream = io.BytesIO(zstandard.decompress(packed))
+        return cls(*(np.load(stream).astype(np.int64) for _ in cls._fields))
+
+    def pack(self) -> bytes:
+        stream = io.BytesIO()
+        for values in self:
+            np.save(stream, values.astype(np.min_scalar_type(values.max(initial=0))))
+        return zstandard.compress(stream.getvalue(), 1)
+
+    def only(self, chosen: np.ndarray) -> Postings:
+        """The postings of the flagged documents, which are numbered anew."""
+        kept = np.flatnonzero(chosen[self.documents])
+        sizes = np.diff(np.searchsorted(kept, bounds_of(self.sizes)))
+        held, documents = sizes > 0, (np.cumsum(chosen) - 1)[self.documents[kept]]
+        return Postings(
+            self.terms[held], self.holders[held], sizes[held], documents, self.counts[kept], self.lengths[chosen]
+        )
+
+
+class Queries:
+    """The distinct terms of a block of seeds: the common ones as a matrix of flags, and all others as lists."""
+
+    def __init__(self, seeds: np.ndarray, terms: np.ndarray, count: int):
+        encoded = pa.array(terms).dictionary_encode()
+        self.vocabulary, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+        codes = ranks[encoded.indices.to_numpy()]
+        askers = np.bincount(codes)
+        commonest = np.argsort(-askers, kind="stable")[:_MOST_COMMON]
+        self.common = commonest[askers[commonest] > _COMMON_SHARE * count]
+        columns = np.full(len(askers), -1, np.int16)
+        columns[self.common] = np.arange(len(self.common))
+        is_common = (columns >= 0)[codes]
+        self.flags = np.zeros((count, len(self.common)), bool)
+        self.flags[seeds[is_common], columns[codes[is_common]]] = True
+        others = np.sort(seeds[~is_common].astype(np.int64) << 32 | codes[~is_common])
+        self.codes, self.bounds = others.astype(np.uint32), np.searchsorted(others, np.arange(count + 1) << 32)
+
+    def __len__(self) -> int:
+        return len(self.flags)
+
+    def improve(self, best: np.ndarray, shard: Postings, numbers: np.ndarray, bm25: Bm25) -> None:
+        """Let a shard's documents into ``best``, whose rows hold score and document as one sortable number."""
+        for part, scores in self._scores(shard, bm25):
+            keys = scores.astype(np.float32).view(np.int32).astype(np.int64) << 32 | _LAST - numbers
+            keys = np.hstack([keys, best[part]])
+            keys.partition(len(numbers), axis=1)
+            best[part] = keys[:, len(numbers) :]
+
+    def _scores(self, shard: Postings, bm25: Bm25) -> Iterator[tuple[slice, np.ndarray]]:
+        width, rarity = len(shard.lengths), np.repeat(bm25.idf(shard.holders), shard.sizes)
+        weights = np.rint(rarity * bm25.saturation(shard.counts, shard.lengths[shard.documents]) / _STEP)
+        codes = find(self.vocabulary, shard.terms)
+        asked = np.flatnonzero(codes >= 0)
+        starts, sizes = np.zeros((2, len(self.vocabulary)), np.int32)
+        starts[codes[asked]], sizes[codes[asked]] = bounds_of(shard.sizes)[asked], shard.sizes[asked]
+
+        common, at = np.zeros((len(self.common), width)), ranges(starts[self.common], sizes[self.common])
+        common[owners_of(bounds_of(sizes[self.common])), shard.documents[at]] = weights[at]
+        matches = sizes.take(self.codes)
+        work = sums(matches, self.bounds)
+        for part in portions(work + width + len(self.common), _WORK_AT_ONCE):
+            scores = self.flags[part].astype(float) @ common
+            entries = slice(self.bounds[part.start], self.bounds[part.stop])
+            matched = np.flatnonzero(matches[entries] > 0)
+            at = ranges(starts.take(self.codes[entries][matched]), matches[entries][matched])
+            cells = np.repeat(np.arange(len(scores)) * width, work[part])
+            cells += shard.documents.take(at)
+            np.add.at(scores.reshape(-1), cells, weights.take(at))
+            yield part, scores
+
+
+def best_first(keys: np.ndarray, depth: int) -> np.ndarray:
+    """The documents behind the ``depth`` greatest numbers of each row that ``Queries.improve`` has filled."""
+    return _LAST - (np.sort(keys, axis=1)[:, : -depth - 1 : -1] & _LAST)

@@ -1,18 +1,19 @@
 """Packing related documents into training sequences by lexical retrieval (Zhao et al., 2024).
 
-Documents are dealt to shards of a BM25 index, which ranks by the document frequencies of the whole
-corpus. In a shard, a seed opens a sequence, and its best unused neighbours fill the rest. The one
-that does not fit is cut, and its remainder seeds the next sequence. So every sequence is full but the
-last of each shard.
+A seed opens a sequence, and its best unused neighbours in the whole corpus, by BM25, fill the rest. The
+one that does not fit is cut, and its remainder seeds another sequence. Every sequence is full but the last.
 
-The texts are shuffled once. A second, smaller shuffle takes each shard's distinct words to where they
-are counted and, if the tokenizer allows it, encoded once for the whole corpus.
+Documents are dealt to shards of the index. A second, smaller shuffle takes each shard's distinct words to
+where they are counted and, if the tokenizer allows it, encoded for the whole corpus. A corpus of one shard
+is packed by one task. Otherwise blocks of seeds search all shards (``retrieval``) and claim their
+neighbours (``kernels.claims``), and a second pass over the texts cuts their ids into the pieces so chosen.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,20 +23,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwood.llm.frames import parts, texts_of
-from siftwood.llm.kernels.bm25 import Bm25, UnusedDocuments, distinct_terms
+from siftwood.llm.kernels.bm25 import Bm25, Postings, UnusedDocuments, distinct_terms
+from siftwood.llm.kernels.claims import Claims
 from siftwood.llm.kernels.ragged import bounds_of, ranges, sums
 from siftwood.llm.kernels.words import encode, quick_hashes, shard_of, split_words
-from siftwood.llm.parcels import WORDS, Channel, answer_places, per_shard, per_shard_with
+from siftwood.llm.parcels import PARCEL, WORDS, Channel, answer_places, per_shard, per_shard_with, store
+from siftwood.llm.retrieval import INDEX, CorpusIndex
 from siftwood.llm.tokens import Encoder
 from siftwood.operators.frames import cores, share_with_tasks
+from siftwood.sources.workspace import ScratchScope
 
 _WORDS = Channel("words", word=WORDS, holders=np.uint32)
-_ENTRIES = Channel("entries", holders=np.int64, n_ids=np.uint32)
+_ENTRIES = Channel("entries", term=np.int64, holders=np.int64, n_ids=np.uint32)
 _IDS = Channel("ids", id=np.uint32)
+_PLACES = Channel("places", document=np.uint32, start=np.int64, length=np.int64, position=np.int64)
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 # What a row weighs besides its text, so that shards of empty texts are bounded too.
 _ROW_BYTES = 64
+_PIECES_AT_ONCE = 1 << 19
 
 
 def pack_documents(
@@ -50,12 +56,13 @@ def pack_documents(
     """Encode each text, append ``end_id``, and place every id in one sequence of at most ``sequence_length``.
 
     BM25 terms are the words between ASCII white space, and a document's length is that of its text.
-    Neighbours come from the seed's shard, which holds about ``shard_bytes`` of text. Larger shards
-    offer closer neighbours, and each search takes longer in proportion.
+    Every seed is compared with every unused document, so the work grows with the square of the corpus.
+    A task holds the index of about ``shard_bytes`` of text at a time, and the calling process a few
+    numbers per document. The table is read more than once, and must give the same rows each time.
 
     Returns a row per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``,
     ``doc_tokens``, ``sequence_id``, ``offset`` in that sequence, and ``ids`` as little-endian unsigned
-    32-bit numbers. Sequence ids are unique but not consecutive, and do not depend on the input's layout.
+    32-bit numbers. Sequence ids count up from 0, and do not depend on the input's layout.
 
     A null or empty text is just ``end_id``, and a long one fills as many sequences as it needs. Equal
     scores go to the smaller id. Rows without an id are left out, and repeated rows are each packed.
@@ -75,7 +82,12 @@ def pack_documents(
     )
     dealt = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
     entries = per_shard(per_shard(dealt, shards, packer.list_words), packer.word_shards, packer.look_up)
-    return per_shard_with(dealt, entries, shards, packer.pack, _PIECES)
+    if shards == 1:
+        return per_shard_with(dealt, entries, shards, packer.pack, _PIECES)
+    with ScratchScope(spark) as scope:
+        index = CorpusIndex(per_shard_with(dealt, entries, shards, packer.index, INDEX), packer.bm25)
+        places = [scope.keep(store(spark.createDataFrame(each, PARCEL))) for each in _places(index, sequence_length)]
+    return per_shard_with(dealt, reduce(DataFrame.union, places, entries), shards, packer.cut, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -90,7 +102,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 
 def fill_sequences(unused: UnusedDocuments, lengths: list[int], capacity: int) -> Iterator[tuple[int, int, int, int]]:
-    """The document, start and length of each piece, and its position in the shard's sequences laid end to end."""
+    """The document, start and length of each piece, and its position in the sequences laid end to end."""
     position, neighbours = 0, iter(())
     while unused.remaining:
         document, start = next(neighbours) if position % capacity else unused.first(), 0
@@ -102,6 +114,32 @@ def fill_sequences(unused: UnusedDocuments, lengths: list[int], capacity: int) -
             start, position = start + length, position + length
 
 
+def _places(index: CorpusIndex, capacity: int) -> Iterator[pa.Table]:
+    """Parcels that tell each shard where the pieces of its documents go."""
+    claims, pending = Claims(index.lengths, capacity), []
+    for pieces in claims.rounds(index.search):
+        pending.append(pieces)
+        if claims.position == claims.end or sum(map(len, pending)) >= _PIECES_AT_ONCE:
+            documents, starts, sizes, positions = np.concatenate(pending).T
+            columns = {"document": index.places[documents], "start": starts, "length": sizes, "position": positions}
+            yield pa.table(_PLACES.send(index.shards[documents], 0, **columns))
+            pending = []
+
+
+@dataclass(frozen=True)
+class _Shard:
+    """A shard's documents with their words, which point into ``terms`` and ``holders``, and their token ids."""
+
+    doc_ids: np.ndarray
+    n_bytes: np.ndarray
+    words: np.ndarray
+    bounds: np.ndarray
+    terms: np.ndarray
+    holders: np.ndarray
+    ids: np.ndarray
+    lengths: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Packer:
     encoder: Broadcast
@@ -121,11 +159,33 @@ class _Packer:
         ids, n_ids = np.empty(0, np.uint32), np.zeros(len(vocabulary), np.int64)
         if encoder.by_word:
             ids, n_ids = encoder.encode_words(vocabulary)
-        yield _ENTRIES.send(asked.sender, shard, holders=np.bincount(codes, asked.holders)[codes], n_ids=n_ids[codes])
+        terms, holders = codes.astype(np.int64) * self.word_shards + shard, np.bincount(codes, asked.holders)[codes]
+        yield _ENTRIES.send(asked.sender, shard, term=terms, holders=holders, n_ids=n_ids[codes])
         asked_ids = ids[ranges(bounds_of(n_ids)[codes], n_ids[codes])]
         yield _IDS.send(np.repeat(asked.sender, n_ids[codes]), shard, id=asked_ids)
 
-    def pack(self, shard: int, rows: pa.Table, parcels: pa.Table) -> Iterator[pa.RecordBatch]:
+    def pack(self, _: int, rows: pa.Table, parcels: pa.Table) -> Iterator[pa.RecordBatch]:
+        """The pieces of a corpus that is all in this shard."""
+        own = self._encoded(rows, parcels)
+        unused = UnusedDocuments(own.words, own.bounds, own.n_bytes, own.holders, self.bm25)
+        pieces = fill_sequences(unused, own.lengths.tolist(), self.sequence_length)
+        yield self._pieces(own, *np.fromiter(pieces, np.dtype((np.int64, 4))).T)
+
+    def index(self, shard: int, rows: pa.Table, parcels: pa.Table) -> Iterator[pa.RecordBatch]:
+        own = self._encoded(rows, parcels)
+        postings = Postings.of(own.words, own.bounds, own.n_bytes, own.terms, own.holders)
+        yield pa.record_batch(
+            {"shard": [shard], "doc_ids": [own.doc_ids], "lengths": [own.lengths], "postings": [postings.pack()]}
+        )
+
+    def cut(self, _: int, rows: pa.Table, parcels: pa.Table) -> Iterator[pa.RecordBatch]:
+        """This shard's part of the pieces that were chosen for the whole corpus."""
+        own, placed = self._encoded(rows, parcels), _PLACES.read(parcels)
+        if not np.array_equal(np.bincount(placed.document, placed.length), own.lengths):
+            raise ValueError("The documents changed while they were being packed")
+        yield self._pieces(own, placed.document, placed.start, placed.length, placed.position)
+
+    def _encoded(self, rows: pa.Table, parcels: pa.Table) -> _Shard:
         doc_ids, texts, codes, bounds, vocabulary = _read_shard(rows)
         entries = _ENTRIES.read(parcels)
         terms = answer_places(self._homes(vocabulary))[codes]
@@ -135,18 +195,21 @@ class _Packer:
         else:
             ids, lengths = self.encoder.value.encode(texts)
         ids, lengths = np.insert(ids, np.cumsum(lengths), self.end_id).astype("<u4", copy=False), lengths + 1
+        n_bytes = pc.binary_length(texts).to_numpy()
+        return _Shard(doc_ids, n_bytes, terms, bounds, entries.term, entries.holders, ids, lengths)
 
-        unused = UnusedDocuments(terms, bounds, pc.binary_length(texts).to_numpy(), entries.holders, self.bm25)
-        pieces = fill_sequences(unused, lengths.tolist(), self.sequence_length)
-        documents, starts, sizes, positions = np.fromiter(pieces, np.dtype((np.int64, 4))).T
+    def _pieces(
+        self, own: _Shard, documents: np.ndarray, starts: np.ndarray, sizes: np.ndarray, positions: np.ndarray
+    ) -> pa.RecordBatch:
+        doc_ids, ids, lengths = own.doc_ids, own.ids, own.lengths
         firsts = bounds_of(lengths)[documents] + starts
-        yield pa.record_batch(
+        return pa.record_batch(
             {
                 "doc_id": doc_ids[documents],
                 "start": starts,
                 "length": sizes,
                 "doc_tokens": lengths[documents],
-                "sequence_id": shard << 32 | positions // self.sequence_length,
+                "sequence_id": positions // self.sequence_length,
                 "offset": positions % self.sequence_length,
                 "ids": [ids[first:end].tobytes() for first, end in zip(firsts.tolist(), (firsts + sizes).tolist())],
             }

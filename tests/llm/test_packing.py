@@ -11,12 +11,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from siftwood.llm.kernels import claims
 from siftwood.llm.kernels.bm25 import Bm25, UnusedDocuments
 from siftwood.llm.kernels.ragged import bounds_of
 from siftwood.llm.packing import assemble_sequences, pack_documents
 from siftwood.llm.tokens import Encoder
 from tests.comparing import tuples
-from tests.llm.corpora import awkward_corpus, with_ids
+from tests.llm.corpora import awkward_corpus, prose, with_ids
 
 
 def tokenizer_path(name="word_bpe_49k.json"):
@@ -98,3 +99,50 @@ def test_the_index_ranks_unused_documents_by_the_bm25_formula():
         best = next(unused.neighbours(seed))
         assert score(seed, best) == pytest.approx(max(score(seed, other) for other in left))
         left.remove(seed := best)
+
+
+def test_small_families_share_a_sequence_across_shards(table):
+    subjects = ["sun moon star", "cat dog bird", "red green blue"]
+    rows = table([(number, subjects[number % 3]) for number in range(12)])
+    sequences = assemble_sequences(pack_documents(rows, tokenizer_path(), 1, 16, shard_bytes=100)).collect()
+    assert sorted(row.doc_ids for row in sequences) == [[0, 3, 6, 9], [1, 4, 7, 10], [2, 5, 8, 11]]
+
+
+def test_each_neighbour_is_the_best_unused_document_of_all_shards(table, monkeypatch):
+    monkeypatch.setattr(claims, "CANDIDATES_PER_ROUND", 900)
+    monkeypatch.setattr(claims, "FIRST_DEPTH", 4)
+    texts = [prose(number % 70, 3 + number % 70 % 20, vocabulary=25) for number in range(90)]
+    pieces = pack_documents(table(enumerate(texts)), tokenizer_path(), 1, 96, shard_bytes=1000).collect()
+    counts, mean_length = [Counter(text.split()) for text in texts], np.mean([len(text.encode()) for text in texts])
+    holders = Counter(word for each in counts for word in each)
+
+    def score(seed, other):
+        held, damping = counts[other], 1.2 * (0.25 + 0.75 * len(texts[other].encode()) / mean_length)
+        rarity = {word: math.log(1 + (90.5 - holders[word]) / (holders[word] + 0.5)) for word in counts[seed]}
+        return sum(idf * held[word] * 2.2 / (held[word] + damping) for word, idf in rarity.items())
+
+    unused = set(range(90))
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        unused.discard(piece.doc_id)
+        if piece.offset == 0:
+            seed = piece.doc_id
+        else:
+            assert all(score(seed, other) <= score(seed, piece.doc_id) + 1e-4 for other in unused)
+    assert not unused and sum(length < 96 for length in sequence_lengths(pieces).values()) <= 1
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(lengths=st.lists(st.integers(1, 3) | st.integers(1, 90), min_size=1, max_size=80), capacity=st.integers(1, 40))
+def test_seeds_that_all_want_the_same_documents_still_place_every_token(lengths, capacity):
+    def search(seeds, unused, depth):
+        return np.tile(np.flatnonzero(unused)[:depth], (len(seeds), 1))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(claims, "CANDIDATES_PER_ROUND", 16)
+        patch.setattr(claims, "FIRST_DEPTH", 1)
+        pieces = np.concatenate(list(claims.Claims(np.array(lengths), capacity).rounds(search)))
+    placed = [0] * len(lengths)
+    for document, start, length, position in pieces.tolist():
+        assert start == placed[document] and position == sum(placed) and 0 < length <= capacity - position % capacity
+        placed[document] += length
+    assert placed == lengths
