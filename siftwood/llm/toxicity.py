@@ -5,6 +5,8 @@ same subject, abusive or not. The vectors therefore span the terms that a likeli
 the label (Dunning, 1993; Yang and Pedersen, 1997). In that space the search is exact. Neighbours vote
 by inverse distance. A logistic curve fitted to leave-one-out votes turns the vote into a probability
 (Platt, 1999), allowing for how much of the text it rests on. Scoring is a map with no shuffle.
+
+A text with none of those terms is compared, over their whole vocabulary, with the examples that have none either.
 """
 
 from __future__ import annotations
@@ -22,10 +24,11 @@ from pyspark.sql import functions as F
 from siftwood.llm.examples import gather, labelled_sample
 from siftwood.llm.frames import per_text, settle, texts_of
 from siftwood.llm.kernels.block_max import BlockMaxIndex, Neighbours, Vectors
+from siftwood.llm.kernels.cosine_scan import CosineScan
 from siftwood.llm.kernels.optimise import minimise, sigmoid
 from siftwood.llm.kernels.ragged import as_lists, as_structs, bounds_of, owners_of, tally
 from siftwood.llm.kernels.words import ALPHANUMERIC, Words, by_size, codes_in, encode, shingle_sets, split_words
-from siftwood.operators.frames import share_with_tasks, spread
+from siftwood.operators.frames import local_frame, share_with_tasks, spread
 from siftwood.sources.workspace import ScratchScope
 
 # A longer word also counts as its first so many bytes and a star, which joins its inflected forms.
@@ -37,12 +40,30 @@ _NEAREST = 1.05
 _SIGNIFICANCE = 0.05
 _SLICE_BYTES = 4 << 20
 _COUNTS = "array<struct<term: long, count: long, share: double>>"
+_SPELLED_COUNTS = "array<struct<term: binary, count: long>>"
 _TOXICITY = (
     "struct<score: double, vote: double, terms: array<string>,"
     " neighbours: array<struct<doc_id: long, label: int, similarity: double>>>"
 )
 
 
+@dataclass(frozen=True)
+class UnmarkedExamples:
+    """The examples without a selected term, indexed by all their terms. Each ``stands_for`` so many of its label."""
+
+    vocabulary: pa.BinaryArray
+    idf: np.ndarray
+    index: CosineScan
+    ids: np.ndarray
+    labels: np.ndarray
+    stands_for: np.ndarray
+
+    def poll(self, texts: pa.BinaryArray, neighbours: int) -> tuple[Neighbours, np.ndarray]:
+        """Each text's nearest examples, and the toxic share of their votes."""
+        found = self.index.search(tf_idf(count_terms(texts, self.vocabulary), self.idf), neighbours)
+        return found, _votes(found, self.labels, np.append(self.stands_for, 0)[found.examples])
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The vocabulary with its inverse document frequencies, the indexed examples, and the calibration curve."""
@@ -53,15 +74,17 @@ class ToxicityModel:
     ids: np.ndarray
     labels: np.ndarray
     neighbours: int
+    unmarked: UnmarkedExamples
     calibration: np.ndarray | None = None
 
     def score(self, text: Column | str = "text") -> Column:
         """A struct of ``score``, from 0 to 1, and its evidence: the raw ``vote``, ``terms`` and ``neighbours``.
 
-        A text with none of the terms, such as a null or empty one, has no neighbours and scores what
-        such examples did. A long text is read whole. Equally near examples are taken in their sampled
-        order. The score depends on nothing but the text, so repeated rows score alike, and an empty
-        table stays empty.
+        A text with none of the selected ``terms`` gets its neighbours by all its words, and scores their
+        vote, or what such examples did if that is more. That vote is not calibrated, as no left-out example
+        shows what it means to equal a labelled text. A null or empty text has no neighbours. A long text is
+        read whole. Equally near examples are taken in their sampled order. The score depends on nothing but
+        the text, so repeated rows score alike, and an empty table stays empty.
         """
         model = share_with_tasks(SparkSession.active(), self)
         return per_text(lambda texts: model.value.score_texts(texts), _TOXICITY, text)
@@ -71,15 +94,22 @@ class ToxicityModel:
         queries = tf_idf(counts, self.idf)
         found = self.index.search(queries, self.neighbours)
         ballots = self.ballots(found, counts)
-        owners, places = np.nonzero(found.examples >= 0)
-        examples = found.examples[owners, places]
+        scores, votes = sigmoid(ballots @ self.calibration), ballots[:, 0].copy()
+        nearest, similarities = found.examples, found.similarities
+        if len(bare := np.flatnonzero(np.diff(queries.bounds) == 0)):
+            others, votes[bare] = self.unmarked.poll(texts.take(bare), self.neighbours)
+            nearest[bare] = np.where(others.examples >= 0, others.examples + len(self.ids), -1)
+            similarities[bare], scores[bare] = others.similarities, np.maximum(scores[bare], votes[bare])
+        owners, places = np.nonzero(nearest >= 0)
         evidence = as_structs(
-            doc_id=self.ids[examples], label=self.labels[examples], similarity=found.similarities[owners, places]
+            doc_id=np.append(self.ids, self.unmarked.ids)[nearest[owners, places]],
+            label=np.append(self.labels, self.unmarked.labels)[nearest[owners, places]],
+            similarity=similarities[owners, places],
         )
         terms = [term.decode(errors="ignore") for term in self.vocabulary.take(queries.terms).to_pylist()]
         return as_structs(
-            score=sigmoid(ballots @ self.calibration),
-            vote=ballots[:, 0],
+            score=scores,
+            vote=votes,
             terms=as_lists(owners_of(queries.bounds), len(texts), pa.array(terms, pa.string())),
             neighbours=as_lists(owners, len(texts), evidence),
         )
@@ -89,10 +119,8 @@ class ToxicityModel:
 
         A cosine ignores length, so without the second, one stray term in a long text would weigh like a tirade.
         """
-        weights = found.similarities / (_NEAREST - found.similarities)
-        cast, toxic = weights.sum(axis=1), (weights * np.append(self.labels, 0)[found.examples]).sum(axis=1)
         shares = np.bincount(counts.value_parent_indices(), counts.flatten().field("share"), len(counts))
-        return np.column_stack([toxic / np.where(cast > 0, cast, 1), np.log1p(1000 * shares), np.ones(len(cast))])
+        return np.column_stack([_votes(found, self.labels), np.log1p(1000 * shares), np.ones(len(counts))])
 
 
 def fit_toxicity_model(
@@ -113,7 +141,8 @@ def fit_toxicity_model(
     ``max_postings`` index entries, which bounds the broadcast model. Terms are words and stems. Up to
     ``max_terms`` are kept: those that raise the odds of the label ``min_odds_ratio`` times, beyond
     what chance explains. With None, terms need pass neither test. Document frequencies are counted
-    over all the documents.
+    over all the documents. The examples without a kept term are indexed again by all their terms, also
+    within ``max_postings``. If they do not all fit, each label is sampled and its votes are weighted up.
 
     Rows with a null id or label teach nothing, and a null text is empty. Repeated rows and copies of a
     text count once. Other columns are ignored. With no toxic example, every text scores 0.
@@ -125,12 +154,22 @@ def fit_toxicity_model(
         sample = _without_copies(labelled_sample(texts, labels, id_col, label_col, max_examples))
         vocabulary = _choose_terms(sample, max_terms, min_odds_ratio)
         counted = sample.withColumn("counts", per_text(lambda batch: count_terms(batch, vocabulary), _COUNTS, "text"))
+        counted = settle(counted)
         examples = gather(counted.drop("text"), F.size("counts"), max_postings)
-    idf = _inverse_frequencies(texts, vocabulary)
+        bare = _with_all_terms(counted.where(F.size("counts") == 0), max_postings)
+    bare_counts, other_terms = _coded(bare["counts"].combine_chunks())
+    all_idf = _inverse_frequencies(texts, pa.concat_arrays([vocabulary, other_terms]))
+    idf, other_idf = np.split(all_idf, [len(vocabulary)])
+    unmarked = UnmarkedExamples(
+        other_terms,
+        other_idf,
+        CosineScan(tf_idf(bare_counts, other_idf), len(other_idf)),
+        *(bare[name].to_numpy() for name in ("doc_id", "label", "stands_for")),
+    )
     counts = examples["counts"].combine_chunks()
     vectors = tf_idf(counts, idf)
     ids, marks = examples["doc_id"].to_numpy(), examples["label"].to_numpy()
-    model = ToxicityModel(vocabulary, idf, BlockMaxIndex(vectors, len(idf)), ids, marks, neighbours)
+    model = ToxicityModel(vocabulary, idf, BlockMaxIndex(vectors, len(idf)), ids, marks, neighbours, unmarked)
     others = _without_self(model.index.search(vectors, neighbours + 1))
     return replace(model, calibration=_calibrate(model.ballots(others, counts), marks))
 
@@ -165,6 +204,42 @@ def _term_counts(words: Words, vocabulary: pa.BinaryArray | None = None) -> tupl
     return *np.divmod(pairs, 1 << 32), counts, vocabulary
 
 
+def _votes(found: Neighbours, labels: np.ndarray, stands_for: np.ndarray | float = 1.0) -> np.ndarray:
+    weights = stands_for * found.similarities / (_NEAREST - found.similarities)
+    cast, toxic = weights.sum(axis=1), (weights * np.append(labels, 0)[found.examples]).sum(axis=1)
+    return toxic / np.where(cast > 0, cast, 1)
+
+
+def _with_all_terms(examples: DataFrame, max_postings: int) -> pa.Table:
+    """The examples that fit, with ``counts`` of all their terms. Toxic ones are rare, and may take half the room."""
+
+    def spelled(texts: pa.BinaryArray) -> pa.ListArray:
+        owners, terms, counts, vocabulary = _term_counts(split_words(texts, ALPHANUMERIC, lower=True))
+        return as_lists(owners, len(texts), as_structs(term=vocabulary.take(terms), count=counts))
+
+    n_terms = per_text(lambda texts: spelled(texts).value_lengths(), "int", "text")
+    sized = settle(examples.select("doc_id", "label", "draw", n_terms.alias("n_terms")))
+    toxic = gather(sized.where("label = 1"), F.col("n_terms"), max_postings // 2)
+    clean = gather(sized.where("label = 0"), F.col("n_terms"), max_postings - int(toxic["size"].to_numpy().sum()))
+    available = dict(sized.groupBy("label").agg(F.count_distinct("doc_id")).collect())
+    rows = [
+        (doc_id, available[label] / len(fitting))
+        for label, fitting in enumerate([clean, toxic])
+        for doc_id in fitting["doc_id"].to_pylist()
+    ]
+    chosen = F.broadcast(local_frame(examples.sparkSession, rows, "doc_id long, stands_for double"))
+    counted = examples.join(chosen, "doc_id").withColumn("counts", per_text(spelled, _SPELLED_COUNTS, "text"))
+    return gather(counted.drop("text"), F.size("counts"), max_postings)
+
+
+def _coded(counts: pa.ListArray) -> tuple[pa.ListArray, pa.BinaryArray]:
+    """The same counts with numbers for their terms, and the vocabulary that those point into."""
+    entries = counts.flatten()
+    codes, vocabulary = encode(entries.field("term").cast(pa.binary()))
+    coded = as_structs(term=codes, count=entries.field("count"))
+    return as_lists(counts.value_parent_indices().to_numpy(), len(counts), coded), vocabulary
+
+
 def _without_copies(sample: DataFrame) -> DataFrame:
     """One example per label and lowest shingle hash, which all copies and most near copies share.
 
@@ -208,8 +283,15 @@ def _log_likelihood(clean: Column, toxic: Column) -> Column:
 
 
 def _inverse_frequencies(texts: DataFrame, vocabulary: pa.BinaryArray) -> np.ndarray:
-    held = spread(texts).select(per_text(lambda batch: count_terms(batch, vocabulary), _COUNTS, "text").alias("counts"))
-    holders = held.select(F.explode_outer("counts.term").alias("term")).groupBy("term").count().toArrow().drop_null()
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(len(vocabulary), np.int64)
+        for part in (batch["text"][part] for batch in batches for part in by_size(batch["text"], _SLICE_BYTES)):
+            _, terms, _, _ = _term_counts(split_words(part, ALPHANUMERIC, lower=True), vocabulary)
+            counts += np.bincount(terms, minlength=len(vocabulary))
+        yield pa.record_batch({"term": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+    held = spread(texts).select("text").mapInArrow(per_task, "term long, count long")
+    holders = held.groupBy("term").agg(F.sum("count").alias("count")).toArrow()
     frequencies = np.bincount(holders["term"].to_numpy(), holders["count"].to_numpy(), len(vocabulary))
     return 1 + np.log((1 + texts.count()) / (1 + frequencies))
 

@@ -11,6 +11,7 @@ from siftwood.llm.examples import gather, labelled_sample
 from siftwood.llm.frames import texts_of
 from siftwood.llm.kernels.block_max import BlockMaxIndex, Vectors
 from siftwood.llm.kernels.chain import forward_backward
+from siftwood.llm.kernels.cosine_scan import CosineScan
 from siftwood.llm.kernels.ragged import bounds_of
 from siftwood.llm.quality import fit_quality_model
 from siftwood.llm.toxicity import fit_toxicity_model
@@ -87,7 +88,9 @@ def test_toxic_texts_score_high_and_come_with_evidence(table, toxicity_model):
     texts = [prose(900, 50_000) + " Snarfle!" * 1200, "such grumboxes", prose(901, 100), None, "", "blorp", "blorp"]
     at_the_end, inflected, clean, null, empty, once, again = scores(table, toxicity_model, texts)
     assert at_the_end.score > 0.9 and inflected.score > 0.9 and clean.score < 0.05
-    assert set(at_the_end.terms) == {"snarfle", "snarf*"} and once == again and clean == null == empty
+    assert set(at_the_end.terms) == {"snarfle", "snarf*"} and once == again and null == empty
+    assert (clean.score, clean.vote, clean.terms) == (empty.score, empty.vote, empty.terms)
+    assert [each.label for each in clean.neighbours] == [0] * 15 and empty.neighbours == []
     assert [(each.doc_id % 4, each.label) for each in at_the_end.neighbours] == [(0, 1)] * 15
     assert len(toxicity_model.ids) == 198
 
@@ -114,6 +117,16 @@ def test_a_much_copied_toxic_text_does_not_taint_its_other_words(table):
     assert model.vocabulary.to_pylist() == [b"blorp"] and len(model.ids) == 100
 
 
+@pytest.mark.parametrize("max_postings", [2_000_000, 4000])
+def test_a_toxic_example_without_a_selected_term_is_found_by_its_other_words(table, max_postings):
+    texts = [prose(n, 60) + " blorp" * (n % 4 == 0) for n in range(100)] + [prose(100, 60) + " zonkhead"]
+    labels = [(n, 1, int(n % 4 == 0)) for n in range(101)]
+    model = fit_toxicity_model(table(enumerate(texts)), table(labels, LABEL), max_postings=max_postings)
+    itself, alike, clean = scores(table, model, [texts[100], prose(100, 55) + " zonkhead", texts[1]])
+    assert itself.terms == [] and itself.score > 0.9 and alike.score > 0.5 and clean.score < 0.05
+    assert itself.neighbours[0] == (100, 1, pytest.approx(1)) and alike.neighbours[0].doc_id == 100
+
+
 def test_one_stray_term_in_a_long_text_wins_the_vote_but_not_the_score(table, toxicity_model):
     (stray,) = scores(table, toxicity_model, [f"{prose(900, 50_000)} snarfle"])
     assert stray.vote == 1 and stray.score < 0.3
@@ -150,3 +163,15 @@ def test_block_max_search_equals_brute_force_and_skips_blocks(density, most_visi
     np.testing.assert_array_equal(found.examples, np.where(similarities > 0, best, -1))
     np.testing.assert_allclose(found.similarities, similarities, atol=1e-8)
     assert found.blocks_scored <= most_visited * len(queries) * index.n_blocks
+
+
+def test_the_scan_of_common_and_rare_terms_equals_brute_force():
+    rng = np.random.default_rng(7)
+    matrix = rng.random((400, 200)) * (rng.random((400, 200)) < 1 / np.arange(2, 202))
+    matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9)
+    found = CosineScan(sparse(matrix[:300]), 200).search(sparse(matrix[300:]), 7)
+    cosines = matrix[300:] @ matrix[:300].T
+    best = np.argsort(-cosines, axis=1, kind="stable")[:, :7]
+    similarities = np.take_along_axis(cosines, best, axis=1)
+    np.testing.assert_array_equal(found.examples, np.where(similarities > 0, best, -1))
+    np.testing.assert_allclose(found.similarities, similarities, atol=1e-7)
