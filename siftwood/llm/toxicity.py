@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +23,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwood.llm.examples import gather, labelled_sample
-from siftwood.llm.frames import per_text, settle, texts_of
+from siftwood.llm.frames import parts, per_text, settle, texts_of, total
 from siftwood.llm.kernels.block_max import BlockMaxIndex, Neighbours, Vectors
 from siftwood.llm.kernels.cosine_scan import CosineScan
 from siftwood.llm.kernels.optimise import minimise, sigmoid
-from siftwood.llm.kernels.ragged import as_lists, as_structs, bounds_of, owners_of, tally
+from siftwood.llm.kernels.ragged import as_lists, as_structs, bounds_of, changes, owners_of, ranges, runs, tally
 from siftwood.llm.kernels.words import ALPHANUMERIC, Words, by_size, codes_in, encode, shingle_sets, split_words
+from siftwood.llm.parcels import per_shard
 from siftwood.operators.frames import local_frame, share_with_tasks, spread
 from siftwood.sources.workspace import ScratchScope
 
 # A longer word also counts as its first so many bytes and a star, which joins its inflected forms.
 STEM_BYTES = (5, 7)
 
+# From this Jaccard similarity of their shingles up, two examples count as one.
+COPY_SIMILARITY = Fraction(4, 5)
+_SHINGLE_WORDS = 5
+
 # Distances are measured from just above 1, so that an identical example does not get all the weight.
 _NEAREST = 1.05
 
@@ -145,7 +151,8 @@ def fit_toxicity_model(
     within ``max_postings``. If they do not all fit, each label is sampled and its votes are weighted up.
 
     Rows with a null id or label teach nothing, and a null text is empty. Repeated rows and copies of a
-    text count once. Other columns are ignored. With no toxic example, every text scores 0.
+    text count once, and so do most near copies (``COPY_SIMILARITY``). Other columns are ignored. With
+    no toxic example, every text scores 0.
     """
     if neighbours < 1:
         raise ValueError("At least one neighbour must vote")
@@ -241,18 +248,44 @@ def _coded(counts: pa.ListArray) -> tuple[pa.ListArray, pa.BinaryArray]:
 
 
 def _without_copies(sample: DataFrame) -> DataFrame:
-    """One example per label and lowest shingle hash, which all copies and most near copies share.
+    """Drop the examples that are verified to be copies or near copies of a kept one with the same label.
 
-    Otherwise every word of a much-copied text would seem tied to its label.
+    Otherwise every word of a much-copied text would seem tied to its label. Examples are compared if they
+    have the same lowest shingle hash, which all copies and most near copies do.
     """
 
     def lowest_shingles(texts: pa.BinaryArray) -> pa.Array:
-        hashes, bounds = shingle_sets(texts, 5)
+        hashes, bounds = shingle_sets(texts, _SHINGLE_WORDS)
         return pa.array(np.append(hashes.view(np.int64), 0)[bounds[:-1]], mask=np.diff(bounds) == 0)
 
+    def originals(_: int, rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        rows = rows.sort_by([(name, "ascending") for name in ("signature", "label", "doc_id", "text")])
+        kept = changes(rows["signature"].fill_null(0).to_numpy()) | changes(rows["label"].to_numpy())
+        for first, size in zip(*runs(kept)):
+            if size > 1:
+                kept[first : first + size] = _unlike_earlier(rows["text"].slice(first, size).combine_chunks())
+        yield pa.record_batch({"doc_id": rows["doc_id"].to_numpy()[kept]})
+
     signed = settle(spread(sample).withColumn("signature", per_text(lowest_shingles, "long", "text")))
-    firsts = signed.groupBy("signature", "label").agg(F.min("doc_id").alias("doc_id"))
-    return signed.join(F.broadcast(settle(firsts.select("doc_id"))), "doc_id", "left_semi")
+    shards = parts(total(signed, F.length("text")), _SLICE_BYTES)
+    dealt = signed.withColumn("shard", F.pmod(F.xxhash64("signature", "label"), F.lit(shards)))
+    return signed.join(F.broadcast(settle(per_shard(dealt, shards, originals, "doc_id long"))), "doc_id", "left_semi")
+
+
+def _unlike_earlier(texts: pa.BinaryArray) -> np.ndarray:
+    """Keep each text whose Jaccard similarity with every earlier kept one is under ``COPY_SIMILARITY``."""
+    sets = [shingle_sets(texts[part], _SHINGLE_WORDS) for part in by_size(texts, _SLICE_BYTES)]
+    sizes = np.concatenate([np.diff(bounds) for _, bounds in sets])
+    _, codes, holders = np.unique(np.concatenate([each for each, _ in sets]), return_inverse=True, return_counts=True)
+    bounds, starts, kept = bounds_of(sizes), bounds_of(holders), np.ones(len(texts), bool)
+    owners = owners_of(bounds)[np.argsort(codes)]
+    for text in range(len(texts) - 1):
+        if kept[text]:
+            own = codes[bounds[text] : bounds[text + 1]]
+            shared = np.bincount(owners[ranges(starts[own], holders[own])], minlength=len(texts))
+            either = sizes + sizes[text] - shared
+            kept[text + 1 :] &= (shared * COPY_SIMILARITY.denominator < either * COPY_SIMILARITY.numerator)[text + 1 :]
+    return kept
 
 
 def _choose_terms(sample: DataFrame, limit: int, min_odds_ratio: float | None) -> pa.BinaryArray:

@@ -110,6 +110,13 @@ def test_neighbours_over_the_whole_vocabulary_are_those_of_plain_tf_idf(table):
         assert result.vote == pytest.approx(np.average(model.ids[nearest] % 2, weights=weights))
 
 
+def test_examples_that_only_share_a_passage_are_all_kept(table):
+    texts = [f"{prose(500, 60)} {prose(n, 20)}" for n in range(30)]
+    texts += [texts[7], texts[19].replace(" ", "  "), texts[23] + " more"]
+    model = fit_toxicity_model(table(enumerate(texts)), table([(n, 1, 0) for n in range(33)], LABEL))
+    assert sorted(model.ids) == list(range(30))
+
+
 def test_a_much_copied_toxic_text_does_not_taint_its_other_words(table):
     texts = [prose(n, 60) + " blorp" * (n % 4 == 0) for n in range(100)] + [prose(0, 60) + " blorp"] * 50
     labels = [(n, 1, int("blorp" in text)) for n, text in enumerate(texts)]
