@@ -39,7 +39,7 @@ class Claims:
             pieces = []
             for seed in rankings:
                 while seed in rankings and self.left[seed] and (chosen := self._choose(seed, rankings[seed])):
-                    pieces += [piece for document in chosen for piece in self._place(document)]
+                    pieces += [piece for document in chosen for piece in self._place(document, document == seed)]
                     seed = chosen[-1]
             unserved = np.count_nonzero(self.left[seeds]) / len(seeds)
             if unserved > 0.5:
@@ -71,12 +71,13 @@ class Claims:
         needed = np.searchsorted(np.cumsum(self.left[free]), room) + 1
         return [seed, *free[:needed].tolist()] if needed <= len(free) else []
 
-    def _place(self, document: int) -> Iterator[tuple[int, int, int, int]]:
-        """As much of the document as fits in the open sequence, and then all the sequences that it fills alone."""
+    def _place(self, document: int, is_seed: bool) -> Iterator[tuple[int, int, int, int]]:
+        """All of a seed. Of a neighbour, what fits in the open sequence and the sequences that it fills alone."""
         self.unused[document] = False
         length = min(int(self.left[document]), self.capacity - self.position % self.capacity)
         while length:
             yield document, self.lengths[document] - self.left[document], length, self.position
             self.left[document] -= length
             self.position += length
-            length = self.capacity if self.left[document] >= self.capacity else 0
+            left = int(self.left[document])
+            length = min(left, self.capacity) if is_seed or left >= self.capacity else 0

@@ -131,6 +131,14 @@ def test_each_neighbour_is_the_best_unused_document_of_all_shards(table, monkeyp
     assert not unused and sum(length < 96 for length in sequence_lengths(pieces).values()) <= 1
 
 
+def test_the_tail_of_a_long_seed_opens_the_sequence_that_its_neighbours_fill():
+    def search(seeds, unused, depth):
+        return np.tile([2, 1, 0], (len(seeds), 1))
+
+    (pieces,) = claims.Claims(np.array([14, 10, 6]), 10).rounds(search)
+    assert pieces.tolist() == [[0, 0, 10, 0], [0, 10, 4, 10], [2, 0, 6, 14], [1, 0, 10, 20]]
+
+
 @settings(max_examples=200, deadline=None, database=None)
 @given(lengths=st.lists(st.integers(1, 3) | st.integers(1, 90), min_size=1, max_size=80), capacity=st.integers(1, 40))
 def test_seeds_that_all_want_the_same_documents_still_place_every_token(lengths, capacity):
