@@ -146,3 +146,18 @@ def test_iterative_fill_matches_the_literal_method(frame, monkeypatch, collected
     rows = as_frame(frame, points)
     filled = as_matrix(IterativeImputer(names(points)).fit(rows).transform(rows))
     np.testing.assert_allclose(filled, brute_force.iterative_fill(points), atol=1e-7)
+
+
+@pytest.fixture
+def partly_divided(monkeypatch):
+    """Gaps in the second column share a region of few donors, while those in the first need a tree."""
+    monkeypatch.setattr(neighbour_join, "BLOCK_VALUES", 3200)
+    rng = np.random.default_rng(9)
+    return with_gaps(np.column_stack([rng.integers(1, 4, 900), rng.normal(size=900)]), [0.03, 0.3])
+
+
+def test_gaps_in_divided_and_undivided_regions_are_filled_together(frame, partly_divided):
+    rows = as_frame(frame, partly_divided)
+    filled = as_matrix(KnnImputer(["c0", "c1"], "id").fit(rows).transform(rows))
+    expected = brute_force.neighbour_fill(partly_divided, partly_divided, np.arange(900))
+    np.testing.assert_allclose(filled, expected, atol=1e-12)
