@@ -3,13 +3,16 @@
 import numpy as np
 import pytest
 
+from siftwood import Settings
 from siftwood.jobs.imputation import NEIGHBOUR_PROBES, NEIGHBOUR_SLACK
 from siftwood.kernels import neighbours
 from siftwood.operators import iterative_imputer, lookup, neighbour_join
 from siftwood.operators.categories import ModeImputer
+from siftwood.operators.features import FEATURES
 from siftwood.operators.imputers import MeanImputer, MedianImputer
 from siftwood.operators.iterative_imputer import IterativeImputer
 from siftwood.operators.knn_imputer import KnnImputer, NeighbourFill
+from siftwood.plans.preparation import PreparationFit
 from tests import brute_force
 from tests.comparing import assert_same_rows, tuples
 
@@ -161,3 +164,11 @@ def test_gaps_in_divided_and_undivided_regions_are_filled_together(frame, partly
     filled = as_matrix(KnnImputer(["c0", "c1"], "id").fit(rows).transform(rows))
     expected = brute_force.neighbour_fill(partly_divided, partly_divided, np.arange(900))
     np.testing.assert_allclose(filled, expected, atol=1e-12)
+
+
+def test_features_are_prepared_from_partly_divided_donors(frame, partly_divided):
+    settings = Settings(imputation_strategy="KNN", id_columns=("id",))
+    _, prepared = PreparationFit(as_frame(frame, partly_divided), ["c0", "c1"], [], settings).select()
+    filled = brute_force.neighbour_fill(partly_divided, partly_divided, np.arange(900))
+    vectors = [vector for _, vector in sorted(prepared.select("id", FEATURES).collect())]
+    np.testing.assert_allclose(vectors, (filled - filled.mean(axis=0)) / filled.std(axis=0), atol=1e-9)
