@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 
 from siftwood.kernels.dependence import GridWalk, descent_for, trial_sums
+from siftwood.kernels.growing import Grower
+from siftwood.kernels.peeling import PeelingGrower, grower_for
 from siftwood.kernels.walking import PathWalk, Walk, leaf_sums
 from tests.small_forests import grown, noisy_sample, step_by_step
 
@@ -45,3 +47,44 @@ def test_refilled_rows_travel_as_ranges_and_sum_like_single_ones(kind):
     assert len(PathWalk(rows, trees.coded, points == 0).edges) < 3 * 60
     for order in np.arange(2400), np.random.default_rng(0).permutation(2400):
         np.testing.assert_allclose(trial_sums([trees], rows[order], points[order], copies[order]), expected, atol=1e-9)
+
+
+def test_every_peeled_split_is_the_best_one_and_leaves_are_pure():
+    sample = sample_of("coded", 120)
+    grower = PeelingGrower(sample, candidates=999, max_depth=None)
+    counts, nodes = grower._bootstrap(np.random.default_rng(5)), grower.grow(np.random.default_rng(5)).to_pylist()
+    slots = zip(grower.columns, sample.layout.slots)
+    features = np.vstack([np.equal.outer(range(k), row) if k else row for row, k in slots])
+
+    def impurity(members):
+        totals = counts[:, members].sum(axis=1)
+        return totals.sum() - (totals**2).sum() / totals.sum()
+
+    pending = [(0, counts.sum(axis=0) > 0)]
+    for number, members in pending:
+        node = nodes[number]
+        assert node["class_counts"] == counts[:, members].sum(axis=1).tolist()
+        assert (node["feature_no"] < 0) == (impurity(members) == 0)
+        if node["feature_no"] >= 0:
+            left = features[node["feature_no"]] <= node["threshold"]
+            cuts = [values <= value for values in features for value in np.unique(values[members])[:-1]]
+            best = min(impurity(members & cut) + impurity(members & ~cut) for cut in cuts)
+            assert impurity(members & left) + impurity(members & ~left) == pytest.approx(best)
+            pending += [(node["left_no"], members & left), (node["right_no"], members & ~left)]
+    assert len(pending) == len(nodes)
+
+
+def test_peeling_draws_features_as_often_as_growing_by_level():
+    def splits_by_kind(grower):
+        features = np.concatenate([grower.grow(np.random.default_rng(seed))["feature_no"] for seed in range(30)])
+        return np.isin(features, [0, 1]).sum(), (features > 1).sum()
+
+    by_level, peeled = (splits_by_kind(kind(sample_of("coded", 600), 27, None)) for kind in (Grower, PeelingGrower))
+    np.testing.assert_allclose(peeled, by_level, rtol=0.15)
+
+
+def test_a_large_vocabulary_is_grown_without_a_pass_per_level(monkeypatch):
+    monkeypatch.delattr(Grower, "_best_splits")
+    tree = grower_for(sample_of("coded", 30_000), 193, None).grow(np.random.default_rng(0))
+    leaves = np.array(tree["class_counts"].to_pylist())[tree["feature_no"].to_numpy() < 0]
+    assert leaves.sum() == leaves.max(axis=1).sum() == 30_000
