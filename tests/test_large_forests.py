@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from siftwood.kernels import shapley
 from siftwood.kernels.dependence import GridWalk, descent_for, trial_sums
 from siftwood.kernels.growing import Grower
 from siftwood.kernels.peeling import PeelingGrower, grower_for
@@ -88,3 +89,16 @@ def test_a_large_vocabulary_is_grown_without_a_pass_per_level(monkeypatch):
     tree = grower_for(sample_of("coded", 30_000), 193, None).grow(np.random.default_rng(0))
     leaves = np.array(tree["class_counts"].to_pylist())[tree["feature_no"].to_numpy() < 0]
     assert leaves.sum() == leaves.max(axis=1).sum() == 30_000
+
+
+def test_folding_chains_of_indicators_changes_no_attribution(monkeypatch):
+    sample = sample_of("coded")
+    (trees,), rows, totals, sizes = grown(sample, 10), sample.vectors[:20], np.zeros((2, 4, 20, 3)), []
+    for total in totals:
+        shapley.add_shapley_values(trees, rows, total)
+        sizes.append(len(shapley._Branches(trees, 0, shapley._IdleChains(trees, rows.T)).splits))
+        monkeypatch.setattr(shapley, "_FOLDED_FROM", len(trees.slot))
+    assert sizes[0] < sizes[1] / 2
+    np.testing.assert_allclose(totals[0], totals[1], atol=1e-12)
+    explained = totals[0].sum(axis=0) + trees.value[trees.roots].sum(axis=0)
+    np.testing.assert_allclose(explained, step_by_step(trees, rows), atol=1e-9)
