@@ -1,15 +1,23 @@
 """The short cuts through large and deep trees give what the plain methods give."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
+from siftwood import ForestOptions, Settings, train_classifier
 from siftwood.kernels import shapley
 from siftwood.kernels.dependence import GridWalk, descent_for, trial_sums
 from siftwood.kernels.growing import Grower
 from siftwood.kernels.peeling import PeelingGrower, grower_for
 from siftwood.kernels.walking import PathWalk, Walk, leaf_sums
+from siftwood.operators import forest
+from siftwood.operators.attribution import Attributions
+from tests.comparing import assert_same_rows, tuples
 from tests.small_forests import grown, noisy_sample, step_by_step
 
+FEW_TREES = Settings(id_columns=("id",), forest=ForestOptions(trees=5))
+
 
 def sample_of(kind, size=1500):
     rng = np.random.default_rng(1)
@@ -102,3 +110,22 @@ def test_folding_chains_of_indicators_changes_no_attribution(monkeypatch):
     np.testing.assert_allclose(totals[0], totals[1], atol=1e-12)
     explained = totals[0].sum(axis=0) + trees.value[trees.roots].sum(axis=0)
     np.testing.assert_allclose(explained, step_by_step(trees, rows), atol=1e-9)
+
+
+@pytest.fixture(scope="module")
+def rows(spark):
+    columns = "hash(id) / 1e9 as fine", "id % 3 as coarse", "pmod(hash(id, 1), 3) as label"
+    return spark.range(900).selectExpr("id", *columns)
+
+
+@pytest.fixture(scope="module")
+def model(rows):
+    return train_classifier(rows, "label", FEW_TREES, ["id"])
+
+
+def test_sharing_out_trees_explains_like_sharing_out_rows(rows, model, monkeypatch):
+    expected = tuples(Attributions(model, rows.where("id < 9"), ["id"]).per_row())
+    monkeypatch.setattr(forest, "BROADCAST_VALUES", 12_000)
+    divided = replace(model, forest=replace(model.forest))
+    assert len(divided.forest.batches) > 1
+    assert_same_rows(tuples(Attributions(divided, rows.where("id < 9"), ["id"], few=True).per_row()), expected)
