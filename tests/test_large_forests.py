@@ -11,7 +11,7 @@ from siftwood.kernels.dependence import GridWalk, descent_for, trial_sums
 from siftwood.kernels.growing import Grower
 from siftwood.kernels.peeling import PeelingGrower, grower_for
 from siftwood.kernels.walking import PathWalk, Walk, leaf_sums
-from siftwood.operators import forest
+from siftwood.operators import forest, ordering
 from siftwood.operators.attribution import Attributions
 from tests.comparing import assert_same_rows, tuples
 from tests.small_forests import grown, noisy_sample, step_by_step
@@ -129,3 +129,24 @@ def test_sharing_out_trees_explains_like_sharing_out_rows(rows, model, monkeypat
     divided = replace(model, forest=replace(model.forest))
     assert len(divided.forest.batches) > 1
     assert_same_rows(tuples(Attributions(divided, rows.where("id < 9"), ["id"], few=True).per_row()), expected)
+
+
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Makes every forest and every table count as large from the call on."""
+
+    def switch():
+        monkeypatch.setattr(forest, "OPEN_NODES", 0)
+        monkeypatch.setattr(ordering, "SORTED_FROM", 1)
+
+    return switch
+
+
+def test_arranged_rows_are_sorted_and_score_the_same(rows, model, as_if_large, configure):
+    expected = tuples(model.score(rows))
+    as_if_large()
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "25")
+    scored = model.score(model.arranged(rows))
+    order = [(row.coarse, row.fine) for row in scored.collect()]
+    assert order == sorted(order)
+    assert_same_rows(tuples(scored), expected)
