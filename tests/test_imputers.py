@@ -3,11 +3,12 @@
 import numpy as np
 import pytest
 
-from siftwood import Settings
+from siftwood import ForestOptions, Settings, train_classifier
 from siftwood.jobs.imputation import NEIGHBOUR_PROBES, NEIGHBOUR_SLACK
 from siftwood.kernels import neighbours
 from siftwood.operators import iterative_imputer, lookup, neighbour_join
 from siftwood.operators.categories import ModeImputer
+from siftwood.operators.dependence import partial_dependence
 from siftwood.operators.features import FEATURES
 from siftwood.operators.imputers import MeanImputer, MedianImputer
 from siftwood.operators.iterative_imputer import IterativeImputer
@@ -172,3 +173,15 @@ def test_features_are_prepared_from_partly_divided_donors(frame, partly_divided)
     filled = brute_force.neighbour_fill(partly_divided, partly_divided, np.arange(900))
     vectors = [vector for _, vector in sorted(prepared.select("id", FEATURES).collect())]
     np.testing.assert_allclose(vectors, (filled - filled.mean(axis=0)) / filled.std(axis=0), atol=1e-9)
+
+
+def test_dependence_refills_gaps_from_partly_divided_donors(frame, partly_divided):
+    rows = as_frame(frame, partly_divided).selectExpr("*", "coalesce(c1 > 0, false) as label")
+    settings = Settings(imputation_strategy="KNN", id_columns=("id",), forest=ForestOptions(trees=2))
+    model = train_classifier(rows, "label", settings, ["id"])
+    point = partial_dependence(model, rows, {"c1": [0.01], "c0": [2.0]}).where("feature = 'c0' and label = 'true'")
+    ids, varied = np.arange(900), np.column_stack([np.full(900, 2.0), partly_divided[:, 1]])
+    trained, refilled = (brute_force.neighbour_fill(each, partly_divided, ids) for each in (partly_divided, varied))
+    vectors = (refilled - trained.mean(axis=0)) / trained.std(axis=0)
+    expected = np.mean(brute_force.PlainForest(model.forest.nodes.collect()).probabilities(vectors), axis=0)
+    assert point.first().mean_probability == pytest.approx(expected[1])
