@@ -13,6 +13,7 @@ from siftwood.kernels.peeling import PeelingGrower, grower_for
 from siftwood.kernels.walking import PathWalk, Walk, leaf_sums
 from siftwood.operators import forest, ordering
 from siftwood.operators.attribution import Attributions
+from siftwood.operators.dependence import partial_dependence
 from tests.comparing import assert_same_rows, tuples
 from tests.small_forests import grown, noisy_sample, step_by_step
 
@@ -150,3 +151,11 @@ def test_arranged_rows_are_sorted_and_score_the_same(rows, model, as_if_large, c
     order = [(row.coarse, row.fine) for row in scored.collect()]
     assert order == sorted(order)
     assert_same_rows(tuples(scored), expected)
+
+
+def test_arranged_rows_give_the_same_dependence_through_a_neighbour_fill(rows, as_if_large):
+    model = train_classifier(rows, "label", replace(FEW_TREES, imputation_strategy="KNN"), ["id"])
+    grids = {"fine": [-1.0, 0.5], "coarse": [0.0, 2.0]}
+    expected = tuples(partial_dependence(model, rows, grids))
+    as_if_large()
+    assert_same_rows(tuples(partial_dependence(model, rows, grids)), expected)
