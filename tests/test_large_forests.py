@@ -4,8 +4,9 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from siftwood import ForestOptions, Settings, train_classifier
+from siftwood import ForestOptions, RunLog, Settings, train_classifier
 from siftwood.kernels import shapley
 from siftwood.kernels.dependence import GridWalk, descent_for, trial_sums
 from siftwood.kernels.growing import Grower
@@ -14,6 +15,8 @@ from siftwood.kernels.walking import PathWalk, Walk, leaf_sums
 from siftwood.operators import forest, ordering
 from siftwood.operators.attribution import Attributions
 from siftwood.operators.dependence import partial_dependence
+from siftwood.operators.sampling import train_test_split
+from siftwood.plans.sweep import run_sweep
 from tests.comparing import assert_same_rows, tuples
 from tests.small_forests import grown, noisy_sample, step_by_step
 
@@ -159,3 +162,15 @@ def test_arranged_rows_give_the_same_dependence_through_a_neighbour_fill(rows, a
     expected = tuples(partial_dependence(model, rows, grids))
     as_if_large()
     assert_same_rows(tuples(partial_dependence(model, rows, grids)), expected)
+
+
+def test_a_sweep_logs_the_same_metrics_from_arranged_rows(spark, rows, as_if_large, tmp_path):
+    def metrics(name):
+        log = RunLog(spark, f"{tmp_path}/{name}")
+        run_sweep(split, "label", [FEW_TREES], log)
+        return tuples(log.entries().where(F.col("kind") == "metric").select("name", "number_value"))
+
+    split = train_test_split(rows, "label", 0.2, ["id"])
+    expected = metrics("plain")
+    as_if_large()
+    assert_same_rows(metrics("arranged"), expected)
