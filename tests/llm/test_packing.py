@@ -2,6 +2,7 @@
 
 import math
 import os
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -11,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from siftwood.llm import retrieval
 from siftwood.llm.kernels import claims
 from siftwood.llm.kernels.bm25 import Bm25, UnusedDocuments
 from siftwood.llm.kernels.ragged import bounds_of
@@ -154,3 +156,27 @@ def test_seeds_that_all_want_the_same_documents_still_place_every_token(lengths,
         assert start == placed[document] and position == sum(placed) and 0 < length <= capacity - position % capacity
         placed[document] += length
     assert placed == lengths
+
+
+def test_the_terms_of_the_seeds_are_not_unpacked_by_the_caller(table, monkeypatch):
+    rows = table((number, " ".join(f"w{word}" for word in range(number, number + 1500))) for number in range(400))
+    search, peaks = retrieval.CorpusIndex.search, []
+
+    def watched(*arguments):
+        tracemalloc.start()
+        try:
+            return search(*arguments)
+        finally:
+            peaks.append(tracemalloc.get_traced_memory()[1])
+            tracemalloc.stop()
+
+    monkeypatch.setattr(retrieval.CorpusIndex, "search", watched)
+    pack_documents(rows, tokenizer_path(), 1, shard_bytes=1 << 20)
+    assert max(peaks) < 6 << 20
+
+
+def test_the_grouping_of_seeds_does_not_matter_even_if_a_group_has_no_terms(table, monkeypatch):
+    rows = table(enumerate([None] * 12 + [prose(number, 3 + number % 20, vocabulary=25) for number in range(40)]))
+    expected = sorted(tuples(pack_documents(rows, tokenizer_path(), 1, 96, shard_bytes=1000)))
+    monkeypatch.setattr(retrieval, "TOKENS_PER_GROUP", 10)
+    assert sorted(tuples(pack_documents(rows, tokenizer_path(), 1, 96, shard_bytes=1000))) == expected
