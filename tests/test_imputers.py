@@ -185,3 +185,15 @@ def test_dependence_refills_gaps_from_partly_divided_donors(frame, partly_divide
     vectors = (refilled - trained.mean(axis=0)) / trained.std(axis=0)
     expected = np.mean(brute_force.PlainForest(model.forest.nodes.collect()).probabilities(vectors), axis=0)
     assert point.first().mean_probability == pytest.approx(expected[1])
+
+
+def test_few_donors_are_measured_exactly_where_the_nearest_lack_a_column(monkeypatch):
+    distances, measured = neighbours._distances, []
+    monkeypatch.setattr(neighbours, "_distances", lambda *pairs: measured.append(len(pairs[0])) or distances(*pairs))
+    points = with_gaps(np.random.default_rng(3).normal(size=(20_100, 3)), [0.3, 0, 0.1])
+    asked, donors = np.nan_to_num(points[:100]) * [1, 1, NAN], points[100:]
+    _, chosen, _ = neighbours.nearest(asked, np.full(100, 2), np.full(100, np.inf), donors, 5, 1.0, None)
+    usable = np.flatnonzero(~np.isnan(donors[:, 2]))
+    rounded = np.round([brute_force.squared_distances(row, donors[usable]) for row in asked], 6)
+    assert np.array_equal(chosen.reshape(-1, 5), usable[np.argsort(rounded, kind="stable")[:, :5]])
+    assert sum(measured) < 50 * len(asked)
