@@ -12,7 +12,7 @@ from siftwood.kernels.dependence import GridWalk, descent_for, trial_sums
 from siftwood.kernels.growing import Grower
 from siftwood.kernels.peeling import PeelingGrower, grower_for
 from siftwood.kernels.walking import PathWalk, Walk, leaf_sums
-from siftwood.operators import forest, ordering
+from siftwood.operators import forest, lookup, ordering
 from siftwood.operators.attribution import Attributions
 from siftwood.operators.dependence import partial_dependence
 from siftwood.operators.sampling import train_test_split
@@ -174,3 +174,20 @@ def test_a_sweep_logs_the_same_metrics_from_arranged_rows(spark, rows, as_if_lar
     expected = metrics("plain")
     as_if_large()
     assert_same_rows(metrics("arranged"), expected)
+
+
+def test_vectors_refilled_by_a_shuffle_reach_the_trees_in_grid_order(rows, monkeypatch, configure):
+    model = train_classifier(rows, "label", replace(FEW_TREES, imputation_strategy="KNN"), ["id"])
+    gappy, grids = rows.withColumn("coarse", F.expr("if(id % 4 = 0, null, coarse)")), {"fine": [*map(float, range(12))]}
+    expected, scored, map_in_arrow = tuples(partial_dependence(model, gappy, grids)), [], type(rows).mapInArrow
+
+    def recording(table, task, schema):
+        scored.append(table)
+        return map_in_arrow(table, task, schema)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", recording)
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert_same_rows(tuples(partial_dependence(model, gappy, grids)), expected)
+    points = [row["__point"] for row in scored[-1].collect()]
+    assert points and points == [*range(12)] * (len(points) // 12)
