@@ -3,7 +3,9 @@
 import math
 import os
 import tracemalloc
+import weakref
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +15,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from siftwood.llm import retrieval
-from siftwood.llm.kernels import claims
-from siftwood.llm.kernels.bm25 import Bm25, UnusedDocuments
+from siftwood.llm.kernels import bm25, claims
+from siftwood.llm.kernels.bm25 import Bm25, Queries, UnusedDocuments
 from siftwood.llm.kernels.ragged import bounds_of
 from siftwood.llm.packing import assemble_sequences, pack_documents
 from siftwood.llm.tokens import Encoder
@@ -180,3 +182,52 @@ def test_the_grouping_of_seeds_does_not_matter_even_if_a_group_has_no_terms(tabl
     expected = sorted(tuples(pack_documents(rows, tokenizer_path(), 1, 96, shard_bytes=1000)))
     monkeypatch.setattr(retrieval, "TOKENS_PER_GROUP", 10)
     assert sorted(tuples(pack_documents(rows, tokenizer_path(), 1, 96, shard_bytes=1000))) == expected
+
+
+@pytest.fixture
+def rank_all_shards(table):
+    """Runs the ranking task of a search in this process, with several shards and several groups of seeds."""
+    rows = table(enumerate([None] * 3 + [prose(number % 30, 3 + number % 30, vocabulary=200) for number in range(40)]))
+    tasks, map_in_arrow = [], type(rows).mapInArrow
+
+    def recording(shards, task, schema):
+        if getattr(task, "func", None) is retrieval._rank:
+            numbers, request, ranking, *_ = task.args
+            tasks.append((numbers, SimpleNamespace(value=request.value), ranking, shards.toArrow()))
+        return map_in_arrow(shards, task, schema)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(rows), "mapInArrow", recording)
+        patch.setattr(retrieval, "TOKENS_PER_GROUP", 200)
+        pack_documents(rows, tokenizer_path(), 1, shard_bytes=1000)
+    *arguments, shards = tasks[0]
+    assert len(shards) > 3
+    return lambda: list(retrieval._rank(*arguments, depth=4, lanes=1, batches=iter(shards.to_batches())))
+
+
+def test_seeds_search_several_shards_at_once_and_find_the_same(rank_all_shards, monkeypatch):
+    searches, improve = [], Queries.improve
+
+    def recording(queries, best, *index):
+        searches.append(len(best))
+        improve(queries, best, *index)
+
+    monkeypatch.setattr(Queries, "improve", recording)
+    together = rank_all_shards()
+    assert sum(searches) == 43
+    monkeypatch.setattr(bm25, "POSTINGS_PER_SEGMENT", 1)
+    assert rank_all_shards() == together and sum(searches) > 4 * 43
+
+
+def test_a_ranking_task_has_one_group_of_seeds_open_at_a_time(rank_all_shards, monkeypatch):
+    opened, still_open, unpack = [], [], Queries.unpack
+
+    def recording(packed):
+        queries = unpack(packed)
+        opened.append(weakref.ref(queries.codes))
+        still_open.append(sum(codes() is not None for codes in opened))
+        return queries
+
+    monkeypatch.setattr(Queries, "unpack", recording)
+    rank_all_shards()
+    assert len(opened) > 2 and max(still_open) == 1
