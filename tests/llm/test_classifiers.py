@@ -4,9 +4,11 @@ import random
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from siftwood.llm import toxicity
 from siftwood.llm.examples import gather, labelled_sample
 from siftwood.llm.frames import texts_of
 from siftwood.llm.kernels.block_max import BlockMaxIndex, Vectors
@@ -134,6 +136,20 @@ def test_a_toxic_example_without_a_selected_term_is_found_by_its_other_words(tab
     assert itself.neighbours[0] == (100, 1, pytest.approx(1)) and alike.neighbours[0].doc_id == 100
 
 
+def test_spelled_terms_are_let_go_before_the_examples_are_indexed(table, monkeypatch):
+    texts = [" ".join(f"{word:0100}" for word in random.Random(n).sample(range(400), 200)) for n in range(100)]
+    held = []
+
+    def recording(*arguments):
+        held.append(pa.total_allocated_bytes())
+        return CosineScan(*arguments)
+
+    monkeypatch.setattr(toxicity, "CosineScan", recording)
+    before = pa.total_allocated_bytes()
+    model = fit_toxicity_model(table(enumerate(texts)), table([(n, 1, 0) for n in range(100)], LABEL))
+    assert len(model.unmarked.ids) == 100 and held[0] - before < sum(map(len, texts)) / 2
+
+
 def test_one_stray_term_in_a_long_text_wins_the_vote_but_not_the_score(table, toxicity_model):
     (stray,) = scores(table, toxicity_model, [f"{prose(900, 50_000)} snarfle"])
     assert stray.vote == 1 and stray.score < 0.3
