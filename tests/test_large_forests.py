@@ -12,7 +12,7 @@ from siftwood.kernels.dependence import GridWalk, descent_for, trial_sums
 from siftwood.kernels.growing import Grower
 from siftwood.kernels.peeling import PeelingGrower, grower_for
 from siftwood.kernels.walking import PathWalk, Walk, leaf_sums
-from siftwood.operators import forest, lookup, ordering
+from siftwood.operators import classifier, forest, lookup, ordering
 from siftwood.operators.attribution import Attributions
 from siftwood.operators.dependence import partial_dependence
 from siftwood.operators.sampling import train_test_split
@@ -176,6 +176,22 @@ def test_a_sweep_logs_the_same_metrics_from_arranged_rows(spark, rows, as_if_lar
     assert_same_rows(metrics("arranged"), expected)
 
 
+def test_a_sweep_sorts_its_test_rows_once(spark, rows, as_if_large, monkeypatch, scratch_tables, tmp_path):
+    sorts, alike_together = [], classifier.alike_together
+
+    def recording(table, columns):
+        sorts.append(columns)
+        return alike_together(table, columns)
+
+    monkeypatch.setattr(classifier, "alike_together", recording)
+    as_if_large()
+    split, log = train_test_split(rows, "label", 0.2, ["id"]), RunLog(spark, str(tmp_path))
+    before = scratch_tables()
+    run_ids = run_sweep(split, "label", [FEW_TREES, replace(FEW_TREES, cat_encoding="Ordinal")], log)
+    assert [log.is_finished(run_id) for run_id in run_ids] == [True, True]
+    assert len(sorts) == 1 and scratch_tables() == before
+
+
 def test_vectors_refilled_by_a_shuffle_reach_the_trees_in_grid_order(rows, monkeypatch, configure):
     model = train_classifier(rows, "label", replace(FEW_TREES, imputation_strategy="KNN"), ["id"])
     gappy, grids = rows.withColumn("coarse", F.expr("if(id % 4 = 0, null, coarse)")), {"fine": [*map(float, range(12))]}
