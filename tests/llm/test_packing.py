@@ -12,9 +12,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from siftwood.llm import retrieval
+from siftwood.llm import packing, retrieval
 from siftwood.llm.kernels import bm25, claims
 from siftwood.llm.kernels.bm25 import Bm25, Queries, UnusedDocuments
 from siftwood.llm.kernels.ragged import bounds_of
@@ -231,3 +233,43 @@ def test_a_ranking_task_has_one_group_of_seeds_open_at_a_time(rank_all_shards, m
     monkeypatch.setattr(Queries, "unpack", recording)
     rank_all_shards()
     assert len(opened) > 2 and max(still_open) == 1
+
+
+def test_long_seeds_travel_small_and_are_looked_up_a_few_at_a_time():
+    seeds, terms = np.nonzero(np.random.default_rng(5).random((200, 100_000), np.float32) < 0.05)
+    packed, ones = Queries.of(seeds, terms, 200).pack(), np.ones(100_000, np.int32)
+    assert len(packed) < 1.5 * len(terms)
+    shard = bm25.WeightedShard(np.arange(50), np.arange(100_000), ones, np.arange(100_000) % 50, ones)
+    queries, segment = Queries.unpack(packed), bm25.Segment([shard])
+    tracemalloc.start()
+    try:
+        queries.improve(np.full((200, 4), -1), segment)
+        assert tracemalloc.get_traced_memory()[1] < 8 * len(terms)
+    finally:
+        tracemalloc.stop()
+
+
+def test_lists_of_every_length_count_whole_in_the_scores(monkeypatch):
+    monkeypatch.setattr(bm25, "_LINES_AT_ONCE", 3)
+    rng, sizes = np.random.default_rng(3), np.arange(300) % 30 + 1
+    terms, documents = np.arange(300) << 30, np.concatenate([rng.permutation(30)[:size] for size in sizes])
+    weights, matrix = rng.integers(1, 1000, len(documents), np.int32), np.zeros((300, 30), np.int64)
+    matrix[np.repeat(np.arange(300), sizes), documents] = weights
+    asked = rng.random((80, 300)) < np.linspace(0, 0.15, 80)[:, None]
+    seeds, codes = np.nonzero(asked)
+    segment = bm25.Segment([bm25.WeightedShard(np.arange(30), terms, sizes, documents, weights)])
+    best = np.full((80, 30), -1)
+    Queries.unpack(Queries.of(seeds, terms[codes], 80).pack()).improve(best, segment)
+    assert np.array_equal(bm25.best_first(best, 30), np.argsort(-(asked @ matrix), kind="stable"))
+
+
+def test_the_lists_of_many_tasks_are_merged_one_at_a_time():
+    keys = np.random.default_rng(4).permutation(40 * 200 * 64).reshape(40, 200, 64)
+    parcels = pa.Table.from_batches([retrieval._CANDIDATES.send(0, 0, key=each.ravel()) for each in keys])
+    tracemalloc.start()
+    try:
+        merged = pa.Table.from_batches(retrieval._merge(64, 0, parcels))
+        assert tracemalloc.get_traced_memory()[1] < keys.nbytes // 2
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(retrieval._RANKINGS.read(merged).document, bm25.best_first(np.hstack(keys), 64).ravel())
