@@ -273,3 +273,27 @@ def test_the_lists_of_many_tasks_are_merged_one_at_a_time():
     finally:
         tracemalloc.stop()
     assert np.array_equal(retrieval._RANKINGS.read(merged).document, bm25.best_first(np.hstack(keys), 64).ravel())
+
+
+def test_each_distinct_word_is_encoded_once_for_both_passes(spark, table, monkeypatch):
+    encoded = spark.sparkContext.accumulator(0)
+
+    class Counting(packing._Packer):
+        def look_up(self, shard, parcels, words=packing._WORDS):
+            encoded.add(len(words.read(parcels).word.unique()))
+            return super().look_up(shard, parcels)
+
+    monkeypatch.setattr(packing, "_Packer", Counting)
+    rows = table((number, f"sun moon w{number}") for number in range(12))
+    pack_documents(rows, tokenizer_path(), 1, 16, shard_bytes=100).collect()
+    assert encoded.value == 14
+
+
+def test_texts_that_change_after_their_words_were_encoded_are_refused(table, tmp_path):
+    source = tmp_path / "text"
+    source.write_text("sun moon sun")
+    rows = table((number, "") for number in range(6)).withColumn("text", F.udf(lambda _: source.read_text())("doc_id"))
+    pieces = pack_documents(rows, tokenizer_path(), 1, 16, shard_bytes=100)
+    source.write_text("cat dog bird")
+    with pytest.raises(PythonException, match="changed while"):
+        pieces.collect()
